@@ -1,0 +1,60 @@
+"""CSV text held in a column.
+
+Spark's CSV reader applies one encoding and one header to all its files and does not number records.
+Uploads differ in both and must be traceable, so they are taken apart with string functions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+UTF_8 = "utf-8"
+LATIN_1 = "latin-1"
+
+# Cell texts that mean "no value".
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"]
+DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+
+# A quote is special only at the start of a field. Possessive quantifiers keep matching linear.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+
+def detect_encoding(content: Column) -> Column:
+    """UTF-8 if the bytes are valid as such, else Latin-1, in which any bytes are."""
+    return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(LATIN_1)
+
+
+def decode_text(content: Column, encoding: Column) -> Column:
+    return F.when(encoding == UTF_8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
+
+
+def drop_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_records(text: Column) -> Column:
+    """The records of a CSV text. Empty lines are skipped; line breaks inside quotes are data."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of one record, unquoted and otherwise unchanged."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def missing_as_null(field: Column) -> Column:
+    return F.when(~field.isin(MISSING_TOKENS), field)
+
+
+def parse_quantity(field: Column) -> Column:
+    """A cell's number: null if the cell is missing, NaN if it holds anything but a decimal number."""
+    return F.when(field.rlike(DECIMAL_PATTERN), field.cast("double")).when(~field.isin(MISSING_TOKENS), float("nan"))

@@ -1,0 +1,77 @@
+"""CSV files as rows, from a table of uploads or from a folder, and their records."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demandloom.functions.csv_text import (
+    decode_text,
+    detect_encoding,
+    drop_byte_order_mark,
+    split_fields,
+    split_records,
+)
+from demandloom.functions.evaluation import once
+from demandloom.runtime import spread
+from demandloom.sources.folders import require_path
+from demandloom.sources.tables import batch_bytes
+
+_CSV_ONLY = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_folder(spark: SparkSession, path: str, what: str = "CSV files") -> DataFrame:
+    """The CSV files at or below ``path``: ``file_id, file_name, received_at, content``."""
+    require_path(spark, path, what)
+    scan = spark.read.format("binaryFile").options(**_CSV_ONLY).load(path)
+    # Spark lists files of no bytes but never scans them, and they have to be reported too.
+    listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "uri string")
+    empty = listed.select(*_identity(F.col("uri"))).join(_as_uploads(scan), "file_id", "left_anti")
+    return _as_uploads(scan).unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_folder`, as a stream that takes in each file once. Move files in whole."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_CSV_ONLY)
+    return _as_uploads(reader.option("maxBytesPerTrigger", batch_bytes(spark)).load(path))
+
+
+def _as_uploads(scan: DataFrame) -> DataFrame:
+    received_at = F.col("modificationTime").cast("timestamp_ntz").alias("received_at")
+    return scan.select(*_identity(F.col("_metadata.file_path")), received_at, "content")
+
+
+def _identity(uri: Column) -> list[Column]:
+    name = F.url_decode(F.replace(F.regexp_replace(uri, r"\Afile:/+", "/"), F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+
+
+def csv_records(files: DataFrame, describe_header: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """One row per record after the header: the file's columns, ``encoding, record_no, fields``.
+
+    ``describe_header`` turns the header's fields into further columns, once per file. A file
+    without records keeps one row, with a null ``record_no``. Records are dealt over the cluster
+    before their fields are read, so a large file does not hold up one task.
+    """
+    content = F.col("content")
+    return (
+        files.withColumn("encoding", detect_encoding(content))
+        .withColumn("_text", decode_text(content, F.col("encoding")))
+        .withColumn("_records", split_records(drop_byte_order_mark(F.col("_text"))))
+        .withColumn("_header", once(split_fields(F.get("_records", 0))))
+        .withColumns(describe_header(F.col("_header")))
+        .select("*", F.posexplode_outer(F.slice("_records", 2, F.size("_records"))).alias("record_no", "_record"))
+        .drop("content", "_text", "_records", "_header")
+        .transform(spread, "file_id", F.expr("record_no div 256"))
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumn("fields", once(split_fields(F.col("_record"))))
+        .drop("_record")
+    )
+
+
+def position_of(header: Column, name: str) -> Column:
+    """The position, from 0, of the first header field called ``name``; null if there is none."""
+    return F.when(F.array_contains(header, name), F.array_position(header, name).cast("int") - 1)
