@@ -2,22 +2,27 @@
 
 With these features a history is a grid of years by calendar months, and a tree node is a rectangle
 in it. A future month takes the later side of every split on the year, so only the nodes that reach
-the last year are grown. Such a node is ``(tree, first year, first month, end month)``, and running
-sums over the grid score all of its splits at once.
+the last year are grown. In a table of running sums over the grid, such a node is a ``start`` position
+and a ``width`` in months, and its total is the difference of two entries.
+
+All series on the same months draw the same bootstrap samples, so the possible splits are listed once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
 from demandloom.models.base import require_months
 
 # Trees grown together: enough to keep NumPy busy, few enough to stay in the processor's cache.
-TREES_AT_ONCE = 2048
+TREES_AT_ONCE = 5000
 
-_EDGES = np.arange(13)
+# A year of running sums has one position before each month, and one after the last.
+_EDGES = 13
+_MONTH_SPLITS = np.array(list(combinations(range(_EDGES), 3))).T
 
 
 @dataclass(frozen=True)
@@ -30,98 +35,139 @@ class Forest:
 
     def forecast(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> np.ndarray:
         require_months(len(months), 1)
-        draws, preferences = self.draws(len(months))
+        samples, ranks = self.draws(len(months))
         floor = quantities.min(axis=1, keepdims=True)
-        weights, values = _on_grid(months, draws), _on_grid(months, quantities - floor)
-
-        total = np.zeros((len(quantities), 12))
-        step = max(1, TREES_AT_ONCE // len(quantities))
-        for first in range(0, self.trees, step):
-            for leaves in _grow(weights[..., first : first + step], values, preferences[:, first : first + step]):
+        weights = _on_grid(months, samples)
+        values = _on_grid(months, quantities - floor).transpose(1, 2, 0).copy()
+
+        total = np.zeros((12, len(quantities)))
+        step = max(1, TREES_AT_ONCE // max(len(quantities), len(values) ** 2))
+        for some in (slice(first, first + step) for first in range(0, self.trees, step)):
+            sums = _running_sums(weights[some, :, :, None] * values)
+            for leaves in _Splits(weights[some], ranks[some]).grow(sums, self.max_depth):
                 total += leaves
-        mean = floor + total[:, future.astype(int) % 12] / self.trees
+        mean = floor + total[future.astype(int) % 12].T / self.trees
         return np.clip(mean, floor, quantities.max(axis=1, keepdims=True))
 
     def draws(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """How often each tree samples each row, and per level and tree a random order of the features.
+        """For each tree, how often it samples each row and how it ranks year, month and quarter.
 
-        The order (year, month, quarter; greater wins) decides between splits that are equally good.
+        Of splits that are equally good, the one on the feature with the greatest rank is taken.
         """
         random = np.random.default_rng(self.seed)
-        counts = random.multinomial(rows, np.full(rows, 1 / rows), size=self.trees)
-        return counts, random.random((self.max_depth, self.trees, 3)).argsort(axis=2)
+        samples = random.multinomial(rows, np.full(rows, 1 / rows), size=self.trees)
+        return samples, random.random((self.trees, 3)).argsort(axis=1)
+
+
+class _Splits:
+    """The splits that leave sampled rows on both sides, by node. A node's number is ``start * 13 + width``."""
+
+    def __init__(self, weights: np.ndarray, ranks: np.ndarray) -> None:
+        counts = _running_sums(weights)
+        found = [np.concatenate(pair) for pair in zip(_month_splits(counts, ranks), _year_splits(counts, ranks))]
+        order = np.argsort(found[0], kind="stable")
+        parent, self.part, self.rest, rank = (column[order] for column in found)
+        self.counts = counts.ravel()
+        self.choices = np.bincount(parent, minlength=counts.size * _EDGES)
+        self.first = np.cumsum(self.choices) - self.choices
+
+        part, whole = (self.counts[end] - self.counts[start] for start, end in map(_bounds, (self.part, parent)))
+        self.share = part / whole
+        self.scale = (1 + 1e-9 * rank) / np.sqrt(part * (whole - part))
+
+    def grow(self, sums: np.ndarray, depth: int) -> np.ndarray:
+        """Grow the trees for all series, level by level; return leaves as tree x calendar month x series."""
+        trees, years, _, count = sums.shape
+        sums = sums.ravel()
+        low, high = (position * count for position in _bounds(self.part))
+        tree, _, month = np.indices((trees, years, _EDGES)).reshape(3, -1)
+        leaf_at, leaves = (tree * 12 + month) * count, np.full((trees, 12, count), np.nan)
+
+        node = np.repeat(np.arange(trees) * years * _EDGES**2 + 12, count)
+        series = np.tile(np.arange(count), trees)
+        for level in range(depth + 1):
+            start, end = _bounds(node)
+            total = sums[end * count + series] - sums[start * count + series]
+            leaves.ravel()[leaf_at[start] + series] = total / (self.counts[end] - self.counts[start])
+            if level == depth:
+                break
+
+            # With the nodes that have most choices first, those with an n-th choice are a prefix.
+            choices = self.choices[node]
+            having = len(node) - np.cumsum(np.bincount(choices, minlength=1))
+            order = np.argsort(-choices.astype(np.int16), kind="stable")[: having[0]]
+            first, series, total = self.first[node[order]], series[order], total[order]
+            best, chosen = np.zeros(len(order)), np.zeros(len(order), dtype=np.int16)
+            for choice, nodes in enumerate(having[:-1]):
+                split, own = first[:nodes] + choice, series[:nodes]
+                excess = sums[high[split] + own] - sums[low[split] + own] - total[:nodes] * self.share[split]
+                score = np.abs(excess) * self.scale[split]
+                np.maximum(chosen[:nodes], (score > best[:nodes]) * np.int16(choice), out=chosen[:nodes])
+                np.maximum(best[:nodes], score, out=best[:nodes])
+
+            useful = np.flatnonzero(best > 0)
+            split, series = (first + chosen)[useful], series[useful]
+            rest = self.rest[split]
+            needed = np.flatnonzero(rest >= 0)
+            node, series = np.concatenate([self.part[split], rest[needed]]), np.concatenate([series, series[needed]])
+
+        for month in range(1, 12):
+            leaves[:, month] = np.where(np.isnan(leaves[:, month]), leaves[:, month - 1], leaves[:, month])
+        return leaves
+
+
+def _month_splits(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Parent, both children and feature rank of each split on month or quarter."""
+    # A threshold lies midway between the sampled values around it, which places the unsampled months.
+    sampled, month = np.diff(counts) > 0, np.arange(12)
+    below, above = np.zeros((2, *counts.shape), dtype=int)
+    below[..., 1:] = np.maximum.accumulate(np.where(sampled, month, 0), axis=2)
+    above[..., :-1] = np.minimum.accumulate(np.where(sampled, month, 11)[..., ::-1], axis=2)[..., ::-1]
+    _, month_rank, quarter_rank = ranks.T[..., None, None]
+    by_quarter = (below // 3 != above // 3) & (quarter_rank > month_rank)
+    threshold = np.where(by_quarter, ((below // 3 + above // 3) // 2 + 1) * 3, (below + above) // 2 + 1)
+
+    first, edge, end = _MONTH_SPLITS
+    parted = (counts[..., first] < counts[..., edge]) & (counts[..., edge] < counts[..., end])
+    row, split = np.nonzero((parted & (threshold[..., edge] == edge)).reshape(-1, len(edge)))
+    first, edge, end = _MONTH_SPLITS[:, split] + row * _EDGES
+    rank = np.where(by_quarter, quarter_rank, month_rank).ravel()[edge]
+    return _node(first, end), _node(first, edge), _node(edge, end), rank
+
+
+def _year_splits(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same for splits on the year, whose earlier child is not needed and given as -1."""
+    years = counts.shape[1]
+    (first, end), (earlier, later) = np.triu_indices(_EDGES, 1), np.triu_indices(years, 1)
+    sizes = counts[..., end] - counts[..., first]
+    tree, split, span = np.nonzero((sizes[:, later] > 0) & (sizes[:, later] < sizes[:, later - 1]))
+    rows = ((tree * years + year[split]) * _EDGES for year in (earlier, later))
+    parent, child = (_node(row + first[span], row + end[span]) for row in rows)
+    return parent, child, np.full_like(child, -1), ranks[tree, 0]
+
+
+def _node(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return start * _EDGES + end - start
+
+
+def _bounds(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    start = node // _EDGES
+    return start, start + node - start * _EDGES
 
 
 def _on_grid(months: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``rows`` laid out as year x calendar month x row, with 0 for absent months."""
+    """``rows`` laid out as row x year x calendar month, with 0 for absent months."""
     years, year = np.unique(months.astype(int) // 12, return_inverse=True)
-    grid = np.zeros((len(years), 12, len(rows)))
-    grid[year, months.astype(int) % 12] = rows.T
+    grid = np.zeros((len(rows), len(years), 12))
+    grid[:, year, months.astype(int) % 12] = rows
     return grid
 
 
 def _running_sums(grid: np.ndarray) -> np.ndarray:
-    """``sums[row, y, m]`` covers the years from ``y`` on and the calendar months before ``m``."""
-    sums = np.zeros((len(grid), 13, grid.shape[2]))
+    """``sums[tree, y, m]`` covers the years from ``y`` on and the calendar months before ``m``."""
+    sums = np.zeros((*grid.shape[:2], _EDGES, *grid.shape[3:]))
     for month in range(12):
-        np.add(sums[:, month], grid[:, month], out=sums[:, month + 1])
-    for year in range(len(grid) - 2, -1, -1):
-        sums[year] += sums[year + 1]
-    return sums.transpose(2, 0, 1).copy()
-
-
-def _sides(sums: np.ndarray, row, year, first, end) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's total, and its sum before each month edge and then from each year on."""
-    before = sums[row, year]
-    later = sums[row, :, end] - sums[row, :, first]
-    node = np.arange(len(row))
-    return later[node, year], np.hstack([before - before[node, first, None], later])
-
-
-def _grow(weights: np.ndarray, values: np.ndarray, preferences: np.ndarray) -> np.ndarray:
-    """Grow the given trees for all series, level by level; return tree x series x calendar month."""
-    years, _, series = values.shape
-    trees = weights.shape[2]
-    counts = _running_sums(weights)
-    sums = _running_sums((weights[..., None] * values[:, :, None]).reshape(years, 12, -1))
-
-    sampled = np.diff(counts, axis=2) > 0
-    below = np.maximum.accumulate(np.where(sampled, _EDGES[:12], 0), axis=2)
-    above = np.minimum.accumulate(np.where(sampled, _EDGES[:12], 11)[..., ::-1], axis=2)[..., ::-1]
-    below, above = np.pad(below, ((0, 0), (0, 0), (1, 0))), np.pad(above, ((0, 0), (0, 0), (0, 1)))
-    month_cut, quarter_cut = (below + above) // 2 + 1, ((below // 3 + above // 3) // 2 + 1) * 3
-    spans_quarters = below // 3 != above // 3
-
-    leaves = np.full((trees * series, 12), np.nan)
-    row = np.arange(trees * series)
-    year, first, end = np.zeros_like(row), np.zeros_like(row), np.full_like(row, 12)
-    for preference in [*preferences, None]:
-        tree = row // series
-        shapes, shape = np.unique(((tree * years + year) * 13 + first) * 13 + end, return_inverse=True)
-        shapes = np.unravel_index(shapes, (trees, years, 13, 13))
-        size, side_size = _sides(counts, *shapes)
-        total, score = _sides(sums, row, year, first, end)
-        leaves[row, first] = total / size[shape]
-        if preference is None:
-            break
-
-        by_quarter = spans_quarters & (preference[:, 2] > preference[:, 1])[:, None, None]
-        rank = np.where(by_quarter, preference[:, 2, None, None], preference[:, 1, None, None])
-        rank = np.dstack([rank, np.broadcast_to(preference[:, 0, None, None], (trees, years, years))])
-        balance = side_size * (size[:, None] - side_size)
-        scale = (balance > 0) * (1 + 1e-9 * rank[shapes[:2]]) / np.sqrt(np.maximum(balance, 1))
-        score -= total[:, None] * (side_size / size[:, None]).take(shape, axis=0)
-        score *= scale.take(shape, axis=0)
-        best = np.abs(score, out=score).argmax(axis=1)
-        useful = score[np.arange(len(row)), best] > 1e-12 * total
-
-        on_month, on_year = np.flatnonzero(useful & (best < 13)), np.flatnonzero(useful & (best >= 13))
-        cut = np.where(by_quarter, quarter_cut, month_cut)[tree[on_month], year[on_month], best[on_month]]
-        row = np.concatenate([row[on_month], row[on_month], row[on_year]])
-        year = np.concatenate([year[on_month], year[on_month], best[on_year] - 13])
-        first = np.concatenate([first[on_month], cut, first[on_year]])
-        end = np.concatenate([cut, end[on_month], end[on_year]])
-
-    for month in range(1, 12):
-        leaves[:, month] = np.where(np.isnan(leaves[:, month]), leaves[:, month - 1], leaves[:, month])
-    return leaves.reshape(trees, series, 12)
+        np.add(sums[:, :, month], grid[:, :, month], out=sums[:, :, month + 1])
+    for year in range(grid.shape[1] - 2, -1, -1):
+        sums[:, year] += sums[:, year + 1]
+    return sums
