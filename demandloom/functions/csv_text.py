@@ -32,7 +32,7 @@ def decode_text(content: Column, encoding: Column) -> Column:
 
 
 def drop_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:

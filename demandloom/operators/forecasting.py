@@ -39,10 +39,11 @@ def fit_models(histories: DataFrame, models: Mapping[str, Model], horizon: int =
     """
     if not models:
         raise ValueError("At least one model is needed")
-    inputs = spread(histories, *KEYS).withColumn("last_month", F.element_at("months", -1))
+    # Series on the same months are fitted together, so they are brought side by side.
+    inputs = spread(histories, *KEYS).sortWithinPartitions(F.hash("months"))
     outputs = {name: (f"_yhat_{number}", f"_failure_{number}") for number, name in enumerate(models)}
     fitted = append_columns(
-        inputs,
+        inputs.withColumn("last_month", F.element_at("months", -1)),
         partial(_fit_block, models=list(models.values()), horizon=horizon),
         ", ".join(f"{yhat} array<double>, {failure} string" for yhat, failure in outputs.values()),
         drop=["months", "quantities"],

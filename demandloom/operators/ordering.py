@@ -11,15 +11,22 @@ from demandloom.runtime import materialize
 
 
 def with_running_totals(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Column]
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Column],
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each measure; the measure 1 numbers the rows.
 
     A window would sort each group in a single task. Here rows are cut into ranges of the order, each
-    range is summed on its own, and only the ranges' totals meet.
+    range is summed on its own, and only the ranges' totals meet. Give ``ranges`` if the rows already
+    have a column that rises with the order and cuts them into parts of a task's size.
     """
+    if ranges is None:
+        rows, ranges = rows.repartitionByRange(*within, *order), F.spark_partition_id()
     # Range bounds come from a sample, so they are fixed in storage before two plans rely on them.
-    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.withColumn("_range", ranges))
     part = [*within, "_range"]
     group = Window.partitionBy(*within)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -28,11 +35,12 @@ def with_running_totals(
     subtotals = ranged.groupBy(part).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     offsets = subtotals.select(
         *part,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in measures),
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in measures),
         *(F.sum(name).over(group).alias(f"overall_{name}") for name in measures),
     )
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in measures.items()}
-    return ranged.join(offsets, part).withColumns(running).drop("_range")
+    running = {f"running_{name}": F.sum(value).over(so_far) for name, value in measures.items()}
+    totals = {name: F.col(name) + in_range for name, in_range in running.items()}
+    return ranged.join(offsets, part).withColumns(totals).drop("_range")
 
 
 def value_counts(rows: DataFrame, within: Sequence[str], value: str) -> DataFrame:
@@ -44,5 +52,9 @@ def value_counts(rows: DataFrame, within: Sequence[str], value: str) -> DataFram
 def exact_quantile(value: str, share: float) -> Column:
     """Aggregates :func:`value_counts` to the quantile at position ``share * (n - 1)``, interpolated."""
     position = share * (F.col("overall_count") - 1)
-    lower, upper = (F.min(F.when(F.col("running_count") > at(position), F.col(value))) for at in (F.floor, F.ceil))
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("running_count") > place, F.col(value)))
+
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))

@@ -17,10 +17,9 @@ from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.panel import observed_months, sum_by_month, to_histories, to_records, unpivot
 from demandloom.operators.segmentation import assign_segments, attach_segments
 from demandloom.operators.selection import keep_top_series, keep_trainable
-from demandloom.plans.loading import accept_histories
+from demandloom.plans.loading import Files, accept_histories
 from demandloom.runtime import materialize
 from demandloom.settings import HORIZON, ForecastSettings
-from demandloom.sources.csv_files import read_folder
 from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import write_forecast_csv
 from demandloom.sources.history_csv import HistoryLayout
@@ -35,15 +34,14 @@ PREVIEW_ROWS = 5
 
 def forecast_from_files(
     spark: SparkSession,
-    histories: str | DataFrame,
+    histories: Files,
     output: str,
     settings: ForecastSettings = ForecastSettings(),
     holidays: DataFrame | None = None,
     layout: HistoryLayout = HistoryLayout(),
 ) -> DataFrame:
     """:func:`run_forecast` on wide CSV histories: a file, a folder, or a table of uploaded files."""
-    files = read_folder(spark, histories, "order history") if isinstance(histories, str) else histories
-    return run_forecast(accept_histories(files, output, layout), output, settings, holidays)
+    return run_forecast(accept_histories(spark, histories, output, layout), output, settings, holidays)
 
 
 def forecast_from_lines(

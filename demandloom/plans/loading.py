@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.operators.panel import sum_by_month, unpivot
+from demandloom.operators.published import chart_points
+from demandloom.runtime import materialize
+from demandloom.settings import CHARTS
+from demandloom.sources.csv_folder import read_folder
 from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import parse_forecast_files
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads
@@ -17,19 +21,24 @@ QUARANTINE = "quarantine"
 PANEL = "panel"
 SAVED_FORECASTS = "saved_forecasts"
 
+# The path of a CSV file or of a folder of them, or a table with each file's bytes in ``content``.
+Files = str | DataFrame
 
-def accept_histories(files: DataFrame, output: str, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
+
+def accept_histories(
+    spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()
+) -> DataFrame:
     """The records of the sound history files. The other files go to ``quarantine`` with the reason."""
-    uploads = HistoryUploads(files, layout)
+    uploads = HistoryUploads(_as_rows(spark, files, "order history"), layout)
     save_table(uploads.rejected(), f"{output}/{QUARANTINE}")
     if uploads.rejected_count:
         log.warning("Rejected %d history files; see %s/%s", uploads.rejected_count, output, QUARANTINE)
     return uploads.records()
 
 
-def load_panel(files: DataFrame, output: str, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
+def load_panel(spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
     """Turn wide history files into the stored monthly ``panel``."""
-    return store_panel(sum_by_month(unpivot(accept_histories(files, output, layout))), output)
+    return store_panel(sum_by_month(unpivot(accept_histories(spark, files, output, layout))), output)
 
 
 def store_panel(panel: DataFrame, output: str) -> DataFrame:
@@ -38,8 +47,18 @@ def store_panel(panel: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def load_saved_forecasts(files: DataFrame, output: str) -> DataFrame:
+def load_saved_forecasts(spark: SparkSession, files: Files, output: str) -> DataFrame:
     """Combine saved forecast files into the typed table ``saved_forecasts``."""
-    stored = save_table(parse_forecast_files(files), f"{output}/{SAVED_FORECASTS}")
+    records = parse_forecast_files(_as_rows(spark, files, "saved forecast"))
+    stored = save_table(records, f"{output}/{SAVED_FORECASTS}")
     log.info("Loaded %d forecast records into %s/%s", stored.count(), output, SAVED_FORECASTS)
     return stored
+
+
+def load_charts(spark: SparkSession, files: Files, charts: int = CHARTS) -> DataFrame:
+    """The points, title and file name of the first ``charts`` series of each saved forecast file."""
+    return chart_points(materialize(parse_forecast_files(_as_rows(spark, files, "saved forecast"))), charts)
+
+
+def _as_rows(spark: SparkSession, files: Files, what: str) -> DataFrame:
+    return read_folder(spark, files, what) if isinstance(files, str) else files

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators.published import chart_points
-from demandloom.plans.loading import load_panel, load_saved_forecasts
-from demandloom.runtime import materialize, work_folder
-from demandloom.sources.forecast_csv import parse_forecast_files
+from demandloom.plans.loading import load_charts, load_panel, load_saved_forecasts
+from demandloom.runtime import work_folder
+from demandloom.settings import CHARTS
 from demandloom.sources.history_csv import HistoryUploads, audit_files
 from demandloom.sources.tables import read_table
 
 
 def prepare_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly panel of all sound history files; the others are quarantined."""
-    return load_panel(read_table(spark, data_dir, "history_files"), work_folder(spark, "prepare_demand"))
+    return load_panel(spark, read_table(spark, data_dir, "history_files"), work_folder(spark, "prepare_demand"))
 
 
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +29,9 @@ def unpivot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved forecast files as one stored, typed table."""
     files = read_table(spark, data_dir, "forecast_files")
-    return load_saved_forecasts(files, work_folder(spark, "read_forecast_files"))
+    return load_saved_forecasts(spark, files, work_folder(spark, "read_forecast_files"))
 
 
-def chart_data(spark: SparkSession, data_dir: str, charts: int = 5) -> DataFrame:
+def chart_data(spark: SparkSession, data_dir: str, charts: int = CHARTS) -> DataFrame:
     """The points, title and file name of the charts of each saved forecast file's first series."""
-    return chart_points(materialize(parse_forecast_files(read_table(spark, data_dir, "forecast_files"))), charts)
+    return load_charts(spark, read_table(spark, data_dir, "forecast_files"), charts)

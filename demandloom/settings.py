@@ -12,6 +12,7 @@ MIN_HISTORY = 12
 TRAINING_CUTOFF = date(2025, 1, 1)
 HOLIDAY_COUNTRY = "MX"
 SEED = 42
+CHARTS = 5
 
 
 @dataclass(frozen=True)

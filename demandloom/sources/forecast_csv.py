@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
-from demandloom.sources.csv_files import csv_records, position_of
+from demandloom.sources.csv_records import csv_records, position_of
 from demandloom.sources.folders import require_path, require_replaceable
 
 # The file's columns in order: name in the library, header in the file and type.

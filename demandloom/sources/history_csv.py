@@ -12,7 +12,7 @@ from demandloom.columns import CUSTOMER, KEYS, PRODUCT, has_both_names
 from demandloom.functions.csv_text import missing_as_null, parse_quantity
 from demandloom.functions.months import parse_month_label
 from demandloom.runtime import materialize
-from demandloom.sources.csv_files import csv_records, position_of
+from demandloom.sources.csv_records import csv_records, position_of
 
 ACCEPTED = "ok"
 
