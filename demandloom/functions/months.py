@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +15,7 @@ FIRST_YEAR_OF_1900S = 69
 
 # Dates run from year 1 to 9999, which bounds any list of distinct months.
 MAX_MONTHS = 12 * 9999
+DAYS_PER_MONTH = 365.2425 / 12
 
 
 def parse_month_label(label: Column) -> Column:
@@ -44,6 +45,16 @@ def month_array(months: Iterable[date]) -> Column:
     return F.expr("array({})".format(", ".join(f"DATE '{month}'" for month in months))).cast("array<date>")
 
 
+def month_position(month: Column, months: Sequence[date]) -> Column:
+    """The position from 0 of ``month`` in the ascending ``months``, or null; a lookup and not a search."""
+    if not months:
+        return F.lit(None).cast("int")
+    positions = {known: str(position) for position, known in enumerate(months)}
+    table = ", ".join(positions.get(each, "NULL") for each in month_range(months[0], months[-1]))
+    # Months differ little in length, so rounding a count of days gives the count of months.
+    return F.get(F.expr(f"array({table})"), F.rint(F.datediff(month, F.lit(months[0])) / DAYS_PER_MONTH).cast("int"))
+
+
 def shift_month(month: date, by: int) -> date:
     year, index = divmod(month.year * 12 + month.month - 1 + by, 12)
     return date(year, index + 1, 1)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,15 +34,9 @@ def array_total(values: Column | str) -> Column:
 
 def array_mean(values: Column | str) -> Column:
     """The mean of an array, null if it is empty."""
-    return F.try_divide(array_total(values), F.size(values))
+    return F.try_divide(array_total(values), F.array_size(values))
 
 
 def active_months(quantities: Column | str) -> Column:
     """How many quantities are not 0. Months of net returns count."""
     return F.size(F.filter(quantities, lambda qty: qty != 0))
-
-
-def number_array(values: ArrayLike) -> Column:
-    """A constant array of doubles, nested like ``values``, built in one call however long it is."""
-    values = np.asarray(values, dtype=float)
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)

@@ -1,8 +1,8 @@
 """DataFrame transformations. They read no tables and save no results.
 
-Demand takes four shapes, all keyed by ``product_name`` and ``customer_name``:
+Demand takes these shapes, all keyed by ``product_name`` and ``customer_name``:
 
-* records: rows as a source gave them, each with ``cells``, an array of ``(month, qty)``;
+* lines: any rows with a ``month`` and a ``qty``, such as order lines or spreadsheet cells;
 * panel: one row per series and ``month``, with ``qty``;
 * histories: one row per series, with its own ascending ``months`` and their ``quantities``;
 * matrix: one row per series, with ``quantities`` over months that all series share.

@@ -11,19 +11,21 @@ from demandloom.functions.months import month_array, months_spanned
 from demandloom.functions.quantities import denoise, floor_at_zero
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.ordering import exact_quantile, value_counts
-from demandloom.operators.published import POINT, latest_run, latest_run_month
+from demandloom.operators.published import POINT, latest_run, latest_run_month, without_copies
 
 
 def with_actuals(predictions: DataFrame, matrix: SeriesMatrix, how: str = "left") -> DataFrame:
     """Add the ``qty`` of each row's series and ``target_month``; null where the matrix has none."""
-    return predictions.join(matrix.rows, KEYS, how).withColumn("qty", matrix.qty_in(F.col("target_month"))).drop("quantities")
+    joined = predictions.join(matrix.rows, KEYS, how)
+    return joined.withColumn("qty", matrix.qty_in(F.col("target_month"))).drop("quantities")
 
 
 def accuracy_by_lead(archive: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     """Error measures for each run and number of months ahead."""
-    error = F.col("forecast") - F.col("qty")
+    error = F.col("error")
     return (
         with_actuals(_forecasts(archive), matrix)
+        .withColumn("error", F.col("forecast") - F.col("qty"))
         .groupBy("run_month", "lead_months")
         .agg(
             F.count(error).alias("scored_count"),
@@ -82,7 +84,8 @@ def empirical_intervals(archive: DataFrame, matrix: SeriesMatrix, lower: float =
     """
     forecast = F.col("forecast")
     earlier = _forecasts(archive.where(F.col("target_month") < latest_run_month(archive)))
-    errors = with_actuals(earlier, matrix, "inner").withColumn("miss", F.try_divide(F.col("qty") - forecast, forecast + 1))
+    miss = F.try_divide(F.col("qty") - forecast, forecast + 1)
+    errors = with_actuals(earlier, matrix, "inner").withColumn("miss", miss)
     quantiles = (
         value_counts(errors.where(F.col("miss").isNotNull()), ["lead_months"], "miss")
         .groupBy("lead_months")
@@ -106,5 +109,5 @@ def empirical_intervals(archive: DataFrame, matrix: SeriesMatrix, lower: float =
 
 
 def _forecasts(archive: DataFrame) -> DataFrame:
-    rows = archive.select("run_month", *POINT, "forecast").distinct()
+    rows = without_copies(archive.select("run_month", *POINT, "forecast"))
     return rows.withColumn("lead_months", months_spanned("run_month", "target_month"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
 from demandloom.functions.members import finite_or_zero
 from demandloom.functions.months import month_array
-from demandloom.functions.quantities import array_mean, array_total, floor_at_zero
+from demandloom.functions.quantities import array_total, floor_at_zero
 from demandloom.models import Model
 from demandloom.operators.forecasting import ensemble_forecast, fit_models, member_predictions
 from demandloom.operators.matrix import SeriesMatrix
@@ -22,23 +23,21 @@ from demandloom.settings import HORIZON, ForecastSettings
 def score_holdout(matrix: SeriesMatrix, models: Mapping[str, Model], cutoff: date) -> DataFrame:
     """Per series, the errors from ``cutoff`` on of each model, their ``ensemble`` and ``seasonal_naive``."""
     training, horizon = _hold_out(matrix, cutoff)
-    last_year = F.slice("quantities", -12, 12)
-    fitted = fit_models(training.histories().withColumn("last_year", last_year), models, horizon)
-    predictions = {name: F.col("values")[number] for number, name in enumerate(models)}
-    predictions["ensemble"] = F.transform("held_out", lambda _, at: array_mean(F.transform("values", lambda one: one[at])))
-    predictions["seasonal_naive"] = F.transform("held_out", lambda _, at: _scored(F.get("last_year", at % 12)))
-    named = (F.struct(F.lit(name).alias("model_name"), values.alias("predicted")) for name, values in predictions.items())
+    fitted = fit_models(training.histories().withColumn("last_year", F.slice("quantities", -12, 12)), models, horizon)
+    step, miss = F.col("lead_months") - 1, F.col("predicted") - F.col("actual")
+    predictions = {name: finite_or_zero(F.col("member_values")[number]) for number, name in enumerate(models)}
+    predictions["ensemble"] = sum(predictions.values()) / len(models)
+    predictions["seasonal_naive"] = _scored(F.get("last_year", step % 12))
+    by_model = F.map_from_arrays(F.lit(list(predictions)), F.array(*predictions.values()))
     return (
-        fitted.withColumn("values", F.transform("members.yhat", lambda yhat: F.transform(yhat, _scored)))
-        .select(*KEYS, "held_out", F.inline(F.array(*named)))
-        .withColumn("misses", F.zip_with("predicted", "held_out", lambda predicted, qty: F.abs(predicted - qty)))
-        .select(
-            *KEYS,
-            "model_name",
-            array_total("held_out").alias("actual_total"),
-            array_total("predicted").alias("forecast_total"),
-            array_mean("misses").alias("mae"),
-            F.sqrt(array_mean(F.transform("misses", lambda miss: miss * miss))).alias("rmse"),
+        ensemble_forecast(fitted)
+        .select(*KEYS, F.col("held_out")[step].alias("actual"), F.explode(by_model).alias("model_name", "predicted"))
+        .groupBy(*KEYS, "model_name")
+        .agg(
+            F.sum("actual").alias("actual_total"),
+            F.sum("predicted").alias("forecast_total"),
+            F.avg(F.abs(miss)).alias("mae"),
+            F.sqrt(F.avg(miss * miss)).alias("rmse"),
         )
     )
 
@@ -49,26 +48,24 @@ def compare_settings(matrix: SeriesMatrix, candidates: Mapping[str, Mapping[floa
     All candidates are fitted in the same pass over the series.
     """
     training, horizon = _hold_out(matrix, cutoff)
-    models = {f"{name}={setting}": model for name, tried in candidates.items() for setting, model in tried.items()}
+    tried = [(f"{name}={setting}", name, setting) for name in candidates for setting in candidates[name]]
+    fitted = fit_models(training.histories(), {key: candidates[name][setting] for key, name, setting in tried}, horizon)
     actual = F.element_at("held_out", F.col("lead_months"))
-    ranking = Window.partitionBy("model_name").orderBy(F.asc_nulls_last("wape"), F.col("setting").cast("double"))
-    return (
-        member_predictions(fit_models(training.histories(), models, horizon))
-        .groupBy("model_name")
+    scores = (
+        member_predictions(fitted)
+        .groupBy(F.col("model_name").alias("candidate"))
         .agg(
             F.count("*").alias("points"),
             F.sum(F.abs(actual)).alias("actual_magnitude"),
-            F.sum(F.abs(_scored(F.col("yhat")) - actual)).alias("missed"),
-        )
-        .join(matrix.rows.sparkSession.tvf.explode(F.lit(list(models))).toDF("model_name"), "model_name", "right")
-        .fillna(0)
-        .select(
-            F.regexp_extract("model_name", "(.*)=", 1).alias("model_name"),
-            F.substring_index("model_name", "=", -1).alias("setting"),
-            "points",
-            "actual_magnitude",
-            F.try_divide("missed", "actual_magnitude").alias("wape"),
+            F.try_divide(F.sum(F.abs(_scored(F.col("yhat")) - actual)), F.sum(F.abs(actual))).alias("wape"),
         )
+    )
+    listed = [{"candidate": key, "model_name": name, "setting": str(setting)} for key, name, setting in tried]
+    ranking = Window.partitionBy("model_name").orderBy(F.asc_nulls_last("wape"), F.col("setting").cast("double"))
+    return (
+        scores.join(scores.sparkSession.createDataFrame(pa.Table.from_pylist(listed)), "candidate", "right")
+        .fillna(0, ["points", "actual_magnitude"])
+        .select("model_name", "setting", "points", "actual_magnitude", "wape")
         .withColumn("is_best", F.row_number().over(ranking) == 1)
     )
 
@@ -80,14 +77,14 @@ def replay_cutoffs(
 
     All cutoffs are ranked in one pass and fitted in another. The matrix should be materialized.
     """
-    known = F.lit([sum(month < cutoff for month in matrix.months) for cutoff in cutoffs])
-    origins = matrix.rows.select("*", F.inline(F.arrays_zip(month_array(cutoffs).alias("cutoff"), known.alias("known"))))
+    known = F.lit([sum(month < cutoff for month in matrix.months) for cutoff in cutoffs]).alias("known")
+    each_cutoff = F.inline(F.arrays_zip(month_array(cutoffs).alias("cutoff"), known))
+    origins = matrix.rows.select("*", each_cutoff).where(F.col("known") > 0)
     training = {
         "all_quantities": F.col("quantities"),
         "months": F.slice(month_array(matrix.months), 1, "known"),
         "quantities": F.slice("quantities", 1, "known"),
     }
-    origins = origins.where(F.col("known") > 0)
     volume = array_total(training["quantities"])
     kept = keep_top_series(origins, volume, settings.top_products, settings.top_customers, within=["cutoff"])
     return (

@@ -19,7 +19,7 @@ from demandloom.functions.members import member_value
 from demandloom.operators.accuracy import with_actuals
 from demandloom.operators.blocks import append_columns, as_matrix
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.published import POINT, latest_run_month
+from demandloom.operators.published import POINT, latest_run_month, without_copies
 from demandloom.operators.segment_review import UNLABELLED
 from demandloom.operators.segmentation import attach_segments
 
@@ -29,7 +29,7 @@ MODEL_NAMES = ("additive", "sarima", "forest")
 def member_values(members: DataFrame) -> DataFrame:
     """Each prediction once, with ``failed`` in place of the message and the ``value`` that it contributes."""
     rows = members.select("run_month", *POINT, "model_name", "yhat", F.col("failure").isNotNull().alias("failed"))
-    return rows.distinct().withColumn("value", member_value(F.col("yhat"), F.col("failed")))
+    return without_copies(rows).withColumn("value", member_value(F.col("yhat"), F.col("failed")))
 
 
 def average_members(members: DataFrame) -> DataFrame:
@@ -60,7 +60,6 @@ def failure_costs(members: DataFrame) -> DataFrame:
     }
     return (
         member_values(members)
-        .repartition("run_month", *KEYS)
         .withColumn("loss", loss)
         .groupBy("run_month", *KEYS, "model_name")
         .agg(*(value.alias(name) for name, value in per_series.items()))
@@ -73,10 +72,11 @@ def best_members(members: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     """The latest run's forecast of each series' most accurate model so far, among those that fully worked."""
     run = latest_run_month(members)
     is_current, is_past = F.col("is_current"), F.col("is_past")
-    rows = member_values(members).withColumns({"is_current": F.col("run_month") == run, "is_past": F.col("target_month") < run})
+    timing = {"is_current": F.col("run_month") == run, "is_past": F.col("target_month") < run}
     prediction = F.struct(F.col("target_month").alias("month"), F.col("value").alias("forecast"))
     candidates = (
-        with_actuals(rows.repartition(*KEYS), matrix)
+        with_actuals(member_values(members), matrix)
+        .withColumns(timing)
         .groupBy(*KEYS, "model_name")
         .agg(
             F.avg(F.when(is_past, F.abs(F.col("value") - F.col("qty")))).alias("past_mae"),

@@ -85,25 +85,27 @@ def model_failures(fitted: DataFrame) -> DataFrame:
     return fitted.select(*KEYS, F.inline("members")).where(F.col("failure").isNotNull()).drop("yhat")
 
 
+def predict_or_fail(model: Model, months: np.ndarray, quantities: np.ndarray, horizon: int) -> tuple[np.ndarray, list]:
+    """Within a task: a block's predictions and failure messages. If the block fails, each series is tried alone."""
+    try:
+        predicted = model.forecast(months.copy(), quantities.copy(), months[-1] + np.arange(1, horizon + 1))
+        return np.asarray(predicted, dtype=float).reshape(len(quantities), horizon), [None] * len(quantities)
+    except MemoryError:
+        # The machine's fault and not the series': let Spark run the task again.
+        raise
+    except Exception as error:
+        if len(quantities) == 1:
+            return np.zeros((1, horizon)), [f"{type(error).__name__}: {error}"]
+    alone = [predict_or_fail(model, months, history[None], horizon) for history in quantities]
+    return np.vstack([yhat for yhat, _ in alone]), [failure for _, (failure,) in alone]
+
+
 def _fit_block(block: pa.RecordBatch, models: Sequence[Model], horizon: int) -> Iterator[np.ndarray]:
     calendars = list(_by_calendar(block))
     for model in models:
         yhat, failures = np.zeros((block.num_rows, horizon)), np.full(block.num_rows, None)
-        pending = list(calendars)
-        while pending:
-            rows, months, quantities = pending.pop()
-            try:
-                future = months[-1] + np.arange(1, horizon + 1)
-                predicted = model.forecast(months.copy(), quantities.copy(), future)
-                yhat[rows] = np.reshape(predicted, (len(rows), horizon))
-            except MemoryError:
-                # The machine's fault and not the series': let Spark run the task again.
-                raise
-            except Exception as error:
-                if len(rows) == 1:
-                    failures[rows] = f"{type(error).__name__}: {error}"
-                else:
-                    pending += [(rows[[one]], months, quantities[[one]]) for one in range(len(rows))]
+        for rows, months, quantities in calendars:
+            yhat[rows], failures[rows] = predict_or_fail(model, months, quantities, horizon)
         yield yhat
         yield failures
 

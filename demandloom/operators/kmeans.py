@@ -1,31 +1,36 @@
-"""Euclidean k-means over a ``point`` array column, as a sequence of aggregations.
+"""Euclidean k-means over a ``point`` array column.
 
 MLlib's k-means cannot start from given centres, fits one k per run and changes its answer with the
-partitioning. Here every iteration is one pass over all points that serves any number of clusterings.
+partitioning. Here every iteration is one pass over all points, without a shuffle, that serves any
+number of clusterings. The points should be materialized.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.functions.quantities import NEGLIGIBLE, number_array
-from demandloom.runtime import collect_bounded
+from demandloom.functions.quantities import NEGLIGIBLE
+from demandloom.operators.blocks import append_columns, as_matrix
+from demandloom.runtime import collect_bounded, task_count
 
 MAX_ITERATIONS = 300
 
-# Starting centres come from a histogram of the points with at most this many cells.
-HISTOGRAM_CELLS = 16_384
+# Starting centres come from a histogram of the points with at most this many cells. They are of
+# equal width within this share of a standard deviation from the mean, and widen beyond it.
+HISTOGRAM_CELLS = 65_536
+EVEN_CELLS_WITHIN = 0.25
 RESTARTS = 4
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each point belongs to the nearest of ``centres``. ``means`` and ``sizes`` describe those groups."""
+    """Each point belongs to the nearest of ``centres``. The other fields describe those groups."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -33,127 +38,121 @@ class Clustering:
     inertia: float
 
 
-def assign(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
-    """Repeat the points for each clustering (``run``, from 0), with ``cluster`` and ``distance`` to its mean."""
-    size, dimensions = max(len(one.centres) for one in clusterings), clusterings[0].centres.shape[1]
-    runs = _per_run(points, centres=[one.centres for one in clusterings], means=[one.means for one in clusterings])
-    return (
-        runs.withColumn("cluster", _nearest("centres", size, dimensions))
-        .withColumn("distance", F.sqrt(F.expr(_squared_distance("means[cluster]", dimensions))))
-        .drop("centres", "means")
-    )
-
-
-def starting_centres(points: DataFrame, count: int, spreads: np.ndarray, sizes: Sequence[int], seed: int) -> list[np.ndarray]:
+def starting_centres(
+    points: DataFrame, count: int, deviations: np.ndarray, sizes: Sequence[int], seed: int
+) -> list[np.ndarray]:
     """Good centres for each of ``sizes``, which usually leave only two or three passes to make.
 
-    The ``count`` points, with mean 0 and standard deviations ``spreads``, are summed into a histogram
-    whose cells widen away from the mean. The histogram is clustered from k-means++ seeds.
+    The ``count`` points, with mean 0 and the given standard deviations, are summed into a histogram,
+    and that is clustered from k-means++ seeds. Centres are ordered along the first axis.
     """
-    dimensions = len(spreads)
+    dimensions = len(deviations)
     bins = int(HISTOGRAM_CELLS ** (1 / dimensions))
     # No point lies more than sqrt(count) standard deviations from the mean.
-    reach = float(np.arcsinh(np.sqrt(count + 1)))
+    reach = float(np.arcsinh(np.sqrt(count) / EVEN_CELLS_WITHIN))
     axes = [F.col("point")[axis] for axis in range(dimensions)]
-    cell = [F.floor((F.asinh(x / (float(spread) or 1.0)) / reach + 1) * bins / 2) for x, spread in zip(axes, spreads)]
+    units = [EVEN_CELLS_WITHIN * deviation or 1.0 for deviation in deviations.tolist()]
+    cell = [F.floor((F.asinh(axis / unit) / reach + 1) * bins / 2) for axis, unit in zip(axes, units)]
     histogram = points.groupBy(cell).agg(F.count("*"), *map(F.avg, axes))
     cells = np.array(sorted(collect_bounded(histogram, HISTOGRAM_CELLS, "histogram cells")))
     weights, places = cells[:, dimensions], cells[:, dimensions + 1 :]
 
     def best_for(size: int) -> np.ndarray:
         random = np.random.default_rng([seed, size])
-        _, centres = min((_cluster_cells(places, weights, size, random) for _ in range(RESTARTS)), key=lambda one: one[0])
+        attempts = (_cluster_cells(places, weights, size, random) for _ in range(RESTARTS))
+        centres = min(attempts, key=lambda found: weights @ _squared_distances(places, found).min(axis=0))
         return centres[np.argsort(centres[:, 0])]
 
     return [best_for(size) for size in sizes]
 
 
-def iterate(points: DataFrame, starts: Sequence[np.ndarray], tolerance: float = 0.0, refill: bool = False) -> list[Clustering]:
+def iterate(
+    points: DataFrame, starts: Sequence[np.ndarray], tolerance: float = 0.0, refill: bool = False
+) -> list[Clustering]:
     """Lloyd's iterations from each of ``starts``, until at most a share ``tolerance`` of the points moves.
 
     An empty cluster keeps its centre or, with ``refill``, moves to the point farthest from any centre.
     """
-    centres = list(starts)
+    running = dict(enumerate(starts))
     latest: dict[int, Clustering] = {}
-    running = list(range(len(starts)))
     for _ in range(MAX_ITERATIONS):
-        previous = [latest[run].centres if run in latest else centres[run] for run in running]
-        for run, (clustering, moved) in zip(list(running), _one_pass(points, [centres[run] for run in running], previous)):
+        steps = [(latest[run].centres if run in latest else centres, centres) for run, centres in running.items()]
+        for run, (clustering, moved) in zip(list(running), _one_pass(points, steps)):
             outlier = _farthest_point(points, clustering) if refill and not clustering.sizes.all() else None
-            if outlier is None and run in latest and _has_settled(latest[run], centres[run], moved, tolerance):
-                running.remove(run)
+            started_at_means = run in latest and np.array_equal(latest[run].means, clustering.centres)
+            if outlier is None and started_at_means and moved <= tolerance * clustering.sizes.sum():
+                del running[run]
                 continue
-            latest[run], centres[run] = clustering, clustering.means.copy()
+            latest[run], running[run] = clustering, clustering.means.copy()
             if outlier is not None:
-                centres[run][clustering.sizes.argmin()] = outlier
+                running[run][clustering.sizes.argmin()] = outlier
         if not running:
             break
     return [latest[run] for run in range(len(starts))]
 
 
-def _has_settled(clustering: Clustering, next_centres: np.ndarray, moved: float, tolerance: float) -> bool:
-    return np.array_equal(clustering.means, next_centres) and moved <= tolerance * clustering.sizes.sum()
+def assign(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
+    """Repeat the points for each clustering (``run``, from 0), with ``cluster`` and ``distance`` to its mean."""
 
+    def nearest(block: pa.RecordBatch) -> list[np.ndarray]:
+        places = as_matrix(block["point"])
+        clusters = [_squared_distances(places, one.centres).argmin(axis=0) for one in clusterings]
+        distances = [np.linalg.norm(places - one.means[own], axis=1) for one, own in zip(clusterings, clusters)]
+        return [np.column_stack(clusters), np.column_stack(distances)]
 
-def _one_pass(points: DataFrame, centres: Sequence[np.ndarray], previous: Sequence[np.ndarray]) -> list[tuple[Clustering, float]]:
-    """For each run, the groups around its ``centres`` and how many points ``previous`` placed elsewhere."""
-    size, dimensions = max(map(len, centres)), centres[0].shape[1]
-    groups = (
-        _per_run(points.select("point"), centres=centres, previous=previous)
-        .withColumn("cluster", _nearest("centres", size, dimensions))
-        .groupBy("run", "cluster")
-        .agg(
-            F.count("*"),
-            F.count_if(_nearest("previous", size, dimensions) != F.col("cluster")),
-            F.expr(f"sum({_squared_distance('centres[cluster]', dimensions)})"),
-            *(F.expr(f"avg(point[{axis}])") for axis in range(dimensions)),
-        )
+    return (
+        append_columns(points, nearest, "clusters array<int>, distances array<double>")
+        .select("*", F.posexplode("clusters").alias("run", "cluster"))
+        .withColumn("distance", F.col("distances")[F.col("run")])
+        .drop("clusters", "distances")
     )
-    totals = [np.hstack([np.zeros((len(start), 3)), start]) for start in centres]
-    for run, cluster, *values in groups.collect():
-        totals[run][cluster] = values
-
-    results = []
-    for start, total in zip(centres, totals):
-        sizes, moved, squares, means = total[:, 0], total[:, 1].sum(), total[:, 2].sum(), total[:, 3:]
-        inertia = max(squares - sizes @ ((means - start) ** 2).sum(axis=1), 0.0)
-        results.append((Clustering(start, means, sizes, float(inertia)), moved))
-    return results
 
 
-def _farthest_point(points: DataFrame, clustering: Clustering) -> list[float] | None:
-    farthest = assign(points.select("point"), [clustering]).orderBy(F.desc("distance"), "point").first()
-    return farthest["point"] if farthest["distance"] > NEGLIGIBLE else None
-
-
-def _per_run(points: DataFrame, **tables: Sequence[np.ndarray]) -> DataFrame:
-    """Repeat the points for each run. Its centres are row values, so all passes share their compiled code."""
-    runs = (F.struct(*(number_array(table).alias(name) for name, table in zip(tables, run))) for run in zip(*tables.values()))
-    return points.select("*", F.posexplode(F.array(*runs)).alias("run", "_run")).select("*", "_run.*").drop("_run")
+def _one_pass(points: DataFrame, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[Clustering, float]]:
+    """For each step from previous to new centres, the new groups and how many points changed group."""
 
+    def group_sums(places: np.ndarray, previous: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        distances = _squared_distances(places, centres)
+        own = distances.argmin(axis=0)
+        moved = _squared_distances(places, previous).argmin(axis=0) != own
+        measures = [np.ones(len(own)), moved, distances.min(axis=0), *(places - centres[own]).T]
+        return np.column_stack([np.bincount(own, measure, len(centres)) for measure in measures])
 
-def _squared_distance(centre: str, dimensions: int) -> str:
-    return " + ".join(f"pow(point[{axis}] - {centre}[{axis}], 2)" for axis in range(dimensions))
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (as_matrix(batch["point"]) for batch in batches)
+        sums = sum((np.vstack([group_sums(block, *step) for step in steps]) for block in blocks), np.zeros(shape))
+        yield pa.record_batch({"sums": [sums.ravel()]})
 
+    shape = sum(len(centres) for _, centres in steps), 3 + steps[0][1].shape[1]
+    tasks = points.select("point").coalesce(task_count(points.sparkSession)).mapInArrow(task_sums, "sums array<double>")
+    totals = np.sum(tasks.collect(), axis=0).reshape(shape)
+    for _, centres in steps:
+        own, totals = np.split(totals, [len(centres)])
+        sizes, moved, squares = own[:, :3].T
+        shifts = own[:, 3:] / np.maximum(sizes, 1)[:, None]
+        inertia = max(squares.sum() - sizes @ (shifts**2).sum(axis=1), 0.0)
+        yield Clustering(centres, centres + shifts, sizes, float(inertia)), moved.sum()
 
-def _nearest(centres: str, size: int, dimensions: int) -> Column:
-    """The number of the nearest of up to ``size`` centres; ties go to the smaller number."""
-    distances = "array({})".format(", ".join(_squared_distance(f"get({centres}, {i})", dimensions) for i in range(size)))
-    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
+def _farthest_point(points: DataFrame, clustering: Clustering) -> list[float] | None:
+    farthest = assign(points.select("point"), [clustering]).orderBy(F.desc("distance"), "point").first()
+    return farthest["point"] if farthest["distance"] > NEGLIGIBLE else None
 
-def _cluster_cells(places: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((places[:, axis] - centres[:, axis, None]) ** 2 for axis in range(places.shape[1]))
 
+def _cluster_cells(places: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     centres = places[random.choice(len(places), 1, p=weights / weights.sum())]
     while len(centres) < size:
-        pull = weights * distances(centres).min(axis=0)
+        pull = weights * _squared_distances(places, centres).min(axis=0)
         centres = np.vstack([centres, places[random.choice(len(places), p=pull / pull.sum() if pull.any() else None)]])
     for _ in range(MAX_ITERATIONS):
-        members = (distances(centres).argmin(axis=0) == np.arange(size)[:, None]) * weights
+        members = (_squared_distances(places, centres).argmin(axis=0) == np.arange(size)[:, None]) * weights
         totals = members.sum(axis=1, keepdims=True)
         earlier, centres = centres, np.divide(members @ places, totals, out=centres.copy(), where=totals > 0)
         if np.array_equal(earlier, centres):
             break
-    return weights @ distances(centres).min(axis=0), centres
+    return centres
+
+
+def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per place."""
+    return sum((places[:, axis] - centres[:, axis, None]) ** 2 for axis in range(places.shape[1]))

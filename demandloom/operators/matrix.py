@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.months import month_array, month_range, shift_month
+from demandloom.functions.evaluation import once
+from demandloom.functions.months import month_array, month_position, month_range, shift_month
 from demandloom.operators.blocks import append_columns, as_matrix
-from demandloom.operators.panel import observed_months, value_in
+from demandloom.operators.panel import observed_months
 from demandloom.runtime import materialize, spread
 
 
@@ -34,8 +35,15 @@ class SeriesMatrix:
         """Line series up on ``months``, by default all that any of them has. Absent cells are 0."""
         if months is None:
             months = observed_months(histories.select(F.explode("months").alias("month")))
-        aligned = F.transform(month_array(months), lambda month: F.coalesce(value_in(month), F.lit(0.0)))
-        return cls(histories.withColumn("quantities", aligned).drop("months"), months)
+
+        def with_zeros_before(position: Column, at: Column) -> Column:
+            skipped = position - F.coalesce(F.get("positions", at - 1), F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(0.0), skipped), F.array(F.col("quantities")[at]))
+
+        trailing = F.array_repeat(F.lit(0.0), len(months) - F.element_at("positions", -1) - 1)
+        aligned = F.concat(F.flatten(F.transform("positions", with_zeros_before)), trailing)
+        placed = histories.withColumn("positions", once(F.transform("months", lambda m: month_position(m, months))))
+        return cls(placed.withColumn("quantities", aligned).drop("months", "positions"), months)
 
     def with_rows(self, rows: DataFrame) -> SeriesMatrix:
         return SeriesMatrix(rows, self.months)
@@ -65,7 +73,7 @@ class SeriesMatrix:
 
     def qty_in(self, month: Column) -> Column:
         """The series' quantity in ``month``; null outside the matrix."""
-        return value_in(month, month_array(self.months))
+        return F.get("quantities", month_position(month, self.months))
 
     def month_at(self, position: Column) -> Column:
         """The month at a position from 0."""
@@ -74,10 +82,6 @@ class SeriesMatrix:
     def histories(self) -> DataFrame:
         return self.rows.withColumn("months", month_array(self.months))
 
-    def records(self) -> DataFrame:
-        cells = F.arrays_zip(month_array(self.months).alias("month"), F.col("quantities").alias("qty"))
-        return self.rows.withColumn("cells", cells).drop("quantities")
-
     def by_month(self) -> DataFrame:
         """One row per series and month, with ``position``, ``month``, ``qty`` and still the whole array."""
         cells = self.rows.select("*", F.posexplode("quantities").alias("position", "qty"))

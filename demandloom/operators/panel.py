@@ -20,30 +20,10 @@ def sum_by_month(lines: DataFrame, *others: Column) -> DataFrame:
     return lines.groupBy(CELL).agg(F.sum("qty").alias("qty"), *others)
 
 
-def unpivot(records: DataFrame) -> DataFrame:
-    """One row per cell of each record, with its ``month`` and ``qty``."""
-    return records.select("*", F.inline("cells")).drop("cells")
-
-
-def to_records(lines: DataFrame) -> DataFrame:
-    """Rows with a ``month`` and a ``qty`` as records of one cell each."""
-    return lines.select(*KEYS, F.array(F.struct("month", "qty")).alias("cells"))
-
-
 def to_histories(panel: DataFrame) -> DataFrame:
     """Pack a panel into one row per series. The calendar bounds each row, as months are unique."""
     cells = F.sort_array(F.collect_list(F.struct("month", "qty")))
-    return unzip_cells(panel.groupBy(KEYS).agg(cells.alias("cells")))
-
-
-def unzip_cells(series: DataFrame) -> DataFrame:
-    """Turn the ascending ``cells`` of whole series into ``months`` and ``quantities``."""
-    return series.withColumns({"months": F.col("cells.month"), "quantities": F.col("cells.qty")}).drop("cells")
-
-
-def value_in(month: Column, months: Column | str = "months") -> Column:
-    """A history's quantity in ``month``, null if it does not have that month."""
-    return F.get("quantities", F.array_position(months, month).cast("int") - 1)
+    return panel.groupBy(KEYS).agg(cells["month"].alias("months"), cells["qty"].alias("quantities"))
 
 
 def observed_months(rows: DataFrame, column: str = "month") -> list[date]:
@@ -63,5 +43,6 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
 
 
 def _fill(histories: DataFrame, wanted: Column, flag: str) -> DataFrame:
-    cells = histories.withColumn("month", F.explode(wanted)).withColumn("qty", value_in(F.col("month")))
-    return cells.select(*CELL, F.coalesce("qty", F.lit(0.0)).alias("qty"), F.col("qty").isNull().alias(flag))
+    qty = F.get("quantities", F.array_position("months", F.col("month")).cast("int") - 1)
+    cells = histories.withColumn("month", F.explode(wanted))
+    return cells.select(*CELL, F.zeroifnull(qty).alias("qty"), qty.isNull().alias(flag))

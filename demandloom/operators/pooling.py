@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
+from demandloom.functions.evaluation import once
 from demandloom.functions.months import month_array
 from demandloom.functions.quantities import active_months, array_mean, array_total, floor_at_zero
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.skew import SaltedJoin
-from demandloom.runtime import materialize
+from demandloom.operators.skew import SkewedKey
 from demandloom.settings import HORIZON, MIN_HISTORY
 
 # Months at a season index below this say too little about the level to be scaled up by it.
 MIN_SEASON_INDEX = 0.1
-# Keeps the regression solvable when features coincide, as they do if all series are flat.
-RIDGE = 1e-4
+
+# Inputs of the pooled model: the same month last year, three recent means, and two of them times
+# the product's season.
+FEATURES = ("baseline", "last_quarter", "last_year", "year_before", "seasonal_quarter", "seasonal_year")
 
 
 def product_seasonality(matrix: SeriesMatrix) -> DataFrame:
@@ -35,7 +36,7 @@ def product_seasonality(matrix: SeriesMatrix) -> DataFrame:
     return (
         matrix.rows.groupBy(PRODUCT)
         .agg(F.array(*map(F.expr, means)).alias("means"))
-        .withColumn("average", array_mean("means"))
+        .withColumn("average", once(array_mean("means")))
         .where(F.col("average") > 0)
         .select(PRODUCT, F.transform("means", lambda mean: mean / F.col("average")).alias("season"))
     )
@@ -52,7 +53,7 @@ def forecast_short_series(matrix: SeriesMatrix, min_history: int = MIN_HISTORY,
     base = array_total("quantities") / (len(matrix.months) - launch + 1)
     short = matrix.rows.where(active.between(1, min_history - 1)).select(*KEYS, base.alias("base_qty"))
     return (
-        SaltedJoin(short, PRODUCT, CUSTOMER)(short, seasons, "left")
+        SkewedKey(short, PRODUCT, CUSTOMER).join(short, seasons, "left")
         .withColumn("month", F.explode(month_array(matrix.next_months(horizon))))
         .select(*KEYS, "month", "base_qty", _season_index(F.month("month")).alias("season_index"))
         .withColumn("forecast", floor_at_zero(F.col("base_qty") * F.col("season_index")))
@@ -69,49 +70,44 @@ def forecast_pooled(matrix: SeriesMatrix, cutoff: date) -> DataFrame:
     history = matrix.unbroken().split(cutoff)
     if len(history.months) < 36:
         raise ValueError(f"The pooled model needs three years before the cutoff {cutoff}")
-    join = SaltedJoin(matrix.rows, PRODUCT, CUSTOMER)
-    examples = _next_year(history.split(history.months[-12]), join).where(F.col("level") > 0)
-    examples = materialize(examples.select("features", "actual", (1 / (1 + F.col("level"))).alias("weight")))
+    product = SkewedKey(matrix.rows, PRODUCT, CUSTOMER)
+    examples = _next_year(history.split(history.months[-12]), product)
+
+    # The normal equations are sums over all examples, so one aggregation is the whole training.
+    products = (f"sum({one} * {other} / (1 + level))" for one in FEATURES for other in (*FEATURES, "actual"))
+    sums = np.nan_to_num(np.array(examples.selectExpr(*products).first(), dtype=float)).reshape(len(FEATURES), -1)
+    weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0]
 
-    forecast = F.lit(0.0)
-    if not examples.isEmpty():
-        # With a row of zeros the labels vary even if all series are equal, which MLlib requires.
-        origin = examples.limit(1).withColumns({"features": F.transform("features", lambda x: x * 0), "actual": F.lit(0.0)})
-        regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, regParam=RIDGE, solver="normal")
-        model = regression.fit(examples.union(origin).withColumn("features", array_to_vector("features")))
-        forecast = sum(F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
-    return _next_year(history, join).select(*KEYS, "month", floor_at_zero(forecast).alias("forecast"), "actual", "baseline")
+    forecast = floor_at_zero(sum(F.col(name) * weight for name, weight in zip(FEATURES, weights.tolist())))
+    return _next_year(history, product).select(*KEYS, "month", forecast.alias("forecast"), "actual", "baseline")
 
 
 def _season_index(calendar_month: Column | int) -> Column:
     return F.coalesce(F.element_at("season", calendar_month), F.lit(1.0))
 
 
-def _next_year(history: SeriesMatrix, join: SaltedJoin) -> DataFrame:
-    """For each of the 12 months after a split matrix, ``features`` known at the split and the ``actual``."""
+def _next_year(history: SeriesMatrix, product: SkewedKey) -> DataFrame:
+    """For each of the 12 months after a split matrix, the features known at the split and the ``actual``."""
 
     def mean_of(back: int, months: int) -> Column:
-        return floor_at_zero(array_mean(F.slice("quantities", -back, months)))
+        return F.greatest(array_total(F.slice("quantities", -back, months)) / months, F.lit(0.0))
 
-    quarter_season = F.greatest(sum(_season_index(month.month) for month in history.months[-3:]) / 3, F.lit(MIN_SEASON_INDEX))
     series = history.rows.select(
         *KEYS,
         "held_out",
-        F.slice("quantities", -12, 12).alias("last_year"),
-        mean_of(3, 3).alias("quarter"),
-        mean_of(12, 12).alias("year"),
+        F.slice("quantities", -12, 12).alias("last_months"),
+        mean_of(3, 3).alias("last_quarter"),
+        mean_of(12, 12).alias("last_year"),
         mean_of(24, 12).alias("year_before"),
     )
-    quarter, year, season = F.col("quarter"), F.col("year"), _season_index(F.month("month"))
-    return (
-        join(series, product_seasonality(history), "left")
-        .select("*", F.posexplode(month_array(history.next_months(12))).alias("position", "month"))
-        .withColumn("baseline", floor_at_zero(F.get("last_year", F.col("position"))))
-        .withColumns(
-            {
-                "features": F.array("baseline", quarter, year, "year_before", year * season, quarter * season / quarter_season),
-                "level": quarter + year + F.col("year_before"),
-                "actual": F.get("held_out", F.col("position")),
-            }
-        )
-    )
+    season = _season_index(F.month("month"))
+    quarter_season = sum(_season_index(month.month) for month in history.months[-3:]) / 3
+    by_month = {
+        "baseline": floor_at_zero(F.get("last_months", F.col("position"))),
+        "seasonal_year": F.col("last_year") * season,
+        "seasonal_quarter": F.col("last_quarter") * season / F.greatest(quarter_season, F.lit(MIN_SEASON_INDEX)),
+        "level": F.col("last_year") + F.col("year_before"),
+        "actual": F.get("held_out", F.col("position")),
+    }
+    months = F.posexplode(month_array(history.next_months(12))).alias("position", "month")
+    return product.join(series, product_seasonality(history), "left").select("*", months).withColumns(by_month)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.quantities import NEGLIGIBLE, denoise, number_array
+from demandloom.functions.constants import number_array
+from demandloom.functions.quantities import NEGLIGIBLE, denoise
 from demandloom.models.base import rowwise
 from demandloom.operators.blocks import as_matrix
 from demandloom.operators.matrix import SeriesMatrix
@@ -90,16 +91,15 @@ class PrincipalComponents:
 
     def describe(self, matrix: SeriesMatrix) -> DataFrame:
         """One row per month and component with variance: the month's scaling and its loading."""
-        scaling = list(zip(matrix.months, self.scaling.means.tolist(), self.scaling.deviations.tolist()))
-        rows = [
-            (number, *month, loading, share)
-            for number, (share, loadings) in enumerate(zip(self.explained_shares.tolist(), self.loadings.T.tolist()), 1)
-            for month, loading in zip(scaling, loadings)
-            if share > 0
-        ]
-        measures = ["month_mean", "month_stddev", "loading", "explained_share"]
-        schema = "component int, month date, " + ", ".join(f"{name} double" for name in measures)
-        table = matrix.rows.sparkSession.createDataFrame(rows, schema)
+        component, position = np.nonzero(np.outer(self.explained_shares, np.ones(len(matrix.months))))
+        measures = {
+            "month_mean": self.scaling.means[position],
+            "month_stddev": self.scaling.deviations[position],
+            "loading": self.loadings[position, component],
+            "explained_share": self.explained_shares[component],
+        }
+        columns = {"component": np.int32(component + 1), "month": np.array(matrix.months, "datetime64[D]")[position]}
+        table = matrix.rows.sparkSession.createDataFrame(pa.table(columns | measures))
         return table.withColumns({name: denoise(F.col(name)) for name in measures})
 
 

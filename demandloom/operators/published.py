@@ -30,10 +30,20 @@ def latest_run(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("run_month") == latest_run_month(runs))
 
 
+def without_copies(runs: DataFrame) -> DataFrame:
+    """Like ``distinct``, but the result is partitioned by series, so later steps need no further shuffle.
+
+    Each series' rows travel together under one copy of its names. Runs, months and models bound their number.
+    """
+    others = [name for name in runs.columns if name not in KEYS]
+    packed = runs.groupBy(KEYS).agg(F.collect_set(F.struct(others)).alias("rows"))
+    return packed.select(*KEYS, F.inline("rows")).select(runs.columns)
+
+
 def series_by_run(archive: DataFrame) -> DataFrame:
     """One row per run and series: its ``cluster_label``, ``month_count`` and ``total_forecast``."""
     return (
-        archive.distinct()
+        without_copies(archive)
         .groupBy("run_month", *KEYS)
         .agg(
             cluster_label(F.min_by("cluster_group", "target_month")).alias("cluster_label"),
@@ -74,7 +84,7 @@ def rollup(run: DataFrame) -> DataFrame:
         "total": F.lit("all"),
     }
     return (
-        run.distinct()
+        without_copies(run)
         .withColumns(names)
         .unpivot([F.col("target_month").alias("month"), "forecast"], list(names), "dimension", "name")
         .groupBy("dimension", "name", "month")
@@ -92,7 +102,7 @@ def changes_between_runs(archive: DataFrame) -> DataFrame:
     return (
         archive.where(F.col("forecast").isNotNull())
         .select("run_month", *POINT, "forecast")
-        .distinct()
+        .transform(without_copies)
         .select(
             "run_month",
             *POINT,

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +9,17 @@ from demandloom.columns import has_both_names
 from demandloom.functions.labels import folded_name
 from demandloom.functions.months import month_array
 from demandloom.functions.quantities import blank_as_zero, is_blank
+from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.selection import keep_top_series, name_totals
-from demandloom.operators.skew import SaltedJoin
+from demandloom.operators.skew import SkewedKey
 from demandloom.runtime import materialize
 from demandloom.settings import ForecastSettings
 
 
-def cell_quality(rows: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Per month, the kinds of raw ``quantities`` in rows with both names, and the volume kept and dropped."""
-    usable, qty = F.col("usable"), F.col("qty")
-    cells = rows.select(
-        has_both_names().alias("usable"),
-        F.posexplode("quantities").alias("position", "raw"),
-    ).withColumn("qty", blank_as_zero("raw"))
+def cell_quality(raw: SeriesMatrix) -> DataFrame:
+    """Per month, the kinds of uncleaned cells in rows with both names, and the volume kept and dropped."""
+    usable, qty = has_both_names(), F.col("qty")
+    cells = raw.by_month().withColumnRenamed("qty", "raw").withColumn("qty", blank_as_zero("raw"))
     counts = cells.groupBy("position").agg(
         F.count_if(usable & is_blank(F.col("raw"))).alias("blank_cells"),
         F.count_if(usable & (F.col("raw") == 0)).alias("zero_cells"),
@@ -33,7 +28,7 @@ def cell_quality(rows: DataFrame, months: Sequence[date]) -> DataFrame:
         F.sum(F.when(usable, qty)).alias("kept_qty"),
         F.sum(F.when(~usable, qty)).alias("dropped_qty"),
     )
-    calendar = rows.sparkSession.tvf.posexplode(month_array(months)).toDF("position", "month")
+    calendar = raw.rows.sparkSession.tvf.posexplode(month_array(raw.months)).toDF("position", "month")
     return calendar.join(counts, "position", "left").drop("position").fillna(0)
 
 
@@ -72,5 +67,6 @@ def spelling_variants(totals: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("total_qty"), "name"))["name"].alias("main_name"),
         F.count("*").cast("int").alias("variant_count"),
     )
-    variants = SaltedJoin(names, "folded", "name")(names, groups.where(F.col("variant_count") > 1), also_on=["dimension"])
+    shared = groups.where(F.col("variant_count") > 1)
+    variants = SkewedKey(names, "folded", "name").join(names, shared, also_on=["dimension"])
     return variants.select("dimension", "name", "total_qty", "main_name", "variant_count")

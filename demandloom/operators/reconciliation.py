@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
+from demandloom.functions.months import MAX_MONTHS, month_position
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.skew import SaltedJoin
-from demandloom.runtime import materialize
+from demandloom.operators.published import without_copies
+from demandloom.operators.skew import SkewedKey
+from demandloom.runtime import collect_bounded, materialize, persisted
 
-# A sweep is a linear map with eigenvalues from 0 to 1/4. On that range, each further degree of a
-# Chebyshev polynomial shrinks the error by this factor.
+# A sweep multiplies the remaining error by a matrix with eigenvalues in this range.
 SWEEP_SPECTRUM = (0.0, 0.25)
+# In the best mix of the sweeps' results, each further sweep shrinks the error by this factor.
 SHRINK_PER_SWEEP = 7 - 4 * math.sqrt(3)
 
 
@@ -23,7 +26,7 @@ def reconcile_with_last_year(run: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     """Reconcile a published run's known forecasts, with the demand of 12 months earlier as the plan."""
     known = run.where(F.col("forecast").isNotNull()).select(*KEYS, F.col("target_month").alias("month"), "forecast")
     plan = F.zeroifnull(matrix.qty_in(F.add_months("month", -12)))
-    planned = known.distinct().join(matrix.rows, KEYS, "left").select(*known.columns, plan.alias("plan"))
+    planned = without_copies(known).join(matrix.rows, KEYS, "left").select(*known.columns, plan.alias("plan"))
     return reconcile(planned).drop("plan")
 
 
@@ -34,34 +37,52 @@ def reconcile(rows: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     squared changes plus, for each product and customer, its squared miss of the plan per row.
 
     At the minimum each row moves by one shift for its product and one for its customer, and a shift
-    is half the mean gap that the other kind leaves. Sweeps of two joins and aggregations alternate
-    between them. The number needed to come within ``tolerance`` is known beforehand.
+    is half the mean gap that the other kind leaves. Sweeps alternate between the two kinds, and the
+    number needed to come within ``tolerance`` is known beforehand.
     """
-    rows = materialize(rows.withColumn("gap", F.col("forecast") - F.col("plan")))
-    joins = {PRODUCT: SaltedJoin(rows, PRODUCT, CUSTOMER), CUSTOMER: SaltedJoin(rows, CUSTOMER, PRODUCT)}
-    gaps = rows.select(*KEYS, "month", "gap")
-
-    shifts: dict[str, DataFrame] = {}
-    for weight in _sweep_weights(rows.select(F.sqrt(F.sum(F.col("gap") ** 2))).first()[0] or 0.0, tolerance):
-        for key, other in ((PRODUCT, CUSTOMER), (CUSTOMER, PRODUCT)):
-            shifted = joins[other](gaps, shifts[other], also_on=["month"]) if shifts else gaps.withColumn("shift", F.lit(0.0))
-            left = weight * F.col("gap") - F.col("shift")
-            shifts[key] = shifted.groupBy(key, "month").agg((F.avg(left) / 2).alias("shift"))
-        shifts[CUSTOMER] = materialize(shifts[CUSTOMER])
-
+    gap = F.col("forecast") - F.col("plan")
+    rows = materialize(rows)
+    norms = dict(collect_bounded(rows.groupBy("month").agg(F.sqrt(F.sum(gap**2))), MAX_MONTHS, "months"))
+    months = sorted(norms)
     result = rows.withColumn("reconciled", F.col("forecast"))
-    for key, join in joins.items():
-        result = join(result, shifts[key], also_on=["month"])
-        result = result.withColumn("reconciled", F.col("reconciled") - F.col("shift")).drop("shift")
-    return result.select(*rows.columns, "reconciled").drop("gap")
+    if not months:
+        return result
+
+    # All months are solved side by side, with one row per series.
+    by_month = ", ".join(f"max(if(month = DATE '{month}', forecast - plan, NULL))" for month in months)
+    gaps = materialize(rows.groupBy(KEYS).agg(F.expr(f"array({by_month})").alias("gaps")))
+    sides = {PRODUCT: SkewedKey(gaps, PRODUCT, CUSTOMER), CUSTOMER: SkewedKey(gaps, CUSTOMER, PRODUCT)}
+    shifted = F.col("reconciled") - F.get("shifts", month_position(F.col("month"), months))
+    for key, shifts in _solve(gaps, len(months), sides, _sweep_weights(max(norms.values()), tolerance)).items():
+        result = sides[key].join(result, shifts).withColumn("reconciled", shifted).drop("shifts")
+    return result.select(*rows.columns, "reconciled")
+
+
+def _solve(gaps: DataFrame, width: int, sides: dict[str, SkewedKey], weights: list[float]) -> dict[str, DataFrame]:
+    """The ``shifts`` by product and by customer. The series stay in place; only shifts are shuffled."""
+
+    def per_month(template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(at) for at in range(width))})").alias("shifts")
+
+    def answer(shifts: DataFrame, known: str, wanted: str) -> DataFrame:
+        shifted = sides[known].join(placed[known], shifts.hint("shuffle_hash"))
+        return shifted.groupBy(wanted).agg(per_month("avg(gaps[{0}] - shifts[{0}]) / 2"))
+
+    with persisted(*(side.partition(gaps, gaps.rdd.getNumPartitions()) for side in sides.values())) as copies:
+        placed = dict(zip(sides, copies))
+        sweeps = [materialize(placed[CUSTOMER].groupBy(CUSTOMER).agg(per_month("avg(gaps[{0}]) / 3")))]
+        while len(sweeps) < len(weights):
+            sweeps.append(materialize(answer(answer(sweeps[-1], CUSTOMER, PRODUCT), PRODUCT, CUSTOMER)))
+        weighted = reduce(DataFrame.union, (one.withColumn("weight", F.lit(w)) for one, w in zip(sweeps, weights)))
+        customers = materialize(weighted.groupBy(CUSTOMER).agg(per_month("sum(weight * shifts[{0}])")))
+        return {PRODUCT: materialize(answer(customers, CUSTOMER, PRODUCT)), CUSTOMER: customers}
 
 
 def _sweep_weights(gap_norm: float, tolerance: float) -> list[float]:
-    """Weights of the gaps in successive sweeps.
+    """How to mix the first guess and the results of the sweeps (Chebyshev acceleration).
 
-    Weights of 1 would sum the geometric series of the sweep, and gain a factor of 4 each time.
-    These evaluate the Chebyshev approximation of its limit by Horner's rule, and gain 14.
+    The last sweep alone would gain a factor of 4 per sweep. This mix gains 14, and so halves their number.
     """
-    degree = math.ceil(math.log(tolerance / max(gap_norm, tolerance), SHRINK_PER_SWEEP))
-    limit = Chebyshev.interpolate(lambda eigenvalue: 1 / (1 - eigenvalue), degree, SWEEP_SPECTRUM)
-    return limit.convert(kind=Polynomial).coef[::-1].tolist()
+    sweeps = math.ceil(math.log(tolerance / max(2 * gap_norm, tolerance), SHRINK_PER_SWEEP))
+    polynomial = Chebyshev.basis(sweeps, SWEEP_SPECTRUM).convert(kind=Polynomial)
+    return (polynomial.coef / polynomial(1)).tolist()

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS, has_both_names
-from demandloom.functions.months import parse_month_label
+from demandloom.functions.months import month_array, parse_month_label
 from demandloom.functions.quantities import blank_as_zero
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.panel import CELL, unzip_cells, value_in
+from demandloom.operators.panel import CELL, to_histories
 
 
 def _problem() -> Column:
@@ -30,7 +30,8 @@ def unusable_revisions(revisions: DataFrame) -> DataFrame:
 def latest_per_cell(cells: DataFrame, *others: Column) -> DataFrame:
     """Per cell, the row with the greatest ``revised_at`` and then ``revision_id``. Unrevised rows lose."""
     winner = F.max(F.struct("revised_at", "revision_id", "qty"))
-    return cells.groupBy(CELL).agg(*(winner[name].alias(name) for name in ("qty", "revision_id", "revised_at")), *others)
+    fields = (winner[name].alias(name) for name in ("qty", "revision_id", "revised_at"))
+    return cells.groupBy(CELL).agg(*fields, *others)
 
 
 def revised_histories(matrix: SeriesMatrix, winners: DataFrame) -> DataFrame:
@@ -38,12 +39,14 @@ def revised_histories(matrix: SeriesMatrix, winners: DataFrame) -> DataFrame:
 
     A cell is changed if it is new or its quantity differs from the one in ``matrix``.
     """
-    revised = winners.groupBy(KEYS).agg(F.collect_list(F.struct("month", "qty")).alias("revised"))
-    original = F.coalesce(F.arrays_zip(F.col("months").alias("month"), F.col("quantities").alias("qty")), F.array())
-    kept = F.filter(original, lambda cell: ~F.array_contains("revised.month", cell["month"]))
-    changed = F.filter("revised", lambda cell: ~value_in(cell["month"]).eqNullSafe(cell["qty"]))
+    revised = to_histories(winners).select(*KEYS, F.map_from_arrays("months", "quantities").alias("revised"))
+    original_months = F.when(F.col("quantities").isNotNull(), month_array(matrix.months)).otherwise(F.array())
+    merged = F.transform("months", lambda month: F.coalesce(F.try_element_at("revised", month), matrix.qty_in(month)))
+    changed = F.map_filter("revised", lambda month, qty: ~matrix.qty_in(month).eqNullSafe(qty))
     return (
-        revised.join(matrix.histories(), KEYS, "left")
-        .select(*KEYS, F.sort_array(F.concat(kept, "revised")).alias("cells"), F.size(changed).alias("changed_cells"))
-        .transform(unzip_cells)
+        revised.join(matrix.rows, KEYS, "left")
+        .withColumn("changed_cells", F.size(changed))
+        .withColumn("months", F.sort_array(F.array_union(original_months, F.map_keys("revised"))))
+        .withColumn("quantities", merged)
+        .drop("revised")
     )

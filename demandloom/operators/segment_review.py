@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
+from demandloom.functions.constants import struct_array
 from demandloom.functions.quantities import array_mean, denoise
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.ordering import exact_quantile, value_counts
@@ -87,10 +88,11 @@ def predict_segments(matrix: SeriesMatrix, labels: DataFrame) -> DataFrame:
     }
     described = attach_segments(matrix.rows.withColumns(features).select(*KEYS, *features), labels)
     series = materialize(described.withColumnRenamed("cluster_group", "stored_group"))
-    sums = [F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in features for power in (1, 2)]
+    sums = (F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in features for power in (1, 2))
     segments = series.dropna(subset="stored_group").groupBy("stored_group").agg(F.count("*").alias("members"), *sums)
+    model = struct_array(collect_bounded(segments, MAX_SEGMENTS, "stored segments"), segments.schema)
 
-    def cost(segment: Row) -> Column:
+    def cost(segment: Column) -> Column:
         own = F.col("stored_group").eqNullSafe(segment["stored_group"]).cast("int")
         members = segment["members"] - own
         total = -2 * F.log(members)
@@ -99,8 +101,7 @@ def predict_segments(matrix: SeriesMatrix, labels: DataFrame) -> DataFrame:
             squares = segment[f"{name}_2"] - own * F.col(name) ** 2 - members * mean**2
             variance = (F.greatest(squares, F.lit(0.0)) + PRIOR_VARIANCE) / (members + 1)
             total += (F.col(name) - mean) ** 2 / variance + F.log(variance)
-        return F.when(members > 0, F.struct(total.alias("cost"), F.lit(segment["stored_group"]).alias("number")))
+        return F.when(members > 0, F.struct(total.alias("cost"), segment["stored_group"].alias("number")))
 
-    costs = [cost(segment) for segment in collect_bounded(segments, MAX_SEGMENTS, "stored segments")]
-    predicted = F.array_min(F.array(*costs))["number"] if costs else F.lit(None).cast("int")
-    return series.select(*KEYS, "stored_group", predicted.alias("predicted_group"))
+    likeliest = F.array_min(F.transform(model, cost))
+    return series.select(*KEYS, "stored_group", likeliest["number"].alias("predicted_group"))

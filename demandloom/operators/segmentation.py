@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from demandloom.columns import KEYS
 from demandloom.functions.quantities import denoise
 from demandloom.operators import kmeans
+from demandloom.operators.kmeans import Clustering
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.projection import PrincipalComponents
 from demandloom.runtime import collect_bounded, materialize
@@ -36,7 +37,9 @@ def assign_segments(matrix: SeriesMatrix, components: int = 2, clusters: int = 4
     return assigned.select(*KEYS, "point", F.col("cluster").alias("cluster_group"))
 
 
-def sweep_cluster_counts(matrix: SeriesMatrix, counts: Sequence[int], components: int = 2, seed: int = SEED) -> DataFrame:
+def sweep_cluster_counts(
+    matrix: SeriesMatrix, counts: Sequence[int], components: int = 2, seed: int = SEED
+) -> DataFrame:
     """Every series' ``cluster_group`` for each ``k`` of ``counts``, with that clustering's ``inertia``.
 
     A ``k`` above the number of distinct points is left out. All counts share the same passes.
@@ -46,7 +49,8 @@ def sweep_cluster_counts(matrix: SeriesMatrix, counts: Sequence[int], components
     clusterings = _cluster(points, model, counts, seed) if model.scaling.series_count else []
     filled = [clustering for clustering in clusterings if clustering.sizes.all()]
     if not filled:
-        return points.limit(0).select(F.lit(0).alias("k"), *KEYS, F.lit(0).alias("cluster_group"), F.lit(0.0).alias("inertia"))
+        columns = [F.lit(0).alias("k"), *KEYS, F.lit(0).alias("cluster_group"), F.lit(0.0).alias("inertia")]
+        return points.limit(0).select(columns)
     return kmeans.assign(points, filled).select(
         F.lit([len(clustering.centres) for clustering in filled])[F.col("run")].alias("k"),
         *KEYS,
@@ -66,7 +70,8 @@ def refresh_segments(matrix: SeriesMatrix, labels: DataFrame, components: int =
     means = means.agg(*(F.avg(F.col("point")[axis]) for axis in range(components)))
     stored = sorted(collect_bounded(means, MAX_SEGMENTS, "stored segments"))
     if not stored:
-        return points.drop("point").withColumns({"cluster_group": F.col("stored_group"), "distance": F.lit(None).cast("double")})
+        nothing = {"cluster_group": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
+        return points.drop("point").withColumns(nothing)
     clusterings = kmeans.iterate(points, [np.array([row[1:] for row in stored])])
     return kmeans.assign(points, clusterings).select(
         *KEYS,
@@ -82,7 +87,7 @@ def attach_segments(rows: DataFrame, labels: DataFrame, unlabelled: int | None =
     return joined if unlabelled is None else joined.fillna(unlabelled, "cluster_group")
 
 
-def _cluster(points: DataFrame, model: PrincipalComponents, counts: Sequence[int], seed: int) -> list[kmeans.Clustering]:
+def _cluster(points: DataFrame, model: PrincipalComponents, counts: Sequence[int], seed: int) -> list[Clustering]:
     spreads = np.sqrt(model.explained_shares * np.count_nonzero(model.scaling.deviations))
     starts = kmeans.starting_centres(points, model.scaling.series_count, spreads, counts, seed)
     return kmeans.iterate(points, starts, TOLERANCE, refill=True)

@@ -5,7 +5,7 @@ A greater total ranks first, and ties go to the smaller name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from demandloom.operators.ordering import with_running_totals
 from demandloom.runtime import materialize
 from demandloom.settings import MIN_HISTORY, TOP_CUSTOMERS, TOP_PRODUCTS
 
-# Top lists up to this length are broadcast; longer ones are joined through a shuffle.
-MAX_BROADCAST_NAMES = 1000
+# Top lists up to this length go to every task; longer ones are joined through a shuffle.
+MAX_LISTED_NAMES = 1000
 
 
 def by_dimension(rows: DataFrame, *carried: str | Column) -> DataFrame:
@@ -26,9 +26,9 @@ def by_dimension(rows: DataFrame, *carried: str | Column) -> DataFrame:
     return rows.select(F.inline(F.array(*names)), *carried)
 
 
-def name_totals(totals: DataFrame) -> DataFrame:
+def name_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``total_qty`` and ``series_count`` of every product and customer, from the totals of the series."""
-    names = by_dimension(totals, "total_qty").groupBy("dimension", "name")
+    names = by_dimension(totals, *within, "total_qty").groupBy(*within, "dimension", "name")
     return names.agg(F.sum("total_qty").alias("total_qty"), F.count("*").alias("series_count"))
 
 
@@ -42,27 +42,43 @@ def keep_top_series(
     """Rows of a top product and a top customer, with ``product_rank`` and ``customer_rank``.
 
     Both rankings sum ``volume`` over all rows, so neither depends on the other. A count of ``None``
-    keeps every name. ``within`` names columns with few values, such as a cutoff, to rank apart.
+    keeps every name. ``within`` names columns, such as a cutoff, whose values are ranked apart.
     """
-    names = by_dimension(rows.withColumn("_volume", volume), *within, "_volume").groupBy(*within, "dimension", "name")
-    return keep_top_names(rows, names.agg(F.sum("_volume").alias("total_qty")), top_products, top_customers, within)
+    series = rows.groupBy(*within, *KEYS).agg(F.sum(volume).alias("total_qty"))
+    return keep_top_names(rows, name_totals(series, within), top_products, top_customers, within)
 
 
 def keep_top_names(
     rows: DataFrame, totals: DataFrame, top_products: int | None, top_customers: int | None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Like :func:`keep_top_series`, given the ``total_qty`` of every ``dimension`` and ``name``."""
+    """Like :func:`keep_top_series`, given the ``total_qty`` of every ``dimension`` and ``name``.
+
+    A short top list becomes a filter, which Spark applies at the scan and before any unpivoting.
+    """
     counts = {kind: count for kind, count in zip(DIMENSIONS, (top_products, top_customers)) if count is not None}
     if not counts:
         return rows
     # With a limit on the rank, each task keeps only its own best names before they meet.
     rank = F.row_number().over(Window.partitionBy(*within, "dimension").orderBy(F.desc("total_qty"), "name"))
-    leaders = materialize(totals.withColumn("rank", rank).where(F.col("rank") <= max(counts.values())))
+    leaders = totals.withColumn("rank", rank).where(F.col("rank") <= max(counts.values()))
+    if within or max(counts.values()) > MAX_LISTED_NAMES:
+        return _join_leaders(rows, materialize(leaders), counts, within)
+
+    listed = sorted(leaders.select("rank", "dimension", "name").collect())
+    for dimension, count in counts.items():
+        key, names = F.col(DIMENSIONS[dimension]), [name for _, kind, name in listed if kind == dimension][:count]
+        position = F.array_position(F.lit(names), key).cast("int")
+        rows = rows.where(key.isin(names)).withColumn(f"{dimension}_rank", position)
+    return rows
+
+
+def _join_leaders(rows: DataFrame, leaders: DataFrame, counts: Mapping[str, int], within: Sequence[str]) -> DataFrame:
+    is_small = leaders.count() <= MAX_LISTED_NAMES
     for dimension, count in counts.items():
         key = DIMENSIONS[dimension]
         top = leaders.where((F.col("dimension") == dimension) & (F.col("rank") <= count))
         top = top.select(*within, F.col("name").alias(key), F.col("rank").alias(f"{dimension}_rank"))
-        rows = rows.join(F.broadcast(top) if count <= MAX_BROADCAST_NAMES else top, [*within, key])
+        rows = rows.join(F.broadcast(top) if is_small else top, [*within, key])
     return rows
 
 

@@ -26,7 +26,8 @@ LANDMARKS = 128
 LANDMARK_SETS = 4
 BLOCK_SIZE = 512
 
-_NEIGHBOUR = "struct<correlation: double, neighbor_product: string, neighbor_customer: string>"
+_NAMES = ["neighbor_product", "neighbor_customer"]
+_NEIGHBOUR = "struct<correlation: double, {}: string, {}: string>".format(*_NAMES)
 
 
 def nearest_series(matrix: SeriesMatrix, neighbours: int = 5, orders: int | None = None, seed: int = SEED) -> DataFrame:
@@ -51,13 +52,8 @@ def nearest_series(matrix: SeriesMatrix, neighbours: int = 5, orders: int | None
     found = by_block.applyInArrow(search, f"{PRODUCT} string, {CUSTOMER} string, best array<{_NEIGHBOUR}>")
     candidates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("best"))), asc=False)
     best = found.groupBy(KEYS).agg(F.slice(candidates, 1, neighbours).alias("best"))
-    return best.select(*KEYS, F.posexplode("best").alias("position", "other")).select(
-        *KEYS,
-        (F.col("position") + 1).alias("neighbor_rank"),
-        "other.neighbor_product",
-        "other.neighbor_customer",
-        "other.correlation",
-    )
+    ranked = best.select(*KEYS, F.posexplode("best").alias("position", "other")).select("*", "other.*")
+    return ranked.select(*KEYS, (F.col("position") + 1).alias("neighbor_rank"), *_NAMES, "correlation")
 
 
 def _blocks(series: SeriesMatrix, count: int, blocks: int, orders: int, seed: int) -> DataFrame:
@@ -94,6 +90,6 @@ def _best_in_block(block: pa.Table, neighbours: int) -> pa.Table:
     # Summed pair by pair, a correlation has the same bits in every block, so repeats can be dropped.
     correlations = np.clip((directions[:, None] * directions[others]).sum(axis=2), -1.0, 1.0)
     names = [block[key].combine_chunks().take(others.ravel()) for key in KEYS]
-    best = pa.StructArray.from_arrays([correlations.ravel(), *names], ["correlation", "neighbor_product", "neighbor_customer"])
+    best = pa.StructArray.from_arrays([correlations.ravel(), *names], ["correlation", *_NAMES])
     offsets = np.arange(len(block) + 1, dtype=np.int32) * each
     return block.select(KEYS).append_column("best", pa.ListArray.from_arrays(offsets, best))

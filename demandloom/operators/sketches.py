@@ -31,7 +31,8 @@ def active_counts(lines: DataFrame) -> DataFrame:
     sketches = (F.theta_sketch_agg(F.xxhash64(*names), SKETCH_SIZE_LOG2).alias(name) for name, names in counted.items())
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in counted)
-    return lines.groupBy("month").agg(*sketches).withColumn("period", F.explode(periods)).groupBy("period").agg(*estimates)
+    months = lines.groupBy("month").agg(*sketches)
+    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(*estimates)
 
 
 def demand_quantiles(panel: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def dominant_names(lines: DataFrame, share: float = 0.005, error: float = 0.0005
     ``estimated_qty`` is too low by at most ``error`` of that volume. Each task keeps a fixed number
     of counters (Misra and Gries, 1982), however many names there are.
     """
-    summarise = partial(_count_names, math.ceil(1 / error))
-    counters = lines.where(F.col("qty") > 0).select(*KEYS, "qty").mapInArrow(summarise, "dimension string, name string, qty double")
+    orders = lines.where(F.col("qty") > 0).select(*KEYS, "qty")
+    counters = orders.mapInArrow(partial(_count_names, math.ceil(1 / error)), "dimension string, name string, qty double")
     merged = materialize(counters.groupBy("dimension", "name").agg(F.sum("qty").alias("estimated_qty")))
     volume = merged.where(F.col("dimension") == "total").select("estimated_qty").scalar()
     return merged.where((F.col("dimension") != "total") & (F.col("estimated_qty") >= (share - error) * volume))

@@ -11,28 +11,34 @@ from demandloom.runtime import task_count
 
 # A value with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 100_000
-MAX_HOT_VALUES = 200
+MAX_HOT_VALUES = 1000
 
+_SALT = "_salt"
 
-class SaltedJoin:
-    """Attaches one lookup row per value of ``key`` to many rows, without overloading a task.
 
-    The rows of the commonest values are scattered over all tasks by a hash of ``scatter_by``, and
-    only those values' lookup rows are repeated to match. All other values join as usual.
+class SkewedKey:
+    """A column by which one lookup row is joined to many rows, without overloading a task.
+
+    The commonest values of ``rows`` are found once. In each join their rows are scattered over all
+    tasks by a hash of ``scatter_by``, and only their lookup rows are repeated to match.
     """
 
-    def __init__(self, rows: DataFrame, key: str, scatter_by: str, min_rows: int = MIN_HOT_ROWS) -> None:
-        self.key = key
-        self.scatter_by = scatter_by
-        common = rows.groupBy(key).count().where(F.col("count") >= min_rows).orderBy(F.desc("count"))
-        self.hot_values = [row[key] for row in common.take(MAX_HOT_VALUES)]
-
-    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
-        """An ``inner`` or ``left`` join on ``key`` and the columns ``also_on``."""
-        on = [self.key, *also_on]
-        if not self.hot_values:
-            return rows.join(lookup, on, how)
-        ways = F.when(F.col(self.key).isin(self.hot_values), task_count(rows.sparkSession)).otherwise(1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(self.scatter_by), ways))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, key: str, scatter_by: str, min_rows: int | None = None) -> None:
+        common = rows.groupBy(key).count().where(F.col("count") >= (min_rows or MIN_HOT_ROWS))
+        self.hot_values = [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_VALUES)]
+        self._on = [key, _SALT] if self.hot_values else [key]
+        self._ways = F.when(F.col(key).isin(self.hot_values), task_count(rows.sparkSession)).otherwise(1)
+        self._salt = F.pmod(F.hash(scatter_by), self._ways)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+        """An ``inner`` or ``left`` join on the key and the columns ``also_on``."""
+        if self.hot_values:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
+        return self._salted(rows).join(lookup, [*self._on, *also_on], how).drop(_SALT)
+
+    def partition(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """``rows`` placed as the join needs them. Persist these to join them often without moving them."""
+        return self._salted(rows).repartition(partitions, *self._on)
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SALT, self._salt) if self.hot_values and _SALT not in rows.columns else rows

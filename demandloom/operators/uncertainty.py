@@ -12,30 +12,35 @@ that is too low in one month tends to be too low in the next.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.members import finite_or_zero
 from demandloom.functions.months import month_array
-from demandloom.functions.quantities import NEGLIGIBLE, array_mean, array_total, denoise, floor_at_zero, number_array
+from demandloom.functions.quantities import NEGLIGIBLE
 from demandloom.models import Model
-from demandloom.operators.features import with_horizon
-from demandloom.operators.forecasting import fit_models
+from demandloom.operators.blocks import append_columns, as_matrix
+from demandloom.operators.forecasting import predict_or_fail
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.runtime import materialize
 from demandloom.settings import HORIZON
 
 PERCENTILES = (5, 10, 25, 50, 75, 90, 95, 99)
 SERVICE_LEVEL = 95
+MIN_TRAINING_MONTHS = 24
 
-# Series are classed by the months with orders in their last year: 0, 1-3, 4-7, 8-11 and 12.
-_CLASS_LIMITS = (1, 4, 8, 12)
-_ALL_CLASSES = -1
+# The class of a series that ordered in 0, 1, ... 12 months of its last year.
+ACTIVITY_CLASSES = [0, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3, 4]
 # A class with fewer series than this uses the errors of all classes.
 MIN_CLASS_SIZE = 100
+_ALL_CLASSES = -1
+
+_REPLAY_COLUMNS = """forecast array<double>, activity int, error_scale double,
+    past_activity int, past_scale double, monthly_misses array<double>, cumulative_misses array<double>"""
 
 
 def demand_distribution(
@@ -50,98 +55,59 @@ def demand_distribution(
     They are named like ``p90`` and ``cumulative_p90``. ``safety_stock`` is what to hold on top of
     ``cumulative_forecast`` to meet demand through that month in ``service_level`` percent of cases.
     """
-    levels = sorted({*percentiles, service_level})
-    series = materialize(_replay(matrix.unbroken(), models, horizon))
-    monthly, cumulative = _error_quantiles(series, [level / 100 for level in levels], horizon)
-
-    def bounds(forecasts: str, quantiles: Column, level: int) -> Column:
-        per_lead = quantiles[F.col("activity")][levels.index(level)]
-        return F.zip_with(forecasts, per_lead, lambda forecast, miss: F.greatest(forecast + miss * F.col("error_scale"), F.lit(0.0)))
-
-    current = series.select(
-        *KEYS,
-        F.lit(matrix.months[-1]).alias("last_month"),
-        F.col("runs")[0]["activity"].alias("activity"),
-        F.col("runs")[0]["forecasts"].alias("forecasts"),
-        _running_total(F.col("runs")[0]["forecasts"]).alias("totals"),
-        _scale(F.col("runs")[1]["misses"]).alias("error_scale"),
-    )
-    for level in levels:
-        current = current.withColumn(f"p{level:02d}", bounds("forecasts", monthly, level))
-        current = current.withColumn(f"total_{level}", F.zip_with(f"p{level:02d}", bounds("totals", cumulative, level), _larger))
-
-    lead = F.col("lead_months")
-    # Demand only accumulates, so a bound on the total never falls from one month to the next.
-    totals = {level: F.array_max(F.slice(f"total_{level}", 1, lead)) for level in levels}
-    measures = {
-        "error_scale": F.col("error_scale"),
-        "forecast": F.element_at("forecasts", lead),
-        **{f"p{level:02d}": F.element_at(f"p{level:02d}", lead) for level in percentiles},
-        "cumulative_forecast": F.element_at("totals", lead),
-        **{f"cumulative_p{level:02d}": totals[level] for level in percentiles},
-        "safety_stock": floor_at_zero(totals[service_level] - F.element_at("totals", lead)),
-    }
-    return with_horizon(current, horizon).select(*KEYS, "month", lead, *(denoise(value).alias(name) for name, value in measures.items()))
-
-
-def _replay(matrix: SeriesMatrix, models: Mapping[str, Model], horizon: int) -> DataFrame:
-    """Per series, ``runs`` at the end of the history and one and two horizons before, newest first."""
-    lengths = [len(matrix.months) - back * horizon for back in range(3)]
-    if lengths[-1] < 24:
-        raise ValueError(f"A distribution over {horizon} months needs {24 + 2 * horizon} months of history")
-    known = F.col("known")
-    order_months = F.size(F.filter(F.slice("quantities", known - 11, 12), lambda qty: qty > 0))
-    origins = matrix.rows.withColumn("known", F.explode(F.lit(lengths))).select(
-        *KEYS,
-        known,
-        F.size(F.filter(F.lit(list(_CLASS_LIMITS)), lambda limit: limit <= order_months)).alias("activity"),
-        F.slice(month_array(matrix.months), 1, known).alias("months"),
-        F.slice("quantities", 1, known).alias("quantities"),
-        F.slice("quantities", known + 1, horizon).alias("held_out"),
-    )
-
-    def mean_prediction(_: Column, at: Column) -> Column:
-        return array_mean(F.transform("members.yhat", lambda yhat: floor_at_zero(finite_or_zero(yhat[at]))))
-
-    run = F.struct("known", "activity", "forecasts", "misses")
-    return (
-        fit_models(origins, models, horizon)
-        .withColumn("forecasts", F.transform(F.col("members")[0]["yhat"], mean_prediction))
-        .withColumn("misses", F.zip_with("held_out", "forecasts", lambda qty, forecast: floor_at_zero(qty) - forecast))
-        .groupBy(KEYS)
-        .agg(F.sort_array(F.collect_list(run), asc=False).alias("runs"))
-    )
-
-
-def _error_quantiles(series: DataFrame, shares: Sequence[float], horizon: int) -> list[Column]:
-    """Monthly and cumulative quantiles of scaled errors, as constants indexed by class, share and lead."""
-    scored = F.col("runs")[1]
-    misses = F.arrays_zip(scored["misses"].alias("monthly"), _running_total(scored["misses"]).alias("cumulative"))
-    kinds = ("monthly", "cumulative")
+    matrix = matrix.unbroken()
+    if len(matrix.months) < MIN_TRAINING_MONTHS + 2 * horizon:
+        raise ValueError(f"The distribution needs {MIN_TRAINING_MONTHS + 2 * horizon} months of history")
+    replay = partial(_replay, list(models.values()), np.array(matrix.months, dtype="datetime64[M]"), horizon)
+    series = materialize(matrix.spread().map_blocks(replay, _REPLAY_COLUMNS))
+    monthly_misses, cumulative_misses = _error_quantiles(series, [*percentiles, service_level], horizon)
+
+    def bounds(block: pa.RecordBatch) -> list[np.ndarray]:
+        forecast, activity = as_matrix(block["forecast"]), block["activity"].to_numpy()
+        total, scale = forecast.cumsum(axis=1), block["error_scale"].to_numpy()[:, None]
+        monthly = np.maximum(forecast + scale * monthly_misses[:, activity], 0.0)
+        # Demand only accumulates, so a bound on the total is at least any monthly or earlier one.
+        totals = np.maximum.accumulate(np.maximum(total + scale * cumulative_misses[:, activity], monthly), axis=2)
+        return [*monthly[:-1], total, *totals[:-1], np.maximum(totals[-1] - total, 0.0)]
+
+    levels = [f"p{level:02d}" for level in percentiles]
+    added = [*levels, *(f"cumulative_{name}" for name in ("forecast", *levels)), "safety_stock"]
+    current = series.select(*KEYS, "forecast", "activity", "error_scale")
+    described = append_columns(current, bounds, ", ".join(f"{name} array<double>" for name in added))
+    months, leads = month_array(matrix.next_months(horizon)), F.sequence(F.lit(1), F.lit(horizon))
+    by_month = F.arrays_zip(months.alias("month"), leads.alias("lead_months"), "forecast", *added)
+    return described.select(*KEYS, F.inline(by_month), "error_scale")
+
+
+def _replay(models: Sequence[Model], months: np.ndarray, horizon: int, quantities: np.ndarray) -> list[np.ndarray]:
+    def forecast(known: int) -> np.ndarray:
+        members = [predict_or_fail(model, months[:known], quantities[:, :known], horizon)[0] for model in models]
+        return np.maximum(np.nan_to_num(members, posinf=0.0), 0.0).mean(axis=0)
+
+    def activity(known: int) -> np.ndarray:
+        return np.take(ACTIVITY_CLASSES, (quantities[:, known - 12 : known] > 0).sum(axis=1))
+
+    now, past, earlier = (len(months) - back * horizon for back in range(3))
+    misses = [np.maximum(quantities[:, known : known + horizon], 0.0) - forecast(known) for known in (past, earlier)]
+    scale, past_scale = np.sqrt(np.mean(np.square(misses), axis=2))
+    return [forecast(now), activity(now), scale, activity(past), past_scale, misses[0], misses[0].cumsum(axis=1)]
+
+
+def _error_quantiles(series: DataFrame, percentiles: Sequence[int], horizon: int) -> np.ndarray:
+    """Quantiles of the scaled errors, as monthly or cumulative x percentile x activity class x lead."""
+    kinds, shares = ("monthly_misses", "cumulative_misses"), [level / 100 for level in percentiles]
+    quantiles = (F.percentile_approx(F.col(kind)[F.col("lead")] / F.col("past_scale"), shares, 1000) for kind in kinds)
     summary = (
-        series.select(scored["activity"].alias("activity"), _scale(F.col("runs")[2]["misses"]).alias("scale"), misses.alias("misses"))
-        .where(F.col("scale") > NEGLIGIBLE)
-        .select("activity", "scale", F.posexplode("misses").alias("position", "miss"))
-        .withColumn("activity", F.explode(F.array("activity", F.lit(_ALL_CLASSES))))
-        .groupBy("activity", "position")
-        .agg(F.count("*").alias("series"), *(F.percentile_approx(F.col("miss")[kind] / F.col("scale"), shares).alias(kind) for kind in kinds))
-        .where((F.col("series") >= MIN_CLASS_SIZE) | (F.col("activity") == _ALL_CLASSES))
+        series.where(F.col("past_scale") > NEGLIGIBLE)
+        .withColumn("pool", F.explode(F.array("past_activity", F.lit(_ALL_CLASSES))))
+        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .groupBy("pool", "lead")
+        .agg(F.count("*"), *quantiles)
     )
-    quantiles = np.zeros((len(kinds), len(_CLASS_LIMITS) + 1, len(shares), horizon))
-    for row in sorted(summary.collect()):
-        classes = slice(None) if row["activity"] == _ALL_CLASSES else row["activity"]
-        for table, kind in zip(quantiles, kinds):
-            table[classes, :, row["position"]] = row[kind]
-    return [number_array(table) for table in quantiles]
-
-
-def _scale(misses: Column) -> Column:
-    return F.sqrt(array_mean(F.transform(misses, lambda miss: miss * miss)))
-
-
-def _running_total(values: Column) -> Column:
-    return F.transform(values, lambda _, at: array_total(F.slice(values, 1, at + 1)))
-
-
-def _larger(one: Column, other: Column) -> Column:
-    return F.greatest(one, other)
+    table = np.zeros((len(kinds), len(shares), max(ACTIVITY_CLASSES) + 1, horizon))
+    for pool, lead, count, *found in sorted(summary.collect()):
+        if pool == _ALL_CLASSES:
+            table[..., lead] = np.array(found)[..., None]
+        elif count >= MIN_CLASS_SIZE:
+            table[..., pool, lead] = found
+    return table

@@ -14,7 +14,7 @@ from demandloom.functions.quantities import array_total
 from demandloom.models import Model
 from demandloom.operators.forecasting import ensemble_forecast, ensemble_members, fit_models, model_failures
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.panel import observed_months, sum_by_month, to_histories, to_records, unpivot
+from demandloom.operators.panel import observed_months, sum_by_month, to_histories
 from demandloom.operators.segmentation import assign_segments, attach_segments
 from demandloom.operators.selection import keep_top_series, keep_trainable
 from demandloom.plans.loading import Files, accept_histories
@@ -41,7 +41,7 @@ def forecast_from_files(
     layout: HistoryLayout = HistoryLayout(),
 ) -> DataFrame:
     """:func:`run_forecast` on wide CSV histories: a file, a folder, or a table of uploaded files."""
-    return run_forecast(accept_histories(spark, histories, output, layout), output, settings, holidays)
+    return run_forecast(accept_histories(spark, histories, output, layout).demand(), output, settings, holidays)
 
 
 def forecast_from_lines(
@@ -49,11 +49,11 @@ def forecast_from_lines(
 ) -> DataFrame:
     """:func:`run_forecast` on order lines. A series has 0 in every month in which only others ordered."""
     panel = materialize(sum_by_month(lines))
-    return run_forecast(to_records(panel), output, settings, holidays, calendar=observed_months(panel))
+    return run_forecast(panel, output, settings, holidays, calendar=observed_months(panel))
 
 
 def run_forecast(
-    records: DataFrame,
+    lines: DataFrame,
     output: str,
     settings: ForecastSettings = ForecastSettings(),
     holidays: DataFrame | None = None,
@@ -66,16 +66,16 @@ def run_forecast(
     and ``active_months``, and the ``actual`` quantity of any month that the cutoff held back.
     Series keep their own months unless a ``calendar`` is given. Clusters never affect a forecast.
     """
-    models = models or default_models(records.sparkSession, settings, holidays)
-    histories = materialize(_select_histories(records, settings, calendar))
+    models = models or default_models(lines.sparkSession, settings, holidays)
+    histories = materialize(_select_histories(lines, settings, calendar))
     matrix = SeriesMatrix.from_histories(histories.select(*KEYS, "months", "quantities"))
     segments = assign_segments(matrix, settings.components, settings.clusters, settings.seed)
 
     trainable = keep_trainable(histories, settings.min_history).withColumn("history_qty", array_total("quantities"))
     fitted = fit_and_report(trainable, models, output, settings.horizon)
-    forecast = ensemble_forecast(attach_segments(fitted, segments)).withColumn("actual", F.try_element_at("held_out", "month"))
-    details = ["failed_models", "history_qty", "active_months", "actual"]
-    forecast = materialize(forecast.select("month", *KEYS, "forecast", "cluster_group", *details))
+    by_month = ensemble_forecast(attach_segments(fitted, segments))
+    details = ["failed_models", "history_qty", "active_months", F.try_element_at("held_out", "month").alias("actual")]
+    forecast = materialize(by_month.select("month", *KEYS, "forecast", "cluster_group", *details))
     export_forecast(forecast, output)
     return forecast
 
@@ -112,17 +112,12 @@ def export_forecast(forecast: DataFrame, output: str) -> str:
     return path
 
 
-def _select_histories(records: DataFrame, settings: ForecastSettings, calendar: Sequence[date] | None) -> DataFrame:
-    """The top series' training histories, with their later quantities in the map ``held_out``.
-
-    Records are filtered before they are unpivoted, so only the selected series are ever shuffled.
-    """
+def _select_histories(lines: DataFrame, settings: ForecastSettings, calendar: Sequence[date] | None) -> DataFrame:
+    """The top series' training histories, with their later quantities in the map ``held_out``."""
     cutoff = settings.cutoff or date.max
-    earlier = F.filter("cells", lambda cell: cell["month"] < cutoff)["qty"]
-    # Null for a record without training months, whose names must not outrank those with net returns.
-    volume = F.aggregate(earlier, F.lit(None).cast("double"), lambda total, qty: F.zeroifnull(total) + qty)
-    selected = keep_top_series(records, volume, settings.top_products, settings.top_customers)
-    histories = to_histories(sum_by_month(unpivot(selected)))
+    volume = F.when(F.col("month") < cutoff, F.col("qty"))
+    selected = keep_top_series(lines, volume, settings.top_products, settings.top_customers)
+    histories = to_histories(sum_by_month(selected))
     if calendar is not None:
         histories = SeriesMatrix.from_histories(histories, calendar).histories()
 

@@ -61,9 +61,9 @@ class FullRun:
         self.fit()
         if is_complete(self.spark, path):
             return self.spark.read.parquet(path)
-        fitted = self._fitted.read()
+        fitted, settings = self._fitted.read(), self.settings
         report_failures(fitted, self.output)
-        segments = assign_segments(self._staged_inputs(), self.settings.components, self.settings.clusters, self.settings.seed)
+        segments = assign_segments(self._staged_inputs(), settings.components, settings.clusters, settings.seed)
         members = (F.col("member_values")[number].alias(name) for number, name in enumerate(self.models))
         forecast = ensemble_forecast(attach_segments(fitted, segments))
         return save_table(forecast.select("month", *KEYS, *members, "forecast", "cluster_group", "failed_models"), path)

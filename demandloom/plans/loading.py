@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators.panel import sum_by_month, unpivot
+from demandloom.operators.panel import CELL
 from demandloom.operators.published import chart_points
 from demandloom.runtime import materialize
 from demandloom.settings import CHARTS
@@ -27,18 +27,18 @@ Files = str | DataFrame
 
 def accept_histories(
     spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()
-) -> DataFrame:
-    """The records of the sound history files. The other files go to ``quarantine`` with the reason."""
+) -> HistoryUploads:
+    """Parse history files. Those that cannot be loaded go to ``quarantine`` with the reason."""
     uploads = HistoryUploads(_as_rows(spark, files, "order history"), layout)
     save_table(uploads.rejected(), f"{output}/{QUARANTINE}")
     if uploads.rejected_count:
         log.warning("Rejected %d history files; see %s/%s", uploads.rejected_count, output, QUARANTINE)
-    return uploads.records()
+    return uploads
 
 
 def load_panel(spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
     """Turn wide history files into the stored monthly ``panel``."""
-    return store_panel(sum_by_month(unpivot(accept_histories(spark, files, output, layout))), output)
+    return store_panel(accept_histories(spark, files, output, layout).panel().select(*CELL, "qty"), output)
 
 
 def store_panel(panel: DataFrame, output: str) -> DataFrame:

@@ -37,7 +37,8 @@ class RevisedPanel:
 
     def read(self) -> DataFrame:
         """The cells, with the winning ``revision_id`` and whether they were kept, updated or inserted."""
-        outcome = F.when(F.col("revision_id").isNull(), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
+        revised = F.when(F.col("is_original"), "updated").otherwise("inserted")
+        outcome = F.when(F.col("revision_id").isNull(), "kept").otherwise(revised)
         return self._cells.read().select(*CELL, "qty", outcome.alias("outcome"), "revision_id")
 
     @staticmethod

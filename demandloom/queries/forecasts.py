@@ -22,7 +22,7 @@ from demandloom.queries.inputs import LINES, PAIR, PANEL, load_ensemble, load_ho
 from demandloom.queries.panels import UNBROKEN
 from demandloom.runtime import work_folder
 from demandloom.settings import HOLIDAY_COUNTRY, MIN_HISTORY, TRAINING_CUTOFF, ForecastSettings
-from demandloom.sources.order_sheet import sheet_records
+from demandloom.sources.order_sheet import sheet_cells
 from demandloom.sources.tables import read_table
 
 _RESULT = ["forecast", "cluster_group", "failed_models"]
@@ -47,7 +47,7 @@ def demand_forecast_with_cutoff(
     """The main job on the order sheet as of a cutoff, without short series, beside what was then ordered."""
     sheet, holidays = (read_table(spark, data_dir, name) for name in ("order_sheet", "holiday_dates"))
     settings = ForecastSettings(cutoff=cutoff, min_history=min_history)
-    forecast = run_forecast(sheet_records(sheet), work_folder(spark, "demand_forecast_with_cutoff"), settings, holidays)
+    forecast = run_forecast(sheet_cells(sheet), work_folder(spark, "demand_forecast_with_cutoff"), settings, holidays)
     return forecast.select("month", *KEYS, "active_months", *_RESULT, "actual")
 
 
@@ -105,7 +105,8 @@ predictions AS (
     SELECT *, 'seasonal_naive' AS model_name, n < 12 AS failed, y[n + lead - 12] AS raw FROM series
     UNION ALL SELECT *, 'linear_trend', n < 2, intercept + slope * (n + lead) FROM series
     UNION ALL SELECT *, 'seasonal_difference', n < 14, y[n + lead - 12] + y[n] - y[n - 12] FROM series)
-SELECT {PAIR}, model_name, (last_month + to_months(lead))::DATE AS month, if(failed, 0, greatest(raw, 0)) AS yhat, failed
+SELECT {PAIR}, model_name, (last_month + to_months(lead))::DATE AS month,
+    if(failed, 0, greatest(raw, 0)) AS yhat, failed
 FROM predictions"""
 
 

@@ -40,7 +40,9 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_by_month(load_lines(spark, data_dir), F.count("*").alias("line_count"))
 
 
-MONTHLY_DEMAND_SQL = f"WITH {LINES} SELECT {PAIR}, month, sum(qty) AS qty, count(*) AS line_count FROM lines GROUP BY ALL"
+MONTHLY_DEMAND_SQL = f"""
+WITH {LINES}
+SELECT {PAIR}, month, sum(qty) AS qty, count(*) AS line_count FROM lines GROUP BY ALL"""
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,9 @@ def series_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return SeriesMatrix.from_histories(to_histories(sum_by_month(lines)), observed_months(lines)).rows
 
 
-SERIES_MATRIX_SQL = f"WITH {LINES}, {_DENSE} SELECT {PAIR}, list(qty ORDER BY month) AS quantities FROM dense GROUP BY ALL"
+SERIES_MATRIX_SQL = f"""
+WITH {LINES}, {_DENSE}
+SELECT {PAIR}, list(qty ORDER BY month) AS quantities FROM dense GROUP BY ALL"""
 
 
 def warehouse_panel(spark: SparkSession, data_dir: str, before: date = date(2001, 8, 1)) -> DataFrame:

@@ -90,11 +90,13 @@ distances AS (
     SELECT {PAIR}, cluster_group, other, size, round(sum((z_score - mean) ** 2 + variance), 12) AS distance
     FROM labelled JOIN moments USING (month) GROUP BY ALL),
 sides AS (
-    SELECT {PAIR}, cluster_group, first(other ORDER BY distance, other) FILTER (other <> cluster_group) AS nearest_group,
+    SELECT {PAIR}, cluster_group,
+        first(other ORDER BY distance, other) FILTER (other <> cluster_group) AS nearest_group,
         max(distance * size / nullif(size - 1, 0)) FILTER (other = cluster_group) AS a,
         min(distance) FILTER (other <> cluster_group) AS b
     FROM distances GROUP BY ALL)
-SELECT * EXCLUDE (a, b), if(b IS NULL, NULL, coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette FROM sides"""
+SELECT * EXCLUDE (a, b), if(b IS NULL, NULL, coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette
+FROM sides"""
 
 
 def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:

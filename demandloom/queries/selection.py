@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.functions.quantities import array_total
-from demandloom.operators.panel import sum_by_month, unpivot
+from demandloom.operators.panel import sum_by_month
 from demandloom.operators.quality import control_totals
 from demandloom.operators.selection import keep_top_series, keep_trainable, largest_customers, rank_names
 from demandloom.queries.inputs import NAME_TOTALS, PAIR, PANEL, TOP_PANEL, load_matrix
 from demandloom.settings import MIN_HISTORY, TRAINING_CUTOFF
-from demandloom.sources.order_sheet import month_columns, sheet_records, sheet_totals
+from demandloom.sources.order_sheet import month_columns, sheet_cells, sheet_totals
 from demandloom.sources.tables import read_table
 
 
@@ -31,8 +30,8 @@ FROM name_totals WINDOW ranking AS (PARTITION BY dimension ORDER BY total_qty DE
 
 def top_series_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the top 10 products as bought by the top 5 customers."""
-    selected = keep_top_series(sheet_records(read_table(spark, data_dir, "order_sheet")), array_total("cells.qty"))
-    return sum_by_month(unpivot(selected), *(F.max(rank).alias(rank) for rank in ("product_rank", "customer_rank")))
+    selected = keep_top_series(sheet_cells(read_table(spark, data_dir, "order_sheet")), F.col("qty"))
+    return sum_by_month(selected, *(F.max(rank).alias(rank) for rank in ("product_rank", "customer_rank")))
 
 
 TOP_SERIES_FILTER_SQL = f"WITH {PANEL}, {TOP_PANEL} SELECT * FROM top_panel"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Keep the frames on the executors, with their partitioning and lineage, while the block runs."""
+    try:
+        yield [frame.persist() for frame in frames]
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle width, but at least one task per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -113,8 +113,8 @@ class KeyedTable(BatchTable):
         if not batches:
             return snapshot
         touched = reduce(DataFrame.unionByName, batches).select(self.keys)
-        versions = [snapshot.join(touched, self.keys, "left_semi"), *batches]
-        return snapshot.join(touched, self.keys, "left_anti").unionByName(self._merge(versions)).select(snapshot.columns)
+        merged = self._merge([snapshot.join(touched, self.keys, "left_semi"), *batches])
+        return snapshot.join(touched, self.keys, "left_anti").unionByName(merged).select(snapshot.columns)
 
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""

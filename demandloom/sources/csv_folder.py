@@ -6,15 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.functions.csv_text import LATIN_1, UTF_8
 from demandloom.operators.ordering import with_running_totals
-from demandloom.operators.skew import SaltedJoin
+from demandloom.operators.skew import SkewedKey
 from demandloom.runtime import materialize
+from demandloom.sources.csv_records import LATIN_1, RECORDS_PER_CHUNK, UTF_8
 from demandloom.sources.folders import require_path
 from demandloom.sources.tables import batch_bytes
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
-RECORDS_PER_PIECE = 4096
 
 _CSV_ONLY = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -79,7 +78,7 @@ def _pieces(text: DataFrame) -> DataFrame:
     record_no = F.col("running_records") - 2
     in_order = F.sort_array(F.collect_list(F.struct(block, "line_no", line.cast("string").alias("text"))))["text"]
     pieces = materialize(
-        lines.withColumn("first_record", record_no - F.pmod(record_no, RECORDS_PER_PIECE))
+        lines.withColumn("first_record", record_no - F.pmod(record_no, RECORDS_PER_CHUNK))
         .groupBy("file_id", "file_name", "received_at", "first_record")
         .agg(F.array_join(in_order, "\n").alias("text"))
     )
@@ -90,5 +89,5 @@ def _pieces(text: DataFrame) -> DataFrame:
         F.when(F.bool_and(F.is_valid_utf8("text")), UTF_8).otherwise(LATIN_1).alias("encoding"),
     )
     content = F.concat_ws("\n", "header", F.when(~is_header, F.col("text"))).cast("binary")
-    headed = SaltedJoin(pieces, "file_id", "first_record", min_rows=100)(pieces, headers)
+    headed = SkewedKey(pieces, "file_id", "first_record", min_rows=100).join(pieces, headers)
     return headed.withColumn("content", content).drop("header", "text")

@@ -1,49 +1,77 @@
-"""The records of CSV files that are held as rows with a ``file_id`` and their ``content``."""
+"""The records of CSV files that are held as rows with their bytes in ``content``.
+
+Spark's CSV source applies one encoding and one header to all its files, and does not number records.
+Uploads differ in both and must be traceable, so tasks run Python's ``csv`` reader over their files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import csv
+import io
+from collections.abc import Callable, Iterator
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+UTF_8 = "utf-8"
+LATIN_1 = "latin-1"
+RECORDS_PER_CHUNK = 4096
 
-from demandloom.functions.csv_text import (
-    decode_text,
-    detect_encoding,
-    drop_byte_order_mark,
-    split_fields,
-    split_records,
-)
-from demandloom.functions.evaluation import once
-from demandloom.runtime import spread
+# Given a file's header, returns the function that converts the fields of each of its records.
+RecordReader = Callable[[list[str]], Callable[[list[str]], object]]
 
 
-def csv_records(files: DataFrame, describe_header: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """One row per record after the header: the file's columns, ``encoding, record_no, fields``.
+def read_chunks(files: DataFrame, reader_for: RecordReader, record_type: str) -> DataFrame:
+    """Replace ``content`` by ``encoding``, ``header`` and an array of ``records`` from ``first_record`` on.
 
-    ``describe_header`` turns the header's fields into further columns, once per file. A file
-    without records keeps one row, with a null ``record_no``. Records are dealt over the cluster
-    before their fields are read, so a large file does not hold up one task.
+    A long file gives several such chunks, and a file without records gives one. Empty lines are skipped.
     """
+    added = f"encoding string, header array<string>, first_record bigint, records array<{record_type}>"
+    fields = files.drop("content", "encoding", "first_record").schema.fields + StructType.fromDDL(added).fields
+    schema = to_arrow_schema(StructType(fields))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, size = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for chunk in _chunks_of(file, reader_for):
+                chunks.append(chunk)
+                size += len(chunk["records"]) + 1
+                if size > RECORDS_PER_CHUNK:
+                    yield pa.RecordBatch.from_pylist(chunks, schema)
+                    chunks, size = [], 0
+        yield pa.RecordBatch.from_pylist(chunks, schema)
+
+    return files.mapInArrow(read, StructType(fields))
+
+
+def explode_records(chunks: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``record_no`` in the file, from 0 after the header."""
+    records = chunks.select("*", F.posexplode("records").alias("record_no", "record"))
+    return records.withColumn("record_no", F.col("first_record") + F.col("record_no")).drop("records", "first_record")
+
+
+def _chunks_of(file: dict, reader_for: RecordReader) -> Iterator[dict]:
+    content = file.pop("content")
+    encoding = file.get("encoding") or _detect_encoding(content)
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig" if encoding == UTF_8 else encoding, newline="")
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    rows = filter(None, csv.reader(text))
+    header = next(rows, [])
+    records = map(reader_for(header), rows)
+    for first_record in count(file.get("first_record") or 0, RECORDS_PER_CHUNK):
+        chunk = list(islice(records, RECORDS_PER_CHUNK))
+        yield file | {"encoding": encoding, "header": header, "first_record": first_record, "records": chunk}
+        if len(chunk) < RECORDS_PER_CHUNK:
+            return
+
 
-    def of_piece(name: str, otherwise: Column) -> Column:
-        return F.coalesce(name, otherwise) if name in files.columns else otherwise
-
-    content = F.col("content")
-    return (
-        files.withColumn("encoding", of_piece("encoding", detect_encoding(content)))
-        .withColumn("_text", decode_text(content, F.col("encoding")))
-        .withColumn("_records", split_records(drop_byte_order_mark(F.col("_text"))))
-        .withColumn("_header", once(split_fields(F.get("_records", 0))))
-        .withColumns(describe_header(F.col("_header")))
-        .select("*", F.posexplode_outer(F.slice("_records", 2, F.size("_records"))).alias("record_no", "_record"))
-        .withColumn("record_no", F.col("record_no").cast("bigint") + of_piece("first_record", F.lit(0)))
-        .transform(spread, "file_id", F.expr("record_no div 256"))
-        .withColumn("fields", once(split_fields(F.col("_record"))))
-        .drop("content", "first_record", "_text", "_records", "_header", "_record")
-    )
-
-
-def position_of(header: Column, name: str) -> Column:
-    """The position, from 0, of the first header field called ``name``; null if there is none."""
-    return F.when(F.array_contains(header, name), F.array_position(header, name).cast("int") - 1)
+def _detect_encoding(content: bytes) -> str:
+    try:
+        content.decode(UTF_8)
+    except UnicodeDecodeError:
+        return LATIN_1
+    return UTF_8

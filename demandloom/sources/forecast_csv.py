@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
-from demandloom.sources.csv_records import csv_records, position_of
+from demandloom.sources.csv_records import explode_records, read_chunks
 from demandloom.sources.folders import require_path, require_replaceable
 
 # The file's columns in order: name in the library, header in the file and type.
@@ -46,14 +49,22 @@ def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
 def parse_forecast_files(files: DataFrame) -> DataFrame:
     """One typed row per record of many saved forecast files, with or without a cluster column."""
 
-    def value(name: str, kind: str) -> Column:
-        text = F.get("fields", F.col(f"{name}_at"))
+    def typed(text: Column, kind: str) -> Column:
         if kind == "string":
             return text
         filled = F.nullif(text, F.lit(""))
         # Spreadsheet tools write whole numbers as 2.0 once their column has a gap.
         return (filled.cast("double") if kind == "int" else filled).cast(kind)
 
-    records = csv_records(files, lambda fields: {f"{name}_at": position_of(fields, header) for name, header, _ in COLUMNS})
-    typed = [value(name, kind).alias(name) for name, _, kind in COLUMNS]
-    return records.where(F.col("record_no").isNotNull()).select("file_id", "record_no", *typed)
+    records = explode_records(read_chunks(files, _column_picker, "array<string>"))
+    values = (typed(F.col("record")[at], kind).alias(name) for at, (name, _, kind) in enumerate(COLUMNS))
+    return records.select("file_id", "record_no", *values)
+
+
+def _column_picker(header: list[str]) -> Callable[[list[str]], list[str]]:
+    headers = [name for _, name, _ in COLUMNS]
+    absent = [name for name in headers[:-1] if name not in header]
+    if header and absent:
+        raise ValueError(f"A forecast file headed {','.join(header)} has no column {absent[0]}")
+    positions = [header.index(name) if name in header else math.inf for name in headers]
+    return lambda fields: [fields[at] if at < len(fields) else "" for at in positions]

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT, has_both_names
-from demandloom.functions.csv_text import missing_as_null, parse_quantity
+from demandloom.functions.evaluation import once
 from demandloom.functions.months import parse_month_label
-from demandloom.runtime import materialize
-from demandloom.sources.csv_records import csv_records, position_of
+from demandloom.operators.panel import sum_by_month
+from demandloom.runtime import materialize, task_count
+from demandloom.sources.csv_records import explode_records, read_chunks
+
+# Texts that mean "no value", in names as well as in month cells.
+MISSING_TOKENS = frozenset(["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"])
+DECIMAL_NUMBER = re.compile(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 ACCEPTED = "ok"
 
 # Up to this many ids of rejected files are broadcast; more are joined through a shuffle.
 MAX_BROADCAST_FILES = 1_000_000
 
+# In ``values`` a missing cell is null, and a cell that is no number is NaN with its text in ``words``.
+_RECORD = f"""struct<{PRODUCT}: string, {CUSTOMER}: string, width: int, values: array<double>,
+    words: array<struct<offset: int, text: string>>>"""
+
 
 @dataclass(frozen=True)
 class HistoryLayout:
@@ -29,8 +41,9 @@ class HistoryLayout:
     first_month_position: int = 3
     max_months: int = 81
 
-    def month_fields(self, fields: Column | str) -> Column:
-        return F.slice(fields, self.first_month_position + 1, self.max_months)
+    @property
+    def name_headers(self) -> list[str]:
+        return [self.product_header, self.customer_header]
 
 
 class HistoryUploads:
@@ -39,8 +52,8 @@ class HistoryUploads:
     def __init__(self, files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> None:
         self._files = files
         self._layout = layout
-        self._parsed = materialize(_parse(files, layout))
-        self._faults = materialize(_verdicts(self._parsed).where(F.col("status") != ACCEPTED))
+        self._chunks = materialize(_parse(files, layout))
+        self._faults = materialize(_verdicts(self._chunks).where(F.col("status") != ACCEPTED))
         self.rejected_count = self._faults.count()
         ids = self._faults.select("file_id")
         self._rejected_ids = F.broadcast(ids) if self.rejected_count <= MAX_BROADCAST_FILES else ids
@@ -51,33 +64,55 @@ class HistoryUploads:
         files = self._files if self.rejected_count else self._files.limit(0)
         return files.join(self._rejected_ids, "file_id", "left_semi").join(reasons, "file_id")
 
-    def records(self) -> DataFrame:
-        """Accepted records with both names. ``cells`` holds ``(month, qty)``, missing as 0."""
-        cells = F.zip_with(
-            "months", "values", lambda month, qty: F.struct(month.alias("month"), F.coalesce(qty, F.lit(0.0)).alias("qty"))
-        )
-        dated = F.filter(cells, lambda cell: cell["month"].isNotNull())
-        return self._accepted().where(has_both_names()).select("file_id", "received_at", *KEYS, dated.alias("cells"))
-
     def cells(self) -> DataFrame:
         """Every cell in the month positions of the accepted files, with where it came from."""
-        qty = F.get("values", F.col("offset"))
+        offset = F.col("offset")
         return (
-            self._accepted()
-            .select("*", F.posexplode("labels").alias("offset", "month_label"))
+            self._records()
+            .select("*", F.posexplode("months").alias("offset", "month"))
             .select(
                 "file_id",
                 "record_no",
-                (F.col("offset") + self._layout.first_month_position).alias("column_no"),
+                (offset + self._layout.first_month_position).alias("column_no"),
                 *KEYS,
-                "month_label",
-                F.get("months", F.col("offset")).alias("month"),
-                F.when(~F.isnan(qty), qty).alias("qty"),
+                F.get("labels", offset).alias("month_label"),
+                "month",
+                F.nanvl(F.get("values", offset), F.lit(None)).alias("qty"),
             )
         )
 
-    def _accepted(self) -> DataFrame:
-        return self._parsed.where(F.col("record_no").isNotNull()).join(self._rejected_ids, "file_id", "left_anti")
+    def demand(self) -> DataFrame:
+        """The cells that have both names and a month, with a missing ``qty`` as 0."""
+        usable = self.cells().where(has_both_names() & F.col("month").isNotNull())
+        return usable.select(*KEYS, "month", F.zeroifnull("qty").alias("qty"))
+
+    def panel(self) -> DataFrame:
+        """:meth:`demand` summed by series and month, with each cell's ``file_count`` and ``last_received``.
+
+        Records are shuffled while still wide, which moves a tenth of the bytes that single cells would.
+        Those with the same names and months are summed first, so a dominant series is not a burden.
+        """
+        sums = ", ".join(f"sum(coalesce(get(values, {offset}), 0D))" for offset in range(self._layout.max_months))
+        by_layout = self._records().where(has_both_names()).groupBy(*KEYS, "months")
+        summed = by_layout.agg(
+            F.expr(f"array({sums})").alias("sums"),
+            F.count_distinct("file_id").alias("files"),
+            F.max("received_at").alias("received_at"),
+        )
+        cells = (
+            summed.repartition(task_count(summed.sparkSession), *KEYS)
+            .select("*", F.posexplode("months").alias("offset", "month"))
+            .where(F.col("month").isNotNull())
+            .withColumn("qty", F.get("sums", F.col("offset")))
+        )
+        # A file may have a month twice, as 23-Jan and 23-JAN, and must then still count once.
+        is_first = F.array_position("months", F.col("month")) == F.col("offset") + 1
+        file_count = F.sum(F.when(is_first, F.col("files")))
+        return sum_by_month(cells, file_count.alias("file_count"), F.max("received_at").alias("last_received"))
+
+    def _records(self) -> DataFrame:
+        accepted = self._chunks.join(self._rejected_ids, "file_id", "left_anti")
+        return explode_records(accepted).select("*", "record.*")
 
 
 def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
@@ -89,55 +124,66 @@ def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> Da
     return _verdicts(_parse(files, layout))
 
 
-def _describe_header(header: Column, layout: HistoryLayout) -> dict[str, Column]:
-    def month(label: Column, offset: Column) -> Column:
-        # A repeated header marks another measure, such as units invoiced, so only the first counts.
-        is_first = F.array_position(header, label) == offset + layout.first_month_position + 1
-        return F.when(is_first, parse_month_label(label))
-
-    return {
-        "width": F.array_size(header),
-        "data_columns": F.greatest(F.array_size(header) - layout.first_month_position, F.lit(0)),
-        "product_at": position_of(header, layout.product_header),
-        "customer_at": position_of(header, layout.customer_header),
-        "labels": layout.month_fields(header),
-        "months": F.transform(layout.month_fields(header), month),
-    }
+def _record_reader(layout: HistoryLayout, header: list[str]) -> Callable[[list[str]], tuple]:
+    name_positions = [header.index(name) if name in header else math.inf for name in layout.name_headers]
+
+    # Quantities repeat, so most cells are a lookup.
+    @lru_cache(maxsize=2**14)
+    def number(cell: str) -> float | None:
+        if cell in MISSING_TOKENS:
+            return None
+        return float(cell) if DECIMAL_NUMBER.fullmatch(cell) else math.nan
+
+    def read(fields: list[str]) -> tuple:
+        names = (fields[at] if at < len(fields) and fields[at] not in MISSING_TOKENS else None for at in name_positions)
+        cells = fields[layout.first_month_position :][: layout.max_months]
+        values = list(map(number, cells))
+        words = [(at, cell) for at, cell in enumerate(cells) if values[at] is math.nan] if math.nan in values else []
+        return *names, len(fields), values, words
+
+    return read
 
 
 def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
-    is_bad = F.zip_with("months", "values", lambda month, qty: F.isnan(qty) & month.isNotNull())
-    first_bad = F.get(layout.month_fields("fields"), F.array_position(is_bad, True).cast("int") - 1)
+    """Chunks of records, with the header's ``labels`` and ``months`` and whatever faults the chunk shows."""
+    header, first = F.col("header"), layout.first_month_position
+
+    def month(label: Column, offset: Column) -> Column:
+        # A repeated header marks another measure, such as units invoiced, so only the first counts.
+        return F.when(F.array_position(header, label) == first + offset + 1, parse_month_label(label))
+
+    bad_cells = F.filter(F.flatten("records.words"), lambda word: F.get("months", word["offset"]).isNotNull())
+    findings = {
+        "has_header": F.size(header) > 0,
+        "has_names": F.size(F.array_except(F.lit(layout.name_headers), header)) == 0,
+        "data_columns": F.greatest(F.size(header) - first, F.lit(0)),
+        "month_columns": F.size(F.array_compact("months")),
+        "has_long_record": F.array_max("records.width") > F.size(header),
+        "bad_value": F.get(bad_cells, 0)["text"],
+    }
     return (
-        csv_records(files, partial(_describe_header, layout=layout))
-        .withColumn("values", F.transform(layout.month_fields("fields"), parse_quantity))
-        .withColumns(
-            {
-                PRODUCT: missing_as_null(F.get("fields", F.col("product_at"))),
-                CUSTOMER: missing_as_null(F.get("fields", F.col("customer_at"))),
-                "is_long": F.array_size("fields") > F.col("width"),
-                "bad_value": F.when(F.array_contains("values", float("nan")), first_bad),
-            }
-        )
-        .drop("fields")
+        read_chunks(files, partial(_record_reader, layout), _RECORD)
+        .withColumn("labels", F.slice(header, first + 1, layout.max_months))
+        .withColumn("months", once(F.transform("labels", month)))
+        .withColumns(findings)
+        .drop("header")
     )
 
 
-def _verdicts(parsed: DataFrame) -> DataFrame:
+def _verdicts(chunks: DataFrame) -> DataFrame:
     status = (
-        F.when(F.col("width").isNull(), "empty")
-        .when(F.col("product_at").isNull() | F.col("customer_at").isNull(), "missing_key")
-        .when(F.col("has_long"), "long_record")
-        .when(F.col("bad_value").isNotNull(), "bad_number")
+        F.when(~F.col("has_header"), "empty")
+        .when(~F.col("has_names"), "missing_key")
+        .when(F.col("has_long_record"), "long_record")
+        .when(F.col("first_bad").isNotNull(), "bad_number")
         .otherwise(ACCEPTED)
     )
     return (
-        parsed.withColumn("month_columns", F.coalesce(F.array_size(F.array_compact("months")), F.lit(0)))
-        .groupBy("file_id", "file_name", "encoding", "width", "data_columns", "month_columns", "product_at", "customer_at")
+        chunks.groupBy("file_id", "file_name", "encoding", "has_header", "has_names", "data_columns", "month_columns")
         .agg(
-            F.count("record_no").alias("record_count"),
-            F.bool_or("is_long").alias("has_long"),
-            F.min_by("bad_value", F.when(F.col("bad_value").isNotNull(), F.col("record_no"))).alias("bad_value"),
+            F.sum(F.size("records")).alias("record_count"),
+            F.bool_or("has_long_record").alias("has_long_record"),
+            F.min_by("bad_value", F.when(F.col("bad_value").isNotNull(), F.col("first_record"))).alias("first_bad"),
         )
         .select(
             "file_id",
@@ -147,6 +193,6 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
             "month_columns",
             (F.col("data_columns") - F.col("month_columns")).alias("ignored_columns"),
             status.alias("status"),
-            F.when(status == "bad_number", F.col("bad_value")).alias("bad_value"),
+            F.when(status == "bad_number", F.col("first_bad")).alias("bad_value"),
         )
     )

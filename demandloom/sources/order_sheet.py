@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS, has_both_names
-from demandloom.functions.quantities import array_total
+from demandloom.functions.quantities import blank_as_zero
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.sources.tables import require_columns
 
 _MONTH_COLUMN = re.compile(r"m(\d{4})_(0[1-9]|1[0-2])")
-_BLANK_AS_ZERO = "nanvl(coalesce({}, 0D), 0D)"
 
 
 def month_columns(sheet: DataFrame) -> dict[date, str]:
@@ -27,10 +26,14 @@ def month_columns(sheet: DataFrame) -> dict[date, str]:
     return columns
 
 
-def month_cells(sheet: DataFrame, template: str = "{}") -> Column:
-    """An array with the SQL expression ``template`` applied to each month column."""
-    cells = (template.format(f"double({name})") for name in month_columns(sheet).values())
-    return F.expr(f"array({', '.join(cells)})")
+def raw_rows(sheet: DataFrame) -> SeriesMatrix:
+    """Every row as it is: neither summed by pair nor cleaned of null names and blank ``quantities``."""
+    return SeriesMatrix(sheet.select(*KEYS, _each_month(sheet, "{}").alias("quantities")), list(month_columns(sheet)))
+
+
+def sheet_cells(sheet: DataFrame) -> DataFrame:
+    """One row per cell of the rows with both names, with its ``month`` and a blank ``qty`` as 0."""
+    return raw_rows(sheet).panel().where(has_both_names()).withColumn("qty", blank_as_zero("qty"))
 
 
 def sheet_matrix(sheet: DataFrame) -> SeriesMatrix:
@@ -38,18 +41,18 @@ def sheet_matrix(sheet: DataFrame) -> SeriesMatrix:
 
     The sums are taken while the sheet is still wide, so names are shuffled once and not once a month.
     """
-    sums = month_cells(sheet, f"sum({_BLANK_AS_ZERO})").alias("quantities")
+    sums = _each_month(sheet, "sum(nanvl(coalesce({}, 0D), 0D))").alias("quantities")
     return SeriesMatrix(sheet.where(has_both_names()).groupBy(KEYS).agg(sums), list(month_columns(sheet)))
 
 
-def sheet_records(sheet: DataFrame) -> DataFrame:
-    """The rows with both names, not yet summed by pair. ``cells`` holds ``(month, qty)``, blanks as 0."""
-    quantities = month_cells(sheet, _BLANK_AS_ZERO).alias("quantities")
-    return SeriesMatrix(sheet.where(has_both_names()).select(*KEYS, quantities), list(month_columns(sheet))).records()
-
-
 def sheet_totals(sheet: DataFrame, keep_nameless: bool = False) -> DataFrame:
     """Each pair's ``total_qty`` over all months, and the ``row_count`` that it is spread over."""
-    row_total = array_total(month_cells(sheet, _BLANK_AS_ZERO))
-    rows = sheet if keep_nameless else sheet.where(has_both_names())
+    row_total = F.aggregate("quantities", F.lit(0.0), lambda total, qty: total + blank_as_zero(qty))
+    rows = raw_rows(sheet).rows.where(has_both_names() | keep_nameless)
     return rows.groupBy(KEYS).agg(F.sum(row_total).alias("total_qty"), F.count("*").alias("row_count"))
+
+
+def _each_month(sheet: DataFrame, template: str) -> Column:
+    """An array with the SQL expression ``template`` applied to each month column."""
+    cells = (template.format(f"double({name})") for name in month_columns(sheet).values())
+    return F.expr(f"array({', '.join(cells)})")

@@ -10,12 +10,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from demandloom.runtime import persisted
+
 log = logging.getLogger(__name__)
 
 # State that never expires has to live on disk and not in the executors' heap.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,9 +49,11 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the stream; ``trigger`` is passed to Spark, as in ``processingTime="5 minutes"``."""
-        writer = self.prepare(feed).writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(feed).writeStream.foreachBatch(self._take)
+        if trigger:
+            writer = writer.trigger(**trigger)
         with _session_defaults(feed.sparkSession, STATE_STORE_DEFAULTS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived, stop, and return the current result."""
@@ -54,13 +61,10 @@ class StreamJob(ABC):
         return self.read()
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with persisted(batch):
             # Counting also commits the batch's state if all its writes turn out to be done already.
             log.info("%s takes batch %d of %d rows", type(self).__name__, number, batch.count())
             self.store(batch, str(number))
-        finally:
-            batch.unpersist()
 
 
 @contextmanager

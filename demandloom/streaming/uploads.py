@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.operators.panel import CELL, sum_by_month, unpivot
+from demandloom.operators.panel import CELL, sum_by_month
 from demandloom.operators.revisions import latest_per_cell, unusable_revisions, usable_revisions
 from demandloom.sources.batch_tables import BatchTable, KeyedTable
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads
@@ -24,16 +24,15 @@ class HistoryPanel(StreamJob):
     def store(self, batch: DataFrame, name: str) -> None:
         uploads = HistoryUploads(batch, self.layout)
         self.quarantine.append(uploads.rejected(), name)
-        by_file = unpivot(uploads.records()).groupBy(*CELL, "file_id")
-        cells = by_file.agg(F.sum("qty").alias("qty"), F.lit(1).alias("file_count"), F.max("received_at").alias("last_received"))
-        self.panel.upsert(cells, name)
+        self.panel.upsert(uploads.panel(), name)
 
     def read(self) -> DataFrame:
         return self.panel.read()
 
     @staticmethod
     def _combine(cells: DataFrame) -> DataFrame:
-        return sum_by_month(cells, F.sum("file_count").alias("file_count"), F.max("last_received").alias("last_received"))
+        files, received = F.sum("file_count").alias("file_count"), F.max("last_received").alias("last_received")
+        return sum_by_month(cells, files, received)
 
 
 class LatestRevisions(StreamJob):

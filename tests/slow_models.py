@@ -101,8 +101,9 @@ def forest(months, y, future, model=Forest()):
             result[asked] = predict(x[rows], y[rows], wanted[asked], depth - 1, feature_order)
         return result
 
+    x = features(months)
     trees = [
-        predict(features(months).repeat(times, axis=0), y.repeat(times), features(future), model.max_depth, np.argsort(-rank))
+        predict(x.repeat(times, axis=0), y.repeat(times), features(future), model.max_depth, np.argsort(-rank))
         for times, rank in zip(*model.draws(len(y)))
     ]
     return np.mean(trees, axis=0)

@@ -46,7 +46,8 @@ def matrix_of(spark: SparkSession, series: Sequence | Mapping, first: date = dat
         series = {(f"p{number:03d}", "c"): values for number, values in enumerate(series)}
     rows = [(*names, list(map(float, values))) for names, values in series.items()]
     months = [shift_month(first, by) for by in range(len(rows[0][2]))]
-    return SeriesMatrix(frame(spark, "product_name string, customer_name string, quantities array<double>", rows), months)
+    schema = "product_name string, customer_name string, quantities array<double>"
+    return SeriesMatrix(frame(spark, schema, rows), months)
 
 
 def sheet_values(data_dir: str) -> pd.DataFrame:

@@ -108,4 +108,5 @@ def test_charts_go_by_appearance_and_not_by_volume(spark):
     content = f"{HEADER}\n2025-01-01,{product},X,1,2.0\n2025-01-01,A,X,999,\n2025-02-01,{product},X,,3\n".encode()
     charts = load_charts(spark, uploads(spark, [content, HEADER.encode()]), charts=1)
     labels = f"{product}\nCliente: X (Cluster 2)", "Grafica_0_\N{NUT AND BOLT}_bolt_M.png"
-    assert_same_rows(charts.select("record_no", "forecast", "title", "chart_name"), [(0, 1.0, *labels), (2, None, *labels)])
+    expected = [(0, 1.0, *labels), (2, None, *labels)]
+    assert_same_rows(charts.select("record_no", "forecast", "title", "chart_name"), expected)

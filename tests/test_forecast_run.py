@@ -57,7 +57,8 @@ def assert_like_independent_fits(result, histories, holidays):
 def test_from_uploaded_files(spark, small):
     panel = slow_csv.panel(pd.read_parquet(f"{small}/history_files.parquet")["content"])
     histories = top_histories((*cell, qty) for cell, qty in panel.items())
-    assert_like_independent_fits(by_series(forecasts.demand_forecast(spark, small), "month"), histories, holidays_in(small))
+    result = by_series(forecasts.demand_forecast(spark, small), "month")
+    assert_like_independent_fits(result, histories, holidays_in(small))
 
 
 def test_from_order_lines(spark, odd):
@@ -76,19 +77,20 @@ def test_with_a_cutoff(spark, odd):
     assert_like_independent_fits(result, histories, holidays_in(odd))
     assert result["active_months"].to_dict() == {pair: np.count_nonzero(q) for pair, (_, q) in histories.items()}
     actual = result["actual"].to_numpy().reshape(-1, 12)
-    assert np.array_equal(actual[:, :9], values.loc[sorted(histories)].to_numpy()[:, 72:]) and np.isnan(actual[:, 9:]).all()
+    assert np.array_equal(actual[:, :9], values.loc[sorted(histories)].to_numpy()[:, 72:])
+    assert np.isnan(actual[:, 9:]).all()
 
 
 def test_the_two_rankings_are_independent_so_the_selection_can_be_empty(spark, output):
-    records = matrix_of(spark, {("A", "X"): [6], ("A", "Y"): [6], ("B", "Z"): [10]}).records()
-    assert run_forecast(records, output, ForecastSettings(top_products=1, top_customers=1)).isEmpty()
+    panel = matrix_of(spark, {("A", "X"): [6], ("A", "Y"): [6], ("B", "Z"): [10]}).panel()
+    assert run_forecast(panel, output, ForecastSettings(top_products=1, top_customers=1)).isEmpty()
     assert read_forecast_csv(spark, f"{output}/forecast_csv").isEmpty()
 
 
 def test_failures_are_reported_and_the_first_rows_previewed(spark, output, caplog):
-    records = matrix_of(spark, {("b", "X"): [9], ("a", "X"): [9]}).records()
+    panel = matrix_of(spark, {("b", "X"): [9], ("a", "X"): [9]}).panel()
     with caplog.at_level(logging.INFO, "demandloom"):
-        run_forecast(records, output, ForecastSettings(top_products=1, horizon=6))
+        run_forecast(panel, output, ForecastSettings(top_products=1, horizon=6))
     expected = [(date(2019, month, 1), "a", "X", 3.0, None) for month in range(2, 8)]
     assert_same_rows(read_forecast_csv(spark, f"{output}/forecast_csv"), expected)
     failures = spark.read.parquet(f"{output}/model_failures")

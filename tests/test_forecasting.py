@@ -84,7 +84,8 @@ def test_additive_components_add_up_and_explain_the_history(spark, odd):
     qty, trend, yearly, holiday, yhat = (result[name].to_numpy().reshape(-1, 93) for name in result.columns[1:])
     assert np.array_equal(qty[:, :81], values) and np.isnan(qty[:, 81:]).all()
     np.testing.assert_allclose(yhat, trend + yearly + holiday)
-    np.testing.assert_allclose(yhat[:, 81:].ravel(), by_series(forecasts.forecast_additive(spark, odd), "month")["yhat"])
+    forecast = by_series(forecasts.forecast_additive(spark, odd), "month")
+    np.testing.assert_allclose(yhat[:, 81:].ravel(), forecast["yhat"])
     assert (((yhat[:, :81] - values) ** 2).mean(axis=1) <= values.var(axis=1) + 1e-12).all()
 
     days = np.concatenate([SHEET_MONTHS, FUTURE]).astype("datetime64[D]")
@@ -94,7 +95,8 @@ def test_additive_components_add_up_and_explain_the_history(spark, odd):
 
 def test_no_holiday_country_changes_the_additive_fit(spark, small):
     result = by_series(forecasts.forecast_additive(spark, small, country=None), "month")
-    np.testing.assert_allclose(result["yhat"], Additive().forecast(SHEET_MONTHS, sheet_values(small).to_numpy(), FUTURE).ravel())
+    expected = Additive().forecast(SHEET_MONTHS, sheet_values(small).to_numpy(), FUTURE)
+    np.testing.assert_allclose(result["yhat"], expected.ravel())
 
 
 def test_order_search_is_consistent_and_near_the_grid_optimum(spark, odd):
@@ -126,8 +128,8 @@ class TestPooledForecast:
     def test_ignores_months_from_the_cutoff_on(self, spark, odd):
         values = sheet_values(odd).to_numpy()
         tampered = np.hstack([values[:, :72], values[::-1, 72:] * 9])
-        one, other = (by_series(forecast_pooled(matrix_of(spark, v), TRAINING_CUTOFF), "month") for v in (values, tampered))
-        np.testing.assert_allclose(one["forecast"], other["forecast"], atol=1e-6)
+        one, other = (forecast_pooled(matrix_of(spark, series), TRAINING_CUTOFF) for series in (values, tampered))
+        assert_same_rows(one.drop("actual"), other.drop("actual"))
 
     @pytest.mark.parametrize(("history", "expected"), [([7] * 81, 7), ([0] * 81, 0), ([5] * 60 + [0] * 21, 0)])
     def test_flat_data(self, spark, history, expected):
@@ -147,7 +149,8 @@ class TestDemandDistribution:
 
     def test_is_ordered_and_gives_the_safety_stock(self, spark, odd):
         result = by_series(forecasts.ensemble_demand_distribution(spark, odd), "month")
-        monthly, totals = (result[[f"{kind}p{level:02d}" for level in PERCENTILES]].to_numpy() for kind in ("", "cumulative_"))
+        monthly = result[[f"p{level:02d}" for level in PERCENTILES]].to_numpy()
+        totals = result[[f"cumulative_p{level:02d}" for level in PERCENTILES]].to_numpy()
         assert (np.diff(monthly) >= 0).all() and (np.diff(totals) >= 0).all()
         assert (0 <= monthly).all() and (monthly <= totals).all()
         assert (np.diff(totals.reshape(len(sheet_values(odd)), 12, -1), axis=1) >= 0).all()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from demandloom.functions.months import parse_month_label
 from demandloom.plans.loading import load_panel
 from demandloom.queries import files
-from demandloom.sources.csv_folder import RECORDS_PER_PIECE, read_folder
+from demandloom.sources.csv_folder import read_folder
+from demandloom.sources.csv_records import RECORDS_PER_CHUNK
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
 from tests import slow_csv
 from tests.support import assert_same_rows, frame, session_settings, uploads
@@ -48,7 +49,8 @@ def assert_read_like_python(rows, contents):
 
 def test_month_labels(spark):
     valid = {"23-Jan": (2023, 1), "23-JAN": (2023, 1), "68-dec": (2068, 12), "69-Jan": (1969, 1), "00-Feb": (2000, 2)}
-    invalid = ["23-Ene", "23-January", "23-Jan.1", "3-Jan", "Jan-23", " 23-Jan", "23-Jan\n", "٢٣-Jan", "23-ſep", "", None]
+    invalid = ["23-Ene", "23-January", "23-Jan.1", "3-Jan", "Jan-23", " 23-Jan", "23-Jan\n", "", None]
+    invalid += ["2\N{ARABIC-INDIC DIGIT THREE}-Jan", "23-\N{LATIN SMALL LETTER LONG S}ep"]
     expected = [(label, date(*month, 1)) for label, month in valid.items()] + [(label, None) for label in invalid]
     labels = frame(spark, "label string", [row[:1] for row in expected])
     assert_same_rows(labels.withColumn("month", parse_month_label(F.col("label"))), expected)
@@ -145,7 +147,7 @@ class TestFolders:
             load_panel(spark, str(tmp_path / "nowhere"), output)
 
     def test_large_files_are_read_in_pieces_with_the_same_result(self, spark, tmp_path):
-        count = RECORDS_PER_PIECE + 500
+        count = RECORDS_PER_CHUNK + 500
         body = "".join(f'"p{n % 7}\r\n\n""é""",c{n},,{n}\r\n' + "\r\n" * (n % 50 == 0) for n in range(count))
         sound = f"{HEADER},23-Jan\r\n{body}"
         by_name = {

@@ -37,7 +37,8 @@ def stored_labels(data_dir):
 
 
 def labels_of(spark, groups):
-    return frame(spark, "segment_labels", [(f"p{n:03d}", "c", group) for n, group in enumerate(groups) if group is not None])
+    rows = [(f"p{number:03d}", "c", group) for number, group in enumerate(groups) if group is not None]
+    return frame(spark, "segment_labels", rows)
 
 
 def squared_distances(points, others):
@@ -45,7 +46,8 @@ def squared_distances(points, others):
 
 
 def distances_to_means(points, groups):
-    return squared_distances(points, np.array([points[groups == group].mean(axis=0) for group in range(groups.max() + 1)]))
+    means = [points[groups == group].mean(axis=0) for group in range(groups.max() + 1)]
+    return squared_distances(points, np.array(means))
 
 
 def test_scaling_uses_the_population_deviation(spark):
@@ -145,7 +147,8 @@ class TestStoredSegments:
 
     def test_silhouettes_of_lone_members_and_lone_groups(self, spark):
         matrix = matrix_of(spark, [[1, 1], [1, 1], [9, 9]])
-        assert_same_rows(silhouettes(matrix, labels_of(spark, [0, 0, 2])).drop(*KEYS), [(0, 2, 1.0)] * 2 + [(2, 0, 0.0)])
+        expected = [(0, 2, 1.0), (0, 2, 1.0), (2, 0, 0.0)]
+        assert_same_rows(silhouettes(matrix, labels_of(spark, [0, 0, 2])).drop(*KEYS), expected)
         assert_same_rows(silhouettes(matrix, labels_of(spark, [1, None, 1])).drop(*KEYS), [(1, None, None)] * 2)
 
     def test_predictions_beat_the_commonest_label(self, spark, odd):
@@ -173,7 +176,8 @@ class TestSimilarSeries:
         own = values.index.get_indexer(result.index)
         other = values.index.get_indexer(pd.MultiIndex.from_frame(result[["neighbor_product", "neighbor_customer"]]))
         assert np.array_equal(own, np.repeat(range(len(values)), 5)) and (own != other).all()
-        assert len(set(zip(own, other))) == len(own) and result["neighbor_rank"].tolist() == [1, 2, 3, 4, 5] * len(values)
+        assert len(set(zip(own, other))) == len(own)
+        assert result["neighbor_rank"].tolist() == [1, 2, 3, 4, 5] * len(values)
         np.testing.assert_allclose(result["correlation"], true[own, other], atol=1e-12)
         assert (np.diff(result["correlation"].to_numpy().reshape(-1, 5)) <= 0).all()
         return result["correlation"].mean() / np.sort(true - 3 * np.eye(len(true)))[:, -5:].mean()

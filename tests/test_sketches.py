@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandloom.columns import KEYS
 from demandloom.operators.sketches import active_counts, demand_quantiles, dominant_names
 from demandloom.queries import diagnostics
 from demandloom.queries.inputs import LINES, PAIR
@@ -42,7 +43,7 @@ def test_few_names_are_counted_exactly(spark, odd):
 def test_many_names_are_counted_closely_whatever_the_order_and_repeats(many_lines):
     estimates = active_counts(many_lines)
     overall = estimates.where("period = 'all'").first()
-    exact = many_lines.select(*(F.count_distinct(*names.split(", ")) for names in ("product_name", "customer_name", PAIR)))
+    exact = many_lines.select(*map(F.count_distinct, KEYS), F.count_distinct(*KEYS))
     assert overall[1:] == pytest.approx(tuple(exact.first()), rel=0.03)
     assert_same_rows(active_counts(many_lines.union(many_lines).repartition(5)), estimates)
 

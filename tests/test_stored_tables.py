@@ -17,7 +17,7 @@ from demandloom.queries import published, updates
 from demandloom.queries.inputs import PAIR, PANEL, WINNERS, load_ensemble, load_matrix
 from demandloom.sources.batch_tables import BatchTable, KeyedTable
 from demandloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_series, frame, matrix_of, run_sql
+from tests.support import assert_same_rows, frame, matrix_of, run_sql
 
 
 def counts(spark, *rows):
@@ -91,7 +91,8 @@ def test_a_refresh_equals_a_full_run_over_the_merged_panel(spark, odd):
     full = ensemble_forecast(fit_models(to_histories(merged), load_ensemble(spark, odd)))
     refreshed = updates.refresh_changed_series(spark, odd)
     assert not refreshed.isEmpty()
-    assert_same_rows(refreshed, full.join(spark.createDataFrame(run_sql(changed, odd)), KEYS).select(refreshed.columns), 0)
+    expected = full.join(spark.createDataFrame(run_sql(changed, odd)), KEYS)
+    assert_same_rows(refreshed, expected.select(refreshed.columns), tolerance=0)
 
 
 def test_a_refresh_fits_and_replaces_changed_series_only(spark, output):
@@ -110,7 +111,11 @@ def test_a_refresh_fits_and_replaces_changed_series_only(spark, output):
     stored.fit_all(matrix)
     cells = [("p000", "19-Jan", 50.0), ("p001", "19-Jan", 2.0), ("p002", "20-Jan", 3.0)]
     january, february = date(2020, 1, 1), date(2020, 2, 1)
-    expected = [("p000", "c", january, 1, 50.0, 0), ("p001", "c", january, 0, 2.0, 0), ("p002", "c", february, 1, 3.0, 0)]
+    expected = [
+        ("p000", "c", january, 1, 50.0, 0),
+        ("p001", "c", january, 0, 2.0, 0),
+        ("p002", "c", february, 1, 3.0, 0),
+    ]
     for total_fits in (5, 7):
         stored.refresh(matrix, revisions(*cells))
         assert fits.value == total_fits

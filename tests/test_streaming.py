@@ -109,11 +109,12 @@ def test_cell_revisions(spark, odd, output, run_with_a_crash):
 
 def test_history_files(spark, odd, output, run_with_a_crash):
     job = run_with_a_crash(lambda: HistoryPanel(spark, output), "history_files")
-    seen = defaultdict(list)
+    quantities, times = defaultdict(float), defaultdict(list)
     for file in pq.read_table(f"{odd}/history_files.parquet").to_pylist():
         for cell, qty in slow_csv.panel([file["content"]]).items():
-            seen[cell].append((qty, file["received_at"]))
-    expected = [(*cell, sum(qty for qty, _ in hits), len(hits), max(at for _, at in hits)) for cell, hits in seen.items()]
+            quantities[cell] += qty
+            times[cell].append(file["received_at"])
+    expected = [(*cell, qty, len(times[cell]), max(times[cell])) for cell, qty in quantities.items()]
     assert_same_rows(job.read(), expected)
     assert_same_rows(updates.stream_history_files(spark, odd), expected)
 
