@@ -26,6 +26,13 @@ def parse_month_label(label: Column) -> Column:
     return F.when(label.rlike(LABEL_PATTERN), F.make_date(century + year, month, F.lit(1)))
 
 
+def month_label(month: date) -> str:
+    """The label that :func:`parse_month_label` reads as ``month``."""
+    if not 1900 + FIRST_YEAR_OF_1900S <= month.year < 2000 + FIRST_YEAR_OF_1900S:
+        raise ValueError(f"A two-digit year cannot stand for {month.year}")
+    return f"{month.year % 100:02d}-{MONTH_ABBREVIATIONS.split(',')[month.month - 1].title()}"
+
+
 def month_of(moment: Column | str) -> Column:
     """The month that a date or timestamp falls in."""
     return F.trunc(F.to_date(moment), "month")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.columns import KEYS
+from demandloom.columns import KEYS, PRODUCT
 from demandloom.functions.evaluation import once
 from demandloom.functions.months import month_array, months_spanned
 from demandloom.functions.quantities import denoise, floor_at_zero
@@ -38,6 +38,24 @@ def accuracy_by_lead(archive: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     )
 
 
+def value_added(archive: DataFrame, matrix: SeriesMatrix) -> DataFrame:
+    """Per run and product, the share of the error of repeating last year's demand that the forecast saved.
+
+    Only months with a forecast, an actual and a quantity one year earlier are scored.
+    """
+    naive = floor_at_zero(matrix.qty_in(F.add_months("target_month", -12)))
+    qty = matrix.qty_in(F.col("target_month"))
+    return (
+        _forecasts(archive)
+        .join(matrix.rows, KEYS)
+        .withColumns({"miss": F.abs(F.col("forecast") - qty), "naive_miss": F.abs(naive - qty)})
+        .where(F.col("miss").isNotNull() & F.col("naive_miss").isNotNull())
+        .groupBy("run_month", PRODUCT)
+        .agg(F.count("*").alias("points"), F.avg("miss").alias("mae"), F.avg("naive_miss").alias("naive_mae"))
+        .withColumn("value_added", 1 - F.try_divide("mae", "naive_mae"))
+    )
+
+
 def tracking_signals(archive: DataFrame, matrix: SeriesMatrix, limit: float = 4.0) -> DataFrame:
     """Per run and series, the summed error in units of its mean magnitude, flagged beyond ``limit``."""
     signal = F.round("tracking_signal", 6)

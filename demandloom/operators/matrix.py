@@ -15,7 +15,7 @@ from demandloom.columns import KEYS
 from demandloom.functions.evaluation import once
 from demandloom.functions.months import month_array, month_position, month_range, shift_month
 from demandloom.operators.blocks import append_columns, as_matrix
-from demandloom.operators.panel import observed_months
+from demandloom.operators.panel import observed_months, sum_by_month, to_histories
 from demandloom.runtime import materialize, spread
 
 
@@ -45,6 +45,11 @@ class SeriesMatrix:
         placed = histories.withColumn("positions", once(F.transform("months", lambda m: month_position(m, months))))
         return cls(placed.withColumn("quantities", aligned).drop("months", "positions"), months)
 
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> SeriesMatrix:
+        """Sum lines by series and month, over all months that any line has."""
+        return cls.from_histories(to_histories(sum_by_month(lines)), observed_months(lines))
+
     def with_rows(self, rows: DataFrame) -> SeriesMatrix:
         return SeriesMatrix(rows, self.months)
 

@@ -1,15 +1,16 @@
-"""Checks on the inputs: what cleaning hides, and names that were typed in several ways."""
+"""Checks on the inputs: what cleaning hides, names typed in several ways and sources that disagree."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.columns import has_both_names
+from demandloom.columns import DIMENSIONS, KEYS, has_both_names
 from demandloom.functions.labels import folded_name
-from demandloom.functions.months import month_array
+from demandloom.functions.months import month_array, month_position
 from demandloom.functions.quantities import blank_as_zero, is_blank
 from demandloom.operators.matrix import SeriesMatrix
+from demandloom.operators.panel import to_histories
 from demandloom.operators.selection import keep_top_series, name_totals
 from demandloom.operators.skew import SkewedKey
 from demandloom.runtime import materialize
@@ -70,3 +71,36 @@ def spelling_variants(totals: DataFrame) -> DataFrame:
     shared = groups.where(F.col("variant_count") > 1)
     variants = SkewedKey(names, "folded", "name").join(names, shared, also_on=["dimension"])
     return variants.select("dimension", "name", "total_qty", "main_name", "variant_count")
+
+
+def with_main_names(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """``rows`` with each name that :func:`spelling_variants` lists replaced by its ``main_name``."""
+    renamed = rows
+    for (dimension, key), other in zip(DIMENSIONS.items(), reversed(KEYS)):
+        spellings = variants.where(F.col("dimension") == dimension).select(F.col("name").alias(key), "main_name")
+        renamed = SkewedKey(rows, key, other).join(renamed, spellings, "left")
+        renamed = renamed.withColumn(key, F.coalesce("main_name", key)).drop("main_name")
+    return renamed
+
+
+def compare_sources(matrix: SeriesMatrix, panel: DataFrame) -> DataFrame:
+    """Per month of the matrix, how its demand (``sheet_``) agrees with a panel from the order feed (``feed_``).
+
+    ``mismatch`` is the summed absolute difference per series over the summed magnitudes of both
+    sources: 0 if they agree everywhere, and 1 if no series has demand in both.
+    """
+    shared = panel.where(month_position(F.col("month"), matrix.months).isNotNull())
+    feed = SeriesMatrix.from_histories(to_histories(shared), matrix.months).rows
+    both = matrix.rows.join(feed.withColumnRenamed("quantities", "feed_quantities"), KEYS, "full")
+    in_sheet, in_feed = (F.zeroifnull(F.col(name)[F.col("position")]) for name in ("quantities", "feed_quantities"))
+    return (
+        both.select("*", F.posexplode(month_array(matrix.months)).alias("position", "month"))
+        .groupBy("month")
+        .agg(
+            F.sum(in_sheet).alias("sheet_qty"),
+            F.sum(in_feed).alias("feed_qty"),
+            F.count_if((in_sheet != 0) & (in_feed == 0)).alias("sheet_only_series"),
+            F.count_if((in_sheet == 0) & (in_feed != 0)).alias("feed_only_series"),
+            F.try_divide(F.sum(F.abs(in_sheet - in_feed)), F.sum(F.abs(in_sheet) + F.abs(in_feed))).alias("mismatch"),
+        )
+    )

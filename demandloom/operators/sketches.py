@@ -49,7 +49,8 @@ def dominant_names(lines: DataFrame, share: float = 0.005, error: float = 0.0005
     of counters (Misra and Gries, 1982), however many names there are.
     """
     orders = lines.where(F.col("qty") > 0).select(*KEYS, "qty")
-    counters = orders.mapInArrow(partial(_count_names, math.ceil(1 / error)), "dimension string, name string, qty double")
+    capacity = math.ceil(1 / error)
+    counters = orders.mapInArrow(partial(_count_names, capacity), "dimension string, name string, qty double")
     merged = materialize(counters.groupBy("dimension", "name").agg(F.sum("qty").alias("estimated_qty")))
     volume = merged.where(F.col("dimension") == "total").select("estimated_qty").scalar()
     return merged.where((F.col("dimension") != "total") & (F.col("estimated_qty") >= (share - error) * volume))

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.functions.months import month_range
 from demandloom.models import Additive, Forest
-from demandloom.operators.accuracy import accuracy_by_lead, empirical_intervals, implausible_series, tracking_signals
+from demandloom.operators.accuracy import (
+    accuracy_by_lead,
+    empirical_intervals,
+    implausible_series,
+    tracking_signals,
+    value_added,
+)
 from demandloom.operators.backtesting import compare_settings, replay_cutoffs, score_baselines, score_holdout
 from demandloom.queries.inputs import ARCHIVE, PAIR, PANEL, load_ensemble, load_holidays, load_matrix
 from demandloom.settings import TRAINING_CUTOFF, ForecastSettings
@@ -80,6 +86,19 @@ SELECT run_month, lead_months, count(miss) AS scored_count, count(*) - count(mis
 FROM scored GROUP BY ALL"""
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published run beat repeating last year's demand, product by product."""
+    return value_added(read_table(spark, data_dir, "forecast_archive"), load_matrix(spark, data_dir))
+
+
+FORECAST_VALUE_ADDED_SQL = f"""
+WITH {_SCORED},
+last_year AS (SELECT {PAIR}, (month + INTERVAL 1 YEAR)::DATE AS month, greatest(qty, 0) AS naive FROM panel)
+SELECT run_month, product_name, count(*) AS points, avg(abs(miss)) AS mae, avg(abs(naive - qty)) AS naive_mae,
+    1 - mae / nullif(naive_mae, 0) AS value_added
+FROM scored JOIN last_year USING ({PAIR}, month) WHERE miss IS NOT NULL GROUP BY run_month, product_name"""
+
+
 def forecast_tracking_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' published forecasts scored, showing those persistently above or below demand."""
     return tracking_signals(read_table(spark, data_dir, "forecast_archive"), load_matrix(spark, data_dir))

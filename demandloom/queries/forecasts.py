@@ -12,6 +12,7 @@ from demandloom.columns import KEYS
 from demandloom.functions.quantities import denoise, floor_at_zero
 from demandloom.models import Additive, Forest, LinearTrend, Model, PerSeries, Sarima, SeasonalDifference, SeasonalNaive
 from demandloom.operators.forecasting import fit_models, member_predictions
+from demandloom.operators.intermittent import forecast_occasional_orders
 from demandloom.operators.model_insight import choose_arima_terms, explain_additive
 from demandloom.operators.panel import sum_by_month, to_histories
 from demandloom.operators.pooling import forecast_pooled, forecast_short_series
@@ -148,6 +149,22 @@ SELECT short.product_name, customer_name, month, base_qty, if(average > 0, mean
 FROM short LEFT JOIN seasons ON short.product_name = seasons.product_name AND month(month) = number"""
 
 
+def forecast_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that order only now and then, forecast as their chance of an order times its usual size."""
+    return forecast_occasional_orders(load_matrix(spark, data_dir))
+
+
+FORECAST_INTERMITTENT_SQL = f"""
+WITH {PANEL},
+started AS (SELECT * FROM panel QUALIFY bool_or(qty > 0) OVER (PARTITION BY {PAIR} ORDER BY month)),
+smoothed AS (
+    SELECT {PAIR}, (max(month) + to_months(unnest(range(1, 13))::INT))::DATE AS month,
+        list_reduce(list((qty > 0)::DOUBLE ORDER BY month), lambda old, new: 0.9 * old + 0.1 * new) AS order_chance,
+        list_reduce(list(qty ORDER BY month) FILTER (qty > 0), lambda old, new: 0.9 * old + 0.1 * new) AS order_size
+    FROM started GROUP BY {PAIR} HAVING count(*) / count(*) FILTER (qty > 0) >= 1.32)
+SELECT *, order_chance * order_size AS forecast FROM smoothed"""
+
+
 def ensemble_demand_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each series' monthly and cumulative demand under the ensemble, and its safety stock."""
     return demand_distribution(load_matrix(spark, data_dir), load_ensemble(spark, data_dir))

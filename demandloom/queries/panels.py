@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from demandloom.functions.months import parse_month_label
 from demandloom.operators.features import feature_table, future_months
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.panel import densify, fill_gaps, observed_months, sum_by_month, to_histories
+from demandloom.operators.panel import densify, fill_gaps, observed_months, sum_by_month
 from demandloom.plans.loading import store_panel
 from demandloom.queries.inputs import LABEL_MONTH, LINES, PAIR, PANEL, load_holidays, load_lines, load_matrix
 from demandloom.runtime import materialize, work_folder
+from demandloom.sources.csv_folder import read_folder
+from demandloom.sources.history_csv import MISSING_TOKENS, HistoryUploads
+from demandloom.sources.history_export import write_history_csv
 from demandloom.sources.order_lines import usable_lines, warehouse_lines
 from demandloom.sources.tables import read_table
 
@@ -76,8 +79,7 @@ FILL_MONTH_GAPS_SQL = f"WITH {LINES}, {UNBROKEN} SELECT * FROM unbroken"
 
 def series_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines as one array per series, over all months that any line has."""
-    lines = load_lines(spark, data_dir)
-    return SeriesMatrix.from_histories(to_histories(sum_by_month(lines)), observed_months(lines)).rows
+    return SeriesMatrix.from_lines(load_lines(spark, data_dir)).rows
 
 
 SERIES_MATRIX_SQL = f"""
@@ -85,6 +87,18 @@ WITH {LINES}, {_DENSE}
 SELECT {PAIR}, list(qty ORDER BY month) AS quantities FROM dense GROUP BY ALL"""
 
 
+def export_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed saved as a wide history CSV with a column per month, and the panel that loading it gives."""
+    path = f"{work_folder(spark, 'export_wide_history')}/history_csv"
+    layout = write_history_csv(SeriesMatrix.from_lines(load_lines(spark, data_dir)), path)
+    return HistoryUploads(read_folder(spark, path), layout).demand()
+
+
+EXPORT_WIDE_HISTORY_SQL = f"""
+WITH {LINES}, {_DENSE}
+SELECT * EXCLUDE (is_filled) FROM dense WHERE NOT list_has_any([{PAIR}], {sorted(MISSING_TOKENS)})"""
+
+
 def warehouse_panel(spark: SparkSession, data_dir: str, before: date = date(2001, 8, 1)) -> DataFrame:
     """The dense panel of brands by buyers' nations from the order warehouse, up to its incomplete last month."""
     tables = (read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "customer", "nation"))

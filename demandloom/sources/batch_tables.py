@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandloom.sources.folders import entries, is_complete
+from demandloom.sources.folders import entries, is_complete, marked_writer
 
 _FOLDER = re.compile(r"(?P<number>\d{9})-(?P<kind>batch|snapshot)-(?P<name>.*)")
 
@@ -66,8 +66,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> None:
         number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}-{name}")
+        marked_writer(rows).partitionBy(self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}-{name}")
         self._schema = rows.schema
 
 

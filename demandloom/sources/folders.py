@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark writes this file last, so a folder without it is the remains of a stopped job.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Standard CSV. Spark's defaults escape quotes with a backslash and trim names.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,15 +44,25 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} found at {path}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output, so a typo costs no data."""
-    foreign = [name for name in entries(spark, path) if not name.startswith(("part-", SUCCESS_MARKER, "_temporary"))]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
-
-
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return the stored rows."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of headed UTF-8 CSV parts in place of the earlier one."""
+    _replacing(rows, path).options(**CSV_DIALECT).csv(path)
+
+
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the success marker even on a cluster that has switched it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """Refuses a path that holds anything but an earlier output, so that a typo costs no other files."""
+    for name in entries(rows.sparkSession, path):
+        if not name.startswith(("part-", SUCCESS_MARKER, "_temporary")):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+    return marked_writer(rows).mode("overwrite")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
 from demandloom.sources.csv_records import explode_records, read_chunks
-from demandloom.sources.folders import require_path, require_replaceable
+from demandloom.sources.folders import CSV_DIALECT, require_path, save_csv
 
 # The file's columns in order: name in the library, header in the file and type.
 COLUMNS = [
@@ -21,28 +21,17 @@ COLUMNS = [
     ("cluster_group", "Cluster_Grupo", "int"),
 ]
 
-# Spark's defaults escape quotes with a backslash and trim names.
-DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Replace the export at ``path``: a folder of headed parts, ordered by product, customer and month."""
-    require_replaceable(forecast.sparkSession, path)
-    ordered = forecast.orderBy(*KEYS, "month").select([F.col(name).alias(header) for name, header, _ in COLUMNS])
-    ordered.write.mode("overwrite").options(**DIALECT).csv(path)
+    save_csv(forecast.orderBy(*KEYS, "month").select([F.col(name).alias(header) for name, header, _ in COLUMNS]), path)
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_forecast_csv` wrote. Other headers or bad values are errors."""
     require_path(spark, path, "forecast export")
     schema = ", ".join(f"{header} {kind}" for _, header, kind in COLUMNS)
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).toDF(*(name for name, _, _ in COLUMNS)).fillna("", KEYS)
 
 

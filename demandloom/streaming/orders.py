@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,14 @@ class OrderStream(StreamJob):
     """Passes on each usable line once. There is no watermark: no line is too late, and no copy either."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return usable_lines(feed).dropDuplicates(["line_id"])
+        lines = usable_lines(feed)
+        return lines.mapInArrow(_drop_nearby_copies, lines.schema).dropDuplicates(["line_id"])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops copies only after its shuffle, so a line that is resent in a loop would flood one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
 
 
 class MonthlyDemand(OrderStream):

@@ -44,7 +44,6 @@ def task_sizes(rows):
         ("training_set", 1),
         ("model_features", 1),
         ("series_profile", 1),
-        ("differenced_autocorrelation", 1),
         ("future_calendar", 1),
         ("ensemble_mean", 1),
         ("forecast_changes", 1),
@@ -60,6 +59,12 @@ def test_shuffles_are_few_and_nothing_leaves_the_jvm(spark, small, name, shuffle
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["differenced_autocorrelation", "seasonal_decomposition"])
+def test_block_arithmetic_adds_no_shuffle(spark, small, name):
+    plan = executed_plan(all_queries()[name](spark, small))
+    assert plan.count("Exchange") == plan.count("MapInArrow") == 1
+
+
 def test_all_models_are_fitted_in_one_pass(spark, small):
     assert executed_plan(all_queries()["holdout_backtest"](spark, small)).count("MapInArrow") == 1
 
@@ -80,7 +85,8 @@ def test_running_totals_equal_a_window(skewed):
     totals = with_running_totals(skewed, ["key"], order, {"count": F.lit(1), "value": F.col("value")})
     group = Window.partitionBy("key")
     windowed = [F.row_number().over(group.orderBy(order)), *map(F.sum("value").over, (group.orderBy(order), group))]
-    assert_same_rows(totals.select("id", "running_count", "running_value", "overall_value"), skewed.select("id", *windowed))
+    expected = skewed.select("id", *windowed)
+    assert_same_rows(totals.select("id", "running_count", "running_value", "overall_value"), expected)
 
 
 def test_exact_quantiles_equal_numpy(skewed):
@@ -115,7 +121,7 @@ def test_long_top_lists_are_joined_with_the_same_result(spark, odd, monkeypatch)
 
 def test_adaptive_execution_splits_a_dominant_order(spark, small):
     others = [read_table(spark, small, name) for name in ("orders", "part", "customer", "nation")]
-    lineitem = spark.range(60_000, numPartitions=8).selectExpr("1L AS l_orderkey", "1L AS l_partkey", "rand(1) l_quantity")
+    lineitem = spark.range(60_000, numPartitions=8).selectExpr("1L l_orderkey", "1L l_partkey", "rand(1) l_quantity")
     limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     with session_settings(spark, {f"spark.sql.adaptive.{limit}": "10000" for limit in limits}):
         plan = executed_plan(warehouse_lines(runtime.materialize(lineitem), *others, date(2002, 1, 1)))
