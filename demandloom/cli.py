@@ -1,4 +1,4 @@
-"""The command line: run the main job, prepare chart data, or run any query by name."""
+"""The command line: run the main job, audit its input, prepare chart data, or run any query by name."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from demandloom.plans.forecast_run import forecast_from_files
-from demandloom.plans.loading import load_charts
+from demandloom.plans.loading import audit_histories, load_charts
 from demandloom.queries.catalog import all_queries
 from demandloom.session import session_builder
 from demandloom.settings import CHARTS, ForecastSettings
@@ -31,14 +31,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings, layout = (
-        kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
-        for kind in (ForecastSettings, HistoryLayout)
-    )
+    settings, layout = _from_options(ForecastSettings, options), _from_options(HistoryLayout, options)
     holidays = spark.read.parquet(options.holidays) if options.holidays else None
     forecast_from_files(spark, options.histories, options.output, settings, holidays, layout)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    verdicts = audit_histories(spark, options.histories, _from_options(HistoryLayout, options))
+    save_table(verdicts, options.output).groupBy("status", "encoding").count().show()
+
+
 def _charts(spark: SparkSession, options: argparse.Namespace) -> None:
     save_table(load_charts(spark, options.forecasts, options.count), options.output).show()
 
@@ -52,8 +54,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demandloom", description="Monthly demand forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    forecast = commands.add_parser("forecast", help="forecast the top series of wide CSV order histories")
-    forecast.add_argument("histories", help="a CSV file, or a folder of them")
+    histories = argparse.ArgumentParser(add_help=False)
+    histories.add_argument("histories", help="a wide CSV order history, or a folder of them")
+    histories.add_argument("--product-header", metavar="TEXT")
+    histories.add_argument("--customer-header", metavar="TEXT")
+    histories.add_argument("--first-month-position", type=int, metavar="N", help="counted from 0")
+    histories.add_argument("--max-months", type=int, metavar="N")
+    histories.set_defaults(**asdict(HistoryLayout()))
+
+    forecast = commands.add_parser("forecast", parents=[histories], help="forecast the top series of order histories")
     forecast.add_argument("output", help="the folder for the forecast, the failed fits and the rejected files")
     forecast.add_argument("--top-products", type=_count_or_all, metavar="N|all")
     forecast.add_argument("--top-customers", type=_count_or_all, metavar="N|all")
@@ -65,11 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--changepoint-scale", type=float, metavar="SCALE")
     forecast.add_argument("--sarima-order", type=_counts, metavar="p,d,q")
     forecast.add_argument("--sarima-seasonal-order", type=_counts, metavar="P,D,Q,PERIOD")
-    for name in ("trees", "max-depth", "components", "clusters", "seed", "first-month-position", "max-months"):
+    for name in ("trees", "max-depth", "components", "clusters", "seed"):
         forecast.add_argument(f"--{name}", type=int, metavar="N")
-    for name in ("product-header", "customer-header"):
-        forecast.add_argument(f"--{name}", metavar="TEXT")
-    forecast.set_defaults(run=_forecast, **asdict(ForecastSettings()), **asdict(HistoryLayout()))
+    forecast.set_defaults(run=_forecast, **asdict(ForecastSettings()))
+
+    audit = commands.add_parser("audit", parents=[histories], help="check order histories without loading them")
+    audit.add_argument("output", help="where to save the verdicts as a Parquet table")
+    audit.set_defaults(run=_audit)
 
     charts = commands.add_parser("charts", help="prepare the chart data of saved forecast files")
     charts.add_argument("forecasts", help="a forecast CSV file, or a folder of them")
@@ -85,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _from_options(kind: type, options: argparse.Namespace):
+    """An instance of the dataclass ``kind`` from the options that are named like its fields."""
+    return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
+
+
 def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 

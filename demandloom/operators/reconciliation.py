@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from functools import reduce
 
 from numpy.polynomial import Chebyshev, Polynomial
@@ -70,6 +71,7 @@ def _solve(gaps: DataFrame, width: int, sides: dict[str, SkewedKey], weights: li
 
     with persisted(*(side.partition(gaps, gaps.rdd.getNumPartitions()) for side in sides.values())) as copies:
         placed = dict(zip(sides, copies))
+        # The first guess is exact for a series that shares neither its product nor its customer.
         sweeps = [materialize(placed[CUSTOMER].groupBy(CUSTOMER).agg(per_month("avg(gaps[{0}]) / 3")))]
         while len(sweeps) < len(weights):
             sweeps.append(materialize(answer(answer(sweeps[-1], CUSTOMER, PRODUCT), PRODUCT, CUSTOMER)))
@@ -83,6 +85,7 @@ def _sweep_weights(gap_norm: float, tolerance: float) -> list[float]:
 
     The last sweep alone would gain a factor of 4 per sweep. This mix gains 14, and so halves their number.
     """
-    sweeps = math.ceil(math.log(tolerance / max(2 * gap_norm, tolerance), SHRINK_PER_SWEEP))
+    shrink = max(tolerance / max(2 * gap_norm, tolerance), sys.float_info.epsilon)
+    sweeps = math.ceil(math.log(shrink, SHRINK_PER_SWEEP))
     polynomial = Chebyshev.basis(sweeps, SWEEP_SPECTRUM).convert(kind=Polynomial)
     return (polynomial.coef / polynomial(1)).tolist()

@@ -13,7 +13,7 @@ from demandloom.settings import CHARTS
 from demandloom.sources.csv_folder import read_folder
 from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import parse_forecast_files
-from demandloom.sources.history_csv import HistoryLayout, HistoryUploads
+from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,11 @@ SAVED_FORECASTS = "saved_forecasts"
 Files = str | DataFrame
 
 
+def audit_histories(spark: SparkSession, files: Files, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
+    """One row per history file on whether and how it would be loaded. Nothing is stored."""
+    return audit_files(_as_rows(spark, files, "order history"), layout)
+
+
 def accept_histories(
     spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()
 ) -> HistoryUploads:
@@ -33,6 +38,8 @@ def accept_histories(
     save_table(uploads.rejected(), f"{output}/{QUARANTINE}")
     if uploads.rejected_count:
         log.warning("Rejected %d history files; see %s/%s", uploads.rejected_count, output, QUARANTINE)
+    if uploads.cut_count:
+        log.warning("Ignored the months after the first %d in %d history files", layout.max_months, uploads.cut_count)
     return uploads
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.plans.loading import load_charts, load_panel, load_saved_forecasts
+from demandloom.plans.loading import audit_histories, load_charts, load_panel, load_saved_forecasts
 from demandloom.runtime import work_folder
 from demandloom.settings import CHARTS
-from demandloom.sources.history_csv import HistoryUploads, audit_files
+from demandloom.sources.history_csv import HistoryUploads
 from demandloom.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def prepare_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history file's encoding, usable month columns and the reason if it cannot be loaded."""
-    return audit_files(read_table(spark, data_dir, "history_files")).drop("file_name")
+    return audit_histories(spark, read_table(spark, data_dir, "history_files")).drop("file_name")
 
 
 def unpivot_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -49,8 +51,8 @@ def persisted(*frames: DataFrame) -> Iterator[list[DataFrame]]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, but at least one task per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """One task per core, or the session's shuffle width if that has been set higher."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_WIDTH, None) or 0))
 
 
 def spread(rows: DataFrame, *unique_by: str | Column) -> DataFrame:

@@ -97,9 +97,9 @@ class KeyedTable(BatchTable):
         """Make ``rows``, which must need no combining, the whole content of the table."""
         self._write(rows, "snapshot", name)
 
-    def upsert(self, rows: DataFrame, name: str = "") -> None:
+    def upsert(self, rows: DataFrame, name: str = "", is_combined: bool = False) -> None:
         """Merge ``rows`` in. Give a ``name`` if merging them twice would count them twice."""
-        rows = self.combine(rows) if self.combine else rows
+        rows = self.combine(rows) if self.combine and not is_combined else rows
         if not self.exists():
             self.replace(rows, name)
             return

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT, has_both_names
 from demandloom.functions.evaluation import once
-from demandloom.functions.months import parse_month_label
+from demandloom.functions.months import LABEL_PATTERN, parse_month_label
 from demandloom.operators.panel import sum_by_month
 from demandloom.runtime import materialize, task_count
 from demandloom.sources.csv_records import explode_records, read_chunks
@@ -47,14 +47,18 @@ class HistoryLayout:
 
 
 class HistoryUploads:
-    """A set of history files, parsed once. A file with any fault is rejected whole."""
+    """A set of history files, parsed once. A file with any fault is rejected whole.
+
+    ``rejected_count`` counts those, and ``cut_count`` the files with months beyond the layout's positions.
+    """
 
     def __init__(self, files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> None:
         self._files = files
         self._layout = layout
         self._chunks = materialize(_parse(files, layout))
-        self._faults = materialize(_verdicts(self._chunks).where(F.col("status") != ACCEPTED))
-        self.rejected_count = self._faults.count()
+        verdicts, is_rejected = materialize(_verdicts(self._chunks)), F.col("status") != ACCEPTED
+        self.rejected_count, self.cut_count = verdicts.select(F.count_if(is_rejected), F.count_if("is_cut")).first()
+        self._faults = verdicts.where(is_rejected)
         ids = self._faults.select("file_id")
         self._rejected_ids = F.broadcast(ids) if self.rejected_count <= MAX_BROADCAST_FILES else ids
 
@@ -121,7 +125,7 @@ def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> Da
     The status is the first that applies of ``empty``, ``missing_key`` (no name column),
     ``long_record`` (more fields than the header), ``bad_number`` and ``ok``.
     """
-    return _verdicts(_parse(files, layout))
+    return _verdicts(_parse(files, layout)).drop("is_cut")
 
 
 def _record_reader(layout: HistoryLayout, header: list[str]) -> Callable[[list[str]], tuple]:
@@ -153,11 +157,13 @@ def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
         return F.when(F.array_position(header, label) == first + offset + 1, parse_month_label(label))
 
     bad_cells = F.filter(F.flatten("records.words"), lambda word: F.get("months", word["offset"]).isNotNull())
+    beyond = F.array_except(F.slice(header, first + layout.max_months + 1, F.size(header)), "labels")
     findings = {
         "has_header": F.size(header) > 0,
         "has_names": F.size(F.array_except(F.lit(layout.name_headers), header)) == 0,
         "data_columns": F.greatest(F.size(header) - first, F.lit(0)),
         "month_columns": F.size(F.array_compact("months")),
+        "is_cut": F.exists(beyond, lambda label: label.rlike(LABEL_PATTERN)),
         "has_long_record": F.array_max("records.width") > F.size(header),
         "bad_value": F.get(bad_cells, 0)["text"],
     }
@@ -182,6 +188,7 @@ def _verdicts(chunks: DataFrame) -> DataFrame:
         chunks.groupBy("file_id", "file_name", "encoding", "has_header", "has_names", "data_columns", "month_columns")
         .agg(
             F.sum(F.size("records")).alias("record_count"),
+            F.bool_or("is_cut").alias("is_cut"),
             F.bool_or("has_long_record").alias("has_long_record"),
             F.min_by("bad_value", F.when(F.col("bad_value").isNotNull(), F.col("first_record"))).alias("first_bad"),
         )
@@ -194,5 +201,6 @@ def _verdicts(chunks: DataFrame) -> DataFrame:
             (F.col("data_columns") - F.col("month_columns")).alias("ignored_columns"),
             status.alias("status"),
             F.when(status == "bad_number", F.col("first_bad")).alias("bad_value"),
+            "is_cut",
         )
     )

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from demandloom.runtime import persisted
+from demandloom.runtime import SHUFFLE_WIDTH, persisted, task_count
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ class StreamJob(ABC):
         writer = self.prepare(feed).writeStream.foreachBatch(self._take)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _session_defaults(feed.sparkSession, STATE_STORE_DEFAULTS):
+        with _session_defaults(feed.sparkSession, STATE_STORE_DEFAULTS | {SHUFFLE_WIDTH: str(task_count(self.spark))}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class HistoryPanel(StreamJob):
     def store(self, batch: DataFrame, name: str) -> None:
         uploads = HistoryUploads(batch, self.layout)
         self.quarantine.append(uploads.rejected(), name)
-        self.panel.upsert(uploads.panel(), name)
+        self.panel.upsert(uploads.panel(), name, is_combined=True)
 
     def read(self) -> DataFrame:
         return self.panel.read()

@@ -109,6 +109,9 @@ def test_the_command_line_from_csv_to_charts(spark, tmp_path, output):
     assert_same_rows(saved.drop("cluster_group"), expected)
     assert by_series(saved).sort_values("forecast")["cluster_group"].is_monotonic_increasing
 
+    main(["audit", str(tmp_path / "history.csv"), f"{output}/audit"])
+    assert_same_rows(spark.read.parquet(f"{output}/audit").select("record_count", "status"), [(12, "missing_key")])
+
     main(["charts", f"{output}/forecast_csv", f"{output}/charts", "--count", "3"])
     assert set(by_series(spark.read.parquet(f"{output}/charts")).index) == {("p0", "c0"), ("p1", "c1"), ("p10", "c10")}
 

@@ -74,11 +74,12 @@ def test_each_fault_is_named_and_spoils_only_its_file(spark, output):
     assert_same_rows(quarantined, [(content, *reason) for content, reason in faulty.items()])
 
 
-def test_only_the_first_of_identical_headers_and_81_positions_count(spark, output):
+def test_only_the_first_of_identical_headers_and_81_positions_count(spark, output, caplog):
     labels = ["23-Jan", "23-JAN", "23-Jan", *["x"] * 77, "23-Feb", "23-Mar"]
     content = f"{HEADER},{','.join(labels)}\na,b,c,1,2,4{',?' * 77},8,16".encode()
     expected = [("a", "b", date(2023, 1, 1), 3.0), ("a", "b", date(2023, 2, 1), 8.0)]
     assert_same_rows(load_panel(spark, uploads(spark, [content]), output), expected)
+    assert "Ignored the months after the first 81 in 1 history files" in caplog.text
 
 
 def test_another_layout(spark, output):
