@@ -1,5 +1,7 @@
 """Every query that has defining SQL returns that SQL's result, and every query copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from demandloom.queries.catalog import all_queries, defining_sql
@@ -9,11 +11,25 @@ WITH_SQL = [name for name, query in all_queries().items() if defining_sql(query)
 WITHOUT_SQL = [name for name in all_queries() if name not in WITH_SQL]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' query results, computed side by side: one small query leaves most cores idle."""
+
+    def run(name, data_dir):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, case["name"], folders[case["tables"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_query_equals_its_sql(spark, request, name, tables):
-    query, data_dir = all_queries()[name], request.getfixturevalue(tables)
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(defining_sql(query), data_dir)
+def test_query_equals_its_sql(results, request, name, tables):
+    expected = run_sql(defining_sql(all_queries()[name]), request.getfixturevalue(tables))
+    actual = results[name, tables].result()
     assert [(field.name, field.type.id) for field in actual.schema] == [
         (field.name, field.type.id) for field in expected.schema
     ]
@@ -21,6 +37,7 @@ def test_query_equals_its_sql(spark, request, name, tables):
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_tables_give_no_rows(spark, empty, name):
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_no_rows(results, name, tables):
     one_per_candidate = 6 if name == "tune_model_settings" else 0
-    assert len(all_queries()[name](spark, empty).collect()) == one_per_candidate
+    assert len(results[name, tables].result()) == one_per_candidate
