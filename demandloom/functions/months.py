@@ -40,7 +40,8 @@ def month_of(moment: Column | str) -> Column:
 
 def months_spanned(first: Column | str, last: Column | str) -> Column:
     """The number of months from ``first`` through ``last``: 1 if they are the same."""
-    return F.months_between(last, first).cast("int") + 1
+    # Months differ little in length, so the nearest whole number of average months is exact.
+    return F.rint(F.datediff(last, first) / DAYS_PER_MONTH).cast("int") + 1
 
 
 def calendar_features(month: Column | str) -> dict[str, Column]:
@@ -58,8 +59,7 @@ def month_position(month: Column, months: Sequence[date]) -> Column:
         return F.lit(None).cast("int")
     positions = {known: str(position) for position, known in enumerate(months)}
     table = ", ".join(positions.get(each, "NULL") for each in month_range(months[0], months[-1]))
-    # Months differ little in length, so rounding a count of days gives the count of months.
-    return F.get(F.expr(f"array({table})"), F.rint(F.datediff(month, F.lit(months[0])) / DAYS_PER_MONTH).cast("int"))
+    return F.get(F.expr(f"array({table})"), months_spanned(F.lit(months[0]), month) - 1)
 
 
 def shift_month(month: date, by: int) -> date:

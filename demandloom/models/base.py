@@ -51,14 +51,6 @@ def rowwise(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (np.ascontiguousarray(rows)[:, None, :] @ matrix)[:, 0, :]
 
 
-def unbroken(months: np.ndarray, quantities: np.ndarray) -> np.ndarray:
-    """Quantities for every month from the first to the last, with 0 in the gaps."""
-    position = (months - months[0]).astype(int)
-    filled = np.zeros((*quantities.shape[:-1], position[-1] + 1))
-    filled[..., position] = quantities
-    return filled
-
-
 def require_months(found: int, needed: int) -> None:
     if found < needed:
         raise ValueError(f"needs {needed} months of history, found {found}")

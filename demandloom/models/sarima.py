@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from demandloom.models.base import require_months, unbroken
+from demandloom.models.base import require_months
 
 # Coefficients stay this far inside the unit root, which keeps first-order forecasts from exploding.
 COEFFICIENT_LIMIT = 0.98
@@ -49,7 +49,9 @@ class Sarima:
 
     def differences(self, months: np.ndarray, quantities: np.ndarray) -> list[np.ndarray]:
         """The history, then what is left of it after each differencing."""
-        stages = [unbroken(months, quantities).T.copy()]
+        position = (months - months[0]).astype(int)
+        stages = [np.zeros((position[-1] + 1, len(quantities)))]
+        stages[0][position] = quantities.T
         require_months(len(stages[0]), sum(self._difference_lags()) + 1)
         for lag in self._difference_lags():
             stages.append(stages[-1][lag:] - stages[-1][:-lag])

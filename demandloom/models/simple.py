@@ -1,18 +1,18 @@
-"""Simple fit-and-predict models, which also show how to write your own. Missing months count as 0."""
+"""Simple fit-and-predict models for histories without gaps, which also show how to write your own."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from demandloom.models.base import require_months, unbroken
+from demandloom.models.base import require_months
 
 
 class SeasonalNaive:
     """Repeats the value of 12 months earlier."""
 
     def fit(self, months: np.ndarray, quantities: np.ndarray) -> None:
-        self.last_year = unbroken(months, quantities)[-12:]
-        require_months(len(self.last_year), 12)
+        require_months(len(months), 12)
+        self.last_year = quantities[-12:]
 
     def predict(self, future: np.ndarray) -> np.ndarray:
         return self.last_year[np.arange(len(future)) % 12]
@@ -22,11 +22,10 @@ class LinearTrend:
     """Extends the least-squares line over the position of the month."""
 
     def fit(self, months: np.ndarray, quantities: np.ndarray) -> None:
-        history = unbroken(months, quantities)
-        require_months(len(history), 2)
-        offsets = np.arange(len(history)) - (len(history) - 1) / 2
-        self.slope = offsets @ history / (offsets @ offsets)
-        self.level = history.mean() + self.slope * offsets[-1]
+        require_months(len(months), 2)
+        offsets = np.arange(len(months)) - (len(months) - 1) / 2
+        self.slope = offsets @ quantities / (offsets @ offsets)
+        self.level = quantities.mean() + self.slope * offsets[-1]
 
     def predict(self, future: np.ndarray) -> np.ndarray:
         return self.level + self.slope * np.arange(1, len(future) + 1)
@@ -36,9 +35,8 @@ class SeasonalDifference:
     """Repeats last year's change from month to month, starting at the latest value."""
 
     def fit(self, months: np.ndarray, quantities: np.ndarray) -> None:
-        history = unbroken(months, quantities)
-        require_months(len(history), 14)
-        self.latest, self.changes = history[-1], np.diff(history[-13:])
+        require_months(len(months), 14)
+        self.latest, self.changes = quantities[-1], np.diff(quantities[-13:])
 
     def predict(self, future: np.ndarray) -> np.ndarray:
         return self.latest + np.cumsum(self.changes[np.arange(len(future)) % 12])

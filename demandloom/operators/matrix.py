@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.evaluation import once
 from demandloom.functions.months import month_array, month_position, month_range, shift_month
 from demandloom.operators.blocks import append_columns, as_matrix
-from demandloom.operators.panel import observed_months, sum_by_month, to_histories
+from demandloom.operators.panel import observed_months, place_quantities, sum_by_month, to_histories
 from demandloom.runtime import materialize, spread
 
 
@@ -35,15 +34,8 @@ class SeriesMatrix:
         """Line series up on ``months``, by default all that any of them has. Absent cells are 0."""
         if months is None:
             months = observed_months(histories.select(F.explode("months").alias("month")))
-
-        def with_zeros_before(position: Column, at: Column) -> Column:
-            skipped = position - F.coalesce(F.get("positions", at - 1), F.lit(-1)) - 1
-            return F.concat(F.array_repeat(F.lit(0.0), skipped), F.array(F.col("quantities")[at]))
-
-        trailing = F.array_repeat(F.lit(0.0), len(months) - F.element_at("positions", -1) - 1)
-        aligned = F.concat(F.flatten(F.transform("positions", with_zeros_before)), trailing)
-        placed = histories.withColumn("positions", once(F.transform("months", lambda m: month_position(m, months))))
-        return cls(placed.withColumn("quantities", aligned).drop("months", "positions"), months)
+        aligned = place_quantities(histories, lambda month: month_position(month, months), F.lit(len(months)))
+        return cls(aligned.drop("months"), months)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> SeriesMatrix:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.months import MAX_MONTHS, month_array
+from demandloom.functions.evaluation import once
+from demandloom.functions.months import MAX_MONTHS, month_array, months_spanned
 from demandloom.runtime import collect_bounded
 
 CELL = [*KEYS, "month"]
@@ -38,8 +39,33 @@ def densify(panel: DataFrame, months: Sequence[date]) -> DataFrame:
 
 def fill_gaps(panel: DataFrame) -> DataFrame:
     """Give each series every month from its own first to its own last; added rows have ``is_gap``."""
-    first, last = F.element_at("months", 1), F.element_at("months", -1)
-    return _fill(to_histories(panel), F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), "is_gap")
+    return _fill(to_histories(panel), _own_span(), "is_gap")
+
+
+def to_unbroken_histories(panel: DataFrame) -> DataFrame:
+    """Like :func:`to_histories`, with 0 for the months missing between a series' first and last."""
+    first = F.element_at("months", 1)
+    filled = place_quantities(to_histories(panel), lambda month: months_spanned(first, month) - 1, F.size(_own_span()))
+    return filled.withColumn("months", _own_span())
+
+
+def place_quantities(histories: DataFrame, position_of: Callable[[Column], Column], length: Column) -> DataFrame:
+    """Stretch ``quantities`` to ``length``, with each at the position (from 0) of its month and 0 elsewhere."""
+
+    def with_zeros_before(position: Column, at: Column) -> Column:
+        skipped = position - F.coalesce(F.get("positions", at - 1), F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), skipped), F.array(F.col("quantities")[at]))
+
+    trailing = F.array_repeat(F.lit(0.0), length - F.element_at("positions", -1) - 1)
+    return (
+        histories.withColumn("positions", once(F.transform("months", position_of)))
+        .withColumn("quantities", F.concat(F.flatten(F.transform("positions", with_zeros_before)), trailing))
+        .drop("positions")
+    )
+
+
+def _own_span() -> Column:
+    return F.sequence(F.element_at("months", 1), F.element_at("months", -1), F.expr("INTERVAL 1 MONTH"))
 
 
 def _fill(histories: DataFrame, wanted: Column, flag: str) -> DataFrame:

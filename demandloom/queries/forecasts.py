@@ -14,7 +14,7 @@ from demandloom.models import Additive, Forest, LinearTrend, Model, PerSeries, S
 from demandloom.operators.forecasting import fit_models, member_predictions
 from demandloom.operators.intermittent import forecast_occasional_orders
 from demandloom.operators.model_insight import choose_arima_terms, explain_additive
-from demandloom.operators.panel import sum_by_month, to_histories
+from demandloom.operators.panel import sum_by_month, to_unbroken_histories
 from demandloom.operators.pooling import forecast_pooled, forecast_short_series
 from demandloom.operators.uncertainty import demand_distribution
 from demandloom.plans.forecast_run import fit_and_report, forecast_from_files, forecast_from_lines, run_forecast
@@ -89,7 +89,7 @@ def _predict(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
 
 def forecast_custom_models(spark: SparkSession, data_dir: str, models: Mapping[str, Model] | None = None) -> DataFrame:
     """Any named models on every series of the order feed, floored at 0, with each failure isolated."""
-    histories = to_histories(sum_by_month(load_lines(spark, data_dir)))
+    histories = to_unbroken_histories(sum_by_month(load_lines(spark, data_dir)))
     fitted = fit_and_report(histories, models or SIMPLE_MODELS, work_folder(spark, "forecast_custom_models"))
     yhat, failed = denoise(floor_at_zero(F.col("yhat"))), F.col("failure").isNotNull()
     return member_predictions(fitted).select(*KEYS, "model_name", "month", yhat.alias("yhat"), failed.alias("failed"))

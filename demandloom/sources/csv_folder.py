@@ -10,7 +10,7 @@ from demandloom.operators.ordering import with_running_totals
 from demandloom.operators.skew import SkewedKey
 from demandloom.runtime import materialize
 from demandloom.sources.csv_records import LATIN_1, RECORDS_PER_CHUNK, UTF_8
-from demandloom.sources.folders import require_path
+from demandloom.sources.folders import require_path, require_visible_names
 from demandloom.sources.tables import batch_bytes
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
@@ -24,10 +24,11 @@ def read_folder(
 ) -> DataFrame:
     """The CSV files at or below ``path``; ``what`` names them in the error if there is no such path.
 
-    A file above ``max_whole_bytes`` is read by many tasks and comes as several rows. Each such piece
-    is a headed CSV, with the whole file's ``encoding`` and the number of its ``first_record``.
+    A file above ``max_whole_bytes`` is read by many tasks, whatever its size, and comes as the
+    pieces that ``csv_records`` describes.
     """
     require_path(spark, path, what)
+    require_visible_names(spark, path)
     scan = spark.read.format("binaryFile").options(**_CSV_ONLY).load(path)
     files = scan.where(F.col("length") <= max_whole_bytes).select(*_file_columns(), "content")
 
@@ -44,6 +45,7 @@ def read_folder(
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     """The folder as a stream that takes in each file once and in one piece. Move files in when complete."""
+    require_visible_names(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_CSV_ONLY)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark)).load(path).select(*_file_columns(), "content")
 

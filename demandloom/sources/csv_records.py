@@ -1,13 +1,18 @@
-"""The records of CSV files that are held as rows with their bytes in ``content``.
+"""The records of CSV files that are held as rows with a ``file_id`` and their bytes in ``content``.
 
 Spark's CSV source applies one encoding and one header to all its files, and does not number records.
 Uploads differ in both and must be traceable, so tasks run Python's ``csv`` reader over their files.
+
+A row may also be a piece of a large file: a headed CSV that comes with the whole file's ``encoding``
+and the number of its ``first_record``.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import re
 from collections.abc import Callable, Iterator
 from itertools import count, islice
 
@@ -17,9 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from demandloom.runtime import spread
+
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
 RECORDS_PER_CHUNK = 4096
+MAX_UNCUT_BYTES = 4 * 2**20
+
+# A record runs to the next line break outside quotes. A quote opens only at the start of a field.
+_RECORD = re.compile(rb'(?:[^"\r\n]+|(?<![^,\r\n])"(?:[^"]+|"")*"?|")+')
 
 # Given a file's header, returns the function that converts the fields of each of its records.
 RecordReader = Callable[[list[str]], Callable[[list[str]], object]]
@@ -30,9 +41,9 @@ def read_chunks(files: DataFrame, reader_for: RecordReader, record_type: str) ->
 
     A long file gives several such chunks, and a file without records gives one. Empty lines are skipped.
     """
-    added = f"encoding string, header array<string>, first_record bigint, records array<{record_type}>"
-    fields = files.drop("content", "encoding", "first_record").schema.fields + StructType.fromDDL(added).fields
-    schema = to_arrow_schema(StructType(fields))
+    pieces = _cut_large_files(files)
+    added = StructType.fromDDL(f"header array<string>, records array<{record_type}>")
+    schema = StructType(pieces.drop("content").schema.fields + added.fields)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, size = [], 0
@@ -41,11 +52,11 @@ def read_chunks(files: DataFrame, reader_for: RecordReader, record_type: str) ->
                 chunks.append(chunk)
                 size += len(chunk["records"]) + 1
                 if size > RECORDS_PER_CHUNK:
-                    yield pa.RecordBatch.from_pylist(chunks, schema)
+                    yield pa.RecordBatch.from_pylist(chunks, to_arrow_schema(schema))
                     chunks, size = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, schema)
+        yield pa.RecordBatch.from_pylist(chunks, to_arrow_schema(schema))
 
-    return files.mapInArrow(read, StructType(fields))
+    return pieces.mapInArrow(read, schema)
 
 
 def explode_records(chunks: DataFrame) -> DataFrame:
@@ -54,24 +65,51 @@ def explode_records(chunks: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.col("first_record") + F.col("record_no")).drop("records", "first_record")
 
 
+def _cut_large_files(files: DataFrame) -> DataFrame:
+    """Deal large files over the cluster in pieces. Finding where records end is far cheaper than reading them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                yield from (pa.RecordBatch.from_pylist([piece], batch.schema) for piece in _pieces_of(file))
+
+    if "first_record" not in files.columns:
+        files = files.selectExpr("*", "string(NULL) AS encoding", "bigint(NULL) AS first_record")
+    is_large = F.length("content") > MAX_UNCUT_BYTES
+    pieces = spread(files.where(is_large).mapInArrow(cut, files.schema), "file_id", "first_record")
+    return files.where(~is_large).unionByName(pieces)
+
+
+def _pieces_of(file: dict) -> Iterator[dict]:
+    content, encoding = _content_of(file)
+    records = (match[0] for match in _RECORD.finditer(content))
+    header = next(records, b"")
+    for first_record, chunk in _in_chunks(records, file):
+        yield file | {"content": b"\n".join([header, *chunk]), "encoding": encoding, "first_record": first_record}
+
+
 def _chunks_of(file: dict, reader_for: RecordReader) -> Iterator[dict]:
-    content = file.pop("content")
-    encoding = file.get("encoding") or _detect_encoding(content)
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig" if encoding == UTF_8 else encoding, newline="")
+    content, encoding = _content_of(file)
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    rows = filter(None, csv.reader(text))
+    rows = filter(None, csv.reader(io.StringIO(content.decode(encoding), newline="")))
     header = next(rows, [])
-    records = map(reader_for(header), rows)
-    for first_record in count(file.get("first_record") or 0, RECORDS_PER_CHUNK):
+    for first_record, chunk in _in_chunks(map(reader_for(header), rows), file):
+        yield file | {"encoding": encoding, "first_record": first_record, "header": header, "records": chunk}
+
+
+def _in_chunks(records: Iterator, file: dict) -> Iterator[tuple[int, list]]:
+    for first_record in count(file["first_record"] or 0, RECORDS_PER_CHUNK):
         chunk = list(islice(records, RECORDS_PER_CHUNK))
-        yield file | {"encoding": encoding, "header": header, "first_record": first_record, "records": chunk}
+        yield first_record, chunk
         if len(chunk) < RECORDS_PER_CHUNK:
             return
 
 
-def _detect_encoding(content: bytes) -> str:
+def _content_of(file: dict) -> tuple[bytes, str]:
+    """The bytes without a byte-order mark, and their encoding: UTF-8 if they are valid as such, else Latin-1."""
+    content = file["content"]
     try:
         content.decode(UTF_8)
     except UnicodeDecodeError:
-        return LATIN_1
-    return UTF_8
+        return content, LATIN_1
+    return (content, LATIN_1) if file["encoding"] == LATIN_1 else (content.removeprefix(codecs.BOM_UTF8), UTF_8)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark writes this file last, so a folder without it is the remains of a stopped job.
@@ -44,6 +46,19 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} found at {path}")
 
 
+def require_visible_names(spark: SparkSession, path: str) -> None:
+    """Fail if a local folder has accented names and Java no UTF-8 locale; Spark would skip them silently."""
+    system, location = _resolve(spark, path)
+    if system.getUri().getScheme() == "file" and _file_name_encoding(spark) != "UTF-8":
+        for entry in Path(location.toUri().getPath()).rglob("*"):
+            if not entry.name.isascii():
+                raise ValueError(f"Spark cannot see {entry}; start it with LC_ALL=C.UTF-8")
+
+
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return the stored rows."""
     _replacing(rows, path).parquet(path)

@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 from datetime import date
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from demandloom.functions.months import parse_month_label
 from demandloom.plans.loading import load_panel
 from demandloom.queries import files
+from demandloom.runtime import task_count
+from demandloom.sources import csv_records, folders
 from demandloom.sources.csv_folder import read_folder
-from demandloom.sources.csv_records import RECORDS_PER_CHUNK
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
 from tests import slow_csv
 from tests.support import assert_same_rows, frame, session_settings, uploads
@@ -105,7 +107,17 @@ def csv_files(draw):
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(contents=st.lists(csv_files(), min_size=25, max_size=25))
 def test_generated_files_are_read_like_python_reads_them(spark, contents):
-    assert_read_like_python(uploads(spark, contents), dict(enumerate(contents)))
+    # The larger half of the files is cut into pieces of two records.
+    with mock.patch.multiple(csv_records, MAX_UNCUT_BYTES=sorted(map(len, contents))[12], RECORDS_PER_CHUNK=2):
+        assert_read_like_python(uploads(spark, contents), dict(enumerate(contents)))
+
+
+def test_a_dominant_file_is_read_by_all_tasks(spark):
+    content = f"{HEADER},23-Jan\n".encode() + f"p,c,{'x' * 50},1\n".encode() * 100_000 + b"\xf1,c,,1"
+    rows = uploads(spark, [content])
+    chunks = csv_records.read_chunks(rows, lambda header: len, "int")
+    assert chunks.select(F.spark_partition_id()).distinct().count() == task_count(spark)
+    assert_same_rows(HistoryUploads(rows).panel().select("product_name", "qty"), [("p", 100_000.0), ("ñ", 1.0)])
 
 
 def test_very_long_fields_and_records(spark):
@@ -147,8 +159,14 @@ class TestFolders:
         with pytest.raises(FileNotFoundError, match="No order history found at .*nowhere"):
             load_panel(spark, str(tmp_path / "nowhere"), output)
 
+    def test_names_that_spark_would_skip_are_an_error(self, spark, tmp_path, monkeypatch):
+        (tmp_path / "Históricos.csv").write_bytes(DIRTY.encode())
+        monkeypatch.setattr(folders, "_file_name_encoding", lambda _: "US-ASCII")
+        with pytest.raises(ValueError, match="cannot see .*Históricos.csv"):
+            read_folder(spark, str(tmp_path))
+
     def test_large_files_are_read_in_pieces_with_the_same_result(self, spark, tmp_path):
-        count = RECORDS_PER_CHUNK + 500
+        count = csv_records.RECORDS_PER_CHUNK + 500
         body = "".join(f'"p{n % 7}\r\n\n""é""",c{n},,{n}\r\n' + "\r\n" * (n % 50 == 0) for n in range(count))
         sound = f"{HEADER},23-Jan\r\n{body}"
         by_name = {
