@@ -57,10 +57,13 @@ class Sarima:
             stages.append(stages[-1][lag:] - stages[-1][:-lag])
         return stages
 
-    def fit(self, differenced: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def fit(
+        self, differenced: np.ndarray, start: np.ndarray | None = None, tolerance: float = TOLERANCE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Coefficients (AR, MA, seasonal AR, seasonal MA) and residual sum of squares of each series.
 
-        Values before the history count as 0. The search is Levenberg-Marquardt within the limits.
+        Values before the history count as 0. The search is Levenberg-Marquardt within the limits, and
+        ends once a step promises to gain less than the share ``tolerance`` of the sum.
         """
         count = differenced.shape[1]
         sizes = [len(factor.lags) for factor in self._factors()]
@@ -84,7 +87,7 @@ class Sarima:
             better = gained > 0
             best[todo[better]], products[todo[better]] = trial[better], tried[better]
             damping[todo] = np.maximum(damping[todo] * np.where(gained > 0.5 * promised, 0.4, 4.0), 1e-6)
-            todo = todo[promised > TOLERANCE * sse]
+            todo = todo[promised > tolerance * sse]
         return best, products[:, 0, 0]
 
     def _difference_lags(self) -> list[int]:

@@ -20,8 +20,7 @@ from demandloom.operators.accuracy import with_actuals
 from demandloom.operators.blocks import append_columns, as_matrix
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.published import POINT, latest_run_month, without_copies
-from demandloom.operators.segment_review import UNLABELLED
-from demandloom.operators.segmentation import attach_segments
+from demandloom.operators.segmentation import UNLABELLED, attach_segments
 
 MODEL_NAMES = ("additive", "sarima", "forest")
 

@@ -19,6 +19,8 @@ ARIMA_TERMS = ("ar", "ma", "sar", "sma")
 
 # Where the search for each subset of the terms starts: from nothing, and from over-differenced noise.
 _STARTS = np.array([[0.0, 0.0, 0.0, 0.0], [0.3, -0.9, 0.3, -0.9]])
+# A relative change of this size in the squared error moves the AIC by less than a thousandth.
+SEARCH_TOLERANCE = 1e-5
 
 
 def explain_additive(matrix: SeriesMatrix, model: Additive, horizon: int = HORIZON) -> DataFrame:
@@ -52,15 +54,17 @@ def choose_arima_terms(matrix: SeriesMatrix, period: int = 12) -> DataFrame:
 def _search_terms(months: np.ndarray, quantities: np.ndarray, period: int) -> list[np.ndarray]:
     differenced = Sarima((0, 1, 0), (0, 1, 0, period)).differences(months, quantities)[-1]
     length, count = differenced.shape
+    # Every series appears once per start, so that one search covers all starts.
+    repeated, starts = np.tile(differenced, len(_STARTS)), _STARTS.repeat(count, axis=0)
     coefficients, sse = [], []
-    for (ar, ma, sar, sma), start in product(product((0, 1), repeat=4), _STARTS):
-        used = np.flatnonzero([ar, ma, sar, sma])
-        fitted = np.full((count, 4), np.nan)
+    for ar, ma, sar, sma in product((0, 1), repeat=4):
+        used, fitted = np.flatnonzero([ar, ma, sar, sma]), np.full_like(starts, np.nan)
         model = Sarima((ar, 1, ma), (sar, 1, sma, period))
-        fitted[:, used], squares = model.fit(differenced, np.tile(start[used], (count, 1)))
+        fitted[:, used], squares = model.fit(repeated, starts[:, used], SEARCH_TOLERANCE)
         coefficients.append(fitted)
         sse.append(squares)
-    coefficients, sse = np.array(coefficients), np.array(sse)
+
+    coefficients, sse = np.reshape(coefficients, (-1, count, 4)), np.reshape(sse, (-1, count))
     aic = length * np.log(np.where(sse > 0, sse, np.nan) / length) + 2 * np.isfinite(coefficients).sum(axis=2)
     best = aic.argmin(axis=0), np.arange(count)
     return [*coefficients[best].T, sse[best], aic[best], sse[0]]

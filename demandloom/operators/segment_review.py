@@ -12,11 +12,9 @@ from demandloom.functions.quantities import array_mean, denoise
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.ordering import exact_quantile, value_counts
 from demandloom.operators.projection import MonthScaling
-from demandloom.operators.segmentation import MAX_SEGMENTS, attach_segments
+from demandloom.operators.segmentation import MAX_SEGMENTS, UNLABELLED, attach_segments
 from demandloom.runtime import collect_bounded, materialize
 
-UNLABELLED = -1
-
 # Every segment's variance starts from one imagined member this far away, squared.
 PRIOR_VARIANCE = 0.25
 
@@ -48,20 +46,21 @@ def silhouettes(matrix: SeriesMatrix, labels: DataFrame) -> DataFrame:
     labelled = matrix.with_rows(materialize(matrix.rows.join(labels, KEYS)))
     moments = labelled.by_month().groupBy("cluster_group", "position").agg(F.count("*"), F.avg("qty"), F.var_pop("qty"))
     rows = sorted(collect_bounded(moments, MAX_SEGMENTS * len(matrix.months), "segment months"))
-    moments = np.reshape(rows, (-1, len(matrix.months), 5))
-    if len(moments) < 2:
+    # Each of these has a row per group and a column per month.
+    numbers, _, sizes, means, variances = np.reshape(rows, (-1, len(matrix.months), 5)).transpose(2, 0, 1)
+    if len(numbers) < 2:
         undefined = {"nearest_group": F.lit(None).cast("int"), "silhouette": F.lit(None).cast("double")}
         return labelled.rows.select(*KEYS, "cluster_group").withColumns(undefined)
-    centres, variances = scaling.apply(moments[:, :, 3]), moments[:, :, 4] @ scaling.factors**2
+    centres, spreads = scaling.apply(means), variances @ scaling.factors**2
 
     def mean_distances(quantities: np.ndarray) -> list[np.ndarray]:
         scaled = scaling.apply(quantities)
-        return [np.column_stack([((scaled - centre) ** 2).sum(axis=1) for centre in centres]) + variances]
+        return [np.column_stack([((scaled - centre) ** 2).sum(axis=1) for centre in centres]) + spreads]
 
     groups = F.arrays_zip(
         F.transform("distances", denoise).alias("distance"),
-        F.lit(moments[:, 0, 0].astype(int).tolist()).alias("number"),
-        F.lit(moments[:, 0, 2].tolist()).alias("size"),
+        F.lit(numbers[:, 0].astype(int).tolist()).alias("number"),
+        F.lit(sizes[:, 0].tolist()).alias("size"),
     )
     own = F.filter("groups", lambda group: group["number"] == F.col("cluster_group"))[0]
     other = F.array_min(F.filter("groups", lambda group: group["number"] != F.col("cluster_group")))

@@ -20,6 +20,8 @@ from demandloom.settings import SEED
 # Clustering stops once all but this share of the series lie nearest their own cluster's mean.
 TOLERANCE = 0.001
 MAX_SEGMENTS = 100
+# The segment in which reports gather the series that have no label.
+UNLABELLED = -1
 
 
 def assign_segments(matrix: SeriesMatrix, components: int = 2, clusters: int = 4, seed: int = SEED) -> DataFrame:

@@ -39,7 +39,7 @@ ACTIVITY_CLASSES = [0, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3, 4]
 MIN_CLASS_SIZE = 100
 _ALL_CLASSES = -1
 
-_REPLAY_COLUMNS = """forecast array<double>, activity int, error_scale double,
+_REPLAY_COLUMNS = """forecast array<double>, failed_models int, activity int, error_scale double,
     past_activity int, past_scale double, monthly_misses array<double>, cumulative_misses array<double>"""
 
 
@@ -72,25 +72,33 @@ def demand_distribution(
 
     levels = [f"p{level:02d}" for level in percentiles]
     added = [*levels, *(f"cumulative_{name}" for name in ("forecast", *levels)), "safety_stock"]
-    current = series.select(*KEYS, "forecast", "activity", "error_scale")
+    current = series.select(*KEYS, "forecast", "failed_models", "activity", "error_scale")
     described = append_columns(current, bounds, ", ".join(f"{name} array<double>" for name in added))
     months, leads = month_array(matrix.next_months(horizon)), F.sequence(F.lit(1), F.lit(horizon))
     by_month = F.arrays_zip(months.alias("month"), leads.alias("lead_months"), "forecast", *added)
-    return described.select(*KEYS, F.inline(by_month), "error_scale")
+    return described.select(*KEYS, F.inline(by_month), "error_scale", "failed_models")
 
 
 def _replay(models: Sequence[Model], months: np.ndarray, horizon: int, quantities: np.ndarray) -> list[np.ndarray]:
-    def forecast(known: int) -> np.ndarray:
-        members = [predict_or_fail(model, months[:known], quantities[:, :known], horizon)[0] for model in models]
-        return np.maximum(np.nan_to_num(members, posinf=0.0), 0.0).mean(axis=0)
+    """The replay columns of a block: today's forecast, and the one made a horizon ago with its errors."""
 
-    def activity(known: int) -> np.ndarray:
-        return np.take(ACTIVITY_CLASSES, (quantities[:, known - 12 : known] > 0).sum(axis=1))
+    def ensemble(known: int) -> tuple[np.ndarray, np.ndarray]:
+        fits = (predict_or_fail(model, months[:known], quantities[:, :known], horizon) for model in models)
+        predictions, failures = zip(*fits)
+        floored = np.maximum(np.nan_to_num(predictions, posinf=0.0), 0.0)
+        return floored.mean(axis=0), np.not_equal(np.array(failures, dtype=object), None).sum(axis=0)
+
+    def misses_after(known: int) -> np.ndarray:
+        return np.maximum(quantities[:, known : known + horizon], 0.0) - ensemble(known)[0]
+
+    def standing(known: int, latest_misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order_months = (quantities[:, known - 12 : known] > 0).sum(axis=1)
+        return np.take(ACTIVITY_CLASSES, order_months), np.sqrt((latest_misses**2).mean(axis=1))
 
     now, past, earlier = (len(months) - back * horizon for back in range(3))
-    misses = [np.maximum(quantities[:, known : known + horizon], 0.0) - forecast(known) for known in (past, earlier)]
-    scale, past_scale = np.sqrt(np.mean(np.square(misses), axis=2))
-    return [forecast(now), activity(now), scale, activity(past), past_scale, misses[0], misses[0].cumsum(axis=1)]
+    misses = misses_after(past)
+    current = [*ensemble(now), *standing(now, misses)]
+    return [*current, *standing(past, misses_after(earlier)), misses, misses.cumsum(axis=1)]
 
 
 def _error_quantiles(series: DataFrame, percentiles: Sequence[int], horizon: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from itertools import count, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,7 +42,7 @@ def read_chunks(files: DataFrame, reader_for: RecordReader, record_type: str) ->
 
     A long file gives several such chunks, and a file without records gives one. Empty lines are skipped.
     """
-    pieces = _cut_large_files(files)
+    pieces = spread(_cut_large_files(files), "file_id", "first_record")
     added = StructType.fromDDL(f"header array<string>, records array<{record_type}>")
     schema = StructType(pieces.drop("content").schema.fields + added.fields)
 
@@ -66,18 +67,18 @@ def explode_records(chunks: DataFrame) -> DataFrame:
 
 
 def _cut_large_files(files: DataFrame) -> DataFrame:
-    """Deal large files over the cluster in pieces. Finding where records end is far cheaper than reading them."""
+    """Replace each large file by pieces. Finding where records end is far cheaper than reading them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
+            is_large = pc.binary_length(batch["content"]).to_numpy() > MAX_UNCUT_BYTES
+            yield batch.filter(~is_large)
+            for file in batch.filter(is_large).to_pylist():
                 yield from (pa.RecordBatch.from_pylist([piece], batch.schema) for piece in _pieces_of(file))
 
     if "first_record" not in files.columns:
         files = files.selectExpr("*", "string(NULL) AS encoding", "bigint(NULL) AS first_record")
-    is_large = F.length("content") > MAX_UNCUT_BYTES
-    pieces = spread(files.where(is_large).mapInArrow(cut, files.schema), "file_id", "first_record")
-    return files.where(~is_large).unionByName(pieces)
+    return files.mapInArrow(cut, files.schema)
 
 
 def _pieces_of(file: dict) -> Iterator[dict]:

@@ -159,6 +159,10 @@ class TestDemandDistribution:
         ensemble = ensemble_forecast(fit_models(load_matrix(spark, odd).histories(), load_ensemble(spark, odd)))
         np.testing.assert_allclose(result["forecast"], by_series(ensemble, "month")["forecast"], atol=1e-8)
 
+    def test_counts_failed_models(self, spark):
+        result = demand_distribution(matrix_of(spark, [[4] * 60]), {"sound": always(4), "broken": always(None)})
+        assert_same_rows(result.select("forecast", "p50", "failed_models").distinct(), [(2.0, 4.0, 1)])
+
     def test_a_constant_series_needs_no_safety_stock(self, spark, small):
         result = by_series(demand_distribution(matrix_of(spark, [[4] * 60]), load_ensemble(spark, small)), "month")
         assert result["cumulative_p99"].tolist() == list(range(4, 49, 4)) and not result["safety_stock"].any()
