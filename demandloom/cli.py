@@ -20,6 +20,7 @@ from demandloom.sources.history_csv import HistoryLayout
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A wrong path or setting ends it with a message in place of a traceback."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")

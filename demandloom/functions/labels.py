@@ -20,10 +20,12 @@ _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def cluster_label(cluster: Column) -> Column:
+    """The cluster's number as text, or ``N/A``."""
     return F.coalesce(cluster.cast("string"), F.lit(NO_CLUSTER))
 
 
 def short_label(product: Column | str, customer: Column | str) -> Column:
+    """The start of both names, for lists with little room."""
     return F.format_string(SHORT_LABEL, *(F.substring(name, 1, SHORT_NAME_LENGTH) for name in (product, customer)))
 
 
@@ -32,6 +34,7 @@ def chart_title(product: Column | str, customer: Column | str, cluster: Column)
 
 
 def chart_file_name(record_no: Column | str, product: Column | str) -> Column:
+    """A file name that the number of the series' first record makes unique within its forecast file."""
     stem = F.regexp_replace(F.substring(product, 1, CHART_NAME_LENGTH), _OUTER_WHITE_SPACE, "")
     return F.format_string(CHART_FILE, record_no, F.translate(stem, " ", "_"))
 

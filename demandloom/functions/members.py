@@ -14,4 +14,5 @@ def member_value(yhat: Column, failed: Column) -> Column:
 
 
 def finite_or_zero(value: Column) -> Column:
+    """0 in place of null, NaN or infinity, so that one bad prediction cannot spoil a sum of errors."""
     return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)

@@ -45,6 +45,7 @@ def months_spanned(first: Column | str, last: Column | str) -> Column:
 
 
 def calendar_features(month: Column | str) -> dict[str, Column]:
+    """``year``, ``month_of_year`` and ``quarter``, ready for ``withColumns``."""
     return {"year": F.year(month), "month_of_year": F.month(month), "quarter": F.quarter(month)}
 
 

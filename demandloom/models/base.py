@@ -52,5 +52,6 @@ def rowwise(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 
 def require_months(found: int, needed: int) -> None:
+    """Fail a fit that has too little history, with the message that the failure report shows."""
     if found < needed:
         raise ValueError(f"needs {needed} months of history, found {found}")

@@ -23,6 +23,7 @@ from demandloom.settings import HORIZON, ForecastSettings
 
 
 def ensemble_members(settings: ForecastSettings, holidays: Mapping[str, Sequence[date]]) -> dict[str, Model]:
+    """The three models of the ensemble, by name."""
     return {
         "additive": Additive(holidays, settings.changepoint_scale),
         "sarima": Sarima(settings.sarima_order, settings.sarima_seasonal_order),

@@ -46,9 +46,11 @@ class SeriesMatrix:
         return SeriesMatrix(rows, self.months)
 
     def materialized(self) -> SeriesMatrix:
+        """The matrix computed once, for a job that makes several passes over it."""
         return self.with_rows(materialize(self.rows))
 
     def spread(self) -> SeriesMatrix:
+        """The series dealt evenly over all cores, ahead of heavy work on each."""
         return self.with_rows(spread(self.rows, *KEYS))
 
     def split(self, cutoff: date) -> SeriesMatrix:
@@ -77,6 +79,7 @@ class SeriesMatrix:
         return F.get(month_array(self.months), position)
 
     def histories(self) -> DataFrame:
+        """The rows with their ``months``, as model fitting takes them."""
         return self.rows.withColumn("months", month_array(self.months))
 
     def by_month(self) -> DataFrame:
@@ -85,6 +88,7 @@ class SeriesMatrix:
         return cells.withColumn("month", self.month_at(F.col("position")))
 
     def panel(self, *carried: str) -> DataFrame:
+        """One row per series and month, with ``qty`` and the ``carried`` columns."""
         return self.by_month().select(*KEYS, "month", "qty", *carried)
 
     def map_blocks(self, compute: Callable[[np.ndarray], Sequence[np.ndarray]], added: str) -> DataFrame:

@@ -35,6 +35,7 @@ class MonthScaling:
 
     @classmethod
     def fit(cls, matrix: SeriesMatrix) -> MonthScaling:
+        """One pass over all series, which yields one row per month."""
         deviation = F.when(F.min("qty") < F.max("qty"), F.stddev_pop("qty")).otherwise(0.0)
         months = matrix.by_month().groupBy("position").agg(F.count("*"), F.avg("qty"), deviation).collect()
         stats = np.zeros((len(matrix.months), 3))
@@ -48,6 +49,7 @@ class MonthScaling:
         return np.divide(1.0, self.deviations, out=np.zeros_like(self.deviations), where=self.deviations > 0)
 
     def apply(self, quantities: np.ndarray) -> np.ndarray:
+        """The z-scores of a series-by-month block."""
         return (quantities - self.means) * self.factors
 
     def z_scores(self, matrix: SeriesMatrix) -> DataFrame:

@@ -27,6 +27,7 @@ def latest_run_month(runs: DataFrame) -> Column:
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
+    """The rows of the greatest ``run_month``."""
     return runs.where(F.col("run_month") == latest_run_month(runs))
 
 

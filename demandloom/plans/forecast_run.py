@@ -97,6 +97,7 @@ def fit_and_report(histories: DataFrame, models: Mapping[str, Model], output: st
 
 
 def report_failures(fitted: DataFrame, output: str) -> None:
+    """Store every failed fit in ``model_failures``, and log one line per model that has any."""
     failures = save_table(model_failures(fitted), f"{output}/{FAILURES}")
     for model, count, example in failures.groupBy("model_name").agg(F.count("*"), F.min("failure")).collect():
         log.warning("Model %s failed on %d series (%s); see %s/%s", model, count, example, output, FAILURES)

@@ -45,6 +45,7 @@ class FullRun:
         self._fitted = BatchTable(self.spark, f"{output}/fitted")
 
     def pending_chunks(self) -> list[int]:
+        """The numbers of the chunks that have not been saved yet."""
         return [chunk for chunk in range(self.chunks) if not self._fitted.has(f"chunk{chunk}")]
 
     def fit(self, max_chunks: int | None = None) -> None:

@@ -49,6 +49,7 @@ def load_panel(spark: SparkSession, files: Files, output: str, layout: HistoryLa
 
 
 def store_panel(panel: DataFrame, output: str) -> DataFrame:
+    """Replace the stored ``panel``, log its size and return its rows."""
     stored = save_table(panel, f"{output}/{PANEL}")
     log.info("Stored %d panel rows in %s/%s", stored.count(), output, PANEL)
     return stored

@@ -32,6 +32,7 @@ class RevisedPanel:
             self._cells.replace(panel.withColumns(unrevised).withColumn("is_original", F.lit(True)))
 
     def apply(self, revisions: DataFrame) -> None:
+        """Upsert the revisions that name a cell, and keep the others in ``set_aside`` with the reason."""
         self.set_aside.upsert(unusable_revisions(revisions))
         self._cells.upsert(usable_revisions(revisions).withColumn("is_original", F.lit(False)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+# Defaults that jobs and queries share. HORIZON and MIN_HISTORY count months.
 TOP_PRODUCTS = 10
 TOP_CUSTOMERS = 5
 HORIZON = 12

@@ -28,17 +28,21 @@ class BatchTable:
         self._schema = None
 
     def exists(self) -> bool:
+        """Whether any write has completed."""
         return any(map(self._is_complete, self._folders()))
 
     def has(self, name: str) -> bool:
+        """Whether a write of this name has completed."""
         return any(folder["name"] == name and self._is_complete(folder) for folder in self._folders())
 
     def append(self, rows: DataFrame, name: str = "") -> None:
+        """Add ``rows``, unless a batch of this ``name`` is there already."""
         self._schema = rows.schema
         if not (name and self.has(name)):
             self._write(rows, "batch", name)
 
     def read(self) -> DataFrame:
+        """The rows of all complete batches."""
         return self._read(self._live())
 
     def _folders(self) -> list[re.Match]:
@@ -108,6 +112,7 @@ class KeyedTable(BatchTable):
             self.replace(self.read(), name)
 
     def read(self) -> DataFrame:
+        """The current rows, with all upserts applied."""
         snapshot, *batches = (self._read([folder]) for folder in self._live())
         if not batches:
             return snapshot
