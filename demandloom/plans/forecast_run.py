@@ -18,7 +18,7 @@ from demandloom.operators.panel import observed_months, sum_by_month, to_histori
 from demandloom.operators.segmentation import assign_segments, attach_segments
 from demandloom.operators.selection import keep_top_series, keep_trainable
 from demandloom.plans.loading import Files, accept_histories
-from demandloom.runtime import materialize
+from demandloom.runtime import materialize, side_by_side
 from demandloom.settings import HORIZON, ForecastSettings
 from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import write_forecast_csv
@@ -68,11 +68,16 @@ def run_forecast(
     """
     models = models or default_models(lines.sparkSession, settings, holidays)
     histories = materialize(_select_histories(lines, settings, calendar))
-    matrix = SeriesMatrix.from_histories(histories.select(*KEYS, "months", "quantities"))
-    segments = assign_segments(matrix, settings.components, settings.clusters, settings.seed)
 
-    trainable = keep_trainable(histories, settings.min_history).withColumn("history_qty", array_total("quantities"))
-    fitted = fit_and_report(trainable, models, output, settings.horizon)
+    def cluster() -> DataFrame:
+        matrix = SeriesMatrix.from_histories(histories.select(*KEYS, "months", "quantities"))
+        return assign_segments(matrix, settings.components, settings.clusters, settings.seed)
+
+    def fit() -> DataFrame:
+        trainable = keep_trainable(histories, settings.min_history).withColumn("history_qty", array_total("quantities"))
+        return fit_and_report(trainable, models, output, settings.horizon)
+
+    segments, fitted = side_by_side(lines.sparkSession, cluster, fit)
     by_month = ensemble_forecast(attach_segments(fitted, segments))
     details = ["failed_models", "history_qty", "active_months", F.try_element_at("held_out", "month").alias("actual")]
     forecast = materialize(by_month.select("month", *KEYS, "forecast", "cluster_group", *details))

@@ -15,6 +15,7 @@ from demandloom.operators.forecasting import ensemble_forecast, fit_models
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.segmentation import assign_segments, attach_segments
 from demandloom.plans.forecast_run import report_failures
+from demandloom.runtime import side_by_side
 from demandloom.settings import ForecastSettings
 from demandloom.sources.batch_tables import BatchTable
 from demandloom.sources.folders import is_complete, save_table
@@ -59,12 +60,19 @@ class FullRun:
     def finish(self) -> DataFrame:
         """Fit what is left, cluster all series, and return the stored ``forecast`` with a column per model."""
         path = f"{self.output}/{FORECAST}"
-        self.fit()
+        inputs, settings = self._staged_inputs(), self.settings
         if is_complete(self.spark, path):
             return self.spark.read.parquet(path)
-        fitted, settings = self._fitted.read(), self.settings
-        report_failures(fitted, self.output)
-        segments = assign_segments(self._staged_inputs(), settings.components, settings.clusters, settings.seed)
+
+        def cluster() -> DataFrame:
+            return assign_segments(inputs, settings.components, settings.clusters, settings.seed)
+
+        def fit_the_rest() -> DataFrame:
+            self.fit()
+            report_failures(self._fitted.read(), self.output)
+            return self._fitted.read()
+
+        segments, fitted = side_by_side(self.spark, cluster, fit_the_rest)
         members = (F.col("member_values")[number].alias(name) for number, name in enumerate(self.models))
         forecast = ensemble_forecast(attach_segments(fitted, segments))
         return save_table(forecast.select("month", *KEYS, *members, "forecast", "cluster_group", "failed_models"), path)

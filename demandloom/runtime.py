@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,13 @@ def persisted(*frames: DataFrame) -> Iterator[list[DataFrame]]:
             frame.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at the same time, so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def task_count(spark: SparkSession) -> int:
     """One task per core, or the session's shuffle width if that has been set higher."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_WIDTH, None) or 0))

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandloom.sources.folders import entries, is_complete, marked_writer
+from demandloom.sources.folders import entries, is_complete, marked_writer, size_of
 
 _FOLDER = re.compile(r"(?P<number>\d{9})-(?P<kind>batch|snapshot)-(?P<name>.*)")
 
+MAX_PENDING_SHARE = 0.25
+
 
 class BatchTable:
     """An append-only table. A named batch is stored once, however often it is offered."""
@@ -48,8 +49,11 @@ class BatchTable:
     def _folders(self) -> list[re.Match]:
         return [folder for folder in map(_FOLDER.fullmatch, entries(self.spark, self.path)) if folder]
 
+    def _path_of(self, folder: re.Match) -> str:
+        return f"{self.path}/{folder[0]}"
+
     def _is_complete(self, folder: re.Match) -> bool:
-        return is_complete(self.spark, f"{self.path}/{folder[0]}")
+        return is_complete(self.spark, self._path_of(folder))
 
     def _live(self) -> list[re.Match]:
         """The complete folders from the newest snapshot on, oldest first."""
@@ -64,7 +68,7 @@ class BatchTable:
 
     def _read(self, folders: Sequence[re.Match]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{folder[0]}" for folder in folders))
+        rows = reader.parquet(*map(self._path_of, folders))
         self._schema = rows.schema
         return rows
 
@@ -78,7 +82,8 @@ class KeyedTable(BatchTable):
     """A table that takes upserts by key, at a cost that follows the change and not the table.
 
     An upsert stores only its own rows. Reading merges them into the newest snapshot, whose other
-    rows pass straight through, and after ``max_pending`` upserts the merge becomes the next snapshot.
+    rows pass straight through. Every ``check_every`` upserts their size is checked, and once it is a
+    fair share of the snapshot's, the merge becomes the next snapshot.
 
     ``combine`` reduces rows that share their ``keys`` to rows of the same columns, and must give the
     same result in any order and grouping. Without it, an upsert replaces all rows of its keys.
@@ -90,12 +95,12 @@ class KeyedTable(BatchTable):
         path: str,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_pending: int = 16,
+        check_every: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
-        self.max_pending = max_pending
+        self.check_every = check_every
 
     def replace(self, rows: DataFrame, name: str = "") -> None:
         """Make ``rows``, which must need no combining, the whole content of the table."""
@@ -108,26 +113,32 @@ class KeyedTable(BatchTable):
             self.replace(rows, name)
             return
         self.append(rows, name)
-        if len(self._live()) > self.max_pending:
-            self.replace(self.read(), name)
+        snapshot, *pending = map(self._path_of, self._live())
+        if pending and len(pending) % self.check_every == 0:
+            pending_bytes = sum(size_of(self.spark, path) for path in pending)
+            if pending_bytes >= MAX_PENDING_SHARE * size_of(self.spark, snapshot):
+                self.replace(self.read(), name)
 
     def read(self) -> DataFrame:
         """The current rows, with all upserts applied."""
-        snapshot, *batches = (self._read([folder]) for folder in self._live())
-        if not batches:
+        first, *pending = self._live()
+        snapshot = self._read([first])
+        if not pending:
             return snapshot
-        touched = reduce(DataFrame.unionByName, batches).select(self.keys)
-        merged = self._merge([snapshot.join(touched, self.keys, "left_semi"), *batches])
+        changes = self._read(pending)
+        touched = changes.select(self.keys)
+        if self.combine:
+            merged = self.combine(snapshot.join(touched, self.keys, "left_semi").unionByName(changes))
+        else:
+            merged = self._newest(changes)
         return snapshot.join(touched, self.keys, "left_anti").unionByName(merged).select(snapshot.columns)
 
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
         current = self._live()[0]["number"]
-        return [f"{self.path}/{folder[0]}" for folder in self._folders() if folder["number"] < current]
+        return [self._path_of(folder) for folder in self._folders() if folder["number"] < current]
 
-    def _merge(self, versions: Sequence[DataFrame]) -> DataFrame:
-        if self.combine:
-            return self.combine(reduce(DataFrame.unionByName, versions))
-        rows = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(versions)))
-        newest = F.rank().over(Window.partitionBy(self.keys).orderBy("_age")) == 1
-        return rows.withColumn("_newest", newest).where("_newest").drop("_age", "_newest")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        rank = F.rank().over(Window.partitionBy(self.keys).orderBy(folder.desc()))
+        return changes.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

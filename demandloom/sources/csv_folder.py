@@ -25,7 +25,7 @@ def read_folder(
     """The CSV files at or below ``path``; ``what`` names them in the error if there is no such path.
 
     A file above ``max_whole_bytes`` is read by many tasks, whatever its size, and comes as the
-    pieces that ``csv_records`` describes.
+    pieces that ``csv_records`` describes. As always in Spark, names starting with ``_`` or ``.`` are hidden.
     """
     require_path(spark, path, what)
     require_visible_names(spark, path)

@@ -37,6 +37,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 

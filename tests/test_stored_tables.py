@@ -42,7 +42,7 @@ def test_a_named_batch_is_stored_once_and_a_torn_one_is_ignored(spark, output):
 
 def test_upserts_are_combined_across_snapshots(spark, output):
     for batch in (0, 1, 1, 2, 2, 3, 4, 5):
-        table = KeyedTable(spark, output, ["key"], add_up, max_pending=2)
+        table = KeyedTable(spark, output, ["key"], add_up, check_every=2)
         table.upsert(counts(spark, ("all", 1), ("all", 1), (f"only{batch}", batch)), str(batch))
         assert_same_rows(table.read(), [("all", 2 * batch + 2), *((f"only{n}", n) for n in range(batch + 1))])
     needed = {Path(name).parent.name for name in table.read().inputFiles()}
@@ -50,6 +50,15 @@ def test_upserts_are_combined_across_snapshots(spark, output):
     assert len(needed) == 2
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["key"], add_up, check_every=1)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    for _ in range(3):
+        table.upsert(counts(spark, ("7", 1)))
+    assert table.superseded() == []
+    assert_same_rows(table.read().where("key IN ('7', '8')"), [("7", 10), ("8", 8)])
+
+
 def test_without_a_rule_an_upsert_replaces_all_rows_of_its_keys(spark, output):
     table = KeyedTable(spark, output, ["key"])
     table.upsert(counts(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 0)))
