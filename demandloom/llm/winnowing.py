@@ -1,7 +1,8 @@
 """Cutting texts into segments such that equal windows always lie in segments with the same anchor.
 
 A window's anchor is the smallest fingerprint among its short grams (Schleimer et al., 2003). It depends on
-nothing outside the window, and neighbouring windows mostly share it. A segment is such a run of windows.
+nothing outside the window, and neighbouring windows mostly share it. A segment is a run of windows whose anchor
+first stands at the same place in the text, so no two of them are equal.
 """
 
 from __future__ import annotations
@@ -31,20 +32,16 @@ def winnow(texts: Ragged, window: int, gram: int) -> Segments:
     if not len(firsts):
         return Segments(*np.zeros((4, 0), np.int64))
 
-    hashes, width = RunHashes(texts.values), window - gram + 1
-    anchors = _sliding_minimum(hashes.sliding(gram).view(np.int64), width)
+    hashes = RunHashes(texts.values)
+    grams = hashes.sliding(gram).view(np.int64)
+    anchors = _sliding_minimum(grams, window - gram + 1)
     is_edge = np.zeros(len(anchors) + 1, bool)
-    is_edge[1:-1] = anchors[1:] != anchors[:-1]
+    # A run ends when a smaller gram enters the window or its own gram leaves, even if an equal one remains.
+    is_edge[1:-1] = (anchors[1:] < anchors[:-1]) | (grams[: len(anchors) - 1] == anchors[:-1])
     is_edge[firsts] = is_edge[stops] = True
     edges = np.flatnonzero(is_edge[firsts[0] :]) + firsts[0]
-    heads, counts = edges[:-1], np.diff(edges)
-    in_one_row = heads < stops[np.searchsorted(firsts, heads, "right") - 1]
-    heads, counts = heads[in_one_row], counts[in_one_row]
-
-    # In periodic text one anchor recurs without end, so runs are cut to the length that others can reach.
-    parts = -(-counts // width)
-    places = heads.repeat(parts) + ranges(0, parts) * width
-    lengths = np.minimum((heads + counts).repeat(parts) - places, width) + window - 1
+    in_one_row = edges[:-1] < stops[np.searchsorted(firsts, edges[:-1], "right") - 1]
+    places, lengths = edges[:-1][in_one_row], np.diff(edges)[in_one_row] + window - 1
     return Segments(anchors[places], hashes.at(places, lengths).view(np.int64), places, lengths)
 
 
