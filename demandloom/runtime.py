@@ -36,6 +36,25 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/demandloom/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder like :func:`work_folder`, which is removed with all that it holds when the block ends."""
+    folder = work_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, for readers that each need only some of the columns."""
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "staged")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a job that reads them several times."""
     shared_folder(rows.sparkSession)

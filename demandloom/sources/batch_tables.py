@@ -8,17 +8,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.sources.folders import entries, is_complete, marked_writer, size_of
 
-_FOLDER = re.compile(r"(?P<number>\d{9})-(?P<kind>batch|snapshot)-(?P<name>.*)")
+_FOLDER = re.compile(r"(\d{9})-(batch|snapshot)-(.*)")
+_NAME = re.compile(r"[\w.-]*", re.ASCII)
 
 MAX_PENDING_SHARE = 0.25
 
 
+class _Write(NamedTuple):
+    path: str
+    number: int
+    kind: str
+    name: str
+
+
 class BatchTable:
     """An append-only table. A named batch is stored once, however often it is offered."""
 
@@ -27,63 +36,81 @@ class BatchTable:
         self.path = path
         self.partition_by = list(partition_by)
         self._schema = None
+        self._seen_complete: set[_Write] = set()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(map(self._is_complete, self._folders()))
+        return any(map(self._is_complete, self._list()))
 
     def has(self, name: str) -> bool:
         """Whether a write of this name has completed."""
-        return any(folder["name"] == name and self._is_complete(folder) for folder in self._folders())
+        return bool(self._named(self._list(), name))
+
+    def names(self) -> list[str]:
+        """The names of all complete writes, oldest first."""
+        return list(dict.fromkeys(write.name for write in filter(self._is_complete, self._list())))
 
     def append(self, rows: DataFrame, name: str = "") -> None:
         """Add ``rows``, unless a batch of this ``name`` is there already."""
         self._schema = rows.schema
-        if not (name and self.has(name)):
-            self._write(rows, "batch", name)
+        writes = self._list()
+        if not (name and self._named(writes, name)):
+            self._write(writes, rows, "batch", name)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._read(self._live())
+        return self._read(self._live(self._list()))
+
+    def read_batch(self, name: str) -> DataFrame:
+        """The rows that were stored under this name."""
+        return self._read(self._named(self._list(), name)[:1])
 
-    def _folders(self) -> list[re.Match]:
-        return [folder for folder in map(_FOLDER.fullmatch, entries(self.spark, self.path)) if folder]
+    def _list(self) -> list[_Write]:
+        """Every write that was begun, oldest first."""
+        found = filter(None, map(_FOLDER.fullmatch, entries(self.spark, self.path)))
+        return [_Write(f"{self.path}/{folder[0]}", int(folder[1]), folder[2], folder[3]) for folder in found]
 
-    def _path_of(self, folder: re.Match) -> str:
-        return f"{self.path}/{folder[0]}"
+    def _is_complete(self, write: _Write) -> bool:
+        if write not in self._seen_complete and is_complete(self.spark, write.path):
+            self._seen_complete.add(write)
+        return write in self._seen_complete
 
-    def _is_complete(self, folder: re.Match) -> bool:
-        return is_complete(self.spark, self._path_of(folder))
+    def _named(self, writes: Sequence[_Write], name: str) -> list[_Write]:
+        return [write for write in writes if write.name == name and self._is_complete(write)]
 
-    def _live(self) -> list[re.Match]:
-        """The complete folders from the newest snapshot on, oldest first."""
+    def _live(self, writes: Sequence[_Write]) -> list[_Write]:
+        """The complete writes from the newest snapshot on, oldest first."""
         live = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            live.append(folder)
-            if folder["kind"] == "snapshot":
+        for write in filter(self._is_complete, reversed(writes)):
+            live.append(write)
+            if write.kind == "snapshot":
                 break
-        if not live:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         return live[::-1]
 
-    def _read(self, folders: Sequence[re.Match]) -> DataFrame:
+    def _read(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self._path_of, folders))
+        rows = reader.parquet(*(write.path for write in writes))
         self._schema = rows.schema
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, name: str) -> None:
-        number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
-        marked_writer(rows).partitionBy(self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}-{name}")
+    def _write(self, writes: Sequence[_Write], rows: DataFrame, kind: str, name: str) -> _Write:
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"The batch name {name!r} may hold only letters, digits, dots, dashes and underscores")
+        number = writes[-1].number + 1 if writes else 1
+        write = _Write(f"{self.path}/{number:09d}-{kind}-{name}", number, kind, name)
+        marked_writer(rows).partitionBy(self.partition_by).parquet(write.path)
         self._schema = rows.schema
+        return write
 
 
 class KeyedTable(BatchTable):
     """A table that takes upserts by key, at a cost that follows the change and not the table.
 
-    An upsert stores only its own rows. Reading merges them into the newest snapshot, whose other
-    rows pass straight through. Every ``check_every`` upserts their size is checked, and once it is a
-    fair share of the snapshot's, the merge becomes the next snapshot.
+    An upsert stores only its own rows. Reading merges them with the newest snapshot in one pass over it.
+    Every ``check_every`` upserts their size is checked, and once it is a fair share of the snapshot's,
+    the merge becomes the next snapshot.
 
     ``combine`` reduces rows that share their ``keys`` to rows of the same columns, and must give the
     same result in any order and grouping. Without it, an upsert replaces all rows of its keys.
@@ -104,39 +131,43 @@ class KeyedTable(BatchTable):
 
     def replace(self, rows: DataFrame, name: str = "") -> None:
         """Make ``rows``, which must need no combining, the whole content of the table."""
-        self._write(rows, "snapshot", name)
+        self._write(self._list(), rows, "snapshot", name)
 
     def upsert(self, rows: DataFrame, name: str = "", is_combined: bool = False) -> None:
         """Merge ``rows`` in. Give a ``name`` if merging them twice would count them twice."""
-        rows = self.combine(rows) if self.combine and not is_combined else rows
-        if not self.exists():
-            self.replace(rows, name)
+        writes = self._list()
+        if name and self._named(writes, name):
             return
-        self.append(rows, name)
-        snapshot, *pending = map(self._path_of, self._live())
+        rows = self.combine(rows) if self.combine and not is_combined else rows
+        live = self._live(writes)
+        is_first = not live or (len(live) == 1 and self._read(live).isEmpty())
+        writes.append(self._write(writes, rows, "snapshot" if is_first else "batch", name))
+
+        snapshot, *pending = self._live(writes)
         if pending and len(pending) % self.check_every == 0:
-            pending_bytes = sum(size_of(self.spark, path) for path in pending)
-            if pending_bytes >= MAX_PENDING_SHARE * size_of(self.spark, snapshot):
-                self.replace(self.read(), name)
+            pending_bytes = sum(size_of(self.spark, write.path) for write in pending)
+            if pending_bytes >= MAX_PENDING_SHARE * size_of(self.spark, snapshot.path):
+                self._write(writes, self._merge([snapshot, *pending]), "snapshot", name)
 
     def read(self) -> DataFrame:
         """The current rows, with all upserts applied."""
-        first, *pending = self._live()
-        snapshot = self._read([first])
-        if not pending:
-            return snapshot
-        changes = self._read(pending)
-        touched = changes.select(self.keys)
-        if self.combine:
-            merged = self.combine(snapshot.join(touched, self.keys, "left_semi").unionByName(changes))
-        else:
-            merged = self._newest(changes)
-        return snapshot.join(touched, self.keys, "left_anti").unionByName(merged).select(snapshot.columns)
+        return self._merge(self._live(self._list()))
 
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
-        current = self._live()[0]["number"]
-        return [self._path_of(folder) for folder in self._folders() if folder["number"] < current]
+        writes = self._list()
+        return [write.path for current in self._live(writes)[:1] for write in writes if write.number < current.number]
+
+    def _merge(self, live: Sequence[_Write]) -> DataFrame:
+        snapshot = self._read(live[:1])
+        if len(live) == 1:
+            return snapshot
+        changes = self._read(live[1:])
+        if self.combine:
+            merged = self.combine(snapshot.unionByName(changes))
+        else:
+            merged = snapshot.join(changes.select(self.keys), self.keys, "left_anti").unionByName(self._newest(changes))
+        return merged.select(snapshot.columns)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         folder = F.element_at(F.split("_metadata.file_path", "/"), -2)

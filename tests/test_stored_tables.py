@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,9 +16,10 @@ from demandloom.plans.publishing import merge_runs
 from demandloom.plans.restatement import RevisedPanel, SeriesForecasts
 from demandloom.queries import published, updates
 from demandloom.queries.inputs import PAIR, PANEL, WINNERS, load_ensemble, load_matrix
+from demandloom.sources import batch_tables
 from demandloom.sources.batch_tables import BatchTable, KeyedTable
 from demandloom.sources.tables import read_table
-from tests.support import assert_same_rows, frame, matrix_of, run_sql
+from tests.support import assert_same_rows, executed_plan, frame, matrix_of, run_sql, session_settings
 
 
 def counts(spark, *rows):
@@ -67,6 +69,25 @@ def test_without_a_rule_an_upsert_replaces_all_rows_of_its_keys(spark, output):
     assert_same_rows(table.read(), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
 
 
+@pytest.mark.parametrize("combine", [add_up, None])
+def test_an_upsert_lists_once_and_a_read_scans_the_snapshot_once(spark, output, combine):
+    table = KeyedTable(spark, output, ["key"], combine)
+    for name in ("first", "second", "third"):
+        with mock.patch.object(batch_tables, "entries", wraps=batch_tables.entries) as listing:
+            table.upsert(counts(spark, ("a", 1), (name, 1)), name)
+        assert listing.call_count == 1
+    unabridged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    with session_settings(spark, unabridged):
+        assert executed_plan(table.read()).count("-snapshot-first") == 1
+    assert table.names() == ["first", "second", "third"]
+    assert_same_rows(table.read_batch("second"), [("a", 1), ("second", 1)])
+
+
+def test_a_batch_name_cannot_leave_its_folder(spark, output):
+    with pytest.raises(ValueError, match="may hold only"):
+        BatchTable(spark, output).append(counts(spark, ("a", 1)), "../elsewhere")
+
+
 def test_reading_a_table_that_was_never_written(spark, output):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         BatchTable(spark, output).read()
