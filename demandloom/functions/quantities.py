@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Smaller magnitudes are floating-point noise.
 NEGLIGIBLE = 1e-9
+# Differencing an exact pattern of fractions leaves noise of up to this share of the quantities.
+ROUNDING_SHARE = 1e-13
 
 
 def is_blank(value: Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 
 import numpy as np
 
-from demandloom.models.base import require_months, rowwise
+from demandloom.models.base import Outcome, require_months, rowwise
 
 # Shape of the model and scales of its priors, for quantities scaled to at most 1 and time to 0-1.
 MAX_CHANGEPOINTS = 25
@@ -22,7 +22,6 @@ NOISE_SCALE = 0.5
 
 # The posterior has no mode when a fit is perfect, so the noise variance stops here.
 MIN_VARIANCE = 1e-8
-MAX_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -35,12 +34,20 @@ class Additive:
 
     holidays: Mapping[str, Sequence[date]] = field(default_factory=dict)
     changepoint_scale: float = 0.05
+    max_steps: int = 400
 
     def forecast(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> np.ndarray:
-        return sum(self.components(months, quantities, future).values())[:, len(months) :]
+        return self.outcome(months, quantities, future).yhat
+
+    def outcome(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> Outcome:
+        parts, stopped = self._fit(months, quantities, future)
+        return Outcome(sum(parts.values())[:, len(months) :], stopped=stopped)
 
     def components(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> dict[str, np.ndarray]:
         """The ``trend``, ``yearly`` and ``holiday`` terms over history and horizon, in units ordered."""
+        return self._fit(months, quantities, future)[0]
+
+    def _fit(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> tuple[dict, np.ndarray]:
         known = len(months)
         require_months(known, 2)
         terms, hinges = self._design(np.concatenate([months, future]).astype("datetime64[D]"), known)
@@ -49,12 +56,12 @@ class Additive:
         level = np.where(is_constant, quantities[:, :1], 0.0)
         scale = np.where(is_constant, 1.0, np.abs(quantities).max(axis=1, keepdims=True))
         smooth = np.hstack(list(terms.values()))
-        weights, bends = self._posterior_mode((quantities - level) / scale, smooth[:known], hinges[:known])
+        weights, bends, stopped = self._posterior_mode((quantities - level) / scale, smooth[:known], hinges[:known])
 
         ends = np.cumsum([columns.shape[1] for columns in terms.values()])
         parts = {name: rowwise(w, terms[name].T) * scale for name, w in zip(terms, np.split(weights, ends, axis=1))}
         parts["trend"] += rowwise(bends, hinges.T) * scale + level
-        return parts
+        return parts, stopped
 
     def _design(self, dates: np.ndarray, known: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Columns with Normal priors, each times its prior scale, and the trend's hinge columns."""
@@ -74,8 +81,8 @@ class Additive:
         }
         return terms, np.maximum(time[:, None] - time[bend_rows], 0.0)
 
-    def _posterior_mode(self, y: np.ndarray, smooth: np.ndarray, hinges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weights of the smooth columns and slope changes at the hinges.
+    def _posterior_mode(self, y: np.ndarray, smooth: np.ndarray, hinges: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Weights of the smooth columns, slope changes at the hinges, and whether steps ran out.
 
         For a given noise variance the smooth weights are a ridge fit, which one SVD solves for all
         series. That leaves a lasso in the slope changes. Each step makes one active-set move on
@@ -90,7 +97,7 @@ class Additive:
         variance = np.ones((count, 1))
         bends, signs = np.zeros((2, count, hinges.shape[1]))
         todo = np.arange(count)
-        for _ in range(MAX_STEPS):
+        for _ in range(self.max_steps):
             old = variance[todo]
             shrunk = old / (singular**2 + old)
             gram = gram_out + (hinges_in.T * shrunk[:, None, :]) @ hinges_in
@@ -107,7 +114,7 @@ class Additive:
             if not len(todo):
                 break
         weights = rowwise((y_in - rowwise(bends, hinges_in.T)) * singular / (singular**2 + variance), rotation)
-        return weights, bends
+        return weights, bends, np.isin(np.arange(count), todo)
 
 
 def _lasso_move(

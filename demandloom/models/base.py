@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 
+class Outcome(NamedTuple):
+    """A block's predictions and, by series or for all, any failure's message and whether the fit ran out of steps."""
+
+    yhat: np.ndarray
+    failure: np.ndarray | str | None = None
+    stopped: np.ndarray | bool = False
+
+
 class Model(Protocol):
-    """Forecasts a block of series that share their months, each series on its own."""
+    """Forecasts a block of series that share their months, each series on its own.
+
+    A model that has more to report also offers ``outcome``, with the same arguments, which returns an :class:`Outcome`.
+    """
 
     def forecast(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> np.ndarray:
         """Return one row of predictions per row of ``quantities``, or raise if the fit fails.
@@ -41,6 +52,23 @@ class PerSeries:
             predictions.append(estimator.predict(future.copy()))
         return np.array(predictions, dtype=float)
 
+    def outcome(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> Outcome:
+        """Fits each series once, whichever of them fail."""
+        yhat, failure = np.zeros((len(quantities), len(future))), np.full(len(quantities), None)
+        for row, history in enumerate(quantities):
+            try:
+                yhat[row] = self.forecast(months, history[None], future).reshape(len(future))
+            except Exception as error:
+                failure[row] = failure_message(error)
+        return Outcome(yhat, failure)
+
+
+def failure_message(error: Exception) -> str:
+    """What the failure report shows. Lack of memory is the machine's fault, so Spark gets to run the task again."""
+    if isinstance(error, MemoryError):
+        raise error
+    return f"{type(error).__name__}: {error}"
+
 
 def rowwise(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``rows @ matrix``, one row at a time.

@@ -12,11 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from demandloom.models.base import require_months
+from demandloom.models.base import Outcome, require_months
+from demandloom.settings import SARIMA_LIMIT
 
-# Coefficients stay this far inside the unit root, which keeps first-order forecasts from exploding.
-COEFFICIENT_LIMIT = 0.98
-MAX_STEPS = 100
 TOLERANCE = 1e-7
 
 
@@ -30,14 +28,22 @@ class _Factor(NamedTuple):
 
 @dataclass(frozen=True)
 class Sarima:
-    """ARIMA ``(p, d, q)`` times ``(P, D, Q, period)``, without a constant. Missing months count as 0."""
+    """ARIMA ``(p, d, q)`` times ``(P, D, Q, period)``, without a constant. Missing months count as 0.
+
+    ``limit`` bounds first-order coefficients. With ``None`` the fit need be neither stationary nor invertible.
+    """
 
     order: tuple[int, int, int] = (1, 1, 1)
     seasonal_order: tuple[int, int, int, int] = (1, 1, 1, 12)
+    limit: float | None = SARIMA_LIMIT
+    max_steps: int = 100
 
     def forecast(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> np.ndarray:
+        return self.outcome(months, quantities, future).yhat
+
+    def outcome(self, months: np.ndarray, quantities: np.ndarray, future: np.ndarray) -> Outcome:
         stages = self.differences(months, quantities)
-        coefficients, _ = self.fit(stages[-1])
+        coefficients, _, stopped = self.fit(stages[-1])
         leads = (future - months[-1]).astype(int)
         steps = leads[-1]
 
@@ -45,7 +51,7 @@ class Sarima:
         ahead = self._filter(shocks, coefficients, invert=True)[-steps:]
         for lag, past in zip(self._difference_lags()[::-1], stages[-2::-1]):
             ahead = _divide(np.vstack([past[-lag:], ahead]), range(lag, lag + 1), [-1.0])[lag:]
-        return ahead[leads - 1].T
+        return Outcome(ahead[leads - 1].T, stopped=stopped)
 
     def differences(self, months: np.ndarray, quantities: np.ndarray) -> list[np.ndarray]:
         """The history, then what is left of it after each differencing."""
@@ -59,20 +65,21 @@ class Sarima:
 
     def fit(
         self, differenced: np.ndarray, start: np.ndarray | None = None, tolerance: float = TOLERANCE
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients (AR, MA, seasonal AR, seasonal MA) and residual sum of squares of each series.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each series' coefficients (AR, MA, seasonal AR, seasonal MA), sum of squares, and whether steps ran out.
 
         Values before the history count as 0. The search is Levenberg-Marquardt within the limits, and
         ends once a step promises to gain less than the share ``tolerance`` of the sum.
         """
         count = differenced.shape[1]
         sizes = [len(factor.lags) for factor in self._factors()]
-        limit = np.array([comb(size, i) * COEFFICIENT_LIMIT**i for size in sizes for i in range(1, size + 1)])
+        bound = np.inf if self.limit is None else self.limit
+        limit = np.array([comb(size, i) * bound**i for size in sizes for i in range(1, size + 1)])
         best = np.zeros((count, len(limit))) if start is None else start.copy()
         products = self._products(differenced, best)
         damping = np.full(count, 0.1)
         todo = np.flatnonzero(products[:, 0, 0] > 0)
-        for _ in range(MAX_STEPS):
+        for _ in range(self.max_steps):
             if not len(todo):
                 break
             sse, slope, curvature = products[todo, 0, 0], products[todo, 0, 1:], products[todo, 1:, 1:]
@@ -88,7 +95,7 @@ class Sarima:
             best[todo[better]], products[todo[better]] = trial[better], tried[better]
             damping[todo] = np.maximum(damping[todo] * np.where(gained > 0.5 * promised, 0.4, 4.0), 1e-6)
             todo = todo[promised > tolerance * sse]
-        return best, products[:, 0, 0]
+        return best, products[:, 0, 0], np.isin(np.arange(count), todo)
 
     def _difference_lags(self) -> list[int]:
         return [1] * self.order[1] + [self.seasonal_order[3]] * self.seasonal_order[1]

@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from demandloom.columns import KEYS
 from demandloom.functions.members import member_value
 from demandloom.functions.quantities import array_mean
-from demandloom.models import Additive, Forest, Model, Sarima
+from demandloom.models import Additive, Forest, Model, Outcome, Sarima
+from demandloom.models.base import failure_message
 from demandloom.operators.blocks import append_columns
 from demandloom.operators.features import with_horizon
 from demandloom.runtime import spread
 from demandloom.settings import HORIZON, ForecastSettings
 
+_OUTCOME_TYPES = {"yhat": "array<double>", "failure": "string", "stopped": "boolean"}
+
 
 def ensemble_members(settings: ForecastSettings, holidays: Mapping[str, Sequence[date]]) -> dict[str, Model]:
     """The three models of the ensemble, by name."""
     return {
         "additive": Additive(holidays, settings.changepoint_scale),
-        "sarima": Sarima(settings.sarima_order, settings.sarima_seasonal_order),
+        "sarima": Sarima(settings.sarima_order, settings.sarima_seasonal_order, settings.sarima_limit),
         "forest": Forest(settings.trees, settings.max_depth, settings.seed),
     }
 
@@ -35,25 +38,25 @@ def fit_models(histories: DataFrame, models: Mapping[str, Model], horizon: int =
     """Fit every model to every series, in one pass spread over the cluster.
 
     ``months`` and ``quantities`` give way to ``last_month`` and ``members``, an array with each
-    model's ``model_name``, its ``yhat`` for the months after ``last_month`` and its ``failure``.
-    A model that raises fails for that series alone, with zeros and the message.
+    model's ``model_name``, its ``yhat`` for the months after ``last_month``, its ``failure`` and whether
+    it ``stopped`` at its step limit. A model that raises fails for that series alone, with zeros and the message.
     """
     if not models:
         raise ValueError("At least one model is needed")
     # Series on the same months are fitted together, so they are brought side by side.
     inputs = spread(histories, *KEYS).sortWithinPartitions(F.hash("months"))
-    outputs = {name: (f"_yhat_{number}", f"_failure_{number}") for number, name in enumerate(models)}
+    outputs = {f"_{field}_{number}": kind for number in range(len(models)) for field, kind in _OUTCOME_TYPES.items()}
     fitted = append_columns(
         inputs.withColumn("last_month", F.element_at("months", -1)),
         partial(_fit_block, models=list(models.values()), horizon=horizon),
-        ", ".join(f"{yhat} array<double>, {failure} string" for yhat, failure in outputs.values()),
+        ", ".join(f"{column} {kind}" for column, kind in outputs.items()),
         drop=["months", "quantities"],
     )
     members = (
-        F.struct(F.lit(name).alias("model_name"), F.col(yhat).alias("yhat"), F.col(failure).alias("failure"))
-        for name, (yhat, failure) in outputs.items()
+        F.struct(F.lit(name).alias("model_name"), *(F.col(f"_{field}_{n}").alias(field) for field in _OUTCOME_TYPES))
+        for n, name in enumerate(models)
     )
-    return fitted.withColumn("members", F.array(*members)).drop(*(name for pair in outputs.values() for name in pair))
+    return fitted.withColumn("members", F.array(*members)).drop(*outputs)
 
 
 def member_predictions(fitted: DataFrame) -> DataFrame:
@@ -83,32 +86,33 @@ def ensemble_forecast(fitted: DataFrame) -> DataFrame:
 
 def model_failures(fitted: DataFrame) -> DataFrame:
     """One row per series and model that failed, with the message."""
-    return fitted.select(*KEYS, F.inline("members")).where(F.col("failure").isNotNull()).drop("yhat")
+    members = fitted.select(*KEYS, F.inline("members"))
+    return members.where(F.col("failure").isNotNull()).select(*KEYS, "model_name", "failure")
 
 
-def predict_or_fail(model: Model, months: np.ndarray, quantities: np.ndarray, horizon: int) -> tuple[np.ndarray, list]:
-    """Within a task: a block's predictions and failure messages. If the block fails, each series is tried alone."""
+def predict_or_fail(model: Model, months: np.ndarray, quantities: np.ndarray, horizon: int) -> Outcome:
+    """Within a task: a block's outcome by series. A block that raises is halved until the failures stand alone."""
+    count = len(quantities)
+    arguments = months.copy(), quantities.copy(), months[-1] + np.arange(1, horizon + 1)
     try:
-        predicted = model.forecast(months.copy(), quantities.copy(), months[-1] + np.arange(1, horizon + 1))
-        return np.asarray(predicted, dtype=float).reshape(len(quantities), horizon), [None] * len(quantities)
-    except MemoryError:
-        # The machine's fault and not the series': let Spark run the task again.
-        raise
+        found = model.outcome(*arguments) if hasattr(model, "outcome") else Outcome(model.forecast(*arguments))
+        yhat = np.asarray(found.yhat, dtype=float).reshape(count, horizon)
+        return Outcome(yhat, np.full(count, found.failure, object), np.full(count, found.stopped))
     except Exception as error:
-        if len(quantities) == 1:
-            return np.zeros((1, horizon)), [f"{type(error).__name__}: {error}"]
-    alone = [predict_or_fail(model, months, history[None], horizon) for history in quantities]
-    return np.vstack([yhat for yhat, _ in alone]), [failure for _, (failure,) in alone]
+        message = failure_message(error)
+    if count == 1:
+        return Outcome(np.zeros((1, horizon)), np.array([message], object), np.array([False]))
+    halves = (predict_or_fail(model, months, half, horizon) for half in np.array_split(quantities, 2))
+    return Outcome(*map(np.concatenate, zip(*halves)))
 
 
 def _fit_block(block: pa.RecordBatch, models: Sequence[Model], horizon: int) -> Iterator[np.ndarray]:
-    calendars = list(_by_calendar(block))
+    calendars, count = list(_by_calendar(block)), block.num_rows
     for model in models:
-        yhat, failures = np.zeros((block.num_rows, horizon)), np.full(block.num_rows, None)
+        yhat, failures, stopped = np.zeros((count, horizon)), np.full(count, None), np.zeros(count, bool)
         for rows, months, quantities in calendars:
-            yhat[rows], failures[rows] = predict_or_fail(model, months, quantities, horizon)
-        yield yhat
-        yield failures
+            yhat[rows], failures[rows], stopped[rows] = predict_or_fail(model, months, quantities, horizon)
+        yield from (yhat, failures, stopped)
 
 
 def _by_calendar(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

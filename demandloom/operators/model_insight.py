@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import product
 
 import numpy as np
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
 from demandloom.functions.months import month_array
-from demandloom.models import Additive, Sarima
+from demandloom.functions.quantities import ROUNDING_SHARE
+from demandloom.models import Additive, LikelihoodSarima, Sarima
 from demandloom.operators.matrix import SeriesMatrix
+from demandloom.runtime import materialize
 from demandloom.settings import HORIZON
 
+log = logging.getLogger(__name__)
+
 ADDITIVE_TERMS = ("trend", "yearly", "holiday")
 ARIMA_TERMS = ("ar", "ma", "sar", "sma")
 
@@ -51,8 +56,25 @@ def choose_arima_terms(matrix: SeriesMatrix, period: int = 12) -> DataFrame:
     return chosen.select(*KEYS, *(F.nanvl(name, F.lit(None)).alias(name) for name in columns))
 
 
+def fit_arima_by_likelihood(matrix: SeriesMatrix, model: LikelihoodSarima, horizon: int = HORIZON) -> DataFrame:
+    """Per series, the ``status``, parameters and forecast of its fit. Logs how many failed or ran out of steps."""
+    numbers = [*ARIMA_TERMS, "variance", "log_likelihood"]
+
+    def fit(quantities: np.ndarray) -> list[np.ndarray]:
+        status, parameters, yhat = model.fit(quantities, horizon)
+        return [status, *parameters.T, yhat]
+
+    columns = f"status string, {', '.join(f'{name} double' for name in numbers)}, yhat array<double>"
+    fitted = materialize(matrix.unbroken().spread().map_blocks(fit, columns))
+    failed, stopped = fitted.select(*(F.count_if(F.col("status") == kind) for kind in ("failed", "stopped"))).first()
+    level = logging.WARNING if failed or stopped else logging.INFO
+    log.log(level, "%d ARIMA fits failed and %d stopped at the step limit", failed, stopped)
+    return fitted.select(*KEYS, "status", *(F.nanvl(name, F.lit(None)).alias(name) for name in numbers), "yhat")
+
+
 def _search_terms(months: np.ndarray, quantities: np.ndarray, period: int) -> list[np.ndarray]:
     differenced = Sarima((0, 1, 0), (0, 1, 0, period)).differences(months, quantities)[-1]
+    differenced *= np.abs(differenced).max(axis=0) > ROUNDING_SHARE * np.abs(quantities).max(axis=1)
     length, count = differenced.shape
     # Every series appears once per start, so that one search covers all starts.
     repeated, starts = np.tile(differenced, len(_STARTS)), _STARTS.repeat(count, axis=0)
@@ -60,7 +82,7 @@ def _search_terms(months: np.ndarray, quantities: np.ndarray, period: int) -> li
     for ar, ma, sar, sma in product((0, 1), repeat=4):
         used, fitted = np.flatnonzero([ar, ma, sar, sma]), np.full_like(starts, np.nan)
         model = Sarima((ar, 1, ma), (sar, 1, sma, period))
-        fitted[:, used], squares = model.fit(repeated, starts[:, used], SEARCH_TOLERANCE)
+        fitted[:, used], squares, _ = model.fit(repeated, starts[:, used], SEARCH_TOLERANCE)
         coefficients.append(fitted)
         sse.append(squares)
 

@@ -35,11 +35,11 @@ MIN_TRAINING_MONTHS = 24
 
 # The class of a series that ordered in 0, 1, ... 12 months of its last year.
 ACTIVITY_CLASSES = [0, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3, 4]
-# A class with fewer series than this uses the errors of all classes.
-MIN_CLASS_SIZE = 100
+# A class's quantiles are blended with those of all series, which count as much as this many of its own.
+POOLED_WEIGHT = 10
 _ALL_CLASSES = -1
 
-_REPLAY_COLUMNS = """forecast array<double>, failed_models int, activity int, error_scale double,
+_REPLAY_COLUMNS = """forecast array<double>, failed_models int, activity int, error_scale double, has_history boolean,
     past_activity int, past_scale double, monthly_misses array<double>, cumulative_misses array<double>"""
 
 
@@ -54,6 +54,7 @@ def demand_distribution(
 
     They are named like ``p90`` and ``cumulative_p90``. ``safety_stock`` is what to hold on top of
     ``cumulative_forecast`` to meet demand through that month in ``service_level`` percent of cases.
+    Nothing is known of a series that has never ordered: it lacks ``has_history``, and these columns are null.
     """
     matrix = matrix.unbroken()
     if len(matrix.months) < MIN_TRAINING_MONTHS + 2 * horizon:
@@ -72,11 +73,12 @@ def demand_distribution(
 
     levels = [f"p{level:02d}" for level in percentiles]
     added = [*levels, *(f"cumulative_{name}" for name in ("forecast", *levels)), "safety_stock"]
-    current = series.select(*KEYS, "forecast", "failed_models", "activity", "error_scale")
+    current = series.select(*KEYS, "forecast", "failed_models", "activity", "error_scale", "has_history")
     described = append_columns(current, bounds, ", ".join(f"{name} array<double>" for name in added))
     months, leads = month_array(matrix.next_months(horizon)), F.sequence(F.lit(1), F.lit(horizon))
     by_month = F.arrays_zip(months.alias("month"), leads.alias("lead_months"), "forecast", *added)
-    return described.select(*KEYS, F.inline(by_month), "error_scale", "failed_models")
+    known = {name: F.when(F.col("has_history"), F.col(name)) for name in added if name != "cumulative_forecast"}
+    return described.select(*KEYS, F.inline(by_month), "error_scale", "failed_models", "has_history").withColumns(known)
 
 
 def _replay(models: Sequence[Model], months: np.ndarray, horizon: int, quantities: np.ndarray) -> list[np.ndarray]:
@@ -84,7 +86,7 @@ def _replay(models: Sequence[Model], months: np.ndarray, horizon: int, quantitie
 
     def ensemble(known: int) -> tuple[np.ndarray, np.ndarray]:
         fits = (predict_or_fail(model, months[:known], quantities[:, :known], horizon) for model in models)
-        predictions, failures = zip(*fits)
+        predictions, failures, _ = zip(*fits)
         floored = np.maximum(np.nan_to_num(predictions, posinf=0.0), 0.0)
         return floored.mean(axis=0), np.not_equal(np.array(failures, dtype=object), None).sum(axis=0)
 
@@ -97,7 +99,7 @@ def _replay(models: Sequence[Model], months: np.ndarray, horizon: int, quantitie
 
     now, past, earlier = (len(months) - back * horizon for back in range(3))
     misses = misses_after(past)
-    current = [*ensemble(now), *standing(now, misses)]
+    current = [*ensemble(now), *standing(now, misses), (quantities > 0).any(axis=1)]
     return [*current, *standing(past, misses_after(earlier)), misses, misses.cumsum(axis=1)]
 
 
@@ -116,6 +118,6 @@ def _error_quantiles(series: DataFrame, percentiles: Sequence[int], horizon: int
     for pool, lead, count, *found in sorted(summary.collect()):
         if pool == _ALL_CLASSES:
             table[..., lead] = np.array(found)[..., None]
-        elif count >= MIN_CLASS_SIZE:
-            table[..., pool, lead] = found
+        else:
+            table[..., pool, lead] += count / (count + POOLED_WEIGHT) * (found - table[..., pool, lead])
     return table

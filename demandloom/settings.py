@@ -14,14 +14,17 @@ TRAINING_CUTOFF = date(2025, 1, 1)
 HOLIDAY_COUNTRY = "MX"
 SEED = 42
 CHARTS = 5
+# ARIMA coefficients stay this far inside the unit root, which keeps first-order forecasts from exploding.
+SARIMA_LIMIT = 0.98
 
 
 @dataclass(frozen=True)
 class ForecastSettings:
     """Which series a run forecasts, how far ahead and with which models.
 
-    ``None`` switches a step off: no top filter, no cutoff or no holidays. ``min_history`` is the
-    number of non-zero training months that a series needs to be forecast.
+    ``None`` switches a step off: no top filter, no cutoff, no holidays or no limit on the ARIMA's coefficients.
+    ``min_history`` is the number of non-zero training months that a series needs to be forecast.
+    ``single_file`` exports the forecast as one CSV file, whatever its size.
     """
 
     top_products: int | None = TOP_PRODUCTS
@@ -33,18 +36,20 @@ class ForecastSettings:
     changepoint_scale: float = 0.05
     sarima_order: tuple[int, int, int] = (1, 1, 1)
     sarima_seasonal_order: tuple[int, int, int, int] = (1, 1, 1, 12)
+    sarima_limit: float | None = SARIMA_LIMIT
     trees: int = 100
     max_depth: int = 8
     components: int = 2
     clusters: int = 4
     seed: int = SEED
+    single_file: bool = False
 
     def __post_init__(self) -> None:
         # A bad model setting would otherwise show only as a failed fit, and so as zeros, in every series.
         for name in ("horizon", "changepoint_scale", "trees", "max_depth", "components", "clusters"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
-        for name in ("top_products", "top_customers", "min_history", "seed"):
+        for name in ("top_products", "top_customers", "min_history", "sarima_limit", "seed"):
             if (getattr(self, name) or 0) < 0:
                 raise ValueError(f"{name} must not be negative")
         if len(self.sarima_order) != 3 or min(self.sarima_order) < 0:

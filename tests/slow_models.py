@@ -51,15 +51,15 @@ def arima_residuals(w, ar, ma, sar, sma):
     return np.array(e[13:])
 
 
-def arima_fit(w, used=(True,) * 4):
+def arima_fit(w, used=(True,) * 4, limit=0.98):
     """Least squares by a grid over all coefficients that zooms in on its best point.
 
     A series that starts late leaves some coefficients undetermined, so ties go to the smallest ones.
     """
-    best, width, points = np.zeros(4), 0.98, 9
+    best, width, points = np.zeros(4), min(limit, 1.6), 9
     for _ in range(22):
         axes = [np.linspace(-width, width, points) + at if use else [0.0] for at, use in zip(best, used)]
-        grid = np.clip(list(itertools.product(*axes)), -0.98, 0.98)
+        grid = np.clip(list(itertools.product(*axes)), -limit, limit)
         sse = (arima_residuals(w, *grid.T) ** 2).sum(axis=0)
         best, width, points = grid[(sse * (1 + 1e-7 * (grid**2).sum(axis=1))).argmin()], width * 0.65, 3
     return best, sse.min()
@@ -80,6 +80,38 @@ def sarima(months, y, future):
     return np.array(y[-len(future) :])
 
 
+def arima_density(y, ar, ma, sar, sma, variance=None):
+    """The log density of the months from the 28th on, by default at the best variance, and the expected next year."""
+    w, y = list(differenced(y)), list(y)
+    u = np.array([w[t] - ar * w[t - 1] - sar * w[t - 12] + ar * sar * w[t - 13] for t in range(14, len(w))])
+    count, weights = len(u), {0: 1, 1: ma, 12: sma, 13: ma * sma}
+    mixing = sum(weight * np.eye(count + 12, count + 25, 13 - lag) for lag, weight in weights.items())
+    covariance = mixing @ mixing[:count].T
+    solved = np.linalg.solve(covariance[:count], u)
+    variance = variance or u @ solved / count
+    for shock in covariance[count:] @ solved:
+        w.append(shock + ar * w[-1] + sar * w[-12] - ar * sar * w[-13])
+        y.append(w[-1] + y[-1] + y[-12] - y[-13])
+    return -(np.linalg.slogdet(2 * np.pi * variance * covariance[:count])[1] + u @ solved / variance) / 2, y[-12:]
+
+
+def highest_arima_density(y, starts):
+    """An unbounded compass search from each start."""
+
+    def climb(point):
+        height, stride = arima_density(y, *point)[0], 0.4
+        while stride > 0.01 and height < 1e3:
+            tried = [point + sign * stride * axis for axis in np.eye(4) for sign in (1, -1)]
+            heights = [arima_density(y, *other)[0] for other in tried]
+            if max(heights) > height + 1e-3:
+                point, height = tried[np.argmax(heights)], max(heights)
+            else:
+                stride /= 2
+        return height
+
+    return max(map(climb, starts))
+
+
 def forest(months, y, future, model=Forest()):
     """Textbook regression trees on a feature matrix, given the model's own bootstrap samples."""
 

@@ -7,7 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandloom.models import Additive, Forest, LinearTrend, PerSeries, Sarima, SeasonalDifference, SeasonalNaive
+from demandloom.models import (
+    Additive,
+    Forest,
+    LikelihoodSarima,
+    LinearTrend,
+    PerSeries,
+    Sarima,
+    SeasonalDifference,
+    SeasonalNaive,
+)
 from tests import slow_models
 from tests.support import SEASON, SHEET_MONTHS, holidays_in, sheet_values
 
@@ -106,6 +115,14 @@ class TestSarima:
             w[t] = 0.5 * w[t - 1] + 0.3 * w[t - 12] - 0.15 * w[t - 13] + moving
         assert Sarima().fit(w[:, None])[0][0] == pytest.approx([0.5, 0.3, 0.3, -0.7], abs=0.06)
 
+    def test_without_a_limit_it_equals_an_unconstrained_search(self):
+        w = np.random.default_rng(5).normal(size=60)
+        for t in range(1, 60):
+            w[t] += 1.08 * w[t - 1]
+        free, limited = (Sarima((1, 1, 0), (0, 1, 0, 12), limit).fit(w[:, None])[0][0, 0] for limit in (None, 0.98))
+        assert free == pytest.approx(slow_models.arima_fit(w, (1, 0, 0, 0), np.inf)[0][0], abs=1e-3)
+        assert free == pytest.approx(w[1:] @ w[:-1] / (w[:-1] @ w[:-1])) and free > 1.05 and limited == 0.98
+
     def test_other_orders(self):
         shocks, y = np.random.default_rng(4).normal(size=2000), np.zeros(2000)
         for t in range(2, 2000):
@@ -122,6 +139,32 @@ class TestSarima:
         assert np.array_equal(broken, forecast(Sarima(), history))
 
 
+class TestLikelihoodSarima:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def fits(cls, series):
+        status, parameters, yhat = LikelihoodSarima().fit(series, 12)
+        is_exact = [np.abs(slow_models.differenced(row)[-54:]).max() <= 1e-9 for row in series]
+        assert np.array_equal(status == "exact", is_exact) and np.isin(status, ["failed", "stopped"]).mean() < 0.05
+        return list(zip(*(part[status == "converged"] for part in (series, parameters, yhat))))
+
+    def test_likelihood_and_forecast_agree_with_the_parameters_and_no_neighbour_is_better(self, fits):
+        for history, (*coefficients, variance, likelihood), yhat in fits:
+            density, expected = slow_models.arima_density(history, *coefficients, variance)
+            assert likelihood == pytest.approx(density) and yhat == pytest.approx(expected, abs=1e-6)
+            moves = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
+            assert max(slow_models.arima_density(history, *near)[0] for near in coefficients + moves) < density + 0.005
+
+    def test_reaches_the_maximum_of_an_unbounded_search(self, fits):
+        starts = np.random.default_rng(0).uniform(-1.3, 1.3, (3, 4))
+        gaps = [slow_models.highest_arima_density(history, starts) - fitted[-1] for history, fitted, _ in fits[::5]]
+        assert np.quantile(gaps, 0.95) < 0.1
+
+    def test_serves_as_a_model(self):
+        assert forecast(LikelihoodSarima(), SCHEDULE[:81]).tolist() == SCHEDULE[81:].tolist()
+        assert LikelihoodSarima().outcome(SHEET_MONTHS[-20:], SCHEDULE[None, :20], FUTURE).failure.all()
+
+
 class TestForest:
     @pytest.mark.parametrize("depth", [1, 3, 8, 20])
     @pytest.mark.parametrize("kept", [TIME[:81], TIME[:72], TIME[5:8], np.array([0, 13, 14, 40, 47, 79])])
