@@ -1,4 +1,4 @@
-"""The command line: run the main job, audit its input, prepare chart data, or run any query by name."""
+"""The command line: run the main job, audit or load its input, prepare chart data, or run any query by name."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from demandloom.plans.forecast_run import forecast_from_files
-from demandloom.plans.loading import audit_histories, load_charts
+from demandloom.plans.loading import audit_histories, load_and_account, load_charts, report_on_export
 from demandloom.queries.catalog import all_queries
 from demandloom.session import session_builder
 from demandloom.settings import CHARTS, ForecastSettings
@@ -42,8 +42,14 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     save_table(verdicts, options.output).groupBy("status", "encoding").count().show()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    account = load_and_account(spark, options.histories, options.output, _from_options(HistoryLayout, options))
+    save_table(account, f"{options.output}/account").show()
+
+
 def _charts(spark: SparkSession, options: argparse.Namespace) -> None:
-    save_table(load_charts(spark, options.forecasts, options.count), options.output).show()
+    points = (load_charts if options.per_file else report_on_export)(spark, options.forecasts, options.count)
+    save_table(points.dropna(subset="chart_no"), options.output).show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,11 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     histories = argparse.ArgumentParser(add_help=False)
-    histories.add_argument("histories", help="a wide CSV order history, or a folder of them")
+    histories.add_argument("histories", nargs="+", help="wide CSV order histories, or folders of them")
     histories.add_argument("--product-header", metavar="TEXT")
     histories.add_argument("--customer-header", metavar="TEXT")
     histories.add_argument("--first-month-position", type=int, metavar="N", help="counted from 0")
-    histories.add_argument("--max-months", type=int, metavar="N")
+    histories.add_argument("--max-months", type=_count_or_all, metavar="N|all")
     histories.set_defaults(**asdict(HistoryLayout()))
 
     forecast = commands.add_parser("forecast", parents=[histories], help="forecast the top series of order histories")
@@ -75,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--changepoint-scale", type=float, metavar="SCALE")
     forecast.add_argument("--sarima-order", type=_counts, metavar="p,d,q")
     forecast.add_argument("--sarima-seasonal-order", type=_counts, metavar="P,D,Q,PERIOD")
+    forecast.add_argument("--sarima-limit", type=_number_or_none, metavar="LIMIT|none", help="bounds its coefficients")
+    forecast.add_argument("--single-file", action="store_true", help="export one CSV file, whatever its size")
     for name in ("trees", "max-depth", "components", "clusters", "seed"):
         forecast.add_argument(f"--{name}", type=int, metavar="N")
     forecast.set_defaults(run=_forecast, **asdict(ForecastSettings()))
@@ -83,10 +91,15 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("output", help="where to save the verdicts as a Parquet table")
     audit.set_defaults(run=_audit)
 
-    charts = commands.add_parser("charts", help="prepare the chart data of saved forecast files")
-    charts.add_argument("forecasts", help="a forecast CSV file, or a folder of them")
+    load = commands.add_parser("load", parents=[histories], help="store order histories as a monthly panel")
+    load.add_argument("output", help="the folder for the panel, the rejected files and the account of each file")
+    load.set_defaults(run=_load)
+
+    charts = commands.add_parser("charts", help="prepare the chart data of a saved forecast")
+    charts.add_argument("forecasts", help="a forecast CSV file, or a folder of its parts")
     charts.add_argument("output", help="where to save the points as a Parquet table")
-    charts.add_argument("--count", type=int, default=CHARTS, help="charts per file")
+    charts.add_argument("--count", type=int, default=CHARTS, help="the number of charts")
+    charts.add_argument("--per-file", action="store_true", help="treat each file as a forecast of its own")
     charts.set_defaults(run=_charts)
 
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
@@ -106,5 +119,9 @@ def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _number_or_none(text: str) -> float | None:
+    return None if text == "none" else float(text)
+
+
 def _counts(text: str) -> tuple[int, ...]:
     return tuple(map(int, text.split(",")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 LABEL_PATTERN = rf"(?i)\A[0-9]{{2}}-({MONTH_ABBREVIATIONS.replace(',', '|')})\z"
 FIRST_YEAR_OF_1900S = 69
+LABELLED_YEARS = range(1900 + FIRST_YEAR_OF_1900S, 2000 + FIRST_YEAR_OF_1900S)
 
 # Dates run from year 1 to 9999, which bounds any list of distinct months.
 MAX_MONTHS = 12 * 9999
@@ -28,7 +29,7 @@ def parse_month_label(label: Column) -> Column:
 
 def month_label(month: date) -> str:
     """The label that :func:`parse_month_label` reads as ``month``."""
-    if not 1900 + FIRST_YEAR_OF_1900S <= month.year < 2000 + FIRST_YEAR_OF_1900S:
+    if month.year not in LABELLED_YEARS:
         raise ValueError(f"A two-digit year cannot stand for {month.year}")
     return f"{month.year % 100:02d}-{MONTH_ABBREVIATIONS.split(',')[month.month - 1].title()}"
 

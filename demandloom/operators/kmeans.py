@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.quantities import NEGLIGIBLE
 from demandloom.operators.blocks import append_columns, as_matrix
-from demandloom.runtime import collect_bounded, task_count
+from demandloom.runtime import collect_bounded, persisted, task_count
 
 MAX_ITERATIONS = 300
 
@@ -73,6 +73,11 @@ def iterate(
 
     An empty cluster keeps its centre or, with ``refill``, moves to the point farthest from any centre.
     """
+    with persisted(points.select("point").coalesce(task_count(points.sparkSession))) as (places,):
+        return _iterate(places, starts, tolerance, refill)
+
+
+def _iterate(points: DataFrame, starts: Sequence[np.ndarray], tolerance: float, refill: bool) -> list[Clustering]:
     running = dict(enumerate(starts))
     latest: dict[int, Clustering] = {}
     for _ in range(MAX_ITERATIONS):
@@ -124,8 +129,7 @@ def _one_pass(points: DataFrame, steps: Sequence[tuple[np.ndarray, np.ndarray]])
         yield pa.record_batch({"sums": [sums.ravel()]})
 
     shape = sum(len(centres) for _, centres in steps), 3 + steps[0][1].shape[1]
-    tasks = points.select("point").coalesce(task_count(points.sparkSession)).mapInArrow(task_sums, "sums array<double>")
-    totals = np.sum(tasks.collect(), axis=0).reshape(shape)
+    totals = np.sum(points.mapInArrow(task_sums, "sums array<double>").collect(), axis=0).reshape(shape)
     for _, centres in steps:
         own, totals = np.split(totals, [len(centres)])
         sizes, moved, squares = own[:, :3].T

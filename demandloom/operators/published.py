@@ -6,7 +6,7 @@ stored more than once; every function here counts them once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
@@ -153,14 +153,29 @@ def keep_newest_run(rows: DataFrame) -> DataFrame:
 
 def chart_points(records: DataFrame, charts: int) -> DataFrame:
     """The records of each file's first ``charts`` series, in order of appearance, with title and file name."""
-    series = records.groupBy("file_id", *KEYS).agg(
+    series = _first_appearances(records, "file_id")
+    chosen = _as_charts(series, Window.partitionBy("file_id")).where(F.col("chart_no") <= charts)
+    points = records.join(materialize(chosen), ["file_id", *KEYS])
+    return points.select("file_id", "record_no", "chart_no", *KEYS, "month", "forecast", "title", "chart_name")
+
+
+def with_charts(records: DataFrame, charts: int) -> DataFrame:
+    """All records of one forecast; those of its first ``charts`` series have a chart's number, title and file name."""
+    chosen = _as_charts(_first_appearances(records).orderBy("first_record").limit(charts), Window.partitionBy())
+    return records.join(materialize(chosen), KEYS, "left").select(*records.columns, "chart_no", "title", "chart_name")
+
+
+def _first_appearances(records: DataFrame, *within: str) -> DataFrame:
+    return records.groupBy(*within, *KEYS).agg(
         F.min("record_no").alias("first_record"), F.min_by("cluster_group", "record_no").alias("first_cluster")
     )
-    chosen = (
-        series.withColumn("chart_no", F.row_number().over(Window.partitionBy("file_id").orderBy("first_record")))
-        .where(F.col("chart_no") <= charts)
-        .withColumn("title", chart_title(PRODUCT, CUSTOMER, F.col("first_cluster")))
-        .withColumn("chart_name", chart_file_name("first_record", PRODUCT))
+
+
+def _as_charts(series: DataFrame, numbered_within: WindowSpec) -> DataFrame:
+    return series.withColumns(
+        {
+            "chart_no": F.row_number().over(numbered_within.orderBy("first_record")),
+            "title": chart_title(PRODUCT, CUSTOMER, F.col("first_cluster")),
+            "chart_name": chart_file_name("first_record", PRODUCT),
+        }
     )
-    points = records.join(materialize(chosen), ["file_id", *KEYS])
-    return points.select("file_id", "record_no", "chart_no", *KEYS, "month", "forecast", "title", "chart_name")

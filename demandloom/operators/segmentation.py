@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,10 +14,12 @@ from demandloom.functions.quantities import denoise
 from demandloom.operators import kmeans
 from demandloom.operators.kmeans import Clustering
 from demandloom.operators.matrix import SeriesMatrix
-from demandloom.operators.projection import PrincipalComponents
+from demandloom.operators.projection import MAX_PROJECTED_MONTHS, PrincipalComponents
 from demandloom.runtime import collect_bounded, materialize
 from demandloom.settings import SEED
 
+log = logging.getLogger(__name__)
+
 # Clustering stops once all but this share of the series lie nearest their own cluster's mean.
 TOLERANCE = 0.001
 MAX_SEGMENTS = 100
@@ -27,12 +30,15 @@ UNLABELLED = -1
 def assign_segments(matrix: SeriesMatrix, components: int = 2, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Each series' scores as ``point``, and its ``cluster_group``, numbered along the first component.
 
-    Both are null with fewer series than clusters or fewer months than components.
-    The matrix is read three times, so it should be materialized.
+    Both are null with fewer series than clusters, fewer months than components, or more months than can be
+    projected. The matrix is read three times, so it should be materialized.
     """
+    nothing = {"point": F.lit(None).cast("array<double>"), "cluster_group": F.lit(None).cast("int")}
+    if len(matrix.months) > MAX_PROJECTED_MONTHS:
+        log.warning("Left the series without clusters, as they span %d months; check the dates", len(matrix.months))
+        return matrix.rows.select(KEYS).withColumns(nothing)
     model = PrincipalComponents.fit(matrix, components)
     if model.scaling.series_count < clusters or len(matrix.months) < components:
-        nothing = {"point": F.lit(None).cast("array<double>"), "cluster_group": F.lit(None).cast("int")}
         return matrix.rows.select(KEYS).withColumns(nothing)
     points = materialize(model.project(matrix).select(*KEYS, "point"))
     assigned = kmeans.assign(points, _cluster(points, model, [clusters], seed))

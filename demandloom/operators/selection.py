@@ -16,8 +16,8 @@ from demandloom.operators.ordering import with_running_totals
 from demandloom.runtime import materialize
 from demandloom.settings import MIN_HISTORY, TOP_CUSTOMERS, TOP_PRODUCTS
 
-# Top lists up to this length go to every task; longer ones are joined through a shuffle.
-MAX_LISTED_NAMES = 1000
+# Top lists up to this length go to every task; longer ones are ranked by ranges and joined through a shuffle.
+MAX_LISTED_NAMES = 500
 
 
 def by_dimension(rows: DataFrame, *carried: str | Column) -> DataFrame:
@@ -32,6 +32,12 @@ def name_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return names.agg(F.sum("total_qty").alias("total_qty"), F.count("*").alias("series_count"))
 
 
+def volume_by_name(rows: DataFrame, volume: Column, within: Sequence[str] = ()) -> DataFrame:
+    """The ``total_qty`` of every ``dimension`` and ``name``, summed straight from any rows that have both names."""
+    names = by_dimension(rows, *within, volume.alias("total_qty"))
+    return names.groupBy(*within, "dimension", "name").agg(F.sum("total_qty").alias("total_qty"))
+
+
 def keep_top_series(
     rows: DataFrame,
     volume: Column,
@@ -44,8 +50,7 @@ def keep_top_series(
     Both rankings sum ``volume`` over all rows, so neither depends on the other. A count of ``None``
     keeps every name. ``within`` names columns, such as a cutoff, whose values are ranked apart.
     """
-    series = rows.groupBy(*within, *KEYS).agg(F.sum(volume).alias("total_qty"))
-    return keep_top_names(rows, name_totals(series, within), top_products, top_customers, within)
+    return keep_top_names(rows, volume_by_name(rows, volume, within), top_products, top_customers, within)
 
 
 def keep_top_names(
@@ -58,9 +63,7 @@ def keep_top_names(
     counts = {kind: count for kind, count in zip(DIMENSIONS, (top_products, top_customers)) if count is not None}
     if not counts:
         return rows
-    # With a limit on the rank, each task keeps only its own best names before they meet.
-    rank = F.row_number().over(Window.partitionBy(*within, "dimension").orderBy(F.desc("total_qty"), "name"))
-    leaders = totals.withColumn("rank", rank).where(F.col("rank") <= max(counts.values()))
+    leaders = leading_names(totals, max(counts.values()), within)
     if within or max(counts.values()) > MAX_LISTED_NAMES:
         return _join_leaders(rows, materialize(leaders), counts, within)
 
@@ -72,6 +75,17 @@ def keep_top_names(
     return rows
 
 
+def leading_names(totals: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` names of each dimension, with their ``rank``. No task sorts all names."""
+    group, order = [*within, "dimension"], [F.desc("total_qty"), "name"]
+    if count <= MAX_LISTED_NAMES:
+        # With a small limit on the rank, Spark has each task keep only its own best names before they meet.
+        ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(order)))
+    else:
+        ranked = with_running_totals(totals, group, order, {"rank": F.lit(1)}).withColumnRenamed("running_rank", "rank")
+    return ranked.where(F.col("rank") <= count).select(*totals.columns, F.col("rank").cast("int"))
+
+
 def _join_leaders(rows: DataFrame, leaders: DataFrame, counts: Mapping[str, int], within: Sequence[str]) -> DataFrame:
     is_small = leaders.count() <= MAX_LISTED_NAMES
     for dimension, count in counts.items():

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from demandloom.columns import KEYS
 from demandloom.functions.quantities import array_total
 from demandloom.models import Model
+from demandloom.operators.blocks import BLOCK_ROWS
 from demandloom.operators.forecasting import ensemble_forecast, ensemble_members, fit_models, model_failures
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.panel import observed_months, sum_by_month, to_histories
 from demandloom.operators.segmentation import assign_segments, attach_segments
-from demandloom.operators.selection import keep_top_series, keep_trainable
+from demandloom.operators.selection import keep_top_names, keep_trainable, volume_by_name
 from demandloom.plans.loading import Files, accept_histories
 from demandloom.runtime import materialize, side_by_side
 from demandloom.settings import HORIZON, ForecastSettings
@@ -24,6 +25,7 @@ from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import write_forecast_csv
 from demandloom.sources.history_csv import HistoryLayout
 from demandloom.sources.holidays import mexican_holidays, month_start_holidays
+from demandloom.sources.order_sheet import row_totals, sheet_cells
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +42,25 @@ def forecast_from_files(
     holidays: DataFrame | None = None,
     layout: HistoryLayout = HistoryLayout(),
 ) -> DataFrame:
-    """:func:`run_forecast` on wide CSV histories: a file, a folder, or a table of uploaded files."""
-    return run_forecast(accept_histories(spark, histories, output, layout).demand(), output, settings, holidays)
+    """:func:`run_forecast` on wide CSV histories: files, folders, or a table of uploaded files."""
+    uploads = accept_histories(spark, histories, output, layout)
+    totals = uploads.record_totals(settings.cutoff or date.max)
+    return run_forecast(uploads.demand(), output, settings, holidays, totals=totals)
+
+
+def forecast_from_sheet(
+    sheet: DataFrame, output: str, settings: ForecastSettings = ForecastSettings(), holidays: DataFrame | None = None
+) -> DataFrame:
+    """:func:`run_forecast` on the typed wide sheet."""
+    totals = row_totals(sheet, settings.cutoff or date.max)
+    return run_forecast(sheet_cells(sheet), output, settings, holidays, totals=totals)
 
 
 def forecast_from_lines(
     lines: DataFrame, output: str, settings: ForecastSettings = ForecastSettings(), holidays: DataFrame | None = None
 ) -> DataFrame:
     """:func:`run_forecast` on order lines. A series has 0 in every month in which only others ordered."""
-    panel = materialize(sum_by_month(lines))
-    return run_forecast(panel, output, settings, holidays, calendar=observed_months(panel))
+    return run_forecast(lines, output, settings, holidays, calendar=observed_months(lines))
 
 
 def run_forecast(
@@ -59,15 +70,19 @@ def run_forecast(
     holidays: DataFrame | None = None,
     calendar: Sequence[date] | None = None,
     models: Mapping[str, Model] | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast the selected series, write ``forecast_csv`` and ``model_failures``, and return the rows.
 
     Besides the exported columns, the rows have ``failed_models``, the training months' ``history_qty``
     and ``active_months``, and the ``actual`` quantity of any month that the cutoff held back.
     Series keep their own months unless a ``calendar`` is given. Clusters never affect a forecast.
+
+    A wide source should give its records' ``total_qty`` before the cutoff as ``totals``. Names are then
+    ranked on these, and only the selected records are unpivoted.
     """
     models = models or default_models(lines.sparkSession, settings, holidays)
-    histories = materialize(_select_histories(lines, settings, calendar))
+    histories = _gathered_if_few(materialize(_select_histories(lines, totals, settings, calendar)), settings)
 
     def cluster() -> DataFrame:
         matrix = SeriesMatrix.from_histories(histories.select(*KEYS, "months", "quantities"))
@@ -81,7 +96,7 @@ def run_forecast(
     by_month = ensemble_forecast(attach_segments(fitted, segments))
     details = ["failed_models", "history_qty", "active_months", F.try_element_at("held_out", "month").alias("actual")]
     forecast = materialize(by_month.select("month", *KEYS, "forecast", "cluster_group", *details))
-    export_forecast(forecast, output)
+    export_forecast(_gathered_if_few(forecast, settings), output, settings.single_file)
     return forecast
 
 
@@ -102,27 +117,42 @@ def fit_and_report(histories: DataFrame, models: Mapping[str, Model], output: st
 
 
 def report_failures(fitted: DataFrame, output: str) -> None:
-    """Store every failed fit in ``model_failures``, and log one line per model that has any."""
-    failures = save_table(model_failures(fitted), f"{output}/{FAILURES}")
-    for model, count, example in failures.groupBy("model_name").agg(F.count("*"), F.min("failure")).collect():
-        log.warning("Model %s failed on %d series (%s); see %s/%s", model, count, example, output, FAILURES)
-
-
-def export_forecast(forecast: DataFrame, output: str) -> str:
+    """Store every failed fit in ``model_failures``, and log how many fits of each model failed or did not settle."""
+    save_table(model_failures(fitted), f"{output}/{FAILURES}")
+    by_model = fitted.select(F.inline("members")).groupBy("model_name")
+    outcomes = by_model.agg(F.count("failure"), F.min("failure"), F.count_if("stopped"))
+    for model, failed, example, stopped in outcomes.collect():
+        if failed:
+            log.warning("Model %s failed on %d series (%s); see %s/%s", model, failed, example, output, FAILURES)
+        if stopped:
+            log.warning("Model %s reached its step limit on %d series, which use its last step", model, stopped)
+
+
+def export_forecast(forecast: DataFrame, output: str, single_file: bool = False) -> str:
     """Write ``forecast_csv``, log its first rows and return its path."""
     path = f"{output}/{FORECAST_CSV}"
-    write_forecast_csv(forecast, path)
+    write_forecast_csv(forecast, path, single_file)
     first_rows = forecast.orderBy(*KEYS, "month").select("month", *KEYS, "forecast", "cluster_group").take(PREVIEW_ROWS)
     preview = "".join("\n  " + " | ".join(map(str, row)) for row in first_rows)
     log.info("Wrote the forecast to %s%s", path, preview or ", without any series")
     return path
 
 
-def _select_histories(lines: DataFrame, settings: ForecastSettings, calendar: Sequence[date] | None) -> DataFrame:
+def _gathered_if_few(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """If the settings allow at most one block of series, hold them in one task, so that later steps need no shuffle."""
+    counts = settings.top_products, settings.top_customers
+    return rows.coalesce(1) if None not in counts and counts[0] * counts[1] <= BLOCK_ROWS else rows
+
+
+def _select_histories(
+    lines: DataFrame, totals: DataFrame | None, settings: ForecastSettings, calendar: Sequence[date] | None
+) -> DataFrame:
     """The top series' training histories, with their later quantities in the map ``held_out``."""
     cutoff = settings.cutoff or date.max
-    volume = F.when(F.col("month") < cutoff, F.col("qty"))
-    selected = keep_top_series(lines, volume, settings.top_products, settings.top_customers)
+    if totals is None:
+        totals = lines.where(F.col("month") < cutoff).withColumnRenamed("qty", "total_qty")
+    volumes = volume_by_name(totals, F.col("total_qty"))
+    selected = keep_top_names(lines, volumes, settings.top_products, settings.top_customers)
     histories = to_histories(sum_by_month(selected))
     if calendar is not None:
         histories = SeriesMatrix.from_histories(histories, calendar).histories()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Mapping
 
@@ -14,6 +13,7 @@ from demandloom.models import Model
 from demandloom.operators.forecasting import ensemble_forecast, fit_models
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.segmentation import assign_segments, attach_segments
+from demandloom.plans.fingerprint import fingerprint
 from demandloom.plans.forecast_run import report_failures
 from demandloom.runtime import side_by_side
 from demandloom.settings import ForecastSettings
@@ -24,6 +24,14 @@ log = logging.getLogger(__name__)
 
 FORECAST = "forecast"
 
+# A few minutes of fitting, which is the most that a stop should lose.
+SERIES_PER_CHUNK_AND_CORE = 100_000
+
+
+def chunks_for(spark: SparkSession, series_count: int) -> int:
+    """A fitting number of chunks for a new run over about this many series."""
+    return max(2, -(-series_count // (SERIES_PER_CHUNK_AND_CORE * spark.sparkContext.defaultParallelism)))
+
 
 class FullRun:
     """One run, kept in the folder ``output``. Series are fitted and saved in ``chunks`` of equal size.
@@ -47,7 +55,8 @@ class FullRun:
 
     def pending_chunks(self) -> list[int]:
         """The numbers of the chunks that have not been saved yet."""
-        return [chunk for chunk in range(self.chunks) if not self._fitted.has(f"chunk{chunk}")]
+        saved = set(self._fitted.names())
+        return [chunk for chunk in range(self.chunks) if f"chunk{chunk}" not in saved]
 
     def fit(self, max_chunks: int | None = None) -> None:
         """Fit and save unfinished chunks; ``max_chunks`` ends early, say at the end of a night's slot."""
@@ -78,11 +87,10 @@ class FullRun:
         return save_table(forecast.select("month", *KEYS, *members, "forecast", "cluster_group", "failed_models"), path)
 
     def _staged_inputs(self) -> SeriesMatrix:
-        plan = repr((list(self.matrix.months), list(self.models), self.settings, self.chunks))
-        fingerprint = hashlib.sha256(plan.encode()).hexdigest()[:16]
-        if self._inputs.exists() and not self._inputs.has(fingerprint):
+        plan = fingerprint([self.matrix.months, list(self.models.items()), self.settings, self.chunks])
+        if self._inputs.exists() and not self._inputs.has(plan):
             raise ValueError(f"{self.output} holds a run with other months, models or settings")
         # Salted, so that a chunk's series do not all hash to the same few tasks later.
         chunk = F.pmod(F.xxhash64(F.lit("chunk"), *KEYS), self.chunks).cast("int")
-        self._inputs.append(self.matrix.rows.withColumn("chunk", chunk), fingerprint)
+        self._inputs.append(self.matrix.rows.withColumn("chunk", chunk), plan)
         return self.matrix.with_rows(self._inputs.read())

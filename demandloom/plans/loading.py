@@ -1,28 +1,35 @@
-"""Loading uploaded CSV files into stored tables."""
+"""Loading uploaded CSV files into stored tables, and saving demand in the layout of such uploads."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandloom.operators.panel import CELL
-from demandloom.operators.published import chart_points
+from demandloom.operators.matrix import SeriesMatrix
+from demandloom.operators.ordering import with_running_totals
+from demandloom.operators.panel import CELL, sum_by_month
+from demandloom.operators.published import chart_points, with_charts
 from demandloom.runtime import materialize
 from demandloom.settings import CHARTS
-from demandloom.sources.csv_folder import read_folder
+from demandloom.sources.csv_folder import read_files
 from demandloom.sources.folders import save_table
 from demandloom.sources.forecast_csv import parse_forecast_files
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
+from demandloom.sources.history_export import export_obstacle, write_history_csv
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 PANEL = "panel"
 SAVED_FORECASTS = "saved_forecasts"
+HISTORY_CSV = "history_csv"
+SET_ASIDE = "set_aside"
 
-# The path of a CSV file or of a folder of them, or a table with each file's bytes in ``content``.
-Files = str | DataFrame
+# The paths of CSV files or of folders of them, or a table with each file's bytes in ``content``.
+Files = str | Sequence[str] | DataFrame
 
 
 def audit_histories(spark: SparkSession, files: Files, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
@@ -48,6 +55,26 @@ def load_panel(spark: SparkSession, files: Files, output: str, layout: HistoryLa
     return store_panel(accept_histories(spark, files, output, layout).panel().select(*CELL, "qty"), output)
 
 
+def load_and_account(
+    spark: SparkSession, files: Files, output: str, layout: HistoryLayout = HistoryLayout()
+) -> DataFrame:
+    """Like :func:`load_panel`, but return one row per file on which of its quantities were loaded or left out."""
+    uploads = accept_histories(spark, files, output, layout)
+    store_panel(uploads.panel().select(*CELL, "qty"), output)
+    return uploads.account()
+
+
+def export_history(lines: DataFrame, output: str) -> DataFrame:
+    """Save lines as the wide ``history_csv``. Store and return the cells that it cannot hold, with the ``reason``."""
+    judged = lines.withColumn("reason", export_obstacle())
+    unfit = sum_by_month(judged.where(F.col("reason").isNotNull()), F.max("reason").alias("reason"))
+    set_aside = save_table(unfit, f"{output}/{SET_ASIDE}")
+    for reason, cells, qty in set_aside.groupBy("reason").agg(F.count("*"), F.sum("qty")).collect():
+        log.warning("Set aside %d cells with %g units (%s); see %s/%s", cells, qty, reason, output, SET_ASIDE)
+    write_history_csv(SeriesMatrix.from_lines(judged.where(F.col("reason").isNull())), f"{output}/{HISTORY_CSV}")
+    return set_aside
+
+
 def store_panel(panel: DataFrame, output: str) -> DataFrame:
     """Replace the stored ``panel``, log its size and return its rows."""
     stored = save_table(panel, f"{output}/{PANEL}")
@@ -57,7 +84,7 @@ def store_panel(panel: DataFrame, output: str) -> DataFrame:
 
 def load_saved_forecasts(spark: SparkSession, files: Files, output: str) -> DataFrame:
     """Combine saved forecast files into the typed table ``saved_forecasts``."""
-    records = parse_forecast_files(_as_rows(spark, files, "saved forecast"))
+    records = parse_forecast_files(_as_rows(spark, files, "saved forecast")).drop("file_name")
     stored = save_table(records, f"{output}/{SAVED_FORECASTS}")
     log.info("Loaded %d forecast records into %s/%s", stored.count(), output, SAVED_FORECASTS)
     return stored
@@ -68,5 +95,18 @@ def load_charts(spark: SparkSession, files: Files, charts: int = CHARTS) -> Data
     return chart_points(materialize(parse_forecast_files(_as_rows(spark, files, "saved forecast"))), charts)
 
 
+def report_on_export(spark: SparkSession, export: Files, charts: int = CHARTS) -> DataFrame:
+    """The records of an export as one forecast, with the charts of its first series, however many parts it has.
+
+    Records are numbered from 0 through all parts, which are taken in the order of their numbers.
+    """
+    records = materialize(parse_forecast_files(_as_rows(spark, export, "saved forecast")).drop("file_id"))
+    log.info("Loaded %d forecast records", records.count())
+    in_order = [F.length("file_name"), "file_name", "record_no"]
+    numbered = with_running_totals(records, [], in_order, {"count": F.lit(1)})
+    renumbered = numbered.withColumn("record_no", F.col("running_count") - 1).select(records.columns)
+    return with_charts(renumbered.drop("file_name"), charts)
+
+
 def _as_rows(spark: SparkSession, files: Files, what: str) -> DataFrame:
-    return read_folder(spark, files, what) if isinstance(files, str) else files
+    return files if isinstance(files, DataFrame) else read_files(spark, files, what)

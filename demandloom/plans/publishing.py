@@ -11,7 +11,9 @@ from demandloom.operators.panel import observed_months
 from demandloom.operators.published import POINT, keep_newest_run, latest_run
 from demandloom.operators.segmentation import attach_segments
 from demandloom.plans.forecast_run import export_forecast
+from demandloom.plans.loading import report_on_export
 from demandloom.runtime import materialize
+from demandloom.settings import CHARTS
 from demandloom.sources.batch_tables import KeyedTable
 from demandloom.sources.forecast_csv import read_forecast_csv
 
@@ -23,6 +25,12 @@ def publish_latest_run(members: DataFrame, labels: DataFrame, output: str) -> Da
     return read_forecast_csv(members.sparkSession, path)
 
 
+def save_and_report(archive: DataFrame, output: str, charts: int = CHARTS, single_file: bool = False) -> DataFrame:
+    """Export the latest published run, and return the saved records with the charts of their first series."""
+    run = latest_run(archive).distinct().withColumnRenamed("target_month", "month")
+    return report_on_export(archive.sparkSession, export_forecast(materialize(run), output, single_file), charts)
+
+
 def current_forecast(spark: SparkSession, output: str) -> KeyedTable:
     """The stored table with the newest published forecast for every series and month."""
     return KeyedTable(spark, f"{output}/current_forecast", POINT, keep_newest_run)

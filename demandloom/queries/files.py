@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.plans.loading import audit_histories, load_charts, load_panel, load_saved_forecasts
+from demandloom.plans.loading import audit_histories, load_and_account, load_charts, load_panel, load_saved_forecasts
 from demandloom.runtime import work_folder
 from demandloom.settings import CHARTS
 from demandloom.sources.history_csv import HistoryUploads
@@ -16,6 +16,12 @@ def prepare_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_panel(spark, read_table(spark, data_dir, "history_files"), work_folder(spark, "prepare_demand"))
 
 
+def named_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history file loaded into the stored panel, with its quantities accounted for as loaded or left out."""
+    files = read_table(spark, data_dir, "history_files")
+    return load_and_account(spark, files, work_folder(spark, "named_history_load")).drop("file_name")
+
+
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history file's encoding, usable month columns and the reason if it cannot be loaded."""
     return audit_histories(spark, read_table(spark, data_dir, "history_files")).drop("file_name")

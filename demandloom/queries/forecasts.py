@@ -10,20 +10,29 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
 from demandloom.functions.quantities import denoise, floor_at_zero
-from demandloom.models import Additive, Forest, LinearTrend, Model, PerSeries, Sarima, SeasonalDifference, SeasonalNaive
+from demandloom.models import (
+    Additive,
+    Forest,
+    LikelihoodSarima,
+    LinearTrend,
+    Model,
+    PerSeries,
+    Sarima,
+    SeasonalDifference,
+    SeasonalNaive,
+)
 from demandloom.operators.forecasting import fit_models, member_predictions
 from demandloom.operators.intermittent import forecast_occasional_orders
-from demandloom.operators.model_insight import choose_arima_terms, explain_additive
+from demandloom.operators.model_insight import choose_arima_terms, explain_additive, fit_arima_by_likelihood
 from demandloom.operators.panel import sum_by_month, to_unbroken_histories
 from demandloom.operators.pooling import forecast_pooled, forecast_short_series
 from demandloom.operators.uncertainty import demand_distribution
-from demandloom.plans.forecast_run import fit_and_report, forecast_from_files, forecast_from_lines, run_forecast
-from demandloom.plans.full_run import FullRun
+from demandloom.plans.forecast_run import fit_and_report, forecast_from_files, forecast_from_lines, forecast_from_sheet
+from demandloom.plans.full_run import FullRun, chunks_for
 from demandloom.queries.inputs import LINES, PAIR, PANEL, load_ensemble, load_holidays, load_lines, load_matrix
 from demandloom.queries.panels import UNBROKEN
 from demandloom.runtime import work_folder
 from demandloom.settings import HOLIDAY_COUNTRY, MIN_HISTORY, TRAINING_CUTOFF, ForecastSettings
-from demandloom.sources.order_sheet import sheet_cells
 from demandloom.sources.tables import read_table
 
 _RESULT = ["forecast", "cluster_group", "failed_models"]
@@ -48,7 +57,7 @@ def demand_forecast_with_cutoff(
     """The main job on the order sheet as of a cutoff, without short series, beside what was then ordered."""
     sheet, holidays = (read_table(spark, data_dir, name) for name in ("order_sheet", "holiday_dates"))
     settings = ForecastSettings(cutoff=cutoff, min_history=min_history)
-    forecast = run_forecast(sheet_cells(sheet), work_folder(spark, "demand_forecast_with_cutoff"), settings, holidays)
+    forecast = forecast_from_sheet(sheet, work_folder(spark, "demand_forecast_with_cutoff"), settings, holidays)
     return forecast.select("month", *KEYS, "active_months", *_RESULT, "actual")
 
 
@@ -59,10 +68,11 @@ def demand_forecast_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.select("month", *KEYS, "history_qty", *_RESULT)
 
 
-def demand_forecast_all_series(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
+def demand_forecast_all_series(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
     """Every series clustered and forecast in two sittings: the second resumes from what the first saved."""
     matrix, models = load_matrix(spark, data_dir), load_ensemble(spark, data_dir)
     output = work_folder(spark, "demand_forecast_all_series")
+    chunks = chunks or chunks_for(spark, read_table(spark, data_dir, "order_sheet").count())
     FullRun(matrix, models, output, chunks=chunks).fit(max_chunks=chunks // 2)
     return FullRun(matrix, models, output, chunks=chunks).finish()
 
@@ -121,6 +131,11 @@ def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_arima_terms(load_matrix(spark, data_dir))
 
 
+def sarima_unconstrained_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' seasonal ARIMA by maximum likelihood, with no limit on its coefficients, and how the fit ended."""
+    return fit_arima_by_likelihood(load_matrix(spark, data_dir), LikelihoodSarima())
+
+
 def pooled_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The year after the cutoff by one model trained on all series, beside actuals and last year's demand."""
     return forecast_pooled(load_matrix(spark, data_dir).materialized(), cutoff)

@@ -11,13 +11,12 @@ from demandloom.functions.months import parse_month_label
 from demandloom.operators.features import feature_table, future_months
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.panel import densify, fill_gaps, observed_months, sum_by_month
-from demandloom.plans.loading import store_panel
+from demandloom.plans.loading import HISTORY_CSV, accept_histories, export_history, store_panel
 from demandloom.queries.inputs import LABEL_MONTH, LINES, PAIR, PANEL, load_holidays, load_lines, load_matrix
 from demandloom.runtime import materialize, work_folder
-from demandloom.sources.csv_folder import read_folder
-from demandloom.sources.history_csv import MISSING_TOKENS, HistoryUploads
-from demandloom.sources.history_export import write_history_csv
-from demandloom.sources.order_lines import usable_lines, warehouse_lines
+from demandloom.sources.history_csv import MISSING_TOKENS
+from demandloom.sources.history_export import EXPORT_LAYOUT
+from demandloom.sources.order_lines import distinct_lines, usable_lines, warehouse_lines
 from demandloom.sources.tables import read_table
 
 
@@ -88,15 +87,24 @@ SELECT {PAIR}, list(qty ORDER BY month) AS quantities FROM dense GROUP BY ALL"""
 
 
 def export_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order feed saved as a wide history CSV with a column per month, and the panel that loading it gives."""
-    path = f"{work_folder(spark, 'export_wide_history')}/history_csv"
-    layout = write_history_csv(SeriesMatrix.from_lines(load_lines(spark, data_dir)), path)
-    return HistoryUploads(read_folder(spark, path), layout).demand()
+    """Fed and hand-keyed orders saved as a wide history CSV and read back, beside the cells that it cannot hold."""
+    lines = load_lines(spark, data_dir).union(distinct_lines(read_table(spark, data_dir, "manual_lines")))
+    output = work_folder(spark, "export_wide_history")
+    set_aside = export_history(lines, output).withColumnRenamed("reason", "set_aside")
+    exported = accept_histories(spark, f"{output}/{HISTORY_CSV}", output, EXPORT_LAYOUT).demand()
+    return exported.unionByName(set_aside, allowMissingColumns=True)
 
 
 EXPORT_WIDE_HISTORY_SQL = f"""
-WITH {LINES}, {_DENSE}
-SELECT * EXCLUDE (is_filled) FROM dense WHERE NOT list_has_any([{PAIR}], {sorted(MISSING_TOKENS)})"""
+WITH cells AS (
+    SELECT {PAIR}, date_trunc('month', ordered_at)::DATE AS month,
+        sum(CASE WHEN NOT isnan(qty) THEN qty ELSE 0 END) AS qty,
+        CASE WHEN list_has_any([{PAIR}], {MISSING_TOKENS}) THEN 'name_reads_as_missing'
+            WHEN year(ordered_at) NOT BETWEEN 1969 AND 2068 THEN 'year_has_no_label' END AS set_aside
+    FROM (SELECT DISTINCT * FROM order_lines UNION ALL SELECT DISTINCT * FROM manual_lines)
+    WHERE product_name IS NOT NULL AND customer_name IS NOT NULL AND ordered_at IS NOT NULL GROUP BY ALL),
+panel AS (SELECT * EXCLUDE (set_aside) FROM cells WHERE set_aside IS NULL), {_DENSE}
+SELECT * EXCLUDE (is_filled), NULL AS set_aside FROM dense UNION ALL SELECT * FROM cells WHERE set_aside IS NOT NULL"""
 
 
 def warehouse_panel(spark: SparkSession, data_dir: str, before: date = date(2001, 8, 1)) -> DataFrame:

@@ -14,9 +14,11 @@ from demandloom.operators.published import (
     series_directory,
 )
 from demandloom.operators.reconciliation import reconcile_with_last_year
-from demandloom.plans.publishing import merge_runs, publish_latest_run
+from demandloom.operators.replenishment import reorder_points
+from demandloom.plans.publishing import merge_runs, publish_latest_run, save_and_report
 from demandloom.queries.inputs import ARCHIVE, MEMBERS, PAIR, PANEL, load_matrix
 from demandloom.runtime import work_folder
+from demandloom.settings import CHARTS
 from demandloom.sources.tables import read_table
 
 
@@ -33,6 +35,35 @@ FROM members LEFT JOIN segment_labels USING ({PAIR})
 WHERE run_month = (SELECT max(run_month) FROM members) GROUP BY ALL"""
 
 
+def saved_forecast_report(
+    spark: SparkSession, data_dir: str, charts: int = CHARTS, single_file: bool = False
+) -> DataFrame:
+    """The latest published run exported and read back as one forecast, with the charts of its first series."""
+    archive = read_table(spark, data_dir, "forecast_archive")
+    return save_and_report(archive, work_folder(spark, "saved_forecast_report"), charts, single_file)
+
+
+SAVED_FORECAST_REPORT_SQL = rf"""
+WITH {ARCHIVE},
+records AS (SELECT *, row_number() OVER (ORDER BY {PAIR}, target_month) - 1 AS record_no FROM latest),
+charts AS (
+    SELECT {PAIR}, row_number() OVER (ORDER BY {PAIR})::INT AS chart_no,
+        concat(product_name, chr(10), 'Cliente: ', customer_name, ' (Cluster ',
+            coalesce(first(cluster_group ORDER BY record_no)::VARCHAR, 'N/A'), ')') AS title,
+        concat('Grafica_', min(record_no), '_',
+            replace(regexp_replace(left(product_name, 10), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), ' ', '_'),
+            '.png') AS chart_name
+    FROM records GROUP BY {PAIR} QUALIFY chart_no <= 5)
+SELECT record_no, target_month AS month, {PAIR}, forecast, cluster_group, chart_no, title, chart_name
+FROM records LEFT JOIN charts USING ({PAIR})"""
+
+
+def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's reorder point from the latest published forecast, for its own lead time and service level."""
+    archive, terms = (read_table(spark, data_dir, name) for name in ("forecast_archive", "supply_terms"))
+    return reorder_points(archive, load_matrix(spark, data_dir), terms)
+
+
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the stored predictions of every run, and where members failed, were floored or disagree."""
     return average_members(read_table(spark, data_dir, "member_forecasts"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.panel import sum_by_month
 from demandloom.operators.quality import control_totals
-from demandloom.operators.selection import keep_top_series, keep_trainable, largest_customers, rank_names
+from demandloom.operators.selection import keep_top_names, keep_trainable, largest_customers, rank_names, volume_by_name
 from demandloom.queries.inputs import NAME_TOTALS, PAIR, PANEL, TOP_PANEL, load_matrix
-from demandloom.settings import MIN_HISTORY, TRAINING_CUTOFF
-from demandloom.sources.order_sheet import month_columns, sheet_cells, sheet_totals
+from demandloom.settings import MIN_HISTORY, TOP_CUSTOMERS, TOP_PRODUCTS, TRAINING_CUTOFF
+from demandloom.sources.order_sheet import month_columns, row_totals, sheet_cells, sheet_totals
 from demandloom.sources.tables import read_table
 
 
@@ -30,7 +30,9 @@ FROM name_totals WINDOW ranking AS (PARTITION BY dimension ORDER BY total_qty DE
 
 def top_series_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the top 10 products as bought by the top 5 customers."""
-    selected = keep_top_series(sheet_cells(read_table(spark, data_dir, "order_sheet")), F.col("qty"))
+    sheet = read_table(spark, data_dir, "order_sheet")
+    volumes = volume_by_name(row_totals(sheet), F.col("total_qty"))
+    selected = keep_top_names(sheet_cells(sheet), volumes, TOP_PRODUCTS, TOP_CUSTOMERS)
     return sum_by_month(selected, *(F.max(rank).alias(rank) for rank in ("product_rank", "customer_rank")))
 
 

@@ -1,95 +1,106 @@
-"""CSV files in a folder, as rows like those of a table of uploads: ``file_id, file_name, received_at, content``."""
+"""CSV files on a file system, as rows like those of a table of uploads: ``file_id, file_name, received_at, content``.
+
+A file is one value, which Spark limits to 2 GB; it refuses a larger one with an error.
+"""
 
 from __future__ import annotations
 
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.operators.ordering import with_running_totals
-from demandloom.operators.skew import SkewedKey
-from demandloom.runtime import materialize
-from demandloom.sources.csv_records import LATIN_1, RECORDS_PER_CHUNK, UTF_8
-from demandloom.sources.folders import require_path, require_visible_names
+from demandloom.runtime import work_folder
+from demandloom.sources import folders
 from demandloom.sources.tables import batch_bytes
 
-MAX_WHOLE_FILE_BYTES = 32 * 2**20
+log = logging.getLogger(__name__)
 
-_CSV_ONLY = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_CSV_NAME = "*.[cC][sS][vV]"
+_CSV_ONLY = {"pathGlobFilter": _CSV_NAME, "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LOCAL_SCHEME = r"\Afile:/+"
+_SHOWN_NAMES = 5
 
 
-def read_folder(
-    spark: SparkSession, path: str, what: str = "CSV files", max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The CSV files at or below ``path``; ``what`` names them in the error if there is no such path.
+def read_files(spark: SparkSession, paths: str | Sequence[str], what: str = "CSV files") -> DataFrame:
+    """Each file that ``paths`` name, whatever it is called, and the ``.csv`` files below each folder among them.
 
-    A file above ``max_whole_bytes`` is read by many tasks, whatever its size, and comes as the
-    pieces that ``csv_records`` describes. As always in Spark, names starting with ``_`` or ``.`` are hidden.
+    A folder's other files are reported as skipped. A missing path, or a folder without such files, is an error
+    that calls them ``what``.
     """
-    require_path(spark, path, what)
-    require_visible_names(spark, path)
-    scan = spark.read.format("binaryFile").options(**_CSV_ONLY).load(path)
-    files = scan.where(F.col("length") <= max_whole_bytes).select(*_file_columns(), "content")
+    paths = [paths] if isinstance(paths, str) else paths
+    if not paths:
+        raise FileNotFoundError(f"No {what} was named")
+    for path in paths:
+        folders.require_path(spark, path, what)
+        folders.require_visible_names(spark, path)
+    paths = sorted({folders.qualified(spark, path) for path in paths})
+    named = {path for path in paths if not folders.is_folder(spark, path)}
+    copies = _visible_copies(spark, sorted(named))
+    scans = [_scan_folder(spark, path, what) for path in paths if path not in named]
+    scans += [_scan(spark, [copies.get(path, path) for path in named])] if named else []
+
+    uris = [uri for scan in scans for uri in scan.inputFiles()]
+    if len(set(uris)) < len(uris):
+        raise ValueError(f"The paths of the {what} overlap, so that a file would count twice")
+    originals = {_plain(copy): _plain(path) for path, copy in copies.items()}
+    files = reduce(DataFrame.union, (scan.select(*_file_columns(originals), "content") for scan in scans))
 
     # Spark lists files of no bytes but never scans them, and they have to be reported too.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(*_identity(F.col("uri"))).join(scan.select(_file_columns()), "file_id", "left_anti")
-    files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-
-    if scan.where(F.col("length") > max_whole_bytes).isEmpty():
-        return files
-    text = spark.read.options(**_CSV_ONLY).text(path, lineSep="\n")
-    return files.unionByName(_pieces(text.where(F.col("_metadata.file_size") > max_whole_bytes)), True)
+    listed = spark.createDataFrame(pa.table({"uri": uris})).select(_identity(F.col("uri"), originals))
+    empty = listed.join(files, "file_id", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The folder as a stream that takes in each file once and in one piece. Move files in when complete."""
-    require_visible_names(spark, path)
+    """The folder's ``.csv`` files as a stream that takes in each once. Move files in when complete."""
+    folders.require_visible_names(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_CSV_ONLY)
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).load(path).select(*_file_columns(), "content")
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).load(path).select(*_file_columns({}), "content")
 
 
-def _file_columns() -> list[Column]:
-    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return [*_identity(F.col("_metadata.file_path")), received_at.alias("received_at")]
+def _scan(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(**{"recursiveFileLookup": "true"} | options)
+    return reader.load([folders.without_wildcards(path) for path in paths])
 
 
-def _identity(uri: Column) -> list[Column]:
-    name = F.url_decode(F.replace(F.regexp_replace(uri, r"\Afile:/+", "/"), F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+def _scan_folder(spark: SparkSession, path: str, what: str) -> DataFrame:
+    visible = [unquote(uri) for uri in _scan(spark, [path]).inputFiles()]
+    others = [name for name in visible if not name.lower().endswith(".csv")]
+    parents = {_plain(path): path} | {_plain(parent): parent for parent in {uri.rpartition("/")[0] for uri in visible}}
+    hidden = [name for parent in parents.values() for name in folders.matches(spark, parent, f"[_.]{_CSV_NAME}")]
+    if skipped := sorted(map(_plain, others + hidden)):
+        shown = ", ".join(skipped[:_SHOWN_NAMES])
+        log.warning("Skipped %d files that are hidden or do not end in .csv, such as %s", len(skipped), shown)
+    if len(others) == len(visible):
+        raise FileNotFoundError(f"No {what} found at {_plain(path)}: the folder has no .csv file")
+    return _scan(spark, [path], **_CSV_ONLY)
 
 
-def _pieces(text: DataFrame) -> DataFrame:
-    """Regroup lines, whose bytes are not decoded yet, into pieces that end where a record ends.
+def _visible_copies(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Spark never reads a name that starts with ``_`` or ``.``, so such files are copied to the shared folder."""
+    hidden = (path for path in paths if path.rpartition("/")[2].startswith(("_", ".")) or path.endswith("._COPYING_"))
+    return {path: folders.copy_file(spark, path, work_folder(spark, "named-file")) for path in hidden}
 
-    With standard quoting, a line starts a record unless an odd number of quotes comes before it.
-    """
-    line, block = F.col("line"), F.col("block")
-    as_latin_1 = F.decode(line, "ISO-8859-1")
-    lines = text.select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").cast("binary").alias("line"),
-    ).withColumn("quotes", F.regexp_count(as_latin_1, F.lit('"')))
-    lines = with_running_totals(lines, ["file_id"], ["line_no"], {"quotes": F.col("quotes")}, block)
-    starts_record = ((F.col("running_quotes") - F.col("quotes")) % 2 == 0) & ~as_latin_1.isin("", "\r")
-    lines = with_running_totals(lines, ["file_id"], ["line_no"], {"records": starts_record.cast("int")}, block)
-
-    record_no = F.col("running_records") - 2
-    in_order = F.sort_array(F.collect_list(F.struct(block, "line_no", line.cast("string").alias("text"))))["text"]
-    pieces = materialize(
-        lines.withColumn("first_record", record_no - F.pmod(record_no, RECORDS_PER_CHUNK))
-        .groupBy("file_id", "file_name", "received_at", "first_record")
-        .agg(F.array_join(in_order, "\n").alias("text"))
-    )
-
-    is_header = F.col("first_record") < 0
-    headers = pieces.groupBy("file_id").agg(
-        F.max(F.when(is_header, F.col("text"))).alias("header"),
-        F.when(F.bool_and(F.is_valid_utf8("text")), UTF_8).otherwise(LATIN_1).alias("encoding"),
-    )
-    content = F.concat_ws("\n", "header", F.when(~is_header, F.col("text"))).cast("binary")
-    headed = SkewedKey(pieces, "file_id", "first_record", min_rows=100).join(pieces, headers)
-    return headed.withColumn("content", content).drop("header", "text")
+
+def _plain(path: str) -> str:
+    return re.sub(_LOCAL_SCHEME, "/", path)
+
+
+def _file_columns(originals: Mapping[str, str]) -> list[Column]:
+    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [*_identity(F.col("_metadata.file_path"), originals), received_at.alias("received_at")]
+
+
+def _identity(uri: Column, originals: Mapping[str, str]) -> list[Column]:
+    name = F.url_decode(F.replace(F.regexp_replace(uri, _LOCAL_SCHEME, "/"), F.lit("+"), F.lit("%2B")))
+    if originals:
+        name = F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*originals.items()))), name), name)
+    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]

@@ -1,63 +1,45 @@
 """The records of CSV files that are held as rows with a ``file_id`` and their bytes in ``content``.
 
-Spark's CSV source applies one encoding and one header to all its files, and does not number records.
-Uploads differ in both and must be traceable, so tasks run Python's ``csv`` reader over their files.
-
-A row may also be a piece of a large file: a headed CSV that comes with the whole file's ``encoding``
-and the number of its ``first_record``.
+Spark's CSV source and ``from_csv`` apply one encoding and one list of columns to all files, and do not number
+records. Uploads differ in both and must be traceable, so they are split by string functions. Files from a table,
+a folder or a stream, of whatever size, all pass through these same expressions.
 """
 
 from __future__ import annotations
 
-import codecs
-import csv
-import io
-import re
-from collections.abc import Callable, Iterator
-from itertools import count, islice
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from demandloom.functions.evaluation import once
 from demandloom.runtime import spread
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
-RECORDS_PER_CHUNK = 4096
-MAX_UNCUT_BYTES = 4 * 2**20
+RECORDS_PER_CHUNK = 1024
 
-# A record runs to the next line break outside quotes. A quote opens only at the start of a field.
-_RECORD = re.compile(rb'(?:[^"\r\n]+|(?<![^,\r\n])"(?:[^"]+|"")*"?|")+')
+# The chunks of a larger file are dealt over all tasks. Smaller files stay in the task that scans them.
+MAX_UNSPREAD_BYTES = 2**20
 
-# Given a file's header, returns the function that converts the fields of each of its records.
-RecordReader = Callable[[list[str]], Callable[[list[str]], object]]
+# A quote opens only at the start of a field; elsewhere, as in 1/2", it is an ordinary character.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?|")++'
+_FIELD = f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+_QUOTED_FIELD = f'(?s)"({_INSIDE_QUOTES})"?(.*)'
 
 
-def read_chunks(files: DataFrame, reader_for: RecordReader, record_type: str) -> DataFrame:
-    """Replace ``content`` by ``encoding``, ``header`` and an array of ``records`` from ``first_record`` on.
+def read_chunks(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``encoding``, ``header`` and the fields of the ``records`` from ``first_record`` on.
 
     A long file gives several such chunks, and a file without records gives one. Empty lines are skipped.
     """
-    pieces = spread(_cut_large_files(files), "file_id", "first_record")
-    added = StructType.fromDDL(f"header array<string>, records array<{record_type}>")
-    schema = StructType(pieces.drop("content").schema.fields + added.fields)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, size = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for chunk in _chunks_of(file, reader_for):
-                chunks.append(chunk)
-                size += len(chunk["records"]) + 1
-                if size > RECORDS_PER_CHUNK:
-                    yield pa.RecordBatch.from_pylist(chunks, to_arrow_schema(schema))
-                    chunks, size = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, to_arrow_schema(schema))
-
-    return pieces.mapInArrow(read, schema)
+    is_large = F.length("content") > MAX_UNSPREAD_BYTES
+    dealt_out = spread(_split_records(files.where(is_large)), "file_id", "first_record")
+    return (
+        _split_records(files.where(~is_large))
+        .union(dealt_out)
+        .withColumn("header", once(F.coalesce(_fields(F.col("header")), F.array())))
+        .withColumn("records", once(F.transform("records", _fields)))
+    )
 
 
 def explode_records(chunks: DataFrame) -> DataFrame:
@@ -66,51 +48,31 @@ def explode_records(chunks: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.col("first_record") + F.col("record_no")).drop("records", "first_record")
 
 
-def _cut_large_files(files: DataFrame) -> DataFrame:
-    """Replace each large file by pieces. Finding where records end is far cheaper than reading them."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_large = pc.binary_length(batch["content"]).to_numpy() > MAX_UNCUT_BYTES
-            yield batch.filter(~is_large)
-            for file in batch.filter(is_large).to_pylist():
-                yield from (pa.RecordBatch.from_pylist([piece], batch.schema) for piece in _pieces_of(file))
-
-    if "first_record" not in files.columns:
-        files = files.selectExpr("*", "string(NULL) AS encoding", "bigint(NULL) AS first_record")
-    return files.mapInArrow(cut, files.schema)
-
-
-def _pieces_of(file: dict) -> Iterator[dict]:
-    content, encoding = _content_of(file)
-    records = (match[0] for match in _RECORD.finditer(content))
-    header = next(records, b"")
-    for first_record, chunk in _in_chunks(records, file):
-        yield file | {"content": b"\n".join([header, *chunk]), "encoding": encoding, "first_record": first_record}
-
+def header_position(name: str) -> Column:
+    """The position from 0 of the first field of ``header`` that is exactly ``name``, or -1."""
+    return F.array_position("header", name).cast("int") - 1
 
-def _chunks_of(file: dict, reader_for: RecordReader) -> Iterator[dict]:
-    content, encoding = _content_of(file)
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    rows = filter(None, csv.reader(io.StringIO(content.decode(encoding), newline="")))
-    header = next(rows, [])
-    for first_record, chunk in _in_chunks(map(reader_for(header), rows), file):
-        yield file | {"encoding": encoding, "first_record": first_record, "header": header, "records": chunk}
 
+def _split_records(files: DataFrame) -> DataFrame:
+    """Decode each file, as UTF-8 if it is valid as such and else as Latin-1, and cut it where its records end."""
+    as_utf_8 = F.col("content").cast("string")
+    without_mark = F.substr(as_utf_8, 1 + as_utf_8.startswith("\N{BYTE ORDER MARK}").cast("int"))
+    text = F.when(F.col("encoding") == UTF_8, without_mark).otherwise(F.decode("content", "ISO-8859-1"))
+    last_record = F.greatest(F.size("lines") - 2, F.lit(0)).cast("long")
+    return (
+        files.withColumn("encoding", F.when(F.is_valid_utf8(as_utf_8), UTF_8).otherwise(LATIN_1))
+        .withColumn("lines", once(F.regexp_extract_all(text, F.lit(_RECORD), 0)))
+        .withColumn("first_record", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))))
+        .withColumn("header", F.get("lines", 0))
+        .withColumn("records", F.slice("lines", F.col("first_record").cast("int") + 2, RECORDS_PER_CHUNK))
+        .drop("content", "lines")
+    )
 
-def _in_chunks(records: Iterator, file: dict) -> Iterator[tuple[int, list]]:
-    for first_record in count(file["first_record"] or 0, RECORDS_PER_CHUNK):
-        chunk = list(islice(records, RECORDS_PER_CHUNK))
-        yield first_record, chunk
-        if len(chunk) < RECORDS_PER_CHUNK:
-            return
 
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
-def _content_of(file: dict) -> tuple[bytes, str]:
-    """The bytes without a byte-order mark, and their encoding: UTF-8 if they are valid as such, else Latin-1."""
-    content = file["content"]
-    try:
-        content.decode(UTF_8)
-    except UnicodeDecodeError:
-        return content, LATIN_1
-    return (content, LATIN_1) if file["encoding"] == LATIN_1 else (content.removeprefix(codecs.BOM_UTF8), UTF_8)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), unquoted)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))

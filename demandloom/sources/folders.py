@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Keeps each part of an export small enough to be opened, and to be read back as one value.
+MAX_RECORDS_PER_PART = 100_000
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +33,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern that matches ``path`` alone."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of the entries of a folder whose names match a pattern."""
+    system, location = _resolve(spark, f"{without_wildcards(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location)]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new path, and return that with its scheme."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
+    return qualified(spark, target)
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _resolve(spark, path)
@@ -71,9 +104,10 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed UTF-8 CSV parts in place of the earlier one."""
-    _replacing(rows, path).options(**CSV_DIALECT).csv(path)
+def save_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a folder of headed UTF-8 CSV parts in place of the earlier one. One task writes a ``single_file``."""
+    writer = _replacing(rows.coalesce(1) if single_file else rows, path)
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=0 if single_file else MAX_RECORDS_PER_PART).csv(path)
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.columns import CUSTOMER, KEYS, PRODUCT
-from demandloom.sources.csv_records import explode_records, read_chunks
+from demandloom.functions.evaluation import once
+from demandloom.sources.csv_records import explode_records, header_position, read_chunks
 from demandloom.sources.folders import CSV_DIALECT, require_path, save_csv
 
 # The file's columns in order: name in the library, header in the file and type.
@@ -22,9 +20,13 @@ COLUMNS = [
 ]
 
 
-def write_forecast_csv(forecast: DataFrame, path: str) -> None:
-    """Replace the export at ``path``: a folder of headed parts, ordered by product, customer and month."""
-    save_csv(forecast.orderBy(*KEYS, "month").select([F.col(name).alias(header) for name, header, _ in COLUMNS]), path)
+def write_forecast_csv(forecast: DataFrame, path: str, single_file: bool = False) -> None:
+    """Replace the export at ``path``: a folder of headed parts, ordered by product, customer and month.
+
+    With ``single_file`` the folder holds one CSV file, which suits a forecast that is to be opened by hand.
+    """
+    ordered = forecast.orderBy(*KEYS, "month")
+    save_csv(ordered.select([F.col(name).alias(header) for name, header, _ in COLUMNS]), path, single_file)
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -36,24 +38,22 @@ def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_forecast_files(files: DataFrame) -> DataFrame:
-    """One typed row per record of many saved forecast files, with or without a cluster column."""
+    """One typed row per record of many saved forecast files, with or without a cluster column.
+
+    A file that lacks any other column is an error.
+    """
 
     def typed(text: Column, kind: str) -> Column:
         if kind == "string":
-            return text
+            return F.coalesce(text, F.lit(""))
         filled = F.nullif(text, F.lit(""))
         # Spreadsheet tools write whole numbers as 2.0 once their column has a gap.
         return (filled.cast("double") if kind == "int" else filled).cast(kind)
 
-    records = explode_records(read_chunks(files, _column_picker, "array<string>"))
-    values = (typed(F.col("record")[at], kind).alias(name) for at, (name, _, kind) in enumerate(COLUMNS))
-    return records.select("file_id", "record_no", *values)
-
-
-def _column_picker(header: list[str]) -> Callable[[list[str]], list[str]]:
-    headers = [name for _, name, _ in COLUMNS]
-    absent = [name for name in headers[:-1] if name not in header]
-    if header and absent:
-        raise ValueError(f"A forecast file headed {','.join(header)} has no column {absent[0]}")
-    positions = [header.index(name) if name in header else math.inf for name in headers]
-    return lambda fields: [fields[at] if at < len(fields) else "" for at in positions]
+    headers = [header for _, header, _ in COLUMNS]
+    absent = F.get(F.array_except(F.lit(headers[:-1]), "header"), 0)
+    complaint = F.raise_error(F.format_string("The forecast file %s has no column %s", "file_name", absent))
+    positions = F.when((F.size("header") > 0) & absent.isNotNull(), complaint)
+    chunks = read_chunks(files).withColumn("at", once(positions.otherwise(F.array(*map(header_position, headers)))))
+    values = (typed(F.get("record", F.col("at")[n]), kind).alias(name) for n, (name, _, kind) in enumerate(COLUMNS))
+    return explode_records(chunks).select("file_id", "file_name", "record_no", *values)

@@ -3,43 +3,42 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.columns import CUSTOMER, KEYS, PRODUCT, has_both_names
+from demandloom.columns import KEYS, has_both_names
 from demandloom.functions.evaluation import once
-from demandloom.functions.months import LABEL_PATTERN, parse_month_label
+from demandloom.functions.months import parse_month_label
+from demandloom.functions.quantities import array_total, blank_as_zero
 from demandloom.operators.panel import sum_by_month
-from demandloom.runtime import materialize, task_count
-from demandloom.sources.csv_records import explode_records, read_chunks
+from demandloom.runtime import materialize, stage, task_count
+from demandloom.sources.csv_records import explode_records, header_position, read_chunks
 
 # Texts that mean "no value", in names as well as in month cells.
-MISSING_TOKENS = frozenset(["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"])
-DECIMAL_NUMBER = re.compile(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"]
+DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 ACCEPTED = "ok"
 
-# Up to this many ids of rejected files are broadcast; more are joined through a shuffle.
-MAX_BROADCAST_FILES = 1_000_000
-
-# In ``values`` a missing cell is null, and a cell that is no number is NaN with its text in ``words``.
-_RECORD = f"""struct<{PRODUCT}: string, {CUSTOMER}: string, width: int, values: array<double>,
-    words: array<struct<offset: int, text: string>>>"""
+# The faults of rejected files are broadcast up to about this size, and joined through a shuffle beyond it.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FAULT = 64
 
 
 @dataclass(frozen=True)
 class HistoryLayout:
-    """The headers of the name columns, and the positions (from 0) that may hold months."""
+    """The headers of the name columns, and the positions (from 0) that may hold months.
+
+    With ``max_months`` set to ``None``, every position from the first on may.
+    """
 
     product_header: str = "Producto_Descripcion"
     customer_header: str = "Cliente_Descripcion"
     first_month_position: int = 3
-    max_months: int = 81
+    max_months: int | None = 81
 
     @property
     def name_headers(self) -> list[str]:
@@ -47,26 +46,29 @@ class HistoryLayout:
 
 
 class HistoryUploads:
-    """A set of history files, parsed once. A file with any fault is rejected whole.
+    """A set of history files, parsed once into a table below ``folder``. A file with any fault is rejected whole.
 
     ``rejected_count`` counts those, and ``cut_count`` the files with months beyond the layout's positions.
     """
 
-    def __init__(self, files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> None:
+    def __init__(self, files: DataFrame, layout: HistoryLayout = HistoryLayout(), folder: str | None = None) -> None:
         self._files = files
         self._layout = layout
-        self._chunks = materialize(_parse(files, layout))
-        verdicts, is_rejected = materialize(_verdicts(self._chunks)), F.col("status") != ACCEPTED
-        self.rejected_count, self.cut_count = verdicts.select(F.count_if(is_rejected), F.count_if("is_cut")).first()
-        self._faults = verdicts.where(is_rejected)
-        ids = self._faults.select("file_id")
-        self._rejected_ids = F.broadcast(ids) if self.rejected_count <= MAX_BROADCAST_FILES else ids
+        self._chunks = stage(_parse(files, layout), folder)
+        self._verdicts, is_rejected = materialize(_verdicts(self._chunks)), F.col("status") != ACCEPTED
+        self.rejected_count, self.cut_count, self._month_positions, bad_value_bytes = self._verdicts.select(
+            F.count_if(is_rejected),
+            F.count_if("is_cut"),
+            F.zeroifnull(F.max(F.when(~is_rejected, F.col("month_positions")))),
+            F.zeroifnull(F.sum(F.octet_length("bad_value"))),
+        ).first()
+        faults = self._verdicts.where(is_rejected).select("file_id", F.col("status").alias("reason"), "bad_value")
+        is_small = self.rejected_count * _BYTES_PER_FAULT + bad_value_bytes <= MAX_BROADCAST_BYTES
+        self._faults = F.broadcast(faults) if is_small else faults
 
     def rejected(self) -> DataFrame:
-        """The rejected files as they came, with the ``reason`` and any ``bad_value``."""
-        reasons = self._faults.select("file_id", F.col("status").alias("reason"), "bad_value")
-        files = self._files if self.rejected_count else self._files.limit(0)
-        return files.join(self._rejected_ids, "file_id", "left_semi").join(reasons, "file_id")
+        """The rejected files as they came, each once, with the ``reason`` and any ``bad_value``."""
+        return (self._files if self.rejected_count else self._files.limit(0)).join(self._faults, "file_id")
 
     def cells(self) -> DataFrame:
         """Every cell in the month positions of the accepted files, with where it came from."""
@@ -90,13 +92,19 @@ class HistoryUploads:
         usable = self.cells().where(has_both_names() & F.col("month").isNotNull())
         return usable.select(*KEYS, "month", F.zeroifnull("qty").alias("qty"))
 
+    def record_totals(self, before: date) -> DataFrame:
+        """The ``total_qty`` in the months before a date of each record that has both names and such a month."""
+        counted = F.zip_with("months", "values", lambda month, qty: F.zeroifnull(F.when(month < before, qty)))
+        usable = self._records().where(has_both_names() & (F.array_min("months") < before))
+        return usable.withColumn("total_qty", once(array_total(counted))).select(*KEYS, "total_qty")
+
     def panel(self) -> DataFrame:
         """:meth:`demand` summed by series and month, with each cell's ``file_count`` and ``last_received``.
 
         Records are shuffled while still wide, which moves a tenth of the bytes that single cells would.
         Those with the same names and months are summed first, so a dominant series is not a burden.
         """
-        sums = ", ".join(f"sum(coalesce(get(values, {offset}), 0D))" for offset in range(self._layout.max_months))
+        sums = ", ".join(f"sum(coalesce(get(values, {offset}), 0D))" for offset in range(self._month_positions or 1))
         by_layout = self._records().where(has_both_names()).groupBy(*KEYS, "months")
         summed = by_layout.agg(
             F.expr(f"array({sums})").alias("sums"),
@@ -114,8 +122,32 @@ class HistoryUploads:
         file_count = F.sum(F.when(is_first, F.col("files")))
         return sum_by_month(cells, file_count.alias("file_count"), F.max("received_at").alias("last_received"))
 
+    def account(self) -> DataFrame:
+        """Per file, its ``status`` and, if accepted, its own ``panel_rows`` and where all its quantities went.
+
+        They are ``loaded_qty``, ``nameless_qty`` (the record lacks a name), ``overflow_qty`` (the month lies beyond
+        the layout's positions) or ``unlabelled_qty`` (the header is no month, or repeats an earlier one).
+        """
+
+        def total_of(role: str) -> Column:
+            cells = F.zip_with("roles", "values", lambda own, qty: F.when(own == role, blank_as_zero(qty)).otherwise(0))
+            return F.sum(array_total(cells)).alias(role)
+
+        months = F.size(F.array_distinct(F.array_compact("months"))).alias("month_count")
+        pairs = self._records().groupBy("file_id", *KEYS, months).agg(*map(total_of, ("month", "overflow", "other")))
+        measures = {
+            "panel_rows": F.when(has_both_names(), F.col("month_count")),
+            "loaded_qty": F.when(has_both_names(), F.col("month")),
+            "nameless_qty": F.when(~has_both_names(), F.col("month")),
+            "overflow_qty": F.col("overflow"),
+            "unlabelled_qty": F.col("other"),
+        }
+        sums = pairs.groupBy("file_id").agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        if_accepted = (F.when(F.col("status") == ACCEPTED, F.zeroifnull(name)).alias(name) for name in measures)
+        return self._verdicts.join(sums, "file_id", "left").select("file_id", "file_name", "status", *if_accepted)
+
     def _records(self) -> DataFrame:
-        accepted = self._chunks.join(self._rejected_ids, "file_id", "left_anti")
+        accepted = self._chunks.join(self._faults, "file_id", "left_anti") if self.rejected_count else self._chunks
         return explode_records(accepted).select("*", "record.*")
 
 
@@ -125,54 +157,61 @@ def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> Da
     The status is the first that applies of ``empty``, ``missing_key`` (no name column),
     ``long_record`` (more fields than the header), ``bad_number`` and ``ok``.
     """
-    return _verdicts(_parse(files, layout)).drop("is_cut")
+    return _verdicts(_parse(files, layout)).drop("is_cut", "month_positions")
+
 
+def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
+    """Chunks of records, with what the header says of each position from the first month on, and any faults.
 
-def _record_reader(layout: HistoryLayout, header: list[str]) -> Callable[[list[str]], tuple]:
-    name_positions = [header.index(name) if name in header else math.inf for name in layout.name_headers]
+    In a record's ``values`` a missing cell is null, and a cell that is no number is NaN.
+    """
+    header, first = F.col("header"), layout.first_month_position
+    month_limit = F.size(header) if layout.max_months is None else F.lit(layout.max_months)
 
-    # Quantities repeat, so most cells are a lookup.
-    @lru_cache(maxsize=2**14)
-    def number(cell: str) -> float | None:
-        if cell in MISSING_TOKENS:
-            return None
-        return float(cell) if DECIMAL_NUMBER.fullmatch(cell) else math.nan
+    def data_cells(fields: Column) -> Column:
+        return F.slice(fields, first + 1, F.size(fields))
 
-    def read(fields: list[str]) -> tuple:
-        names = (fields[at] if at < len(fields) and fields[at] not in MISSING_TOKENS else None for at in name_positions)
-        cells = fields[layout.first_month_position :][: layout.max_months]
-        values = list(map(number, cells))
-        words = [(at, cell) for at, cell in enumerate(cells) if values[at] is math.nan] if math.nan in values else []
-        return *names, len(fields), values, words
+    def role(label: Column, offset: Column) -> Column:
+        # A repeated header marks another measure, such as units invoiced, so only the first counts.
+        repeated = F.when(F.array_position(header, label) <= first + offset, "other")
+        unusable = repeated.when(label.isin(layout.name_headers), "name").when(parse_month_label(label).isNull(), "other")
+        return unusable.when(offset < month_limit, "month").otherwise("overflow")
 
-    return read
+    def month(label: Column, offset: Column) -> Column:
+        return F.when(F.col("roles")[offset] == "month", parse_month_label(label))
 
+    def number(cell: Column) -> Column:
+        return F.when(cell.rlike(DECIMAL_NUMBER), cell.cast("double")).when(~cell.isin(MISSING_TOKENS), math.nan)
 
-def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
-    """Chunks of records, with the header's ``labels`` and ``months`` and whatever faults the chunk shows."""
-    header, first = F.col("header"), layout.first_month_position
+    def record(fields: Column) -> Column:
+        names = (F.get(fields, header_position(name)) for name in layout.name_headers)
+        present = (F.when(~name.isin(MISSING_TOKENS), name).alias(key) for name, key in zip(names, KEYS))
+        return F.struct(*present, F.transform(data_cells(fields), number).alias("values"))
 
-    def month(label: Column, offset: Column) -> Column:
-        # A repeated header marks another measure, such as units invoiced, so only the first counts.
-        return F.when(F.array_position(header, label) == first + offset + 1, parse_month_label(label))
+    def first_bad_cell(fields: Column, values: Column) -> Column:
+        bad = F.filter(data_cells(fields), lambda _, at: F.isnan(values[at]) & F.get("months", at).isNotNull())
+        return F.when(F.array_contains(values, math.nan), F.get(bad, 0))
 
-    bad_cells = F.filter(F.flatten("records.words"), lambda word: F.get("months", word["offset"]).isNotNull())
-    beyond = F.array_except(F.slice(header, first + layout.max_months + 1, F.size(header)), "labels")
     findings = {
         "has_header": F.size(header) > 0,
-        "has_names": F.size(F.array_except(F.lit(layout.name_headers), header)) == 0,
-        "data_columns": F.greatest(F.size(header) - first, F.lit(0)),
+        "has_names": F.least(*map(header_position, layout.name_headers)) >= 0,
+        "data_columns": F.size("roles"),
+        "month_positions": F.size("months"),
         "month_columns": F.size(F.array_compact("months")),
-        "is_cut": F.exists(beyond, lambda label: label.rlike(LABEL_PATTERN)),
-        "has_long_record": F.array_max("records.width") > F.size(header),
-        "bad_value": F.get(bad_cells, 0)["text"],
+        "is_cut": F.array_contains("roles", "overflow"),
+        "record_count": F.size("fields"),
+        "has_long_record": F.exists("fields", lambda fields: F.size(fields) > F.size(header)),
+        "bad_value": F.get(F.array_compact(F.zip_with("fields", "records.values", first_bad_cell)), 0),
     }
     return (
-        read_chunks(files, partial(_record_reader, layout), _RECORD)
-        .withColumn("labels", F.slice(header, first + 1, layout.max_months))
+        read_chunks(files)
+        .withColumnRenamed("records", "fields")
+        .withColumn("roles", once(F.transform(data_cells(header), role)))
+        .withColumn("labels", F.slice(header, first + 1, month_limit))
         .withColumn("months", once(F.transform("labels", month)))
+        .withColumn("records", once(F.transform("fields", record)))
         .withColumns(findings)
-        .drop("header")
+        .drop("header", "fields")
     )
 
 
@@ -184,11 +223,11 @@ def _verdicts(chunks: DataFrame) -> DataFrame:
         .when(F.col("first_bad").isNotNull(), "bad_number")
         .otherwise(ACCEPTED)
     )
+    of_header = ["has_header", "has_names", "data_columns", "month_positions", "month_columns", "is_cut"]
     return (
-        chunks.groupBy("file_id", "file_name", "encoding", "has_header", "has_names", "data_columns", "month_columns")
+        chunks.groupBy("file_id", "file_name", "encoding", *of_header)
         .agg(
-            F.sum(F.size("records")).alias("record_count"),
-            F.bool_or("is_cut").alias("is_cut"),
+            F.sum("record_count").alias("record_count"),
             F.bool_or("has_long_record").alias("has_long_record"),
             F.min_by("bad_value", F.when(F.col("bad_value").isNotNull(), F.col("first_record"))).alias("first_bad"),
         )
@@ -202,5 +241,6 @@ def _verdicts(chunks: DataFrame) -> DataFrame:
             status.alias("status"),
             F.when(status == "bad_number", F.col("first_bad")).alias("bad_value"),
             "is_cut",
+            "month_positions",
         )
     )

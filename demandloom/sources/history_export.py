@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS
-from demandloom.functions.months import month_label
+from demandloom.functions.months import LABELLED_YEARS, month_label
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.sources.folders import save_csv
-from demandloom.sources.history_csv import HistoryLayout
+from demandloom.sources.history_csv import MISSING_TOKENS, HistoryLayout
 
+# Reads an export back whole, however many months it has.
+EXPORT_LAYOUT = HistoryLayout(max_months=None)
 
-def write_history_csv(matrix: SeriesMatrix, path: str) -> HistoryLayout:
-    """Replace the export at ``path`` by one record per series, and return the layout that reads it back."""
-    layout = HistoryLayout(max_months=max(len(matrix.months), HistoryLayout.max_months))
-    names = (F.col(key).alias(header) for key, header in zip(KEYS, layout.name_headers))
+
+def export_obstacle() -> Column:
+    """Why the layout cannot hold a cell, or null: a name would read back as missing, or the year as another."""
+    reserved = F.when(F.arrays_overlap(F.array(*KEYS), F.lit(MISSING_TOKENS)), "name_reads_as_missing")
+    return reserved.when(~F.year("month").between(LABELLED_YEARS[0], LABELLED_YEARS[-1]), "year_has_no_label")
+
+
+def write_history_csv(matrix: SeriesMatrix, path: str) -> None:
+    """Replace the export at ``path`` by one record per series. No cell may have an :func:`export_obstacle`."""
+    names = (F.col(key).alias(header) for key, header in zip(KEYS, EXPORT_LAYOUT.name_headers))
     cells = (F.expr(f"quantities[{at}] AS `{month_label(month)}`") for at, month in enumerate(matrix.months))
     save_csv(matrix.rows.select(*names, F.lit(None).cast("string").alias("Notas"), *cells), path)
-    return layout

@@ -45,11 +45,17 @@ def sheet_matrix(sheet: DataFrame) -> SeriesMatrix:
     return SeriesMatrix(sheet.where(has_both_names()).groupBy(KEYS).agg(sums), list(month_columns(sheet)))
 
 
+def row_totals(sheet: DataFrame, before: date = date.max, keep_nameless: bool = False) -> DataFrame:
+    """Each row's ``total_qty`` over the months before a date, without unpivoting it."""
+    total = F.aggregate("quantities", F.lit(0.0), lambda so_far, qty: so_far + blank_as_zero(qty))
+    rows = raw_rows(sheet).split(before).rows.where(has_both_names() | keep_nameless)
+    return rows.select(*KEYS, total.alias("total_qty"))
+
+
 def sheet_totals(sheet: DataFrame, keep_nameless: bool = False) -> DataFrame:
     """Each pair's ``total_qty`` over all months, and the ``row_count`` that it is spread over."""
-    row_total = F.aggregate("quantities", F.lit(0.0), lambda total, qty: total + blank_as_zero(qty))
-    rows = raw_rows(sheet).rows.where(has_both_names() | keep_nameless)
-    return rows.groupBy(KEYS).agg(F.sum(row_total).alias("total_qty"), F.count("*").alias("row_count"))
+    pairs = row_totals(sheet, keep_nameless=keep_nameless).groupBy(KEYS)
+    return pairs.agg(F.sum("total_qty").alias("total_qty"), F.count("*").alias("row_count"))
 
 
 def _each_month(sheet: DataFrame, template: str) -> Column:

@@ -7,16 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 _SERIES = "product_name string, customer_name string"
+_LINES = f"line_id bigint, {_SERIES}, ordered_at timestamp_ntz, booked_at timestamp_ntz, qty double"
 
 SCHEMAS = {
     "history_files": "file_id bigint, file_name string, received_at timestamp_ntz, content binary",
     "forecast_files": "file_id bigint, file_name string, content binary",
-    "order_lines": f"line_id bigint, {_SERIES}, ordered_at timestamp_ntz, booked_at timestamp_ntz, qty double",
+    "order_lines": _LINES,
+    "manual_lines": _LINES,
     "cell_revisions": f"revision_id bigint, {_SERIES}, month_label string, qty double, revised_at timestamp_ntz",
     "forecast_archive": f"run_month date, {_SERIES}, target_month date, forecast double, cluster_group int",
     "member_forecasts": f"run_month date, {_SERIES}, target_month date, model_name string, yhat double, failure string",
     "segment_labels": f"{_SERIES}, cluster_group int",
     "holiday_dates": "holiday_date date, country string, holiday_name string",
+    "supply_terms": "product_name string, lead_time_months int, service_level double",
 }
 
 # A stream works through a backlog in batches of this many input bytes per core.

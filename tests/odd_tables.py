@@ -15,6 +15,8 @@ NAMES = ["product_name", "customer_name"]
 NULLABLE = {
     "order_sheet": [*NAMES, "m2019_01", "m2024_12", "m2025_09"],
     "order_lines": [*NAMES, "ordered_at", "qty"],
+    "manual_lines": [*NAMES, "ordered_at", "qty"],
+    "supply_terms": [],
     "cell_revisions": [*NAMES, "month_label", "qty"],
     "forecast_archive": ["forecast", "cluster_group"],
     "member_forecasts": ["yhat", "failure"],
@@ -28,7 +30,8 @@ NULLABLE = {
     "customer": ["c_nationkey"],
     "nation": [],
 }
-UNIQUE_ROWS = {"segment_labels", "history_files", "forecast_files", "orders", "part", "customer", "nation"}
+UNIQUE_ROWS = {"segment_labels", "supply_terms", "history_files", "forecast_files"}
+UNIQUE_ROWS |= {"orders", "part", "customer", "nation"}
 
 AWKWARD_NAMES = ["", " ", "NA", "#1", 'a,"b"\\', "two\r\nlines", "\N{FULLWIDTH TILDE}", "\N{NUT AND BOLT}", "Ñu", "ñu "]
 

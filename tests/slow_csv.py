@@ -67,6 +67,22 @@ class HistoryFile:
             cells += [(number, at, *names, self.header[at], self.months[at], _number(record[at])) for at in self.months]
         return cells
 
+    def account(self) -> tuple:
+        """``status, panel_rows, loaded_qty, nameless_qty, overflow_qty, unlabelled_qty``."""
+        if (status := self.audit()[4]) != "ok":
+            return status, *[None] * 5
+        name_positions = [self.header.index(header) for header in NAME_HEADERS]
+        cells, sums = set(), dict.fromkeys(["loaded", "nameless", "overflow", "unlabelled"], 0.0)
+        for at, label in enumerate(self.header):
+            month = _month(label) if self.header.index(label) == at else None
+            for record in self.records if at >= 3 and at not in name_positions else []:
+                names = [record[position] for position in name_positions]
+                fate = "nameless" if MISSING & set(names) else "loaded"
+                fate = "unlabelled" if not month else "overflow" if at > 83 else fate
+                sums[fate] += _number(record[at]) or 0.0
+                cells |= {(*names, month)} if fate == "loaded" else set()
+        return status, len(cells), *sums.values()
+
 
 def panel(contents: Iterable[bytes]) -> dict[tuple[str, str, date], float]:
     sums = defaultdict(float)

@@ -1,19 +1,21 @@
 """Writing, reading and charting forecast files. The names in them are made up."""
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from demandloom.plans.loading import load_charts, load_saved_forecasts
+from demandloom.plans.loading import load_charts, load_saved_forecasts, report_on_export
 from demandloom.plans.publishing import publish_latest_run
 from demandloom.queries import files
-from demandloom.sources.forecast_csv import read_forecast_csv, write_forecast_csv
+from demandloom.sources.forecast_csv import parse_forecast_files, read_forecast_csv, write_forecast_csv
 from tests import slow_csv
 from tests.odd_tables import AWKWARD_NAMES
-from tests.support import assert_same_rows, frame, session_settings, uploads
+from tests.support import assert_same_rows, executed_plan, frame, session_settings, uploads
 
 SCHEMA = "month date, product_name string, customer_name string, forecast double, cluster_group int"
 HEADER = "Fecha,Producto_Descripcion,Cliente_Descripcion,Pronostico_Demanda,Cluster_Grupo"
@@ -58,7 +60,7 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "budget.xlsx").read_text() == "precious"
 
 
-@pytest.mark.parametrize("read", [read_forecast_csv, load_charts])
+@pytest.mark.parametrize("read", [read_forecast_csv, load_charts, report_on_export])
 def test_a_missing_results_path_is_named(spark, output, read):
     with pytest.raises(FileNotFoundError, match=f"forecast.* found at {output}"):
         read(spark, output)
@@ -110,3 +112,32 @@ def test_charts_go_by_appearance_and_not_by_volume(spark):
     labels = f"{product}\nCliente: X (Cluster 2)", "Grafica_0_\N{NUT AND BOLT}_bolt_M.png"
     expected = [(0, 1.0, *labels), (2, None, *labels)]
     assert_same_rows(charts.select("record_no", "forecast", "title", "chart_name"), expected)
+
+
+def test_an_export_is_one_forecast_in_one_part_or_in_four(spark, output, caplog):
+    reports = []
+    for single_file, parts in ((True, 1), (False, 4)):
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_forecast_csv(frame(spark, SCHEMA, ROWS), output, single_file)
+        written = list(Path(output).glob("part-*"))
+        assert len(written) == parts
+        with caplog.at_level(logging.INFO, "demandloom"):
+            reports.append(report_on_export(spark, str(written[0]) if single_file else output).toArrow())
+    assert_same_rows(*reports, tolerance=0)
+    assert f"Loaded {len(ROWS)} forecast records" in caplog.text
+
+    numbered = [(number, *row) for number, row in enumerate(sorted(ROWS, key=lambda row: (*row[1:3], row[0])))]
+    assert_same_rows(reports[0].drop_columns(["chart_no", "title", "chart_name"]), numbered, tolerance=0)
+    report = reports[0].sort_by("record_no")
+    assert report["chart_no"].to_pylist() == [number // 3 + 1 if number < 15 else None for number in range(len(ROWS))]
+    assert len(report["chart_name"].drop_null().unique()) == 5
+
+
+def test_saved_files_are_parsed_without_python_or_a_shuffle(spark):
+    plan = executed_plan(parse_forecast_files(uploads(spark, [f"{HEADER}\n2025-01-01,A,X,1,2".encode()])))
+    assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_a_saved_file_without_a_needed_column_is_named(spark):
+    with pytest.raises(SparkRuntimeException, match="0.csv has no column Cliente_Descripcion"):
+        parse_forecast_files(uploads(spark, [b"Fecha,Producto_Descripcion\n2025-01-01,A"])).collect()

@@ -3,6 +3,7 @@
 import logging
 from collections import defaultdict
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,8 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.columns import KEYS
-from demandloom.models import PerSeries, SeasonalNaive
+from demandloom.models import Additive, PerSeries, Sarima, SeasonalNaive
+from demandloom.plans.fingerprint import fingerprint
 from demandloom.plans.forecast_run import run_forecast
 from demandloom.plans.full_run import FullRun
 from demandloom.queries import forecasts, panels, segments
@@ -99,6 +101,28 @@ def test_failures_are_reported_and_the_first_rows_previewed(spark, output, caplo
     assert "2019-06-01 | a | X | 3.0" in caplog.text and "2019-07-01" not in caplog.text
 
 
+def test_fits_that_run_out_of_steps_are_reported(spark, output, caplog):
+    panel = matrix_of(spark, [[5] * 40, *np.random.default_rng(0).poisson(9, (2, 40))]).panel()
+    run_forecast(panel, output, models={"a": Additive(max_steps=1), "b": Sarima(max_steps=1), "c": Sarima()})
+    assert [f"Model {name} reached its step limit on 2 series" in caplog.text for name in "abc"] == [True, True, False]
+
+
+def test_too_many_months_to_cluster_do_not_stop_the_forecast(spark, output):
+    panel = matrix_of(spark, [[level] * 1300 for level in range(4)], first=date(1900, 1, 1)).panel()
+    forecast = run_forecast(panel, output, ForecastSettings(horizon=1), models={"naive": PerSeries(SeasonalNaive)})
+    assert_same_rows(forecast.select("forecast", "cluster_group"), [(float(level), None) for level in range(4)])
+
+
+def test_the_main_job_takes_few_spark_jobs(spark, small):
+    context = spark.sparkContext
+    context.setJobGroup("main job", "counted")
+    try:
+        forecasts.demand_forecast(spark, small)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("main job")) <= 35
+
+
 def test_the_command_line_from_csv_to_charts(spark, tmp_path, output):
     lines = ["item,Cliente_Descripcion,,23-Jan,23-Feb,23-Mar", *(f"p{n},c{n},,{n},{n},{n}" for n in range(12))]
     (tmp_path / "history.csv").write_text("\n".join(lines))
@@ -112,6 +136,9 @@ def test_the_command_line_from_csv_to_charts(spark, tmp_path, output):
     main(["audit", str(tmp_path / "history.csv"), f"{output}/audit"])
     assert_same_rows(spark.read.parquet(f"{output}/audit").select("record_count", "status"), [(12, "missing_key")])
 
+    main(["load", str(tmp_path / "history.csv"), output, "--product-header", "item", "--max-months", "all"])
+    assert_same_rows(spark.read.parquet(f"{output}/account").select("panel_rows", "loaded_qty"), [(36, 198.0)])
+
     main(["charts", f"{output}/forecast_csv", f"{output}/charts", "--count", "3"])
     assert set(by_series(spark.read.parquet(f"{output}/charts")).index) == {("p0", "c0"), ("p1", "c1"), ("p10", "c10")}
 
@@ -183,3 +210,28 @@ class TestFullRun:
         FullRun(matrix, models, output, chunks=2).fit(max_chunks=0)
         with pytest.raises(ValueError, match="other months, models or settings"):
             FullRun(matrix, models, output, chunks=3).fit()
+
+    @pytest.mark.parametrize(
+        ("first", "other"),
+        [
+            (Sarima, lambda: Sarima(order=(0, 1, 1))),
+            (lambda: Additive({"fair": [date(2019, 1, 1)]}), lambda: Additive({"fair": [date(2019, 2, 1)]})),
+        ],
+    )
+    def test_other_parameters_or_holidays_cannot_join_a_run(self, spark, output, first, other):
+        matrix = matrix_of(spark, [[1] * 12])
+        for _ in range(2):
+            FullRun(matrix, {"model": first()}, output).fit(max_chunks=0)
+        with pytest.raises(ValueError, match="other months, models or settings"):
+            FullRun(matrix, {"model": other()}, output).fit()
+
+    def test_the_parameters_of_a_users_own_model_are_told_apart(self):
+        class Weighted:
+            def __init__(self, weight):
+                self.weights = np.full(5000, 1.0)
+                self.weights[2500] = weight
+
+        def variants(weight):
+            return [Weighted(weight), PerSeries(partial(Weighted, weight)), PerSeries(lambda: Weighted(weight))]
+
+        assert len({fingerprint(model) for weight in (1, 2, 1) for model in variants(weight)}) == 6

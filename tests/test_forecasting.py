@@ -6,8 +6,15 @@ from datetime import date
 import numpy as np
 import pytest
 
-from demandloom.models import Additive, Forest, PerSeries, Sarima
-from demandloom.operators.forecasting import ensemble_forecast, fit_models, member_predictions, model_failures
+from demandloom.models import Additive, Forest, LikelihoodSarima, PerSeries, Sarima
+from demandloom.operators.forecasting import (
+    ensemble_forecast,
+    fit_models,
+    member_predictions,
+    model_failures,
+    predict_or_fail,
+)
+from demandloom.operators.model_insight import choose_arima_terms, fit_arima_by_likelihood
 from demandloom.operators.panel import to_histories
 from demandloom.operators.pooling import forecast_pooled
 from demandloom.operators.uncertainty import PERCENTILES, demand_distribution
@@ -60,6 +67,29 @@ def test_a_failure_stays_with_its_series_and_every_fit_is_fresh(spark):
     assert by_series(member_predictions(fitted))["yhat"].tolist() == np.repeat([0, *range(30)], 2).tolist()
 
 
+def test_one_failure_does_not_refit_its_block_singly():
+    calls = []
+
+    class Picky:
+        def fit(self, months, quantities):
+            calls.append(quantities)
+            assert quantities.all()
+
+        def predict(self, future):
+            return [1.0]
+
+        def forecast(self, months, quantities, future):
+            self.fit(months, quantities)
+            return np.ones(len(quantities))
+
+    block = np.arange(-700, 324)[:, None]
+    for model, fits in ((Picky(), 21), (PerSeries(Picky), 1024)):
+        calls.clear()
+        outcome = predict_or_fail(model, SHEET_MONTHS[:1], block, horizon=1)
+        assert len(calls) == fits and np.flatnonzero(outcome.failure).tolist() == [700]
+        assert np.array_equal(outcome.yhat, block != 0)
+
+
 def test_each_series_is_fitted_to_its_own_months(spark, small):
     cells = {"single": {date(1995, 1, 1): 9.0}, "apart": {date(2020, 1, 1): 6.0, date(2068, 12, 1): 6.0}}
     rows = [(name, "c", month, qty) for name in cells for month, qty in cells[name].items()]
@@ -117,6 +147,21 @@ def test_order_search_is_consistent_and_near_the_grid_optimum(spark, odd):
     assert np.quantile(excess, 0.95) < 0.1
 
 
+def test_order_search_fits_nothing_to_an_exact_schedule_in_tenths(spark):
+    schedule = [0.1 * time + 0.7 * (time % 12) for time in range(81)]
+    assert_same_rows(choose_arima_terms(matrix_of(spark, [schedule])), [("p000", "c", *[None] * 4, 0.0, None, 0.0)])
+
+
+def test_likelihood_fits_show_and_count_how_they_ended(spark, caplog):
+    noisy = np.random.default_rng(0).poisson(20, 81)
+    matrix = matrix_of(spark, [np.arange(81) / 10, noisy, noisy * 1e300])
+    result = by_series(fit_arima_by_likelihood(matrix, LikelihoodSarima(max_steps=1), horizon=2))
+    assert result["status"].tolist() == ["exact", "stopped", "failed"]
+    assert result.loc[:, "ar":"log_likelihood"].notna().sum(axis=1).tolist() == [0, 6, 0]
+    np.testing.assert_allclose(result["yhat"].iloc[[0, 2]].tolist(), [[8.1, 8.2], [0, 0]])
+    assert "1 ARIMA fits failed and 1 stopped" in caplog.text
+
+
 class TestPooledForecast:
     def test_beats_last_years_demand(self, spark, medium):
         result, values = by_series(forecasts.pooled_forecast(spark, medium), "month"), sheet_values(medium).to_numpy()
@@ -142,6 +187,9 @@ class TestDemandDistribution:
         earlier = load_matrix(spark, medium).split(date(2024, 10, 1))
         result = by_series(demand_distribution(earlier, load_ensemble(spark, medium)), "month")
         actual = np.maximum(sheet_values(medium).to_numpy()[:, -12:], 0)
+        known = (sheet_values(medium).to_numpy()[:, :-12] > 0).any(axis=1)
+        assert np.array_equal(result["has_history"], known.repeat(12))
+        result, actual = result[result["has_history"]], actual[known]
         for prefix, demand in (("", actual.ravel()), ("cumulative_", actual.cumsum(axis=1).ravel())):
             for level in (10, 50, 90, 95):
                 bound = result[f"{prefix}p{level}"].to_numpy()
@@ -149,15 +197,23 @@ class TestDemandDistribution:
 
     def test_is_ordered_and_gives_the_safety_stock(self, spark, odd):
         result = by_series(forecasts.ensemble_demand_distribution(spark, odd), "month")
+        ensemble = ensemble_forecast(fit_models(load_matrix(spark, odd).histories(), load_ensemble(spark, odd)))
+        np.testing.assert_allclose(result["forecast"], by_series(ensemble, "month")["forecast"], atol=1e-8)
+        known = (sheet_values(odd).to_numpy() > 0).any(axis=1)
+        result = result[known.repeat(12)]
         monthly = result[[f"p{level:02d}" for level in PERCENTILES]].to_numpy()
         totals = result[[f"cumulative_p{level:02d}" for level in PERCENTILES]].to_numpy()
         assert (np.diff(monthly) >= 0).all() and (np.diff(totals) >= 0).all()
         assert (0 <= monthly).all() and (monthly <= totals).all()
-        assert (np.diff(totals.reshape(len(sheet_values(odd)), 12, -1), axis=1) >= 0).all()
+        assert (np.diff(totals.reshape(known.sum(), 12, -1), axis=1) >= 0).all()
         stock = np.maximum(result["cumulative_p95"] - result["cumulative_forecast"], 0)
         np.testing.assert_allclose(result["safety_stock"], stock, atol=1e-8)
-        ensemble = ensemble_forecast(fit_models(load_matrix(spark, odd).histories(), load_ensemble(spark, odd)))
-        np.testing.assert_allclose(result["forecast"], by_series(ensemble, "month")["forecast"], atol=1e-8)
+
+    def test_nothing_is_claimed_of_a_series_that_never_ordered(self, spark):
+        result = demand_distribution(matrix_of(spark, [[0] * 60, [4] * 60]), {"model": always(4)}).where("lead_months = 1")
+        claims = result.select("has_history", "p05", "cumulative_p99", "safety_stock")
+        assert_same_rows(claims.where("NOT has_history"), [(False, None, None, None)])
+        assert claims.dropna().count() == 1
 
     def test_counts_failed_models(self, spark):
         result = demand_distribution(matrix_of(spark, [[4] * 60]), {"sound": always(4), "broken": always(None)})

@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import re
 from datetime import date
 from unittest import mock
 
@@ -12,15 +13,16 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from demandloom.functions.months import parse_month_label
-from demandloom.plans.loading import load_panel
+from demandloom.functions.months import month_range, parse_month_label
+from demandloom.plans.loading import export_history, load_and_account, load_panel
 from demandloom.queries import files
 from demandloom.runtime import task_count
 from demandloom.sources import csv_records, folders
-from demandloom.sources.csv_folder import read_folder
+from demandloom.sources.csv_folder import read_files, stream_folder
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
+from demandloom.streaming import HistoryPanel
 from tests import slow_csv
-from tests.support import assert_same_rows, frame, session_settings, uploads
+from tests.support import assert_same_rows, executed_plan, frame, uploads
 
 HEADER = "Producto_Descripcion,Cliente_Descripcion,Extra"
 DIRTY = f"""{HEADER},23-Jan,23-Feb,23-Mar,23-Abr,23-May,Total
@@ -46,7 +48,9 @@ def assert_read_like_python(rows, contents):
     """``contents`` maps each file id in ``rows`` to its bytes."""
     parsed = {file_id: slow_csv.HistoryFile(content) for file_id, content in contents.items()}
     assert_same_rows(audit_files(rows).drop("file_name"), [(key, *one.audit()) for key, one in parsed.items()])
-    assert_same_rows(HistoryUploads(rows).cells(), [(key, *cell) for key in parsed for cell in parsed[key].cells()])
+    loaded = HistoryUploads(rows)
+    assert_same_rows(loaded.cells(), [(key, *cell) for key in parsed for cell in parsed[key].cells()])
+    assert_same_rows(loaded.account().drop("file_name"), [(key, *one.account()) for key, one in parsed.items()])
 
 
 def test_month_labels(spark):
@@ -107,15 +111,15 @@ def csv_files(draw):
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(contents=st.lists(csv_files(), min_size=25, max_size=25))
 def test_generated_files_are_read_like_python_reads_them(spark, contents):
-    # The larger half of the files is cut into pieces of two records.
-    with mock.patch.multiple(csv_records, MAX_UNCUT_BYTES=sorted(map(len, contents))[12], RECORDS_PER_CHUNK=2):
+    # Files are cut into chunks of two records, and those of the larger half are dealt out.
+    with mock.patch.multiple(csv_records, MAX_UNSPREAD_BYTES=sorted(map(len, contents))[12], RECORDS_PER_CHUNK=2):
         assert_read_like_python(uploads(spark, contents), dict(enumerate(contents)))
 
 
 def test_a_dominant_file_is_read_by_all_tasks(spark):
     content = f"{HEADER},23-Jan\n".encode() + f"p,c,{'x' * 50},1\n".encode() * 100_000 + b"\xf1,c,,1"
     rows = uploads(spark, [content])
-    chunks = csv_records.read_chunks(rows, lambda header: len, "int")
+    chunks = csv_records.read_chunks(rows)
     assert chunks.select(F.spark_partition_id()).distinct().count() == task_count(spark)
     assert_same_rows(HistoryUploads(rows).panel().select("product_name", "qty"), [("p", 100_000.0), ("ñ", 1.0)])
 
@@ -134,6 +138,30 @@ def test_the_queries_match_python_on_the_uploads(spark, medium):
     assert_same_rows(files.unpivot_history(spark, medium), cells)
     panel = [(*cell, qty) for cell, qty in slow_csv.panel(contents.values()).items()]
     assert_same_rows(files.prepare_demand(spark, medium), panel)
+    assert_same_rows(files.named_history_load(spark, medium), [(key, *one.account()) for key, one in parsed.items()])
+
+
+def test_small_files_are_parsed_in_the_tasks_that_scan_them(spark, small):
+    plan = executed_plan(files.history_file_audit(spark, small))
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
+
+
+def test_every_quantity_is_accounted_for(spark, output):
+    header = "a,b,Producto_Descripcion,23-Jan,Cliente_Descripcion,23-JAN,23-Jan,23-Feb,Total"
+    content = f"{header}\n9,9,p,1,500,2,4,8,16\n,,p,-0.5,500,,x,x\n,,NA,32,500,,64,128".encode()
+    account = load_and_account(spark, uploads(spark, [content, HEADER.encode(), b""]), output, HistoryLayout(max_months=4))
+    expected = [(0, "ok", 1, 2.5, 32.0, 136.0, 84.0), (1, "ok", 0, *[0.0] * 4), (2, "empty", *[None] * 5)]
+    assert_same_rows(account.drop("file_name"), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/panel"), [("p", "500", date(2023, 1, 1), 2.5)])
+
+
+def test_an_export_of_90_months_loads_whole_and_nothing_is_lost(spark, output, caplog):
+    held = [("p", 'a "c"\n', month, 1.0) for month in month_range(date(2018, 1, 1), date(2025, 6, 1))]
+    unfit = [("NA", "c", date(2020, 1, 1), 2.0), ("p", "", date(2020, 1, 1), 4.0), ("p", "c", date(1900, 1, 1), 8.0)]
+    lines = frame(spark, "product_name string, customer_name string, month date, qty double", held + unfit)
+    assert_same_rows(export_history(lines, output).drop("reason"), unfit)
+    assert "Set aside 2 cells with 6 units (name_reads_as_missing)" in caplog.text
+    assert_same_rows(load_panel(spark, f"{output}/history_csv", output, HistoryLayout(max_months=None)), held)
 
 
 class TestFolders:
@@ -143,8 +171,10 @@ class TestFolders:
         (folder / "north" / "pedidos 100% a+b.CSV").write_bytes(DIRTY.encode("latin-1"))
         (folder / "no bytes.csv").write_bytes(b"")
         (folder / "notes.txt").write_text("not a history")
+        (folder / "north" / "_draft.csv").write_text(DIRTY)
         with caplog.at_level(logging.INFO, "demandloom"):
             assert_same_rows(load_panel(spark, str(folder), output), DIRTY_PANEL)
+        assert re.search("Skipped 2 files .*north/_draft.csv, .*notes.txt", caplog.text)
         assert "Stored 12 panel rows" in caplog.text
         quarantined = spark.read.parquet(f"{output}/quarantine").select("file_name", "reason")
         assert_same_rows(quarantined, [(str(folder / "no bytes.csv"), "empty")])
@@ -155,30 +185,62 @@ class TestFolders:
         assert_same_rows(load_panel(spark, str(tmp_path / "one.csv"), output), DIRTY_PANEL)
         assert spark.read.parquet(f"{output}/quarantine").isEmpty()
 
-    def test_a_missing_path_is_named(self, spark, tmp_path, output):
-        with pytest.raises(FileNotFoundError, match="No order history found at .*nowhere"):
-            load_panel(spark, str(tmp_path / "nowhere"), output)
+    def test_named_files_load_whatever_they_are_called(self, spark, tmp_path, output):
+        contents = dict.fromkeys(["h.txt", "plain", "_draft.csv", ".hidden", "a[1]{x}* 5%.csv"], DIRTY) | {"_none": ""}
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content.encode())
+        account = load_and_account(spark, [str(tmp_path / name) for name in [*contents, "h.txt"]], output)
+        expected = [(str(tmp_path / name), 34.0 if content else None) for name, content in contents.items()]
+        assert_same_rows(account.select("file_name", "loaded_qty"), expected)
+        assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("file_name"), [(str(tmp_path / "_none"),)])
+
+    def test_finding_nothing_or_a_file_twice_is_an_error_before_any_output_is_replaced(self, spark, tmp_path, output):
+        sound, folder = tmp_path / "all" / "one.csv", tmp_path / "all" / "other"
+        folder.mkdir(parents=True)
+        for path in (sound, folder / "one.txt"):
+            path.write_bytes(DIRTY.encode())
+        load_panel(spark, str(sound), output)
+        for paths in (str(tmp_path / "nowhere"), [str(sound), str(tmp_path / "nowhere")], str(folder), []):
+            with pytest.raises(FileNotFoundError, match="No order history (found at .*(nowhere|other)|was named)"):
+                load_panel(spark, paths, output)
+        with pytest.raises(ValueError, match="would count twice"):
+            load_panel(spark, [str(sound), str(sound.parent)], output)
+        assert_same_rows(spark.read.parquet(f"{output}/panel"), DIRTY_PANEL)
 
     def test_names_that_spark_would_skip_are_an_error(self, spark, tmp_path, monkeypatch):
         (tmp_path / "Históricos.csv").write_bytes(DIRTY.encode())
         monkeypatch.setattr(folders, "_file_name_encoding", lambda _: "US-ASCII")
         with pytest.raises(ValueError, match="cannot see .*Históricos.csv"):
-            read_folder(spark, str(tmp_path))
+            read_files(spark, str(tmp_path))
 
-    def test_large_files_are_read_in_pieces_with_the_same_result(self, spark, tmp_path):
-        count = csv_records.RECORDS_PER_CHUNK + 500
-        body = "".join(f'"p{n % 7}\r\n\n""é""",c{n},,{n}\r\n' + "\r\n" * (n % 50 == 0) for n in range(count))
-        sound = f"{HEADER},23-Jan\r\n{body}"
+    @pytest.mark.parametrize(("unspread_bytes", "chunk"), [(2**20, 1024), (1000, 7)])
+    def test_one_grammar_for_every_source_however_files_are_cut(self, spark, tmp_path, output, unspread_bytes, chunk):
+        body = "".join(f'"p{n % 7}\r\n\n""é""",c{n},,{n}\r\n' + "\r\n" * (n % 50 == 0) for n in range(1500))
+        sound, inches = f"{HEADER},23-Jan\r\n{body}", 'Tubo 1/2" acero,c,,1\n'
         by_name = {
             "sound.csv": f"\r\n{sound}".encode("utf-8-sig"),
             "latin_at_the_end.csv": sound.encode() + b"\xf1,c,,1",
             "bad_at_the_end.csv": f"{sound}a,b,,s/d".encode(),
+            "one_inch_mark.csv": f"{HEADER},23-Jan\n{inches}{body}".encode(),
+            "two_inch_marks.csv": f"{HEADER},23-Jan\n{inches}{body}{inches}".encode(),
+            "inch_mark_in_the_header.csv": f'{HEADER} 3",23-Jan\n{body}'.encode(),
             "small.csv": DIRTY.encode(),
         }
+        folder = tmp_path / "in"
+        folder.mkdir()
         for name, content in by_name.items():
-            (tmp_path / name).write_bytes(content)
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20001"}):
-            rows = read_folder(spark, str(tmp_path), max_whole_bytes=1000)
-        sizes = rows.select("file_id", "file_name", F.length("content")).collect()
-        assert max(size for _, _, size in sizes) < len(sound)
-        assert_read_like_python(rows, {file_id: by_name[name.rpartition("/")[2]] for file_id, name, _ in sizes})
+            (folder / name).write_bytes(content)
+        panel = [(*cell, qty) for cell, qty in slow_csv.panel(by_name.values()).items()]
+        assert ('Tubo 1/2" acero', "c", date(2023, 1, 1), 3.0) in panel
+        quarantine = [(by_name["bad_at_the_end.csv"], "bad_number")]
+
+        with mock.patch.multiple(csv_records, MAX_UNSPREAD_BYTES=unspread_bytes, RECORDS_PER_CHUNK=chunk):
+            rows = read_files(spark, str(folder))
+            names = rows.select("file_id", "file_name").collect()
+            assert_read_like_python(rows, {file_id: by_name[name.rpartition("/")[2]] for file_id, name in names})
+            for source in (str(folder), uploads(spark, list(by_name.values()))):
+                assert_same_rows(load_panel(spark, source, output), panel)
+                assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("content", "reason"), quarantine)
+            job = HistoryPanel(spark, str(tmp_path / "stream"))
+            assert_same_rows(job.catch_up(stream_folder(spark, str(folder))).drop("file_count", "last_received"), panel)
+            assert_same_rows(job.quarantine.read().select("content", "reason"), quarantine)

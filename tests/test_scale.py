@@ -119,6 +119,16 @@ def test_long_top_lists_are_joined_with_the_same_result(spark, odd, monkeypatch)
     assert_same_rows(joined, listed)
 
 
+@pytest.mark.parametrize("count", [selection.MAX_LISTED_NAMES, 5000])
+def test_no_task_sorts_all_names_for_a_top_list(spark, count):
+    totals = spark.range(6000, numPartitions=4).selectExpr("string(id < 0) dimension", "string(id) name", "-id total_qty")
+    leaders = selection.leading_names(totals, count)
+    plan = executed_plan(leaders)
+    by_dimension_alone = re.search(r"windowspecdefinition\(dimension#\d+, total_qty", plan)
+    assert re.search("WindowGroupLimit.*Partial", plan) if count < 5000 else not by_dimension_alone
+    assert_same_rows(leaders.select("name", "rank"), [(str(number), number + 1) for number in range(count)])
+
+
 def test_adaptive_execution_splits_a_dominant_order(spark, small):
     others = [read_table(spark, small, name) for name in ("orders", "part", "customer", "nation")]
     lineitem = spark.range(60_000, numPartitions=8).selectExpr("1L l_orderkey", "1L l_partkey", "rand(1) l_quantity")
