@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.runtime import SHUFFLE_WIDTH, persisted, task_count
+from demandloom.sources.folders import entries
 
 log = logging.getLogger(__name__)
 
@@ -51,18 +52,31 @@ class StreamJob(ABC):
         """The current result."""
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the stream; ``trigger`` is passed to Spark, as in ``processingTime="5 minutes"``."""
+        """Start the stream; ``trigger`` is passed to Spark, as in ``processingTime="5 minutes"``.
+
+        The tables can be read from then on, even if nothing has arrived yet.
+        """
+        self._create_tables(feed)
+        return self._run(feed, trigger)
+
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        """Take in all that has arrived, if anything, stop, and return the current result."""
+        self._run(feed, {"availableNow": True}).awaitTermination()
+        self._create_tables(feed)
+        return self.read()
+
+    def _create_tables(self, feed: DataFrame) -> None:
+        """Store an empty batch, unless the stream has ever begun a real one."""
+        if not entries(self.spark, f"{self.folder}/checkpoint/offsets"):
+            self.store(self.spark.createDataFrame([], self.prepare(feed).schema).limit(0), "start")
+
+    def _run(self, feed: DataFrame, trigger: Mapping[str, object]) -> StreamingQuery:
         writer = self.prepare(feed).writeStream.foreachBatch(self._take)
         if trigger:
             writer = writer.trigger(**trigger)
         with _session_defaults(feed.sparkSession, STATE_STORE_DEFAULTS | {SHUFFLE_WIDTH: str(task_count(self.spark))}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Take in all that has arrived, stop, and return the current result."""
-        self.start(feed, availableNow=True).awaitTermination()
-        return self.read()
-
     def _take(self, batch: DataFrame, number: int) -> None:
         with persisted(batch):
             # Counting also commits the batch's state if all its writes turn out to be done already.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.panel import CELL, sum_by_month
 from demandloom.operators.revisions import latest_per_cell, unusable_revisions, usable_revisions
+from demandloom.runtime import scratch_folder
 from demandloom.sources.batch_tables import BatchTable, KeyedTable
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads
 from demandloom.streaming.job import StreamJob
@@ -22,9 +23,10 @@ class HistoryPanel(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, name: str) -> None:
-        uploads = HistoryUploads(batch, self.layout)
-        self.quarantine.append(uploads.rejected(), name)
-        self.panel.upsert(uploads.panel(), name, is_combined=True)
+        with scratch_folder(self.spark, "history-batch") as folder:
+            uploads = HistoryUploads(batch, self.layout, folder)
+            self.quarantine.append(uploads.rejected(), name)
+            self.panel.upsert(uploads.panel(), name, is_combined=True)
 
     def read(self) -> DataFrame:
         return self.panel.read()

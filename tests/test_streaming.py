@@ -1,6 +1,7 @@
 """Each stream is fed in shuffled deliveries, crashed after storing a batch, and restarted."""
 
 from collections import defaultdict
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -24,7 +25,7 @@ from demandloom.streaming import (
 )
 from demandloom.streaming.job import STATE_STORE_DEFAULTS
 from tests import slow_csv
-from tests.support import arrow_table, assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, run_sql
 
 
 @pytest.fixture
@@ -129,3 +130,30 @@ def test_history_files_arriving_in_a_folder(spark, tmp_path, output):
         panel = job.catch_up(stream_folder(spark, str(inbox)))
     assert_same_rows(panel.select("qty", "file_count"), [(5.0, 2)])
     assert_same_rows(job.quarantine.read().select("file_name", "reason"), [(str(inbox / "1.csv"), "bad_number")])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (MonthlyDemand, "order_lines"),
+        (MonthClose, "order_lines"),
+        (TopSeries, "order_lines"),
+        (LatestRevisions, "cell_revisions"),
+        (HistoryPanel, "history_files"),
+    ],
+)
+def test_an_empty_feed_folder_gives_no_rows(spark, tmp_path, output, job, table):
+    (tmp_path / f"{table}.parquet").mkdir()
+    assert job(spark, output).catch_up(stream_table(spark, str(tmp_path), table)).isEmpty()
+
+
+def test_a_plan_is_shown_before_any_order_arrives(spark, tmp_path, output, deliver):
+    cell, moment = ("p", "c", date(2025, 1, 1)), datetime(2025, 1, 15)
+    plan = frame(spark, "product_name string, customer_name string, month date, forecast double", [(*cell, 5.0)])
+    (tmp_path / "feed" / "order_lines.parquet").mkdir(parents=True)
+    job, feed = ForecastConsumption(spark, output, plan), stream_table(spark, str(tmp_path / "feed"), "order_lines")
+    job.start(feed).stop()
+    for result in (job.read(), job.catch_up(feed)):
+        assert_same_rows(result, [(*cell, 5.0, 0.0, 5.0, False)])
+    orders = arrow_table("order_lines", [(1, "p", "c", moment, moment, 6.0)])
+    assert_same_rows(job.catch_up(deliver("order_lines", orders)), [(*cell, 5.0, 6.0, 0.0, True)])
