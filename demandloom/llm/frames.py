@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.runtime import task_count, work_folder
+from demandloom.runtime import scratch_folder, stage, task_count
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -25,19 +24,13 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     A stored step survives the loss of executors, and its readers scan only the columns that they need.
     The tables lie in a new folder, which is removed when the block ends.
     """
-    folder, numbers = work_folder(spark, job), count()
+    with scratch_folder(spark, job) as folder:
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        with _dropping_used_shuffles(spark):
-            rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
+        def store(rows: DataFrame) -> DataFrame:
+            with _dropping_used_shuffles(spark):
+                return stage(rows, folder)
 
-    try:
         yield store
-    finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 @contextmanager

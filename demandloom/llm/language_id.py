@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import Ragged, ranges, text_slices
@@ -164,5 +164,5 @@ def count_phrases(texts: Ragged, automata: list[Automaton]) -> np.ndarray:
     return np.array(counts)
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")

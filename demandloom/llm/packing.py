@@ -14,7 +14,7 @@ from demandloom.llm.frames import on_all_cores
 from demandloom.llm.pack_plan import Run, plan_runs
 from demandloom.llm.tokenizing import BATCH_BYTES, SharedTokenizer
 from demandloom.operators.ordering import with_running_totals
-from demandloom.runtime import work_folder
+from demandloom.runtime import stage
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -50,12 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and have no gaps. The new columns replace input columns of the same names.
     A length that is null or outside 1 to ``capacity`` is refused. No rows give no rows.
     """
-    spark = pieces.sparkSession
-    path = work_folder(spark, "pieces")
-    numbered = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.monotonically_increasing_id())
-    numbered.write.parquet(path)
-    stored = spark.read.schema(numbered.schema).parquet(path)
-
+    # Until the pieces are placed, sequence_id tells the rows apart.
+    stored = stage(pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.monotonically_increasing_id()))
     keys = stored.select(F.col("sequence_id").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("draw"))
     ranked = with_running_totals(keys, ["length"], ["draw", "row"], {"count": F.lit(1)})
     index = F.col("running_count") - 1 - F.col("first_piece")
