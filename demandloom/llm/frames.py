@@ -58,7 +58,7 @@ def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a table that has too few files to keep half of the cores busy."""
     spark = rows.sparkSession
-    if 0 < 2 * len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+    if 0 < 2 * len(rows._jdf.inputFiles()) < spark.sparkContext.defaultParallelism:
         return rows.repartition(task_count(spark))
     return rows
 

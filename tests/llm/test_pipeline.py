@@ -59,7 +59,7 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_clean_documents_alone(s
         results[name] = docs.collect()
         assert docs.columns == corpus_pipeline.COLUMNS or name == "sequence_packing"
 
-    assert {row.doc_id for row in results["language_id"]} == {*range(20), 22, 23, 24, 25}
+    assert {row.doc_id for row in results["language_id"]} == {None, *range(20), 22, 23, 24, 25}
     assert sorted(row.doc_id for row in results["jaccard_join"]) == [*range(20), 24, 25]
     remaining = [(*row, len(row[1])) for row in (*clean, (24, f"{own} ", "north", "b"))]
     assert_same_rows(results["substring_dedup"], remaining)
