@@ -11,6 +11,8 @@ import numpy as np
 # Beyond this many patterns, only every so-manieth length is tried as the shortest of three.
 MAX_PATTERNS = 500_000
 
+# Patterns that take all they can may leave only awkward pieces, so smaller shares of the counts are tried as well.
+_SHARES = (1, 0.99, 0.97, 0.94, 0.9, 0.8)
 _PRICING_ROUNDS = 12
 _STEPS_PER_ROUND = 150
 
@@ -32,6 +34,14 @@ def plan_runs(histogram: np.ndarray) -> list[Run]:
     as the pieces last, and the pieces left over are packed best-fit, longest first.
     """
     patterns, repeats = fit_repeats(exact_patterns(histogram), histogram)
+    return min((_rounded(patterns, share * repeats, histogram) for share in _SHARES), key=sequence_count)
+
+
+def sequence_count(runs: list[Run]) -> int:
+    return max((run.first_sequence - (-run.count // run.per_sequence) for run in runs), default=0)
+
+
+def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Run]:
     left, runs, sequences = histogram.tolist(), [], 0
     for index in np.argsort(-repeats, kind="stable"):
         lengths = [length for length in patterns[index].tolist() if length]
