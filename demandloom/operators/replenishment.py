@@ -24,10 +24,10 @@ def reorder_points(archive: DataFrame, matrix: SeriesMatrix, terms: DataFrame) -
     current_run = F.lit(archive.agg(F.max("run_month")).first()[0]).cast("date")
     is_current = F.col("run_month") == current_run
     is_past = F.col("target_month") < current_run
-    known = archive.where(F.col("forecast").isNotNull() & (is_current | is_past)).select("run_month", *POINT, "forecast")
+    known = archive.where(F.col("forecast").isNotNull() & (is_current | is_past))
     miss = F.when(is_past, F.col("qty") - F.col("forecast"))
     pooled = (
-        with_actuals(without_copies(known), matrix)
+        with_actuals(without_copies(known.select("run_month", *POINT, "forecast")), matrix)
         .groupBy(PRODUCT, "run_month", "target_month")
         .agg(F.sum("forecast").alias("forecast"), F.sum(miss).alias("error"))
     )

@@ -72,7 +72,8 @@ def _split_records(files: DataFrame) -> DataFrame:
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+        content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), content).otherwise(field)
 
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), unquoted)
     return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS, has_both_names
 from demandloom.functions.evaluation import once
-from demandloom.functions.months import parse_month_label
+from demandloom.functions.months import LABEL_PATTERN, parse_month_label
 from demandloom.functions.quantities import array_total, blank_as_zero
 from demandloom.operators.panel import sum_by_month
 from demandloom.runtime import materialize, stage, task_count
@@ -173,9 +173,13 @@ def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
 
     def role(label: Column, offset: Column) -> Column:
         # A repeated header marks another measure, such as units invoiced, so only the first counts.
-        repeated = F.when(F.array_position(header, label) <= first + offset, "other")
-        unusable = repeated.when(label.isin(layout.name_headers), "name").when(parse_month_label(label).isNull(), "other")
-        return unusable.when(offset < month_limit, "month").otherwise("overflow")
+        return (
+            F.when(F.array_position(header, label) <= first + offset, "other")
+            .when(label.isin(layout.name_headers), "name")
+            .when(~label.rlike(LABEL_PATTERN), "other")
+            .when(offset < month_limit, "month")
+            .otherwise("overflow")
+        )
 
     def month(label: Column, offset: Column) -> Column:
         return F.when(F.col("roles")[offset] == "month", parse_month_label(label))

@@ -210,8 +210,8 @@ class TestDemandDistribution:
         np.testing.assert_allclose(result["safety_stock"], stock, atol=1e-8)
 
     def test_nothing_is_claimed_of_a_series_that_never_ordered(self, spark):
-        result = demand_distribution(matrix_of(spark, [[0] * 60, [4] * 60]), {"model": always(4)}).where("lead_months = 1")
-        claims = result.select("has_history", "p05", "cumulative_p99", "safety_stock")
+        result = demand_distribution(matrix_of(spark, [[0] * 60, [4] * 60]), {"model": always(4)})
+        claims = result.where("lead_months = 1").select("has_history", "p05", "cumulative_p99", "safety_stock")
         assert_same_rows(claims.where("NOT has_history"), [(False, None, None, None)])
         assert claims.dropna().count() == 1
 

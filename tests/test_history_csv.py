@@ -149,7 +149,8 @@ def test_small_files_are_parsed_in_the_tasks_that_scan_them(spark, small):
 def test_every_quantity_is_accounted_for(spark, output):
     header = "a,b,Producto_Descripcion,23-Jan,Cliente_Descripcion,23-JAN,23-Jan,23-Feb,Total"
     content = f"{header}\n9,9,p,1,500,2,4,8,16\n,,p,-0.5,500,,x,x\n,,NA,32,500,,64,128".encode()
-    account = load_and_account(spark, uploads(spark, [content, HEADER.encode(), b""]), output, HistoryLayout(max_months=4))
+    rows = uploads(spark, [content, HEADER.encode(), b""])
+    account = load_and_account(spark, rows, output, HistoryLayout(max_months=4))
     expected = [(0, "ok", 1, 2.5, 32.0, 136.0, 84.0), (1, "ok", 0, *[0.0] * 4), (2, "empty", *[None] * 5)]
     assert_same_rows(account.drop("file_name"), expected)
     assert_same_rows(spark.read.parquet(f"{output}/panel"), [("p", "500", date(2023, 1, 1), 2.5)])

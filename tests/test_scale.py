@@ -121,7 +121,7 @@ def test_long_top_lists_are_joined_with_the_same_result(spark, odd, monkeypatch)
 
 @pytest.mark.parametrize("count", [selection.MAX_LISTED_NAMES, 5000])
 def test_no_task_sorts_all_names_for_a_top_list(spark, count):
-    totals = spark.range(6000, numPartitions=4).selectExpr("string(id < 0) dimension", "string(id) name", "-id total_qty")
+    totals = spark.range(6000).selectExpr("string(id < 0) dimension", "string(id) name", "-id total_qty")
     leaders = selection.leading_names(totals, count)
     plan = executed_plan(leaders)
     by_dimension_alone = re.search(r"windowspecdefinition\(dimension#\d+, total_qty", plan)
