@@ -71,9 +71,10 @@ def with_source_values(rows: DataFrame, **columns: Mapping[Source, float]) -> Da
 def fair_queue(sized: DataFrame, targets: Mapping[Source, float], max_epochs: int, seed: int = 0) -> DataFrame:
     """The mix of the rows of :func:`measure` in training order, with ``epoch``, ``finish_time`` and ``position``.
 
-    Each source queues its documents ``max_epochs`` times, shuffled anew for each epoch. A document's virtual finish
-    time is the source's running size over its target. All are sorted by that time and cut off at the sum of the
-    targets, so any leading part of the mix has the target proportions to within a document per source.
+    Each source queues its documents, shuffled anew for each of up to ``max_epochs`` epochs, until they reach its
+    target. A document's virtual finish time is the source's running size over that target. All are sorted by this
+    time and cut off at the sum of the targets, so the mix and any leading part of it have the target proportions to
+    within a document per source.
 
     Documents are taken whole, and those of size 0 like any other. Ties go to the smaller id, and the result depends
     only on the rows and ``seed``. No rows give no rows. Running sizes are summed by ranges, so a large source is
@@ -85,7 +86,8 @@ def fair_queue(sized: DataFrame, targets: Mapping[Source, float], max_epochs: in
     )
     served = with_running_totals(queued, ["queue"], ["epoch", "draw", "doc_id"], {"size": F.col("size")})
     columns = ["doc_id", "source", "size", "epoch"]
-    timed = materialize(served.select(*columns, (F.col("running_size") / F.col("target")).alias("finish_time")))
+    needed = served.where(F.col("running_size") - F.col("size") < F.col("target"))
+    timed = materialize(needed.select(*columns, (F.col("running_size") / F.col("target")).alias("finish_time")))
     order = ["finish_time", "doc_id", "epoch"]
     mixed = with_running_totals(timed, [], order, {"size": F.col("size"), "count": F.lit(1)})
     within_budget = mixed.where(F.col("running_size") <= round(sum(targets.values())))

@@ -13,8 +13,8 @@ MAX_PATTERNS = 500_000
 
 # Patterns that take all they can may leave only awkward pieces, so smaller shares of the counts are tried as well.
 _SHARES = (1, 0.99, 0.97, 0.94, 0.9, 0.8)
-_PRICING_ROUNDS = 12
-_STEPS_PER_ROUND = 150
+_PRICING_PASSES = 12
+_STEPS_PER_PASS = 150
 
 
 class Run(NamedTuple):
@@ -69,11 +69,11 @@ def exact_patterns(histogram: np.ndarray) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Some of the patterns, with the non-negative repeat counts whose pieces come closest to the histogram.
 
-    Each round admits, for every length, the pattern that would lower the squared error fastest, and descends on
+    Each pass admits, for every length, the pattern that would lower the squared error fastest, and descends on
     the admitted ones only. That keeps the patterns few and their counts large, so that rounding costs little.
     """
     repeats, shortfall = np.zeros(len(patterns)), histogram.astype(float)
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_PRICING_PASSES):
         gain = shortfall[patterns].sum(axis=1)
         best = np.full(len(histogram), 1e-6)
         np.maximum.at(best, patterns.ravel(), gain.repeat(3))
@@ -96,7 +96,7 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -
     uses = np.bincount(patterns.ravel(), minlength=1)
     uses[0] = 0
     step, ahead = 1 / uses[patterns].sum(axis=1), repeats
-    for done in range(_STEPS_PER_ROUND):
+    for done in range(_STEPS_PER_PASS):
         moved = np.maximum(0, ahead + step * _shortfall(patterns, ahead, histogram)[patterns].sum(axis=1))
         repeats, ahead = moved, moved + done / (done + 3) * (moved - repeats)
     return repeats

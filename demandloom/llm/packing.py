@@ -41,7 +41,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, in as few sequences as it can.
+    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, using few sequences.
 
     Only the histogram of lengths is collected. The plan made from it says where the n-th piece of each length goes,
     and pieces are numbered by ranges, so that a common length is spread over many tasks. Equal lengths are ordered

@@ -50,7 +50,7 @@ def extend_seeds(rivals: Rivals, search: RepeatSearch) -> tuple[np.ndarray, np.n
 
     Each seed is extended against the earliest of its group only. A window that reaches past a mismatch can equal
     only those that leave the earliest seed at the same word in the same way, so these form a group of the next
-    round. Every round lengthens what a group shares, and no two seeds meet unless one is the earliest.
+    pass. Every pass lengthens what a group shares, and no two seeds meet unless one is the earliest.
     """
     words, window = rivals.symbols, search.window
     place, least, most = _seeds(rivals, search)

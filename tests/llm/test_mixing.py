@@ -40,7 +40,8 @@ def test_every_leading_part_has_the_target_proportions_however_the_rows_are_deal
     for source, target in targets.items():
         own = mix["source"].isin([source])
         lag = mix["finish_time"] * target - (mix["size"] * own).cumsum()
-        assert lag.between(-1e-6, 40).all() and not mix["doc_id"][own].is_monotonic_increasing
+        assert lag[mix["finish_time"] <= 1].between(-1e-6, 40).all() and abs(mix["size"][own].sum() - target) < 40
+        assert not mix["doc_id"][own].is_monotonic_increasing
     assert set(mix.query("source == 'small' and epoch == 0")["doc_id"]) == {row[0] for row in rows if row[1] == "small"}
 
 
@@ -54,7 +55,8 @@ def test_sizes_of_odd_and_very_long_texts_in_a_spoiled_table(spark):
 
 def test_the_query_on_the_documents_table(spark, medium):
     result = queries.source_mix(spark, medium).toPandas()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in pq.read_table(f"{medium}/documents.parquet").to_pylist()}
+    table = pq.read_table(f"{medium}/documents.parquet")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table.to_pylist()}
     assert dict(zip(result["doc_id"], result["size"])) == sizes and (result["taken"] <= 2 * result["size"]).all()
     sources = result.groupby("source").agg({"size": "max", "source_size": "max", "target": "max", "taken": "sum"})
     assert sources["target"].sum() == pytest.approx(1.5 * sum(sizes.values()))

@@ -71,7 +71,8 @@ BOTH = pytest.mark.parametrize(("check", "window"), [(assert_words_removed, 13),
 @given(rows=few_symbols)
 def test_suffix_arrays_equal_sorted_suffixes(rows):
     texts = Ragged.from_binary(pa.array(rows, pa.binary()))
-    expected = [first + at for first, row in zip(texts.starts, rows) for _, at in sorted((row[n:], n) for n in range(len(row)))]
+    orders = (sorted((row[at:], at) for at in range(len(row))) for row in rows)
+    expected = [first + at for first, order in zip(texts.starts, orders) for _, at in order]
     assert suffix_arrays(texts).tolist() == expected
 
 

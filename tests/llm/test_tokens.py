@@ -94,7 +94,7 @@ class TestPacking:
         packed = pack_pieces(pieces.selectExpr("*", "'x' AS offset", "'y' AS row", "'z' AS count"), capacity=32)
         sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in build_sequences(packed).collect()}
         placed = packed.collect()
-        found = [(row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in placed]
+        found = [(*row[:3], sequences[row.sequence_id][row.offset : row.offset + row.length]) for row in placed]
         whole = [(doc_id, [*ids_of(text), 9]) for doc_id, text in rows]
         expected = [(doc_id, at // 32, at, ids[at : at + 32]) for doc_id, ids in whole for at in range(0, len(ids), 32)]
         assert_same_rows([(*place, ids.tolist()) for *place, ids in found], expected)
