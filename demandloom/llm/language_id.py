@@ -23,23 +23,31 @@ MAX_LANGUAGES = 256
 
 # Texts are parsed in stretches of this many bytes, so that long and short ones advance side by side.
 _STRETCH = 512
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 8 * 2**20
 
 # Neighbouring phrases are far from independent, so a score weighs only this share of the estimated bits.
 _EVIDENCE_SHARE = 0.1
 
 
 class Automaton(NamedTuple):
-    """A sample's suffix automaton as a full table: ``moves[state, symbol_of[byte]]`` is the next state.
-
-    A move that the sample does not allow starts a new phrase. It leads to one of the first ``moves.shape[1]``
-    states, which stand for the phrases of one symbol and cannot be reached otherwise.
-    """
+    """A sample's suffix automaton. ``edges`` holds their states, symbols and targets; ``symbol_of`` is by byte."""
 
     symbol_of: np.ndarray
-    moves: np.ndarray
+    edges: np.ndarray
     bits_per_phrase: float
 
+    def moves(self) -> np.ndarray:
+        """The next state by state and symbol. It is ten times the size of the edges, so tasks build it as needed.
+
+        A move that the sample does not allow starts a new phrase. It leads to one of the first ``shape[1]`` states,
+        which are added to stand for the phrases of one symbol, and cannot be reached otherwise.
+        """
+        (states, symbols, targets), width = self.edges, int(self.symbol_of.max()) + 1
+        moves = np.tile(np.arange(width, dtype=np.int32), (width + targets.max() + 1, 1))
+        moves[width + states, symbols] = width + targets
+        moves[1:width] = moves[moves[width, 1:]]
+        return moves
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -91,7 +99,8 @@ class LanguageModel:
             return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        judged = on_all_cores(docs).withColumn("lang_pred", F.when(_has_letter(), best_language("text")).otherwise(unknown))
+        verdict = F.when(_has_letter(), best_language("text")).otherwise(unknown)
+        judged = on_all_cores(docs).withColumn("lang_pred", verdict)
         return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
@@ -110,9 +119,8 @@ def fold(texts: pa.Array) -> Ragged:
 def build_automaton(sample: np.ndarray) -> Automaton:
     """The online construction of Blumer et al. (1985). Symbol 0 stands for all bytes that the sample lacks."""
     alphabet = np.unique(sample)
-    width = len(alphabet) + 1
     symbol_of = np.zeros(256, np.uint8)
-    symbol_of[alphabet] = np.arange(1, width)
+    symbol_of[alphabet] = np.arange(len(alphabet)) + 1
 
     edges, link, longest, last = [{}], [-1], [0], 0
     for symbol in symbol_of[sample].tolist():
@@ -136,11 +144,8 @@ def build_automaton(sample: np.ndarray) -> Automaton:
                 edges[state][symbol] = clone
                 state = link[state]
 
-    moves = np.tile(np.arange(width, dtype=np.int32), (width + len(edges), 1))
-    states, symbols, targets = np.array([(state, *edge) for state, out in enumerate(edges) for edge in out.items()]).T
-    moves[width + states, symbols] = width + targets
-    moves[1:width] = moves[moves[width, 1:]]
-    return Automaton(symbol_of, moves, float(np.log2(len(sample) + 256)))
+    listed = np.array([(state, *edge) for state, out in enumerate(edges) for edge in out.items()], np.int32)
+    return Automaton(symbol_of, listed.T, float(np.log2(len(sample) + 256)))
 
 
 def count_phrases(texts: Ragged, automata: list[Automaton]) -> np.ndarray:
@@ -154,11 +159,12 @@ def count_phrases(texts: Ragged, automata: list[Automaton]) -> np.ndarray:
     steps = [texts.values[start[:going] + step] for step, going in enumerate(still_going)]
 
     counts = []
-    for symbol_of, moves, _ in automata:
+    for automaton in automata:
         state, phrases = np.zeros((2, len(row)), np.int32)
+        moves = automaton.moves()
         width = moves.shape[1]
         for step in steps:
-            state = moves.take(state[: len(step)] * width + symbol_of.take(step))
+            state = moves.take(state[: len(step)] * width + automaton.symbol_of.take(step))
             phrases[: len(step)] += state < width
         counts.append(np.bincount(row, phrases, len(texts)))
     return np.array(counts)
