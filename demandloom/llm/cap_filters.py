@@ -17,7 +17,9 @@ SKETCH_BITS = 128
 
 # Vectors of fewer dimensions are padded, so that small caps stay wide enough to hold near neighbours.
 _MIN_DIMENSION = 64
-_SHARE_PASSING_A_CODE = 0.65
+_VECTORS_PER_DIRECTION = 60
+# A vector that passes one direction of a code tends to pass several, so many strict codes beat a few lax ones.
+_SHARE_PASSING_A_CODE = 0.25
 _TRIALS = 4000
 
 
@@ -35,11 +37,11 @@ class CapFilters(NamedTuple):
     def design(cls, count: int, dimension: int, threshold: float, miss_rate: float, seed: int) -> CapFilters:
         """Filters for ``count`` vectors that miss a pair at the cosine ``threshold`` with a chance of ``miss_rate``.
 
-        A code gets a direction per ten vectors, so that filters hold as many vectors at any size. The cap's height
+        Codes grow with the table, so that a filter holds some tens of vectors at any size. The cap's height
         and the number of codes follow from trying one code on random pairs at the threshold.
         """
         dimension = -(-max(dimension, _MIN_DIMENSION) // SUBCODES) * SUBCODES
-        words = max(4, math.ceil((count / 10) ** (1 / SUBCODES)))
+        words = max(4, math.ceil((count / _VECTORS_PER_DIRECTION) ** (1 / SUBCODES)))
         flips = math.acos(threshold) / math.pi
         sketch_distance = math.ceil(SKETCH_BITS * flips + 5 * math.sqrt(SKETCH_BITS * flips * (1 - flips))) + 1
         trial = cls(dimension, words, 1, 0.0, sketch_distance, seed)
@@ -65,7 +67,7 @@ class CapFilters(NamedTuple):
         return blocks @ words.transpose(0, 2, 1)
 
     def decode(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a row and a filter that it passes. A partial direction is dropped once no completion can pass."""
+        """All pairs of a row and a filter that it passes. A partial direction goes once no completion can pass."""
         found = []
         for code in range(self.codes):
             scores = self.word_scores(rotated, code)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from demandloom.llm.vectors import as_vectors, count_and_dimension, is_finite, t
 from demandloom.runtime import materialize, task_count
 
 # A filter with more vectors is cut into blocks of about this many, and each pair of blocks is compared on its own.
-BLOCK_VECTORS = 512
+BLOCK_VECTORS = 256
 
 _TILE = ["filter", "low_block", "high_block"]
 _VECTORS_PER_DECODE = 1024
@@ -35,6 +36,7 @@ def embedding_duplicates(
     the greatest vector, and other columns are ignored. No rows give no rows.
 
     Pairs are never listed: a task returns each vector's number of links and one link towards its component.
+    Large groups of equal or nearly equal vectors are counted as a whole, without comparing their members.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -45,8 +47,11 @@ def embedding_duplicates(
         first = [F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")]
         distinct = store(keyed.groupBy("key").agg(*first))
         filters = CapFilters.design(*count_and_dimension(distinct), threshold, miss_rate, seed)
-        postings = _worth_comparing(store(_postings(distinct, filters)), filters, block, store)
-        found = store(_compare(_tiles(postings, distinct), filters.dimension, threshold))
+        small, large = _by_filter_size(store(_postings(distinct, filters)), block, store)
+        cliques = store(_cliques(large, distinct, filters.dimension, threshold, store))
+        postings = _with_close_sketches(small, filters).unionByName(_in_blocks(large, cliques, block, store))
+        tiles = _tiles(postings, distinct.join(cliques.drop("copies"), "id", "left"))
+        found = store(_compare(tiles, filters.dimension, threshold).union(_links_within(cliques, store)))
         classes = connected_components(found.select(F.col("id").alias("left"), F.col("root").alias("right")))
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         outcome = store(distinct.drop("embedding").join(links, "id", "left").join(classes, "id", "left"))
@@ -73,32 +78,78 @@ def _postings(vectors: DataFrame, filters: CapFilters) -> DataFrame:
                 front, back = filters.sketches(rotated)[row].T
                 yield pa.record_batch({"filter": passed, "id": some["id"].take(row), "front": front, "back": back})
 
-    return on_all_cores(vectors.select("id", "embedding")).mapInArrow(decode, "filter long, id long, front long, back long")
+    columns = "filter long, id long, front long, back long"
+    return on_all_cores(vectors.select("id", "embedding")).mapInArrow(decode, columns)
 
 
-def _worth_comparing(postings: DataFrame, filters: CapFilters, block: int, store: Store) -> DataFrame:
-    """The postings whose vector has to travel to its filter, with the filter's number of ``blocks``.
+def _by_filter_size(postings: DataFrame, block: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The postings of the filters that fit one block, and those of the others with a random member as ``hub``."""
+    sizes = postings.groupBy("filter").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("id")).alias("hub"))
+    hubs = store(sizes.where(F.col("size") > block).drop("size"))
+    return join_ids(postings, hubs, "left_anti"), store(join_ids(postings, hubs, "inner").select("filter", "id", "hub"))
 
-    In a small filter these are the few with a neighbour whose sketch is close. In a large one they are all.
-    """
-    sizes = postings.groupBy("filter").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    postings = join_ids(postings, store(sizes.where(F.col("blocks") > 1)), "left")
-    small = postings.where(F.col("blocks").isNull()).withColumn("blocks", F.lit(1))
+
+def _with_close_sketches(postings: DataFrame, filters: CapFilters) -> DataFrame:
+    """Of the vectors in a small filter, only the few that have a likely neighbour there need to travel to it."""
     distance = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("front", "back"))
-    is_neighbour = (F.col("a.filter") == F.col("b.filter")) & (F.col("a.id") != F.col("b.id"))
-    close = small.alias("a").join(small.alias("b"), is_neighbour & (distance <= filters.max_sketch_distance), "semi")
-    return close.union(postings.where(F.col("blocks") > 1)).select("id", "filter", "blocks")
+    meets = (F.col("a.filter") == F.col("b.filter")) & (F.col("a.id") != F.col("b.id"))
+    close = postings.alias("a").join(postings.alias("b"), meets & (distance <= filters.max_sketch_distance), "semi")
+    return close.select("id", "filter", F.lit(0).alias("block"), F.lit(1).alias("partners"))
+
+
+def _cliques(postings: DataFrame, vectors: DataFrame, dimension: int, threshold: float, store: Store) -> DataFrame:
+    """The vectors within half the threshold's angle of their commonest hub, which therefore all link."""
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
+
+    @F.arrow_udf("boolean")
+    def is_close(own: pa.Array, hub: pa.Array) -> pa.Array:
+        cosines = (unit_rows(to_matrix(own, dimension)) * unit_rows(to_matrix(hub, dimension))).sum(axis=1)
+        return pa.array(cosines >= least_cosine)
+
+    chosen = store(postings.groupBy("id").agg(F.mode("hub", deterministic=True).alias("clique")))
+    hubs = vectors.select(F.col("id").alias("clique"), F.col("embedding").alias("hub"))
+    both = chosen.join(vectors, "id").join(hubs, "clique")
+    return both.where(is_close("embedding", "hub")).select("id", "clique", "copies")
+
+
+def _links_within(cliques: DataFrame, store: Store) -> DataFrame:
+    sizes = store(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
+    return cliques.join(sizes, "clique").select("id", F.col("size") - F.col("copies"), "clique")
+
+
+def _in_blocks(postings: DataFrame, cliques: DataFrame, block: int, store: Store) -> DataFrame:
+    """Each posting's ``block``, which is to meet the filter's first ``partners`` blocks.
+
+    The members of the filter's largest clique fill the last blocks, and these need not meet one another.
+    """
+    members = store(postings.join(cliques, "id", "left").select("filter", "id", "clique"))
+    counts = members.groupBy("filter", "clique").agg(F.count("*").alias("all"), F.count("clique").alias("joined"))
+    layouts = counts.groupBy("filter").agg(
+        F.max_by("clique", "joined").alias("largest"),
+        F.ceil(F.max("joined") / block).cast("int").alias("inner"),
+        F.ceil((F.sum("all") - F.max("joined")) / block).cast("int").alias("outer"),
+    )
+    is_inner, inner, outer = F.col("clique") == F.col("largest"), F.col("inner"), F.col("outer")
+    return members.join(store(layouts), "filter").select(
+        "id",
+        "filter",
+        F.when(is_inner, outer + F.pmod(F.hash("id"), inner)).otherwise(F.pmod(F.hash("id"), outer)).alias("block"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
+    )
 
 
 def _tiles(postings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each vector once for every pair of blocks that it is part of, with the list of all its ``filters``."""
-    passed = postings.groupBy("id").agg(F.collect_list(F.struct("filter", "blocks")).alias("passed"))
-    carried = ["id", "copies", "embedding"]
-    placed = vectors.join(passed, "id").select(*carried, F.col("passed.filter").alias("filters"), F.inline("passed"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocks = {"block": own, "low_block": F.least(own, "other"), "high_block": F.greatest(own, "other")}
-    tiles = copied.withColumns(blocks).select(*_TILE, "block", "filters", *carried)
+    meetings = F.collect_list(F.struct("filter", "block", "partners")).alias("meetings")
+    passed = postings.where(F.col("partners") > 0).groupBy("id").agg(meetings)
+    carried = ["id", "copies", "embedding", F.coalesce("clique", "id").alias("clique")]
+    tiles = (
+        vectors.join(passed, "id")
+        .select(*carried, F.col("meetings.filter").alias("filters"), F.inline("meetings"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .drop("other", "partners")
+    )
     return tiles.repartition(task_count(vectors.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "id")
 
 
@@ -117,11 +168,12 @@ def _compare(tiles: DataFrame, dimension: int, threshold: float) -> DataFrame:
 
 
 def _links(batch: pa.RecordBatch, dimension: int, threshold: float) -> np.ndarray:
-    """Which rows of some whole tiles link. A pair counts only in the smallest filter that it shares."""
+    """Which rows of some whole tiles link across cliques. A pair counts only in the smallest filter that it shares."""
     heads, sizes = runs(*(batch[key].to_numpy() for key in _TILE))
-    tile, block = heads.repeat(sizes), batch["block"].to_numpy()
+    tile, block, clique = heads.repeat(sizes), batch["block"].to_numpy(), batch["clique"].to_numpy()
     is_one_block = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
-    is_pair = np.triu(tile[:, None] == tile, 1) & (is_one_block | (block[:, None] != block))
+    is_pair = np.triu(tile[:, None] == tile, 1) & (clique[:, None] != clique)
+    is_pair &= is_one_block | (block[:, None] != block)
 
     row, other = np.arange(len(batch)).repeat(list_lengths(batch["filters"])), batch["filters"].flatten().to_numpy()
     is_smaller = other < batch["filter"].to_numpy()[row]

@@ -60,7 +60,8 @@ class TestTopK:
 
     def test_the_query_rounds_components_down(self, spark, tmp_path):
         rows = UNUSABLE | {0: [1.0, 0.5], 1: [-0.001, 0.03], 2: [0.999, -0.5], 20: [np.nan, 0.0]}
-        pq.write_table(arrow_table("vec_id long, embedding array<float>", rows.items()), tmp_path / "embeddings.parquet")
+        table = arrow_table("vec_id long, embedding array<float>", rows.items())
+        pq.write_table(table, tmp_path / "embeddings.parquet")
         assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 2, 3008), (0, 2, 1, -32)])
 
 
@@ -103,7 +104,8 @@ class TestEmbeddingDuplicates:
         for _ in range(12):
             chain.append(turned(random, chain[-1], np.array([0.968])))
         cluster = turned(random, units[[0] * 150], np.full(150, 0.999))
-        table = random.permutation(np.vstack([units, units[[0, 1] * 40], cluster, *chain[1:]]))
+        fringe = turned(random, units[[0] * 60], np.full(60, 0.986))
+        table = random.permutation(np.vstack([units, units[[0, 1] * 40], cluster, fringe, *chain[1:]]))
         links = self.true_links(table)
         smallest = smallest_reachable(range(len(table)), np.argwhere(links).tolist())
         expected = [(row, int(links[row].sum()), root, root == row) for row, root in smallest.items()]
