@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandloom.runtime import scratch_folder, stage, task_count
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_IDS = 200_000
 
 _DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
