@@ -83,6 +83,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_WIDTH, None) or 0))
 
 
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from too few files to keep half of the cores busy."""
+    return 0 < 2 * len(rows._jdf.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *unique_by: str | Column) -> DataFrame:
     """Deal rows evenly over all cores, ahead of work that is heavy per row.
 

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.evaluation import once
-from demandloom.runtime import spread
+from demandloom.runtime import has_few_files, spread
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
 RECORDS_PER_CHUNK = 1024
 
-# The chunks of a larger file are dealt over all tasks. Smaller files stay in the task that scans them.
+# The chunks of a larger file are dealt over all tasks. Smaller files stay in the task that scans them, unless
+# the scan would leave most cores idle.
 MAX_UNSPREAD_BYTES = 2**20
 
 # A quote opens only at the start of a field; elsewhere, as in 1/2", it is an ordinary character.
@@ -32,14 +33,14 @@ def read_chunks(files: DataFrame) -> DataFrame:
 
     A long file gives several such chunks, and a file without records gives one. Empty lines are skipped.
     """
-    is_large = F.length("content") > MAX_UNSPREAD_BYTES
-    dealt_out = spread(_split_records(files.where(is_large)), "file_id", "first_record")
-    return (
-        _split_records(files.where(~is_large))
-        .union(dealt_out)
-        .withColumn("header", once(F.coalesce(_fields(F.col("header")), F.array())))
-        .withColumn("records", once(F.transform("records", _fields)))
-    )
+    if has_few_files(files):
+        chunks = spread(_split_records(files), "file_id", "first_record")
+    else:
+        is_large = F.length("content") > MAX_UNSPREAD_BYTES
+        dealt_out = spread(_split_records(files.where(is_large)), "file_id", "first_record")
+        chunks = _split_records(files.where(~is_large)).union(dealt_out)
+    headed = chunks.withColumn("header", once(F.coalesce(_fields(F.col("header")), F.array())))
+    return headed.withColumn("records", once(F.transform("records", _fields)))
 
 
 def explode_records(chunks: DataFrame) -> DataFrame:

@@ -141,8 +141,9 @@ def test_the_queries_match_python_on_the_uploads(spark, medium):
     assert_same_rows(files.named_history_load(spark, medium), [(key, *one.account()) for key, one in parsed.items()])
 
 
-def test_small_files_are_parsed_in_the_tasks_that_scan_them(spark, small):
-    plan = executed_plan(files.history_file_audit(spark, small))
+def test_small_files_are_parsed_in_the_tasks_that_scan_them(spark, tmp_path):
+    uploads(spark, [DIRTY.encode()] * 8).write.parquet(str(tmp_path / "history_files.parquet"))
+    plan = executed_plan(files.history_file_audit(spark, str(tmp_path)))
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
 
 
