@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.runtime import scratch_folder, stage, task_count
+from demandloom.runtime import has_few_files, scratch_folder, stage, task_count
 
 MAX_BROADCAST_IDS = 200_000
 
@@ -56,11 +56,8 @@ def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that has too few files to keep half of the cores busy."""
-    spark = rows.sparkSession
-    if 0 < 2 * len(rows._jdf.inputFiles()) < spark.sparkContext.defaultParallelism:
-        return rows.repartition(task_count(spark))
-    return rows
+    """Deal out the rows of a table whose scan would leave most cores idle."""
+    return rows.repartition(task_count(rows.sparkSession)) if has_few_files(rows) else rows
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -32,7 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
 
-# Sources take these weights in turn, and share this multiple of the corpus without any going round more often.
+# Sources take these weights in turn and share this multiple of the corpus, each for at most so many epochs.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
