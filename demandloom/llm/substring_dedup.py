@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.functions.evaluation import once
 from demandloom.llm.arrays import Ragged, runs, text_slices
 from demandloom.llm.frames import one_row_per_id
 from demandloom.llm.hashing import RunHashes, word_hashes
@@ -42,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     marked = docs.drop("spans").join(find_repeats(docs, search), "doc_id", "left")
     cut = F.arrow_udf(_cut_words, ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))("text", "spans")
-    return marked.withColumns({name: cut[name] for name in _RESULTS})
+    return marked.withColumn("spans", once(cut)).withColumns({name: F.col("spans")[name] for name in _RESULTS})
 
 
 def extend_seeds(rivals: Rivals, search: RepeatSearch) -> tuple[np.ndarray, np.ndarray]:

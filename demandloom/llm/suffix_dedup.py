@@ -8,6 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.functions.evaluation import once
 from demandloom.llm.arrays import Ragged, ranges, runs, text_slices
 from demandloom.llm.frames import one_row_per_id
 from demandloom.llm.repeats import SPANS, RepeatSearch, Rivals, Spans, find_repeats
@@ -43,7 +44,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     marked = docs.drop("spans").join(find_repeats(docs, search), "doc_id", "left")
     cut = F.arrow_udf(_cut_bytes, ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))("text", "spans")
-    return marked.withColumns({name: cut[name] for name in _RESULTS})
+    return marked.withColumn("spans", once(cut)).withColumns({name: F.col("spans")[name] for name in _RESULTS})
 
 
 def later_neighbours(rivals: Rivals, search: RepeatSearch) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import corpus_pipeline
 from demandloom.llm import definitions, queries
 from demandloom.runtime import stage
 from tests.llm.corpora import documents, spoiled
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 WITH_SQL = {
     queries.repeated_passages: definitions.REPEATED_PASSAGES_SQL,
@@ -55,7 +55,9 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_clean_documents_alone(s
     rows = [*clean, *((doc_id, text, None, "b") for doc_id, text in planted.items())]
     docs, results = spoiled(documents(spark, rows)), {}
     for name, step in corpus_pipeline.STAGES:
-        docs = stage(step(spark, docs, ""))
+        result = step(spark, docs, "")
+        assert executed_plan(result).count("ArrowEvalPython") <= 1
+        docs = stage(result)
         results[name] = docs.collect()
         assert docs.columns == corpus_pipeline.COLUMNS or name == "sequence_packing"
 
