@@ -11,7 +11,6 @@ from demandloom.runtime import task_count
 
 # A value with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 100_000
-MAX_HOT_VALUES = 1000
 
 _SALT = "_salt"
 
@@ -20,14 +19,16 @@ class SkewedKey:
     """A column by which one lookup row is joined to many rows, without overloading a task.
 
     The commonest values of ``rows`` are found once. In each join their rows are scattered over all
-    tasks by a hash of ``scatter_by``, and only their lookup rows are repeated to match.
+    tasks by a hash of ``scatter_by``, and only their lookup rows are repeated to match. As many values
+    are split as there are tasks, so no other can exceed one task's fair share.
     """
 
     def __init__(self, rows: DataFrame, key: str, scatter_by: str, min_rows: int | None = None) -> None:
         common = rows.groupBy(key).count().where(F.col("count") >= (min_rows or MIN_HOT_ROWS))
-        self.hot_values = [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_VALUES)]
+        tasks = task_count(rows.sparkSession)
+        self.hot_values = [row[key] for row in common.orderBy(F.desc("count")).take(tasks)]
         self._on = [key, _SALT] if self.hot_values else [key]
-        self._ways = F.when(F.col(key).isin(self.hot_values), task_count(rows.sparkSession)).otherwise(1)
+        self._ways = F.when(F.col(key).isin(self.hot_values), tasks).otherwise(1)
         self._salt = F.pmod(F.hash(scatter_by), self._ways)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
