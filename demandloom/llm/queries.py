@@ -27,6 +27,8 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+# The rules teach little about hosts that none of them fits, so the classifier blocks only where it is this sure.
+URL_BLOCK_SCORE = 0.9
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
@@ -42,7 +44,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or else by a classifier that learns from the URLs with a rule."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     classifier = UrlClassifier.fit(apply_rules(pages, URL_RULES))
-    return judge_urls(pages, URL_RULES, classifier).select("page_id", "host", "path", "rule", "verdict", "score")
+    judged = judge_urls(pages, URL_RULES, classifier, URL_BLOCK_SCORE)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
