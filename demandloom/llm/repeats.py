@@ -138,21 +138,19 @@ def _crowded_anchors(texts: DataFrame, search: RepeatSearch) -> np.ndarray:
 
 
 def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Every segment's fingerprints. Copies within a batch come as merged spans with no digest and any anchor."""
+    """Every segment's fingerprints. Copies within a task come as merged spans with no digest and any anchor."""
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, search))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recurring = np.zeros((4, 0), np.int64)
         for batch in text_batches(batches):
             symbols, ids = search.symbols(batch["text"]), batch["doc_id"].to_numpy()
             anchor, digest, place, length = winnow_around(symbols, search.window, search.grams, crowded.value)
             row = symbols.row_at(place)
             start = place - symbols.starts[row]
 
-            age = (ids.argsort().argsort()[row] << 32) + start * search.within_document
-            order = digest.argsort()
-            heads, sizes = runs(digest[order], anchor[order])
-            is_first = age[order] == np.minimum.reduceat(age[order], heads).repeat(sizes)
-            first, later = np.sort(order[is_first]), order[~is_first]
+            later, recurring = _find_copies([start * search.within_document, ids[row], digest, anchor], recurring)
+            first = ~later
             yield _span_batch(ids[row[first]], start[first], length[first], anchor=anchor[first], digest=digest[first])
 
             copies = Spans.union(row[later], start[later], length[later])
@@ -163,6 +161,21 @@ def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, start int, length int, anchor long, digest long")
 
 
+def _find_copies(segments: list[np.ndarray], recurring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments copy an earlier one among themselves or ``recurring``, and the earliest of each that recurs.
+
+    Both hold start, document, digest and anchor. Handing the latter on from batch to batch leaves one row per task
+    of a very common segment.
+    """
+    start, doc_id, digest, anchor = both = np.concatenate([segments, recurring], axis=1)
+    order = np.lexsort(both[:3])
+    heads, sizes = runs(digest[order], anchor[order])
+    earliest = np.empty_like(order)
+    earliest[order] = order[heads].repeat(sizes)
+    is_later = (doc_id != doc_id[earliest]) | (start != start[earliest])
+    return is_later[: len(segments[0])], both[:, order[heads[sizes > 1]]]
+
+
 def _shared_segments(segments: DataFrame, search: RepeatSearch) -> DataFrame:
     """The segments that copy an earlier one (``is_copy``) or have ``rivals`` to be compared with."""
     by_anchor = Window.partitionBy("anchor")
@@ -177,7 +190,8 @@ def _shared_segments(segments: DataFrame, search: RepeatSearch) -> DataFrame:
         .withColumn("is_copy", is_known_copy | (F.rank().over(among_equals) > 1))
         .withColumns({"rivals": rivals, "is_open": rivals > 1 if search.within_document else in_several_documents})
         .where(F.col("is_copy") | F.col("is_open"))
-        .select("doc_id", "start", "length", "is_copy", "rivals", F.when(~F.col("is_copy"), F.col("anchor")).alias("anchor"))
+        .withColumn("anchor", F.when(~F.col("is_copy"), F.col("anchor")))
+        .select("doc_id", "start", "length", "is_copy", "rivals", "anchor")
     )
 
 
