@@ -142,7 +142,7 @@ def _tiles(postings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each vector once for every pair of blocks that it is part of, with the list of all its ``filters``."""
     meetings = F.collect_list(F.struct("filter", "block", "partners")).alias("meetings")
     passed = postings.where(F.col("partners") > 0).groupBy("id").agg(meetings)
-    carried = ["id", "copies", "embedding", F.coalesce("clique", "id").alias("clique")]
+    carried = ["id", "copies", "embedding", "clique"]
     tiles = (
         vectors.join(passed, "id")
         .select(*carried, F.col("meetings.filter").alias("filters"), F.inline("meetings"))
@@ -170,9 +170,10 @@ def _compare(tiles: DataFrame, dimension: int, threshold: float) -> DataFrame:
 def _links(batch: pa.RecordBatch, dimension: int, threshold: float) -> np.ndarray:
     """Which rows of some whole tiles link across cliques. A pair counts only in the smallest filter that it shares."""
     heads, sizes = runs(*(batch[key].to_numpy() for key in _TILE))
-    tile, block, clique = heads.repeat(sizes), batch["block"].to_numpy(), batch["clique"].to_numpy()
+    tile, block = heads.repeat(sizes), batch["block"].to_numpy()
+    clique = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     is_one_block = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
-    is_pair = np.triu(tile[:, None] == tile, 1) & (clique[:, None] != clique)
+    is_pair = np.triu(tile[:, None] == tile, 1) & ((clique[:, None] != clique) | (clique < 0))
     is_pair &= is_one_block | (block[:, None] != block)
 
     row, other = np.arange(len(batch)).repeat(list_lengths(batch["filters"])), batch["filters"].flatten().to_numpy()
