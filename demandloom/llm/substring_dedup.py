@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.evaluation import once
-from demandloom.llm.arrays import Ragged, runs, text_slices
+from demandloom.llm.arrays import Ragged, bounds_of, ranges, runs, text_slices
 from demandloom.llm.frames import one_row_per_id
 from demandloom.llm.hashing import RunHashes, word_hashes
 from demandloom.llm.repeats import SPANS, RepeatSearch, Rivals, Spans, find_repeats
@@ -95,14 +95,10 @@ def _seeds(rivals: Rivals, search: RepeatSearch) -> np.ndarray:
 
 def _agreement(words: np.ndarray, place: np.ndarray, other: np.ndarray, limit: np.ndarray, step: int) -> np.ndarray:
     """For how many steps, up to ``limit``, the words from ``place`` equal those from ``place[other]``."""
-    length = np.zeros(len(place), np.int64)
-    going = np.flatnonzero(limit > 0)
-    while len(going):
-        shift = step * length[going]
-        going = going[words[place[going] + shift] == words[place[other[going]] + shift]]
-        length[going] += 1
-        going = going[length[going] < limit[going]]
-    return length
+    shifts, starts = step * ranges(0, limit), bounds_of(limit)[:-1]
+    differs = words[place.repeat(limit) + shifts] != words[place[other].repeat(limit) + shifts]
+    mismatches = np.append(np.flatnonzero(differs), len(differs))
+    return np.minimum(mismatches[np.searchsorted(mismatches, starts)] - starts, limit)
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
