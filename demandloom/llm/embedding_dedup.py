@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.arrays import list_lengths, runs, whole_groups
 from demandloom.llm.cap_filters import CapFilters, unit_rows
 from demandloom.llm.components import connected_components
-from demandloom.llm.frames import Store, join_ids, on_all_cores, scratch_tables
+from demandloom.llm.frames import Store, for_python, join_ids, scratch_tables
 from demandloom.llm.vectors import as_vectors, count_and_dimension, is_finite, to_matrix
 from demandloom.runtime import materialize, task_count
 
@@ -79,7 +79,7 @@ def _postings(vectors: DataFrame, filters: CapFilters) -> DataFrame:
                 yield pa.record_batch({"filter": passed, "id": some["id"].take(row), "front": front, "back": back})
 
     columns = "filter long, id long, front long, back long"
-    return on_all_cores(vectors.select("id", "embedding")).mapInArrow(decode, columns)
+    return for_python(vectors.select("id", "embedding")).mapInArrow(decode, columns)
 
 
 def _by_filter_size(postings: DataFrame, block: int, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,13 @@ from demandloom.runtime import has_few_files, scratch_folder, stage, task_count
 
 MAX_BROADCAST_IDS = 200_000
 
+# With long texts, Spark's defaults take hundreds of megabytes outside the heap: Arrow batches of 64 MB on both sides
+# of a Python step, and a buffer the size of a column chunk in every thread that has served a vectored read.
+OFF_HEAP_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 _DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -55,9 +62,15 @@ def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a table whose scan would leave most cores idle."""
-    return rows.repartition(task_count(rows.sparkSession)) if has_few_files(rows) else rows
+def for_python(rows: DataFrame) -> DataFrame:
+    """Ready rows for a Python step: dealt out if their scan would leave most cores idle, and in small batches.
+
+    A plan reads :data:`OFF_HEAP_DEFAULTS` only when it runs, so those that the session leaves unset stay set.
+    """
+    spark = rows.sparkSession
+    for key, value in OFF_HEAP_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return rows.repartition(task_count(spark)) if has_few_files(rows) else rows
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:

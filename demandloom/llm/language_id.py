@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.evaluation import once
 from demandloom.llm.arrays import Ragged, ranges, text_slices
-from demandloom.llm.frames import on_all_cores
+from demandloom.llm.frames import for_python
 from demandloom.runtime import collect_bounded
 
 UNDETERMINED = "und"
@@ -101,7 +101,7 @@ class LanguageModel:
 
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         verdict = F.when(_has_letter(), best_language("text")).otherwise(unknown)
-        judged = on_all_cores(docs).withColumn("lang_pred", once(verdict))
+        judged = for_python(docs).withColumn("lang_pred", once(verdict))
         return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import Ragged, bounds_of, ranges, text_batches
-from demandloom.llm.frames import on_all_cores
+from demandloom.llm.frames import for_python
 from demandloom.llm.pack_plan import Run, plan_runs
-from demandloom.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from demandloom.llm.tokenizing import SharedTokenizer
 from demandloom.operators.ordering import with_running_totals
 from demandloom.runtime import stage
 
@@ -27,7 +27,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, BATCH_BYTES):
+        for batch in text_batches(batches):
             tokens = tokenizer.encode(batch["text"])
             counts = tokens.lengths // capacity + 1
             row, piece = np.arange(len(batch)).repeat(counts), ranges(0, counts)
@@ -36,7 +36,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             columns = [batch["doc_id"].take(row), piece.astype(np.int32), piece * capacity, length, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), "text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

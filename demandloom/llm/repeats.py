@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import Ragged, bounds_of, list_lengths, merge_spans, runs, text_batches, whole_groups
-from demandloom.llm.frames import on_all_cores, scratch_tables
+from demandloom.llm.frames import for_python, scratch_tables
 from demandloom.llm.hashing import scramble
 from demandloom.llm.winnowing import winnow, winnow_around
 from demandloom.runtime import materialize, task_count
@@ -76,7 +76,7 @@ def find_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     texts = texts.select(F.col("doc_id").cast("long"), "text")
     span = ["doc_id", "start", "length"]
     with scratch_tables(texts.sparkSession, "repeats") as store:
-        shared = store(_shared_segments(_segments(on_all_cores(texts), search), search))
+        shared = store(_shared_segments(_segments(for_python(texts), search), search))
         rivals = store(_with_symbols(shared.where(~F.col("is_copy")), texts, search))
         is_small = F.col("rivals") <= search.max_rivals
         spans = (

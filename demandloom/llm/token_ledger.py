@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import text_slices
-from demandloom.llm.frames import on_all_cores
-from demandloom.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from demandloom.llm.frames import for_python
+from demandloom.llm.tokenizing import SharedTokenizer
 from demandloom.runtime import materialize
 from demandloom.sources.batch_tables import KeyedTable
 
@@ -27,11 +27,11 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        counts = [tokenizer.encode(texts[part]).lengths for part in text_slices(texts, BATCH_BYTES)]
+        counts = [tokenizer.encode(texts[part]).lengths for part in text_slices(texts)]
         return pa.array(np.concatenate(counts))
 
     version = F.lit(tokenizer.version).alias("tokenizer")
-    return on_all_cores(docs).select("doc_id", "source", "lang", version, tokens("text").alias("tokens"))
+    return for_python(docs).select("doc_id", "source", "lang", version, tokens("text").alias("tokens"))
 
 
 class TokenLedger:

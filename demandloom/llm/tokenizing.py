@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from demandloom.llm.arrays import Ragged, find_sorted
+from demandloom.llm.arrays import Ragged, ranges
 from demandloom.llm.hashing import split_words, string_hashes
 
-# Larger batches hold fewer distinct words for their size.
-BATCH_BYTES = 4 * 2**20
-MAX_REMEMBERED_IDS = 8_000_000
+# A worker remembers the ids of words in a table of fixed size, about 60 MB.
+MEMORY_BUCKETS = 2**19
+_WORDS_PER_BUCKET = 4
+_IDS_PER_WORD = 10
 
 _WORDS_PER_CALL = 256
 
@@ -44,14 +45,17 @@ class SharedTokenizer:
 
 
 class Encoder:
-    """Encodes each distinct word only once if the tokenizer drops white space and never looks across it."""
+    """Remembers the ids of words, if the tokenizer drops white space and never looks across it."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = _splits_at_white_space(self._tokenizer)
-        self._forget()
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._hashes = np.zeros((MEMORY_BUCKETS, _WORDS_PER_BUCKET), np.uint64)
+        self._lengths = np.zeros(self._hashes.size, np.uint8)
+        self._ids = np.zeros(self._hashes.size * _IDS_PER_WORD, id_type)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._is_wordwise:
@@ -61,26 +65,27 @@ class Encoder:
         by_word = self._ids_of(vocabulary).take(words.values)
         return Ragged(by_word.values, by_word.bounds[words.bounds])
 
-    def _forget(self) -> None:
-        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
-
     def _ids_of(self, vocabulary: pa.Array) -> Ragged:
-        if len(self._ids.values) > MAX_REMEMBERED_IDS:
-            self._forget()
         hashes = string_hashes(vocabulary)
-        order = hashes.argsort()
-        places, is_known = find_sorted(self._hashes, hashes[order])
-        known, new = order[is_known], order[~is_known]
-        rows = np.empty(len(hashes), np.int32)
-        rows[known], rows[new] = self._rows[places[is_known]], len(self._ids) + np.arange(len(new))
-
-        added = self._encode_words(_as_strings(vocabulary.take(new)))
-        self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
-        self._rows = np.insert(self._rows, places[~is_known], rows[new])
-        bounds = np.append(self._ids.starts, added.bounds + len(self._ids.values))
-        self._ids = Ragged(np.append(self._ids.values, added.values), bounds)
-        return self._ids.take(rows)
+        buckets = (hashes % np.uint64(len(self._hashes))).astype(np.int64)
+        known, way = np.nonzero(self._hashes[buckets] == hashes[:, None])
+        slots, new = buckets[known] * _WORDS_PER_BUCKET + way, np.delete(np.arange(len(hashes)), known)
+        lengths = self._lengths[slots].astype(np.int64)
+        recalled = self._ids[ranges(slots * _IDS_PER_WORD, lengths)]
+
+        encoded = self._encode_words(_as_strings(vocabulary.take(new)))
+        self._remember(hashes[new], buckets[new], encoded)
+        both = Ragged.of(np.append(recalled, encoded.values), np.append(lengths, encoded.lengths))
+        return both.take(np.append(known, new).argsort(kind="stable"))
+
+    def _remember(self, hashes: np.ndarray, buckets: np.ndarray, ids: Ragged) -> None:
+        """A full bucket gives up only its last place, since the words that come first are the common ones."""
+        short = np.flatnonzero(ids.lengths <= _IDS_PER_WORD)
+        buckets, first = np.unique(buckets[short], return_index=True)
+        slots = buckets * _WORDS_PER_BUCKET + np.count_nonzero(self._hashes[buckets, :-1], axis=1)
+        ids = ids.take(short[first])
+        self._hashes.flat[slots], self._lengths[slots] = hashes[short[first]], ids.lengths
+        self._ids[ranges(slots * _IDS_PER_WORD, ids.lengths)] = ids.values
 
     def _encode_words(self, words: list[str]) -> Ragged:
         ids, lengths = [], np.zeros(len(words), np.int64)

@@ -55,7 +55,7 @@ def placements(runs):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_IDS", 5000)
+    monkeypatch.setattr(tokenizing, "MEMORY_BUCKETS", 50)
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     encoder = Encoder(tokenizer.to_str())
     for _ in range(20):
