@@ -102,7 +102,7 @@ def test_failures_are_reported_and_the_first_rows_previewed(spark, output, caplo
 
 
 def test_fits_that_run_out_of_steps_are_reported(spark, output, caplog):
-    panel = matrix_of(spark, [[5] * 40, *np.random.default_rng(0).poisson(9, (2, 40))]).panel()
+    panel = matrix_of(spark, np.random.default_rng(0).poisson(9, (2, 40))).panel()
     run_forecast(panel, output, models={"a": Additive(max_steps=1), "b": Sarima(max_steps=1), "c": Sarima()})
     assert [f"Model {name} reached its step limit on 2 series" in caplog.text for name in "abc"] == [True, True, False]
 
