@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from demandloom.llm.arrays import Ragged, find_sorted, merge_spans, ranges
+from demandloom.llm.arrays import Ragged, find_sorted, merge_spans
 from demandloom.llm.hashing import RunHashes
 
 
