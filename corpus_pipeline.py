@@ -17,7 +17,7 @@ from demandloom.llm.packing import pack_pieces, tokenize_pieces
 from demandloom.llm.queries import END_OF_DOCUMENT, MIX_EPOCHS, SEQUENCE_TOKENS, TOKENIZER, mix_targets
 from demandloom.llm.substring_dedup import remove_repeated_passages
 from demandloom.llm.tokenizing import tokenizer_file
-from demandloom.runtime import materialize, work_folder
+from demandloom.runtime import work_folder
 from demandloom.sources.folders import save_table
 from demandloom.sources.tables import read_table
 
@@ -27,6 +27,8 @@ MIN_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MIN_PASSAGE_WORDS = 50
+# The tokenizer has fewer than 65,536 ids.
+ID_BYTES = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +61,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = _documents(docs)
     sized = mixing.measure(docs, mixing.word_count("text"))
     mix = mixing.fair_queue(sized, mix_targets(mixing.source_sizes(sized)), MIX_EPOCHS)
-    return join_ids(docs, materialize(mix.select("doc_id")), "inner")
+    return docs.join(mix.select("doc_id"), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, in pieces with their ``sequence_id`` and ``offset``."""
-    pieces = tokenize_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    """The 16-bit token ids of every row, repeats included, in pieces with their ``sequence_id`` and ``offset``."""
+    pieces = tokenize_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS, ID_BYTES)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -17,12 +17,15 @@ from demandloom.operators.ordering import with_running_totals
 from demandloom.runtime import stage
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, id_bytes: int = 4
+) -> DataFrame:
     """Each text's ids followed by ``end_id``, cut only if they exceed ``capacity`` and then into full pieces first.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
-    little-endian unsigned 32-bit integers. A null or empty text is ``end_id`` alone. Every row is a document, even
-    if it is repeated or has no id, and other columns are ignored. No rows give no rows.
+    little-endian unsigned integers of ``id_bytes`` bytes; an id too large for that is an error. A null or empty text
+    is ``end_id`` alone. Every row is a document, even if it is repeated or has no id, and other columns are ignored.
+    No rows give no rows.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
@@ -32,7 +35,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             counts = tokens.lengths // capacity + 1
             row, piece = np.arange(len(batch)).repeat(counts), ranges(0, counts)
             length = np.minimum(tokens.lengths[row] + 1 - piece * capacity, capacity)
-            ids = Ragged.of(np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4"), length).to_binary()
+            ended = np.insert(tokens.values, tokens.bounds[1:], end_id)
+            if int(ended.max()) >= 256**id_bytes:
+                raise ValueError(f"The token id {ended.max()} does not fit {id_bytes} bytes")
+            ids = Ragged.of(ended.astype(f"<u{id_bytes}"), length).to_binary()
             columns = [batch["doc_id"].take(row), piece.astype(np.int32), piece * capacity, length, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 

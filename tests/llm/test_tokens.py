@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from demandloom.llm import queries, tokenizing
@@ -100,6 +101,13 @@ class TestPacking:
         assert_same_rows([(*place, ids.tolist()) for *place, ids in found], expected)
         assert assert_gapless([(row.sequence_id, row.offset, row.length) for row in placed], 32) == len(sequences)
 
+    def test_narrow_ids_are_the_same_or_refused(self, spark, path, ids_of):
+        docs = documents(spark, {1: "two words"})
+        narrow = tokenize_pieces(docs, path, end_id=0, id_bytes=2).first()
+        assert np.frombuffer(narrow.ids, "<u2").tolist() == [*ids_of("two words"), 0]
+        with pytest.raises(PythonException, match="70000 does not fit 2 bytes"):
+            tokenize_pieces(docs, path, end_id=70_000, id_bytes=2).first()
+
     def test_no_rows_and_impossible_lengths(self, spark, path):
         assert pack_pieces(tokenize_pieces(documents(spark, {}), path, end_id=0)).isEmpty()
         with pytest.raises(ValueError, match="2 pieces have a length outside 1 to 8"):
