@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ BLOCK_VECTORS = 256
 _TILE = ["filter", "low_block", "high_block"]
 _VECTORS_PER_DECODE = 1024
 
+# In link angles from a hub: vectors within half of one all link, and none beyond one and a half links with them.
+_CLIQUE_RADIUS = 0.499
+_CLIQUE_REACH = 1.5
+
+_NearHub = Callable[[DataFrame, float], DataFrame]
+
 
 def embedding_duplicates(
     rows: DataFrame, threshold: float = 0.95, miss_rate: float = 0.002, seed: int = 0, block: int = BLOCK_VECTORS
@@ -38,8 +45,8 @@ def embedding_duplicates(
     Pairs are never listed: a task returns each vector's number of links and one link towards its component.
     Large groups of equal or nearly equal vectors are counted as a whole, without comparing their members.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
+    if not 0 < threshold < 1:
+        raise ValueError("The threshold must lie between 0 and 1")
     vectors = as_vectors(rows)
     usable = vectors.where(is_finite("embedding") & F.exists("embedding", lambda component: component != 0))
     keyed = usable.withColumn("key", F.array(*(F.xxhash64(F.lit(half), "embedding") for half in range(2))))
@@ -48,8 +55,9 @@ def embedding_duplicates(
         distinct = store(keyed.groupBy("key").agg(*first))
         filters = CapFilters.design(*count_and_dimension(distinct), threshold, miss_rate, seed)
         small, large = _by_filter_size(store(_postings(distinct, filters)), block, store)
-        cliques = store(_cliques(large, distinct, filters.dimension, threshold, store))
-        postings = _with_close_sketches(small, filters).unionByName(_in_blocks(large, cliques, block, store))
+        near_hub = partial(_near_hub, vectors=distinct, dimension=filters.dimension, threshold=threshold)
+        cliques = store(_cliques(large, near_hub, store))
+        postings = _with_close_sketches(small, filters).union(_in_blocks(large, cliques, near_hub, block, store))
         tiles = _tiles(postings, distinct.join(cliques.drop("copies"), "id", "left"))
         found = store(_compare(tiles, filters.dimension, threshold).union(_links_within(cliques, store)))
         classes = connected_components(found.select(F.col("id").alias("left"), F.col("root").alias("right")))
@@ -97,19 +105,22 @@ def _with_close_sketches(postings: DataFrame, filters: CapFilters) -> DataFrame:
     return close.select("id", "filter", F.lit(0).alias("block"), F.lit(1).alias("partners"))
 
 
-def _cliques(postings: DataFrame, vectors: DataFrame, dimension: int, threshold: float, store: Store) -> DataFrame:
-    """The vectors within half the threshold's angle of their commonest hub, which therefore all link."""
-    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
+def _near_hub(pairs: DataFrame, link_angles: float, vectors: DataFrame, dimension: int, threshold: float) -> DataFrame:
+    """The rows whose ``id`` lies within so many times the threshold's angle of their ``hub``."""
+
+    @F.arrow_udf("double")
+    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array((unit_rows(to_matrix(own, dimension)) * unit_rows(to_matrix(other, dimension))).sum(axis=1))
 
-    @F.arrow_udf("boolean")
-    def is_close(own: pa.Array, hub: pa.Array) -> pa.Array:
-        cosines = (unit_rows(to_matrix(own, dimension)) * unit_rows(to_matrix(hub, dimension))).sum(axis=1)
-        return pa.array(cosines >= least_cosine)
+    hubs = vectors.select(F.col("id").alias("hub"), F.col("embedding").alias("centre"))
+    both = pairs.join(vectors, "id").join(hubs, "hub")
+    return both.where(cosine("embedding", "centre") >= math.cos(link_angles * math.acos(threshold)))
 
-    chosen = store(postings.groupBy("id").agg(F.mode("hub", deterministic=True).alias("clique")))
-    hubs = vectors.select(F.col("id").alias("clique"), F.col("embedding").alias("hub"))
-    both = chosen.join(vectors, "id").join(hubs, "clique")
-    return both.where(is_close("embedding", "hub")).select("id", "clique", "copies")
+
+def _cliques(postings: DataFrame, near_hub: _NearHub, store: Store) -> DataFrame:
+    """The vectors that lie close to their commonest hub, which names their ``clique``."""
+    chosen = store(postings.groupBy("id").agg(F.mode("hub", deterministic=True).alias("hub")))
+    return near_hub(chosen, _CLIQUE_RADIUS).select("id", F.col("hub").alias("clique"), "copies")
 
 
 def _links_within(cliques: DataFrame, store: Store) -> DataFrame:
@@ -117,34 +128,36 @@ def _links_within(cliques: DataFrame, store: Store) -> DataFrame:
     return cliques.join(sizes, "clique").select("id", F.col("size") - F.col("copies"), "clique")
 
 
-def _in_blocks(postings: DataFrame, cliques: DataFrame, block: int, store: Store) -> DataFrame:
+def _in_blocks(postings: DataFrame, cliques: DataFrame, near_hub: _NearHub, block: int, store: Store) -> DataFrame:
     """Each posting's ``block``, which is to meet the filter's first ``partners`` blocks.
 
-    The members of the filter's largest clique fill the last blocks, and these need not meet one another.
+    The members of the filter's largest clique fill the last blocks. These need not meet one another, and are left
+    out altogether if no other vector of the filter is within their reach.
     """
     members = store(postings.join(cliques, "id", "left").select("filter", "id", "clique"))
     counts = members.groupBy("filter", "clique").agg(F.count("*").alias("all"), F.count("clique").alias("joined"))
     layouts = counts.groupBy("filter").agg(
-        F.max_by("clique", "joined").alias("largest"),
+        F.max_by("clique", "joined").alias("hub"),
         F.ceil(F.max("joined") / block).cast("int").alias("inner"),
         F.ceil((F.sum("all") - F.max("joined")) / block).cast("int").alias("outer"),
     )
-    is_inner, inner, outer = F.col("clique") == F.col("largest"), F.col("inner"), F.col("outer")
-    return members.join(store(layouts), "filter").select(
-        "id",
-        "filter",
-        F.when(is_inner, outer + F.pmod(F.hash("id"), inner)).otherwise(F.pmod(F.hash("id"), outer)).alias("block"),
-        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
-    )
+    laid_out = members.join(store(layouts), "filter")
+    is_inner = F.coalesce(F.col("clique") == F.col("hub"), F.lit(False))
+    touched = near_hub(laid_out.where(~is_inner), _CLIQUE_REACH).select("filter", "inner").distinct()
+
+    inner, outer, draw = F.zeroifnull("inner"), F.col("outer"), F.hash("id")
+    own_block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    needed = laid_out.drop("inner").join(store(touched), "filter", "left").where(~is_inner | (inner > 0))
+    return needed.select("id", "filter", own_block.alias("block"), partners.alias("partners"))
 
 
 def _tiles(postings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each vector once for every pair of blocks that it is part of, with the list of all its ``filters``."""
     meetings = F.collect_list(F.struct("filter", "block", "partners")).alias("meetings")
-    passed = postings.where(F.col("partners") > 0).groupBy("id").agg(meetings)
     carried = ["id", "copies", "embedding", "clique"]
     tiles = (
-        vectors.join(passed, "id")
+        vectors.join(postings.groupBy("id").agg(meetings), "id")
         .select(*carried, F.col("meetings.filter").alias("filters"), F.inline("meetings"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})

@@ -97,13 +97,13 @@ class TestEmbeddingDuplicates:
         expected = self.true_links(table).sum(axis=1)
         assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum() > 0
 
-    def test_copies_a_dense_cluster_in_blocks_and_a_chain(self, spark):
+    def test_copies_a_chain_and_dense_clusters_with_and_without_a_fringe(self, spark):
         random = np.random.default_rng(5)
         units = unit_rows(random.standard_normal((50, 64)))
         chain = [units[2:3]]
         for _ in range(12):
             chain.append(turned(random, chain[-1], np.array([0.968])))
-        cluster = turned(random, units[[0] * 150], np.full(150, 0.999))
+        cluster = turned(random, units[[0, 3] * 150], np.full(300, 0.999))
         fringe = turned(random, units[[0] * 60], np.full(60, 0.986))
         table = random.permutation(np.vstack([units, units[[0, 1] * 40], cluster, fringe, *chain[1:]]))
         links = self.true_links(table)
