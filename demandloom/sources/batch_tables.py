@@ -153,6 +153,10 @@ class KeyedTable(BatchTable):
         """The current rows, with all upserts applied."""
         return self._merge(self._live(self._list()))
 
+    def read_unmerged(self) -> DataFrame:
+        """The newest snapshot and all later upserts as stored, for a reader that combines only some of the keys."""
+        return super().read()
+
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
         writes = self._list()
