@@ -4,9 +4,10 @@
 2. A segment that is alone with its anchor repeats nothing. Of equal segments only the earliest goes on.
 3. The symbols of the remaining rivals are fetched, and a matcher compares those of each anchor.
 
-Copies are reduced in the task that reads them. The other cause of large groups is a common phrase in many
-different surroundings; a sample shows the anchors of such phrases, and their windows get longer ones.
-The sample decides only where windows meet, never whether they do.
+Copies are reduced in the task that reads them, and so are echoes: segments that equal an earlier one of their own
+document, and share its fate. The other cause of large groups is a common phrase in many different surroundings;
+a sample shows the anchors of such phrases, and their windows get longer ones. The sample decides only where
+windows meet, never whether they do.
 """
 
 from __future__ import annotations
@@ -74,17 +75,20 @@ class RepeatSearch:
 def find_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents with repeated windows. Spans may overlap; ids must be unique."""
     texts = texts.select(F.col("doc_id").cast("long"), "text")
-    span = ["doc_id", "start", "length"]
+    span = ["doc_id", "start", "length", "origin"]
     with scratch_tables(texts.sparkSession, "repeats") as store:
         shared = store(_shared_segments(_segments(for_python(texts), search), search))
         rivals = store(_with_symbols(shared.where(~F.col("is_copy")), texts, search))
-        is_small = F.col("rivals") <= search.max_rivals
+        is_small, is_echo = F.col("rivals") <= search.max_rivals, F.col("origin").isNotNull()
         spans = (
-            shared.where("is_copy")
+            shared.where(F.col("is_copy") & ~is_echo)
+            .withColumn("origin", F.col("start"))
             .select(span)
             .union(_match_groups(rivals.where(is_small), search))
             .union(_match_windows(rivals.where(~is_small), search).select(span))
         )
+        if not search.within_document:
+            spans = _with_echoes(spans, shared.where(is_echo))
         return materialize(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
 
 
@@ -138,7 +142,10 @@ def _crowded_anchors(texts: DataFrame, search: RepeatSearch) -> np.ndarray:
 
 
 def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Every segment's fingerprints. Copies within a task come as merged spans with no digest and any anchor."""
+    """Every segment's fingerprints. Those that equal an earlier one of their task have no digest and any anchor.
+
+    Of these, copies come as merged spans, and echoes with their ``origin``: the start of the segment that they equal.
+    """
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, search))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,35 +156,42 @@ def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
             row = symbols.row_at(place)
             start = place - symbols.starts[row]
 
-            later, recurring = _find_copies([start * search.within_document, ids[row], digest, anchor], recurring)
-            first = ~later
-            yield _span_batch(ids[row[first]], start[first], length[first], anchor=anchor[first], digest=digest[first])
+            (origin, origin_id), recurring = _find_earliest([start, ids[row], digest, anchor], recurring)
+            is_own = origin_id == ids[row]
+            is_first = is_own & (origin == start)
+            is_echo = is_own & ~is_first & (not search.within_document)
+            is_copy = ~is_first & ~is_echo
+
+            no_origin = pa.nulls(len(row), pa.int32())
+            yield _span_batch(ids[row], start, length, anchor=anchor, digest=digest, origin=no_origin).filter(is_first)
+            copies = Spans.union(row[is_copy], start[is_copy], length[is_copy])
+            yield _scattered(ids[copies.row], copies.start, copies.length, no_origin[: len(copies.row)])
+            yield _scattered(ids[row[is_echo]], start[is_echo], length[is_echo], pa.array(origin[is_echo], pa.int32()))
 
-            copies = Spans.union(row[later], start[later], length[later])
-            anywhere = scramble(scramble(ids[copies.row]).view(np.int64) + copies.start).view(np.int64)
-            nothing = pa.nulls(len(anywhere), pa.int64())
-            yield _span_batch(ids[copies.row], copies.start, copies.length, anchor=anywhere, digest=nothing)
+    return texts.mapInArrow(cut, "doc_id long, start int, length int, anchor long, digest long, origin int")
 
-    return texts.mapInArrow(cut, "doc_id long, start int, length int, anchor long, digest long")
 
+def _scattered(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, origins: pa.Array) -> pa.RecordBatch:
+    anywhere = scramble(scramble(ids).view(np.int64) + starts).view(np.int64)
+    return _span_batch(ids, starts, lengths, anchor=anywhere, digest=pa.nulls(len(ids), pa.int64()), origin=origins)
 
-def _find_copies(segments: list[np.ndarray], recurring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments copy an earlier one among themselves or ``recurring``, and the earliest of each that recurs.
 
-    Both hold start, document, digest and anchor. Handing the latter on from batch to batch leaves one row per task
-    of a very common segment.
+def _find_earliest(segments: list[np.ndarray], recurring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and document of each segment's earliest equal, here or in ``recurring``, and the earliest that recur.
+
+    Both inputs hold start, document, digest and anchor. Handing those that recur on from batch to batch leaves one
+    row per task of a very common segment.
     """
-    start, doc_id, digest, anchor = both = np.concatenate([segments, recurring], axis=1)
+    _, _, digest, anchor = both = np.concatenate([segments, recurring], axis=1)
     order = np.lexsort(both[:3])
     heads, sizes = runs(digest[order], anchor[order])
     earliest = np.empty_like(order)
     earliest[order] = order[heads].repeat(sizes)
-    is_later = (doc_id != doc_id[earliest]) | (start != start[earliest])
-    return is_later[: len(segments[0])], both[:, order[heads[sizes > 1]]]
+    return both[:2, earliest[: len(segments[0])]], both[:, order[heads[sizes > 1]]]
 
 
 def _shared_segments(segments: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The segments that copy an earlier one (``is_copy``) or have ``rivals`` to be compared with."""
+    """The segments that equal an earlier one (``is_copy``) or have ``rivals`` to be compared with."""
     by_anchor = Window.partitionBy("anchor")
     among_equals = Window.partitionBy("anchor", "digest").orderBy(search.precedence)
     is_known_copy = F.col("digest").isNull()
@@ -191,7 +205,7 @@ def _shared_segments(segments: DataFrame, search: RepeatSearch) -> DataFrame:
         .withColumns({"rivals": rivals, "is_open": rivals > 1 if search.within_document else in_several_documents})
         .where(F.col("is_copy") | F.col("is_open"))
         .withColumn("anchor", F.when(~F.col("is_copy"), F.col("anchor")))
-        .select("doc_id", "start", "length", "is_copy", "rivals", "anchor")
+        .select("doc_id", "start", "length", "is_copy", "origin", "rivals", "anchor")
     )
 
 
@@ -218,11 +232,12 @@ def _match_groups(rivals: DataFrame, search: RepeatSearch) -> DataFrame:
             starts, ends = search.match(group, search)
             row = symbols.row_at(starts)
             found = Spans.union(row, starts - symbols.starts[row], ends - starts)
-            yield _span_batch(group.doc_id[found.row], group.start[found.row] + found.start, found.length)
+            origin = group.start[found.row]
+            yield _span_batch(group.doc_id[found.row], origin + found.start, found.length, origin=origin)
 
     grouped = rivals.repartition(task_count(rivals.sparkSession), "anchor")
     ordered = grouped.sortWithinPartitions("rivals", "anchor", "doc_id", "start")
-    return ordered.mapInArrow(match, "doc_id long, start int, length int")
+    return ordered.mapInArrow(match, "doc_id long, start int, length int, origin int")
 
 
 def _match_windows(rivals: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -230,12 +245,25 @@ def _match_windows(rivals: DataFrame, search: RepeatSearch) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - search.window))
     content = F.substring("symbols", F.col("offset") * width + 1, search.window * width)
     windows = rivals.withColumn("offset", offsets).select(
-        "anchor", F.xxhash64(content).alias("digest"), "doc_id", (F.col("start") + F.col("offset")).alias("start")
+        "anchor",
+        F.xxhash64(content).alias("digest"),
+        "doc_id",
+        F.col("start").alias("origin"),
+        (F.col("start") + F.col("offset")).alias("start"),
     )
     rank = F.rank().over(Window.partitionBy("anchor", "digest").orderBy(search.precedence))
     return windows.withColumns({"rank": rank, "length": F.lit(search.window)}).where(F.col("rank") > 1)
 
 
+def _with_echoes(spans: DataFrame, echoes: DataFrame) -> DataFrame:
+    """Each span, and the same again in every echo of the segment that starts at its ``origin``."""
+    segment = ["doc_id", "origin"]
+    shifts = echoes.groupBy(segment).agg(F.collect_list(F.col("start") - F.col("origin")).alias("shifts"))
+    shift = F.explode(F.array_prepend(F.coalesce("shifts", F.array()), 0))
+    shifted = spans.join(shifts, segment, "left").withColumn("shift", shift)
+    return shifted.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), "length")
+
+
 def _span_batch(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     columns = {"doc_id": ids, "start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
     return pa.record_batch(columns | more)

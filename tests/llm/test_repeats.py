@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from demandloom.llm import queries, repeats, substring_dedup, suffix_dedup
 from demandloom.llm.arrays import Ragged
@@ -95,6 +98,23 @@ def test_words_by_hand(spark):
     assert_same_rows(cut.select("doc_id", "text"), (texts | {3: "x y\n"}).items())
 
 
+@pytest.mark.parametrize("max_seeds", [1, substring_dedup.MAX_SEEDS_PER_ANCHOR])
+def test_a_refrain_goes_wherever_it_stands_and_crowds_no_anchor(spark, monkeypatch, max_seeds):
+    shuffled, shared_segments = [], repeats._shared_segments
+
+    def recorded(segments, search):
+        shuffled.extend(segments.select("anchor").collect())
+        return shared_segments(segments, search)
+
+    monkeypatch.setattr(repeats, "_shared_segments", recorded)
+    monkeypatch.setattr(substring_dedup, "MAX_SEEDS_PER_ANCHOR", max_seeds)
+    refrain = prose(random.Random(3), 40)
+    texts = {1: " ".join(refrain[5:22]), 2: " ".join(refrain * 200), 3: "la " * 5000, 4: "la " * 5000}
+    one_task_each = reduce(DataFrame.union, (documents(spark, [row]) for row in texts.items()))
+    assert_words_removed(one_task_each, texts, 13)
+    assert max(Counter(shuffled).values()) <= 5
+
+
 def test_bytes_by_hand(spark):
     cut = remove_repeated_bytes(documents(spark, {1: "aaaaaa", 2: "abcd-abcd", 3: "xab", 4: "cdéabcd"}), min_bytes=4)
     assert_same_rows(cut.select("doc_id", "kept"), [(1, b"a"), (2, b"abcd-"), (3, b"xab"), (4, "cdé".encode())])
