@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import text_slices
-from demandloom.llm.frames import for_python
+from demandloom.llm.frames import for_python, join_ids
 from demandloom.llm.tokenizing import SharedTokenizer
 from demandloom.runtime import materialize
 from demandloom.sources.batch_tables import KeyedTable
@@ -39,6 +39,7 @@ class TokenLedger:
 
     A batch is booked as signed entries: minus what the ledger held for each document that it touches, plus the
     new counts. The totals then change by the sum of those entries, so no text and no other entry is counted again.
+    A small batch picks its documents' entries during the scan, and shuffles no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -83,8 +84,10 @@ class TokenLedger:
         touched = credits.select("doc_id", F.col("tokenizer").alias("version"), F.lit(False).alias("all_versions"))
         if deleted is not None:
             touched = touched.union(deleted.select("doc_id", F.lit(None), F.lit(True)).distinct())
+        touched = materialize(touched)
+        of_documents = _net(join_ids(self._entries.read_unmerged(), touched.select("doc_id"), "left_semi"))
         is_touched = F.expr("held.doc_id = touched.doc_id AND (all_versions OR tokenizer <=> version)")
-        held = self._entries.read().alias("held").join(touched.alias("touched"), is_touched, "left_semi")
+        held = of_documents.alias("held").join(touched.alias("touched"), is_touched, "left_semi")
         return held.withColumns({name: -F.col(name) for name in ("documents", "tokens")}).unionByName(credits)
 
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from demandloom.llm import queries, tokenizing
+from demandloom.llm import frames, queries, tokenizing
 from demandloom.llm.pack_plan import best_fit, exact_patterns, fit_repeats, plan_runs
 from demandloom.llm.packing import build_sequences, pack_pieces, tokenize_pieces
 from demandloom.llm.token_ledger import TokenLedger, count_tokens
@@ -129,7 +129,10 @@ class TestPacking:
 class TestLedger:
     COUNTS = "doc_id long, source string, lang string, tokenizer string, tokens long"
 
-    def test_inserts_revisions_and_deletes_by_hand(self, spark, output):
+    @pytest.mark.parametrize("max_broadcast_ids", [0, frames.MAX_BROADCAST_IDS])
+    def test_inserts_revisions_and_deletes_by_hand(self, spark, output, monkeypatch, max_broadcast_ids):
+        monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", max_broadcast_ids)
+
         def commit(batch, counts, deleted=()):
             ids = frame(spark, "doc_id long", [(doc_id,) for doc_id in deleted])
             return TokenLedger(spark, output).commit(batch, frame(spark, self.COUNTS, counts), ids)
@@ -146,6 +149,9 @@ class TestLedger:
         expected = [("web", "en", "v1", 1, 11), ("books", "de", "v1", 1, 5), (None, None, None, 1, 7)]
         assert_same_rows(TokenLedger(spark, output).totals(), expected)
 
+        assert commit("third", [(1, "web", "en", "v1", 12), (2, "web", "en", "v1", 1)], deleted=[3, 4])
+        assert_same_rows(TokenLedger(spark, output).totals(), [("web", "en", "v1", 2, 13)])
+
     def test_a_batch_that_stopped_half_way_counts_once(self, spark, output, monkeypatch):
         doomed, counts = TokenLedger(spark, output), frame(spark, self.COUNTS, [(1, "web", "en", "v1", 10)])
         monkeypatch.setattr(doomed._totals, "upsert", None)
