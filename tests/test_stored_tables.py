@@ -52,6 +52,14 @@ def test_upserts_are_combined_across_snapshots(spark, output):
     assert len(needed) == 2
 
 
+def test_an_unmerged_read_gives_the_newest_snapshot_and_the_later_upserts(spark, output):
+    table = KeyedTable(spark, output, ["key"], add_up)
+    table.upsert(counts(spark, ("superseded", 1)))
+    table.replace(counts(spark, ("a", 2)))
+    table.upsert(counts(spark, ("a", 3)))
+    assert_same_rows(table.read_unmerged(), [("a", 2), ("a", 3)])
+
+
 def test_small_upserts_do_not_rewrite_a_large_table(spark, output):
     table = KeyedTable(spark, output, ["key"], add_up, check_every=1)
     table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
