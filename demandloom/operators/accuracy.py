@@ -16,7 +16,7 @@ from demandloom.operators.published import POINT, latest_run, latest_run_month,
 
 def with_actuals(predictions: DataFrame, matrix: SeriesMatrix, how: str = "left") -> DataFrame:
     """Add the ``qty`` of each row's series and ``target_month``; null where the matrix has none."""
-    joined = predictions.join(matrix.rows, KEYS, how)
+    joined = predictions.join(matrix.for_join(), KEYS, how)
     return joined.withColumn("qty", matrix.qty_in(F.col("target_month"))).drop("quantities")
 
 
@@ -47,7 +47,7 @@ def value_added(archive: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     qty = matrix.qty_in(F.col("target_month"))
     return (
         _forecasts(archive)
-        .join(matrix.rows, KEYS)
+        .join(matrix.for_join(), KEYS)
         .withColumns({"miss": F.abs(F.col("forecast") - qty), "naive_miss": F.abs(naive - qty)})
         .where(F.col("miss").isNotNull() & F.col("naive_miss").isNotNull())
         .groupBy("run_month", PRODUCT)
@@ -88,7 +88,7 @@ def implausible_series(archive: DataFrame, matrix: SeriesMatrix, growth_limit: f
         .when((peak_forecast == 0) & (matrix.qty_in(F.add_months(run, -1)) > 0), "collapsed")
     )
     return (
-        peaks.join(matrix.rows, KEYS, "left")
+        peaks.join(matrix.for_join(), KEYS, "left")
         .withColumn("peak_history", once(F.array_max(F.slice("quantities", 1, known_months))))
         .select(run, *KEYS, reason.alias("reason"), peak_forecast, peak_history)
         .where(F.col("reason").isNotNull())

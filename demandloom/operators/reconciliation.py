@@ -27,7 +27,7 @@ def reconcile_with_last_year(run: DataFrame, matrix: SeriesMatrix) -> DataFrame:
     """Reconcile a published run's known forecasts, with the demand of 12 months earlier as the plan."""
     known = run.where(F.col("forecast").isNotNull()).select(*KEYS, F.col("target_month").alias("month"), "forecast")
     plan = F.zeroifnull(matrix.qty_in(F.add_months("month", -12)))
-    planned = without_copies(known).join(matrix.rows, KEYS, "left").select(*known.columns, plan.alias("plan"))
+    planned = without_copies(known).join(matrix.for_join(), KEYS, "left").select(*known.columns, plan.alias("plan"))
     return reconcile(planned).drop("plan")
 
 

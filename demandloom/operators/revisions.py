@@ -44,7 +44,7 @@ def revised_histories(matrix: SeriesMatrix, winners: DataFrame) -> DataFrame:
     merged = F.transform("months", lambda month: F.coalesce(F.try_element_at("revised", month), matrix.qty_in(month)))
     changed = F.map_filter("revised", lambda month, qty: ~matrix.qty_in(month).eqNullSafe(qty))
     return (
-        revised.join(matrix.rows, KEYS, "left")
+        revised.join(matrix.for_join(), KEYS, "left")
         .withColumn("changed_cells", F.size(changed))
         .withColumn("months", F.sort_array(F.array_union(original_months, F.map_keys("revised"))))
         .withColumn("quantities", merged)

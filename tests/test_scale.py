@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandloom import runtime
-from demandloom.operators import selection, skew
+from demandloom.operators import accuracy, selection, skew
 from demandloom.operators.ordering import exact_quantile, value_counts, with_running_totals
 from demandloom.operators.skew import SkewedKey
 from demandloom.queries.catalog import all_queries
 from demandloom.sources.order_lines import warehouse_lines
+from demandloom.sources.order_sheet import sheet_matrix
 from demandloom.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, session_settings
 
@@ -34,6 +35,15 @@ def skewed(spark):
     return spark.range(4000, numPartitions=4).selectExpr("id", "id % 2 * (id % 97) AS key", "double(id % 61) AS value")
 
 
+@pytest.fixture
+def underestimated(spark, as_if_large):
+    """A matrix of 2,000 series and over 1 MB, which Spark expects to fit under a broadcast limit of 256 kB."""
+    months = (f"double(hash(id, {at}) % 9) AS m{2019 + at // 12}_{at % 12 + 1:02d}" for at in range(81))
+    sheet = runtime.stage(spark.range(2000).selectExpr("string(id) AS product_name", "'c' AS customer_name", *months))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        yield sheet_matrix(sheet)
+
+
 def task_sizes(rows):
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -80,6 +90,13 @@ def test_name_filters_reach_the_scan(spark, small, name, pushed):
     assert scans and all(f"{pushed}(product_name" in scan and "remarks" not in scan for scan in scans)
 
 
+@pytest.mark.parametrize("measure", [accuracy.implausible_series, accuracy.accuracy_by_lead, accuracy.value_added])
+def test_forecasts_are_judged_without_broadcasting_the_matrix(spark, underestimated, measure):
+    point = ["DATE '2025-01-01' AS run_month", "DATE '2025-02-01' AS target_month", "99D AS forecast"]
+    archive = spark.range(2000).selectExpr("string(id) AS product_name", "'c' AS customer_name", *point)
+    assert "Broadcast" not in executed_plan(measure(archive, underestimated))
+
+
 def test_running_totals_equal_a_window(skewed):
     order = [F.desc("value"), "id"]
     totals = with_running_totals(skewed, ["key"], order, {"count": F.lit(1), "value": F.col("value")})
