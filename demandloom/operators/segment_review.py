@@ -43,7 +43,7 @@ def silhouettes(matrix: SeriesMatrix, labels: DataFrame) -> DataFrame:
     two series are ever compared.
     """
     scaling = MonthScaling.fit(matrix)
-    labelled = matrix.with_rows(materialize(matrix.rows.join(labels, KEYS)))
+    labelled = matrix.with_rows(materialize(matrix.for_join().join(labels, KEYS)))
     moments = labelled.by_month().groupBy("cluster_group", "position").agg(F.count("*"), F.avg("qty"), F.var_pop("qty"))
     rows = sorted(collect_bounded(moments, MAX_SEGMENTS * len(matrix.months), "segment months"))
     # Each of these has a row per group and a column per month.

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandloom import runtime
-from demandloom.operators import accuracy, selection, skew
+from demandloom.operators import accuracy, segment_review, selection, skew
 from demandloom.operators.ordering import exact_quantile, value_counts, with_running_totals
 from demandloom.operators.skew import SkewedKey
 from demandloom.queries.catalog import all_queries
@@ -97,6 +98,13 @@ def test_forecasts_are_judged_without_broadcasting_the_matrix(spark, underestima
     assert "Broadcast" not in executed_plan(measure(archive, underestimated))
 
 
+def test_silhouettes_label_the_matrix_without_broadcasting_it(spark, underestimated):
+    labels = spark.range(2000).selectExpr("string(id) product_name", "'c' customer_name", "int(id % 3) cluster_group")
+    with mock.patch.object(segment_review, "materialize", wraps=runtime.materialize) as stored:
+        assert segment_review.silhouettes(underestimated.materialized(), labels).count() == 2000
+    assert "Broadcast" not in executed_plan(stored.call_args.args[0])
+
+
 def test_running_totals_equal_a_window(skewed):
     order = [F.desc("value"), "id"]
     totals = with_running_totals(skewed, ["key"], order, {"count": F.lit(1), "value": F.col("value")})
