@@ -18,13 +18,14 @@ from demandloom.columns import CUSTOMER, KEYS, PRODUCT
 from demandloom.operators.blocks import as_matrix
 from demandloom.operators.matrix import SeriesMatrix
 from demandloom.operators.ordering import with_running_totals
-from demandloom.runtime import task_count
+from demandloom.runtime import tasks_for
 from demandloom.settings import SEED
 
 # An order sorts series by their closest landmark in each of a few sets of randomly chosen series.
 LANDMARKS = 128
 LANDMARK_SETS = 4
 BLOCK_SIZE = 512
+BLOCKS_PER_TASK = 256
 
 _NAMES = ["neighbor_product", "neighbor_customer"]
 _NEIGHBOUR = "struct<correlation: double, {}: string, {}: string>".format(*_NAMES)
@@ -40,15 +41,16 @@ def nearest_series(matrix: SeriesMatrix, neighbours: int = 5, orders: int | None
     count = series.rows.count()
     blocks = max(count // max(BLOCK_SIZE, neighbours + 1), 1)
     if blocks == 1:
-        placed = series.rows.withColumn("block", F.lit(0))
+        orders, placed = 1, series.rows.withColumn("block", F.lit(0))
     else:
         orders = orders or 1 + math.ceil(math.log(blocks, 3))
-        placed = series.rows.join(_blocks(series, count, blocks, orders, seed), KEYS)
+        placed = series.for_join().join(_blocks(series, count, blocks, orders, seed), KEYS)
 
     def search(block: pa.Table) -> pa.Table:
         return _best_in_block(block, neighbours)
 
-    by_block = placed.repartition(task_count(placed.sparkSession), "block").groupBy("block")
+    tasks = tasks_for(placed.sparkSession, blocks * orders, BLOCKS_PER_TASK)
+    by_block = placed.repartition(tasks, "block").groupBy("block")
     found = by_block.applyInArrow(search, f"{PRODUCT} string, {CUSTOMER} string, best array<{_NEIGHBOUR}>")
     candidates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("best"))), asc=False)
     best = found.groupBy(KEYS).agg(F.slice(candidates, 1, neighbours).alias("best"))

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandloom import runtime
-from demandloom.operators import accuracy, segment_review, selection, skew
+from demandloom.operators import accuracy, segment_review, selection, similarity, skew
 from demandloom.operators.ordering import exact_quantile, value_counts, with_running_totals
 from demandloom.operators.skew import SkewedKey
 from demandloom.queries.catalog import all_queries
@@ -105,6 +105,14 @@ def test_silhouettes_label_the_matrix_without_broadcasting_it(spark, underestima
     assert "Broadcast" not in executed_plan(stored.call_args.args[0])
 
 
+def test_neighbours_are_searched_in_bounded_tasks_without_broadcasting_any_series(underestimated, monkeypatch):
+    plan = executed_plan(similarity.nearest_series(underestimated))
+    assert not re.search(r"BroadcastHashJoin \[product_name|BuildLeft", plan)
+    monkeypatch.setattr(similarity, "BLOCKS_PER_TASK", 1)
+    plan = executed_plan(similarity.nearest_series(underestimated, orders=3))
+    assert re.search(r"hashpartitioning\(block#\w+, 9\)", plan)
+
+
 def test_running_totals_equal_a_window(skewed):
     order = [F.desc("value"), "id"]
     totals = with_running_totals(skewed, ["key"], order, {"count": F.lit(1), "value": F.col("value")})
