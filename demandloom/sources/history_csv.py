@@ -14,7 +14,7 @@ from demandloom.functions.evaluation import once
 from demandloom.functions.months import LABEL_PATTERN, parse_month_label
 from demandloom.functions.quantities import array_total, blank_as_zero
 from demandloom.operators.panel import sum_by_month
-from demandloom.runtime import materialize, stage, task_count
+from demandloom.runtime import materialize, stage, tasks_for
 from demandloom.sources.csv_records import explode_records, header_position, read_chunks
 
 # Texts that mean "no value", in names as well as in month cells.
@@ -27,6 +27,9 @@ ACCEPTED = "ok"
 MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FAULT = 64
 
+# A task keeps each cell that it sums in memory, names included, so there are more tasks as there are more cells.
+CELLS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class HistoryLayout:
@@ -56,12 +59,14 @@ class HistoryUploads:
         self._layout = layout
         self._chunks = stage(_parse(files, layout), folder)
         self._verdicts, is_rejected = materialize(_verdicts(self._chunks)), F.col("status") != ACCEPTED
-        self.rejected_count, self.cut_count, self._month_positions, bad_value_bytes = self._verdicts.select(
+        summary = self._verdicts.select(
             F.count_if(is_rejected),
             F.count_if("is_cut"),
             F.zeroifnull(F.max(F.when(~is_rejected, F.col("month_positions")))),
+            F.zeroifnull(F.sum(F.when(~is_rejected, F.col("record_count") * F.col("month_columns")))),
             F.zeroifnull(F.sum(F.octet_length("bad_value"))),
         ).first()
+        self.rejected_count, self.cut_count, self._month_positions, self._cell_count, bad_value_bytes = summary
         faults = self._verdicts.where(is_rejected).select("file_id", F.col("status").alias("reason"), "bad_value")
         is_small = self.rejected_count * _BYTES_PER_FAULT + bad_value_bytes <= MAX_BROADCAST_BYTES
         self._faults = F.broadcast(faults) if is_small else faults
@@ -112,7 +117,7 @@ class HistoryUploads:
             F.max("received_at").alias("received_at"),
         )
         cells = (
-            summed.repartition(task_count(summed.sparkSession), *KEYS)
+            summed.repartition(tasks_for(summed.sparkSession, self._cell_count, CELLS_PER_TASK), *KEYS)
             .select("*", F.posexplode("months").alias("offset", "month"))
             .where(F.col("month").isNotNull())
             .withColumn("qty", F.get("sums", F.col("offset")))

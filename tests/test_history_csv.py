@@ -17,9 +17,10 @@ from demandloom.functions.months import month_range, parse_month_label
 from demandloom.plans.loading import export_history, load_and_account, load_panel
 from demandloom.queries import files
 from demandloom.runtime import task_count
-from demandloom.sources import csv_records, folders
+from demandloom.sources import csv_records, folders, history_csv
 from demandloom.sources.csv_folder import read_files, stream_folder
 from demandloom.sources.history_csv import HistoryLayout, HistoryUploads, audit_files
+from demandloom.sources.tables import stream_table
 from demandloom.streaming import HistoryPanel
 from tests import slow_csv
 from tests.support import assert_same_rows, executed_plan, frame, uploads
@@ -124,6 +125,24 @@ def test_a_dominant_file_is_read_by_all_tasks(spark):
     assert_same_rows(HistoryUploads(rows).panel().select("product_name", "qty"), [("p", 100_000.0), ("ñ", 1.0)])
 
 
+class TestManyCells:
+    """1,200 cells at 100 a task, so that twelve tasks each write one part of the panel."""
+
+    PANEL = [(f"p{number}", "c", date(2023, month, 1), 3.0 * month) for number in range(200) for month in (1, 2)]
+
+    @pytest.fixture
+    def histories(self, spark, monkeypatch):
+        monkeypatch.setattr(history_csv, "CELLS_PER_TASK", 100)
+        records = "".join(f"p{number},c,,1,2\n" for number in range(200))
+        return uploads(spark, [f"{HEADER},23-Jan,23-Feb\n{records}".encode()] * 3)
+
+    def test_a_stream_sums_them_in_bounded_tasks(self, spark, histories, tmp_path, output):
+        histories.write.parquet(f"{tmp_path}/history_files.parquet")
+        panel = HistoryPanel(spark, output).catch_up(stream_table(spark, str(tmp_path), "history_files"))
+        assert_same_rows(panel.drop("last_received"), [(*cell, 3) for cell in self.PANEL])
+        assert len(panel.inputFiles()) == 12
+
+
 def test_very_long_fields_and_records(spark):
     name = '"' + 'a""\n' * 30_000 + '"'
     contents = [f"{HEADER},23-Jan\n{name},b,c,1".encode(), (HEADER + ',"x"' * 30_000).encode()]
