@@ -22,7 +22,7 @@ class RevisedPanel:
     """A stored panel that takes revisions in any order and batches, and any number of times."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._cells = KeyedTable(spark, f"{output}/revised_panel", CELL, self._combine)
+        self._cells = KeyedTable(spark, f"{output}/revised_panel", CELL, self._combine, together=KEYS)
         self.set_aside = KeyedTable(spark, f"{output}/unusable_revisions", ["revision_id"])
 
     def start_from(self, panel: DataFrame) -> None:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandloom.runtime import tasks_for
 from demandloom.sources.folders import entries, is_complete, marked_writer, size_of
 
 _FOLDER = re.compile(r"(\d{9})-(batch|snapshot)-(.*)")
@@ -20,6 +21,9 @@ _NAME = re.compile(r"[\w.-]*", re.ASCII)
 
 MAX_PENDING_SHARE = 0.25
 
+# Parquet can pack a row into a few bytes, so a merge is divided into tasks by rows and not by the size of files.
+ROWS_PER_TASK = 500_000
+
 
 class _Write(NamedTuple):
     path: str
@@ -114,6 +118,9 @@ class KeyedTable(BatchTable):
 
     ``combine`` reduces rows that share their ``keys`` to rows of the same columns, and must give the
     same result in any order and grouping. Without it, an upsert replaces all rows of its keys.
+
+    ``together`` names some of the keys, whose rows are few and are stored side by side, like the months of a
+    series. They stay so on their way to being combined, and what they share is compressed.
     """
 
     def __init__(
@@ -123,11 +130,13 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         check_every: int = 16,
+        together: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
         self.check_every = check_every
+        self.together = list(together or keys)
 
     def replace(self, rows: DataFrame, name: str = "") -> None:
         """Make ``rows``, which must need no combining, the whole content of the table."""
@@ -168,7 +177,8 @@ class KeyedTable(BatchTable):
             return snapshot
         changes = self._read(live[1:])
         if self.combine:
-            merged = self.combine(snapshot.unionByName(changes))
+            rows = snapshot.unionByName(changes)
+            merged = self.combine(rows.repartition(tasks_for(self.spark, rows.count(), ROWS_PER_TASK), *self.together))
         else:
             merged = snapshot.join(changes.select(self.keys), self.keys, "left_anti").unionByName(self._newest(changes))
         return merged.select(snapshot.columns)

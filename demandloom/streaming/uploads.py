@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.columns import KEYS
 from demandloom.operators.panel import CELL, sum_by_month
 from demandloom.operators.revisions import latest_per_cell, unusable_revisions, usable_revisions
 from demandloom.runtime import scratch_folder
@@ -19,7 +20,7 @@ class HistoryPanel(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, layout: HistoryLayout = HistoryLayout()) -> None:
         super().__init__(spark, folder)
         self.layout = layout
-        self.panel = KeyedTable(spark, f"{folder}/panel", CELL, self._combine)
+        self.panel = KeyedTable(spark, f"{folder}/panel", CELL, self._combine, together=KEYS)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, name: str) -> None:

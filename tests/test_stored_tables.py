@@ -121,6 +121,17 @@ def test_revisions_applied_in_shuffled_and_repeated_batches(spark, odd, output):
     assert_same_rows(panel.set_aside.read().select("revision_id", "reason"), run_sql(unusable, odd))
 
 
+def test_a_large_panel_is_revised_in_bounded_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr(batch_tables, "ROWS_PER_TASK", 100)
+    panel = RevisedPanel(spark, output)
+    panel.start_from(matrix_of(spark, np.ones((600, 3))).panel())
+    panel.apply(frame(spark, "cell_revisions", [(1, "p007", "c", "19-Feb", 5.0, datetime(2025, 1, 1))]))
+    cells = panel.read().withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(cells) == 1800 and cells.groupby("task").size().max() < 200
+    assert cells.groupby(KEYS)["task"].nunique().max() == 1
+    assert_same_rows(panel.read().where("outcome != 'kept'"), [("p007", "c", date(2019, 2, 1), 5.0, "updated", 1)])
+
+
 def test_a_refresh_equals_a_full_run_over_the_merged_panel(spark, odd):
     changed = f"""WITH {PANEL}, {WINNERS}
         SELECT {PAIR}, count(*)::INT AS changed_cells FROM winners LEFT JOIN panel USING ({PAIR}, month)
