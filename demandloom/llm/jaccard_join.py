@@ -7,6 +7,7 @@ filtered by size and position; the pairs that remain are expanded to their membe
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -20,12 +21,11 @@ from demandloom.llm.arrays import Ragged, bounds_of, ranges, text_batches
 from demandloom.llm.components import connected_components
 from demandloom.llm.frames import Store, for_python, join_ids, one_row_per_id, scratch_tables
 from demandloom.llm.hashing import RunHashes, scramble, word_hashes
-from demandloom.runtime import materialize
+from demandloom.runtime import materialize, task_count
 
-# Rarity is estimated from one document in so many, in a table of fixed size. Any order gives the same result.
-SAMPLE_ONE_IN = 50
-MAX_COMMON_TERMS = 2**19
+# Every word and shingle is counted, in a table of fixed size that is summed page by page.
 _RARITY_SLOTS = 2**23
+_PAGE_SLOTS = 2**15
 
 # A shingle's key is its two estimates of commonness followed by this many bits of its fingerprint.
 _FINGERPRINT_BITS = 53
@@ -169,7 +169,7 @@ class _GroupedPrefixJoin:
     def _describe(self) -> DataFrame:
         """Each document's set size, prefix and parity bits, and 128-bit fingerprints of its set and of its group."""
         shingle_words, (top, bottom) = self.shingle_words, self.threshold.as_integer_ratio()
-        commonness = self.texts.sparkSession.sparkContext.broadcast(_commonness(self.texts, shingle_words))
+        commonness = self.texts.sparkSession.sparkContext.broadcast(_commonness(self.texts, shingle_words, self.store))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
@@ -195,22 +195,37 @@ def _shingles(words: Ragged, length: int) -> tuple[Ragged, np.ndarray, np.ndarra
     return Ragged.of(scramble(RunHashes(words.values).at(starts, lengths)), counts), starts, lengths
 
 
-def _commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """By fingerprint slot, the binary logarithm of how often a word or shingle occurs in a sample."""
+def _commonness(texts: DataFrame, shingle_words: int, store: Store) -> np.ndarray:
+    """By fingerprint slot, the binary logarithm of how often a word or shingle occurs in all the texts.
+
+    Rare terms fill all slots alike as the corpus grows, so a count is taken relative to the median slot's.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_RARITY_SLOTS, np.int64)
         for batch in text_batches(batches):
             words = _words(batch["text"])
-            terms = np.append(words.values, _shingles(words, shingle_words)[0].values).view(np.int64)
-            yield pa.record_batch(list(np.unique(terms, return_counts=True)), ["term", "count"])
-
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), SAMPLE_ONE_IN) == 0)
-    counts = sample.mapInArrow(count_terms, "term long, count long").groupBy("term").agg(F.sum("count").alias("count"))
-    common = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "term").limit(MAX_COMMON_TERMS).toArrow()
-    table = np.zeros(_RARITY_SLOTS, np.uint8)
-    levels = np.log2(common["count"].to_numpy()).clip(max=31).astype(np.uint8)
-    np.maximum.at(table, _slots(common["term"].to_numpy()), levels)
-    return table
+            for terms in (words, _shingles(words, shingle_words)[0]):
+                np.add.at(counts, _slots(terms.values), 1)
+        for page, of_page in enumerate(counts.reshape(-1, _PAGE_SLOTS)):
+            if len(slots := np.flatnonzero(of_page)):
+                yield pa.record_batch({"page": [page], "slots": [slots.astype(np.int16)], "counts": [of_page[slots]]})
+
+    def sum_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(_PAGE_SLOTS, np.int64))
+        for batch in batches:
+            for page, slots, counts in zip(*batch.columns):
+                totals[page.as_py()][slots.values.to_numpy()] += counts.values.to_numpy()
+        for page, counts in totals.items():
+            levels = np.log2(np.maximum(counts / (np.median(counts) + 1), 1)).clip(max=31).astype(np.uint8)
+            yield pa.record_batch({"page": [page], "levels": [levels.tobytes()]})
+
+    counted = for_python(texts).mapInArrow(count_terms, "page long, slots array<short>, counts array<long>")
+    by_page = counted.repartition(task_count(texts.sparkSession), "page")
+    table = np.zeros((_RARITY_SLOTS // _PAGE_SLOTS, _PAGE_SLOTS), np.uint8)
+    for page, levels in store(by_page.mapInArrow(sum_pages, "page long, levels binary")).collect():
+        table[page] = np.frombuffer(levels, np.uint8)
+    return table.ravel()
 
 
 def _slots(fingerprints: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandloom.llm import frames, jaccard_join
@@ -53,7 +55,8 @@ def test_components_equal_those_of_all_pairs(spark, length, threshold):
 
 
 def test_no_link_is_lost_in_another_order_and_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SAMPLE_ONE_IN", 1)
+    arbitrary = np.random.default_rng(0).integers(0, 32, jaccard_join._RARITY_SLOTS, np.uint8)
+    monkeypatch.setattr(jaccard_join, "_commonness", lambda *_: arbitrary)
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     texts = drifting_copies(seed=0)
     sets = shingle_sets(texts, 3)
@@ -63,6 +66,14 @@ def test_no_link_is_lost_in_another_order_and_without_broadcasts(spark, monkeypa
     assert_same_rows(links, all_links({key: sets[key] for key in member.values()}, 0.8))
 
 
+def test_the_shingle_order_counts_every_document(spark):
+    texts = {key: f"shared own{key} own{key}" for key in range(64)}
+    with frames.scratch_tables(spark, "test") as store:
+        commonness = jaccard_join._commonness(documents(spark, texts), 3, store)
+    words = jaccard_join._words(pa.array(list(texts.values())))
+    assert commonness[jaccard_join._slots(words.values)].tolist() == [6, 1, 1] * 64
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole_in_a_spoiled_table(spark):
     draw, letters = random.Random(1), "a b c d e f g h i j k l"
     opening = prose(draw, 100_000)
