@@ -142,6 +142,11 @@ class TestManyCells:
         assert_same_rows(panel.drop("last_received"), [(*cell, 3) for cell in self.PANEL])
         assert len(panel.inputFiles()) == 12
 
+    def test_an_accounted_load_sums_them_in_bounded_tasks(self, spark, histories, output):
+        account = load_and_account(spark, histories, output)
+        assert_same_rows(account.select("panel_rows", "loaded_qty"), [(400, 600.0)] * 3)
+        assert len(spark.read.parquet(f"{output}/panel").inputFiles()) == 12
+
 
 def test_very_long_fields_and_records(spark):
     name = '"' + 'a""\n' * 30_000 + '"'
