@@ -147,6 +147,11 @@ class TestManyCells:
         assert_same_rows(account.select("panel_rows", "loaded_qty"), [(400, 600.0)] * 3)
         assert len(spark.read.parquet(f"{output}/panel").inputFiles()) == 12
 
+    def test_a_plain_load_sums_them_in_bounded_tasks(self, spark, histories, output):
+        panel = load_panel(spark, histories, output)
+        assert_same_rows(panel, self.PANEL)
+        assert len(panel.inputFiles()) == 12
+
 
 def test_very_long_fields_and_records(spark):
     name = '"' + 'a""\n' * 30_000 + '"'
