@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.columns import KEYS, has_both_names
@@ -107,20 +109,29 @@ class HistoryUploads:
         """:meth:`demand` summed by series and month, with each cell's ``file_count`` and ``last_received``.
 
         Records are shuffled while still wide, which moves a tenth of the bytes that single cells would.
-        Those with the same names and months are summed first, so a dominant series is not a burden.
+        They are summed only after that, as a task that scans compressed records has too many series to keep.
         """
-        sums = ", ".join(f"sum(coalesce(get(values, {offset}), 0D))" for offset in range(self._month_positions or 1))
-        by_layout = self._records().where(has_both_names()).groupBy(*KEYS, "months")
-        summed = by_layout.agg(
-            F.expr(f"array({sums})").alias("sums"),
-            F.count_distinct("file_id").alias("files"),
-            F.max("received_at").alias("received_at"),
-        )
+
+        def by_layout(rows: DataFrame) -> DataFrame:
+            sums = ", ".join(f"sum(coalesce(get(values, {at}), 0D))" for at in range(self._month_positions or 1))
+            return rows.groupBy(*KEYS, "months").agg(
+                F.expr(f"array({sums})").alias("values"),
+                F.count_distinct("file_id").alias("files"),
+                F.min("file_id").alias("file_id"),
+                F.max("received_at").alias("received_at"),
+            )
+
+        named = self._records().where(has_both_names() & (F.col("month_columns") > 0))
+        values = F.slice("values", 1, F.size("months")).alias("values")
+        records = named.select(*KEYS, "months", values, F.lit(1).alias("files"), "file_id", "received_at")
+        place_in_file = F.row_number().over(Window.partitionBy(*KEYS, "file_id").orderBy("files"))
         cells = (
-            summed.repartition(tasks_for(summed.sparkSession, self._cell_count, CELLS_PER_TASK), *KEYS)
+            self._reduce_dominant(records, by_layout)
+            .repartition(tasks_for(records.sparkSession, self._cell_count, CELLS_PER_TASK), *KEYS)
+            .withColumn("files", F.when(place_in_file == 1, F.col("files")))
             .select("*", F.posexplode("months").alias("offset", "month"))
             .where(F.col("month").isNotNull())
-            .withColumn("qty", F.get("sums", F.col("offset")))
+            .withColumn("qty", F.zeroifnull(F.get("values", F.col("offset"))))
         )
         # A file may have a month twice, as 23-Jan and 23-JAN, and must then still count once.
         is_first = F.array_position("months", F.col("month")) == F.col("offset") + 1
@@ -151,9 +162,28 @@ class HistoryUploads:
         if_accepted = (F.when(F.col("status") == ACCEPTED, F.zeroifnull(name)).alias(name) for name in measures)
         return self._verdicts.join(sums, "file_id", "left").select("file_id", "file_name", "status", *if_accepted)
 
+    def _accepted(self) -> DataFrame:
+        return self._chunks.join(self._faults, "file_id", "left_anti") if self.rejected_count else self._chunks
+
     def _records(self) -> DataFrame:
-        accepted = self._chunks.join(self._faults, "file_id", "left_anti") if self.rejected_count else self._chunks
-        return explode_records(accepted).select("*", "record.*")
+        return explode_records(self._accepted()).select("*", "record.*")
+
+    def _reduce_dominant(self, records: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``records`` with those of the dominant series combined, so that a shuffle by names overloads no task."""
+        if not self._dominant_series:
+            return records
+        is_dominant = _series_hash(*KEYS).isin(self._dominant_series)
+        return records.where(~is_dominant).unionByName(combine(records.where(is_dominant)))
+
+    @cached_property
+    def _dominant_series(self) -> list[int]:
+        """The hashes of the series that each have more cells than a task takes. They are fewer than the tasks."""
+        if self._cell_count <= CELLS_PER_TASK:
+            return []
+        hashes = F.zip_with(*(f"records.{key}" for key in KEYS), _series_hash)
+        records = self._accepted().select(F.explode(hashes).alias("series"), "month_columns")
+        sizes = records.groupBy("series").agg(F.sum("month_columns").alias("cells"))
+        return [row["series"] for row in sizes.where(F.col("cells") > CELLS_PER_TASK).collect()]
 
 
 def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> DataFrame:
@@ -165,6 +195,10 @@ def audit_files(files: DataFrame, layout: HistoryLayout = HistoryLayout()) -> Da
     return _verdicts(_parse(files, layout)).drop("is_cut", "month_positions")
 
 
+def _series_hash(product: Column | str, customer: Column | str) -> Column:
+    return F.xxhash64(product, customer)
+
+
 def _parse(files: DataFrame, layout: HistoryLayout) -> DataFrame:
     """Chunks of records, with what the header says of each position from the first month on, and any faults.
 

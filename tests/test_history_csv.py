@@ -4,7 +4,7 @@ import csv
 import io
 import logging
 import re
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -54,6 +54,13 @@ def assert_read_like_python(rows, contents):
     assert_same_rows(loaded.account().drop("file_name"), [(key, *one.account()) for key, one in parsed.items()])
 
 
+def assert_names_are_grouped_only_by(tasks, rows):
+    """The names are shuffled once, to that many tasks, and the tasks that scan them keep no groups."""
+    _, *shuffles, scan = re.split(r"Exchange hashpartitioning\(.*product_name.*, (\d+)\)", executed_plan(rows))
+    assert shuffles == [str(tasks)]
+    assert "Aggregate" not in scan
+
+
 def test_month_labels(spark):
     valid = {"23-Jan": (2023, 1), "23-JAN": (2023, 1), "68-dec": (2068, 12), "69-Jan": (1969, 1), "00-Feb": (2000, 2)}
     invalid = ["23-Ene", "23-January", "23-Jan.1", "3-Jan", "Jan-23", " 23-Jan", "23-Jan\n", "", None]
@@ -152,6 +159,34 @@ class TestManyCells:
         assert_same_rows(panel, self.PANEL)
         assert len(panel.inputFiles()) == 12
 
+    def test_no_series_is_kept_ahead_of_the_bounded_tasks(self, histories):
+        assert_names_are_grouped_only_by(12, HistoryUploads(histories).panel())
+
+
+class TestDominantSeries:
+    """At 100 cells a task, one series has 900 in three files of two layouts, and another has six."""
+
+    @pytest.fixture
+    def loaded(self, spark, monkeypatch):
+        monkeypatch.setattr(history_csv, "CELLS_PER_TASK", 100)
+        large = "large,c,,1,2,4\n" * 100
+        contents = [
+            f"{HEADER},23-Jan,23-JAN,23-Feb\n{large}small,c,,1,2\nsmall,c,,8\n",
+            f"{HEADER},23-Jan,23-JAN,23-Feb\n{large}{large.replace('large', '')}",
+            f"{HEADER},23-Feb,23-Mar,23-Apr\n{large}",
+            f"{HEADER},Total,Other,23-Abr\n{large}",
+            f"{HEADER},23-Jan\n{large}",
+        ]
+        rows = [(day, f"{day}.csv", datetime(2025, 10, day), text.encode()) for day, text in enumerate(contents, 1)]
+        return HistoryUploads(frame(spark, "history_files", rows))
+
+    def test_each_file_counts_once_in_the_panel(self, loaded):
+        cells = [("large", 1, 600, 2, 2), ("large", 2, 900, 3, 3), ("large", 3, 200, 1, 3), ("large", 4, 400, 1, 3)]
+        cells += [("small", 1, 11, 1, 1), ("small", 2, 0, 1, 1)]
+        expected = [(name, "c", date(2023, month, 1), *measures) for name, month, *measures in cells]
+        assert_same_rows(loaded.panel().withColumn("last_received", F.day("last_received")), expected)
+        assert "partial_sum" in executed_plan(loaded.panel()).partition("REPARTITION_BY_NUM")[2]
+
 
 def test_very_long_fields_and_records(spark):
     name = '"' + 'a""\n' * 30_000 + '"'
