@@ -31,6 +31,8 @@ _BYTES_PER_FAULT = 64
 
 # A task keeps each cell that it sums in memory, names included, so there are more tasks as there are more cells.
 CELLS_PER_TASK = 500_000
+# Likewise for the account of the files, which keeps the names and totals of each record.
+RECORDS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,11 @@ class HistoryUploads:
             F.count_if("is_cut"),
             F.zeroifnull(F.max(F.when(~is_rejected, F.col("month_positions")))),
             F.zeroifnull(F.sum(F.when(~is_rejected, F.col("record_count") * F.col("month_columns")))),
+            F.zeroifnull(F.sum(F.when(~is_rejected, F.col("record_count")))),
             F.zeroifnull(F.sum(F.octet_length("bad_value"))),
         ).first()
-        self.rejected_count, self.cut_count, self._month_positions, self._cell_count, bad_value_bytes = summary
+        self.rejected_count, self.cut_count, *sizes, bad_value_bytes = summary
+        self._month_positions, self._cell_count, self._record_count = sizes
         faults = self._verdicts.where(is_rejected).select("file_id", F.col("status").alias("reason"), "bad_value")
         is_small = self.rejected_count * _BYTES_PER_FAULT + bad_value_bytes <= MAX_BROADCAST_BYTES
         self._faults = F.broadcast(faults) if is_small else faults
@@ -147,10 +151,16 @@ class HistoryUploads:
 
         def total_of(role: str) -> Column:
             cells = F.zip_with("roles", "values", lambda own, qty: F.when(own == role, blank_as_zero(qty)).otherwise(0))
-            return F.sum(array_total(cells)).alias(role)
+            return array_total(cells).alias(role)
 
+        def by_pair(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("file_id", *KEYS, "month_count").agg(*(F.sum(role).alias(role) for role in roles))
+
+        roles = ("month", "overflow", "other")
         months = F.size(F.array_distinct(F.array_compact("months"))).alias("month_count")
-        pairs = self._records().groupBy("file_id", *KEYS, months).agg(*map(total_of, ("month", "overflow", "other")))
+        totals = self._records().select("file_id", *KEYS, months, *map(total_of, roles))
+        tasks = tasks_for(totals.sparkSession, self._record_count, RECORDS_PER_TASK)
+        pairs = by_pair(self._reduce_dominant(totals, by_pair).repartition(tasks, "file_id", *KEYS))
         measures = {
             "panel_rows": F.when(has_both_names(), F.col("month_count")),
             "loaded_qty": F.when(has_both_names(), F.col("month")),

@@ -162,6 +162,10 @@ class TestManyCells:
     def test_no_series_is_kept_ahead_of_the_bounded_tasks(self, histories):
         assert_names_are_grouped_only_by(12, HistoryUploads(histories).panel())
 
+    def test_the_account_takes_more_tasks_for_more_records(self, histories, monkeypatch):
+        monkeypatch.setattr(history_csv, "RECORDS_PER_TASK", 60)
+        assert_names_are_grouped_only_by(10, HistoryUploads(histories).account())
+
 
 class TestDominantSeries:
     """At 100 cells a task, one series has 900 in three files of two layouts, and another has six."""
@@ -187,6 +191,17 @@ class TestDominantSeries:
         assert_same_rows(loaded.panel().withColumn("last_received", F.day("last_received")), expected)
         assert "partial_sum" in executed_plan(loaded.panel()).partition("REPARTITION_BY_NUM")[2]
 
+    def test_each_pair_counts_once_in_the_account(self, loaded):
+        expected = [
+            (1, "ok", 4, 711.0, 0.0, 0.0, 0.0),
+            (2, "ok", 2, 700.0, 700.0, 0.0, 0.0),
+            (3, "ok", 3, 700.0, 0.0, 0.0, 0.0),
+            (4, "ok", 0, 0.0, 0.0, 0.0, 700.0),
+            (5, "long_record", *[None] * 5),
+        ]
+        assert_same_rows(loaded.account().drop("file_name"), expected)
+        assert "partial_sum" in executed_plan(loaded.account()).partition("REPARTITION_BY_NUM")[2]
+
 
 def test_very_long_fields_and_records(spark):
     name = '"' + 'a""\n' * 30_000 + '"'
