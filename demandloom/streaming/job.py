Sum each batch once in stream_top_series

Symptom: stream_top_series cached every line of a batch, went over the lines three times, and read back the monthly sums it had just written.
Evidence: On 3,030,000 order lines it read 5,146,675 rows in 12 stages; 2,089,986 of them were its own fresh output, and two stages only counted lines.
Fix: Cache the batch's monthly sums instead of its lines, and take the demand, the name totals and the selection from them. Only a batch replayed after a stop is still counted, so the log line of a new batch has no row count.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1129 -> 974 s, shuffle 3.48 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.79 GB, longest task 50 -> 44 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7136 -> 6269 s, shuffle 19.51 -> 18.03 GB, spill 8.37 -> 7.11 GB, read 28.52 -> 12.63 GB, longest task 139 -> 141 s, peak JVM execution memory of a task 528 -> 738 MB; with hot keys, at 1 GB of input CPU 1156 -> 1051 s, shuffle 3.40 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.41 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -47,6 +47,10 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, name: str) -> None:
         """Take one batch of prepared rows into the tables."""
 
+    def computes_once(self, name: str) -> bool:
+        """Whether :meth:`store` will compute every row of this batch exactly once. If not, it gets them cached."""
+        return False
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The current result."""
@@ -78,10 +82,15 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _take(self, batch: DataFrame, number: int) -> None:
+        name = str(number)
+        if self.computes_once(name):
+            log.info("%s takes batch %d", type(self).__name__, number)
+            self.store(batch, name)
+            return
         with persisted(batch):
             # Counting also commits the batch's state if all its writes turn out to be done already.
             log.info("%s takes batch %d of %d rows", type(self).__name__, number, batch.count())
-            self.store(batch, str(number))
+            self.store(batch, name)
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from demandloom.columns import CUSTOMER, KEYS
 from demandloom.functions.quantities import floor_at_zero
 from demandloom.operators.panel import CELL, sum_by_month
 from demandloom.operators.selection import by_dimension, keep_top_names
+from demandloom.runtime import persisted
 from demandloom.settings import MIN_HISTORY, TOP_CUSTOMERS, TOP_PRODUCTS
 from demandloom.sources.batch_tables import BatchTable, KeyedTable
 from demandloom.sources.order_lines import usable_lines
@@ -109,19 +110,31 @@ class TopSeries(OrderStream):
         self.selection = KeyedTable(spark, f"{folder}/selection", KEYS)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.demand.upsert(batch, name)
-        self.totals.upsert(by_dimension(batch, F.col("qty").alias("total_qty")), name)
-        selected = (
-            keep_top_names(self.demand.read(), self.totals.read(), self.top_products, self.top_customers)
-            .groupBy(*KEYS, "product_rank", "customer_rank")
-            .agg(F.sum("qty").alias("total_qty"), F.count_if(F.col("qty") != 0).cast("int").alias("active_months"))
-            .withColumn("is_trainable", F.col("active_months") >= self.min_history)
-        )
-        self.selection.replace(selected, name)
+        with persisted(sum_by_month(batch)) as (cells,):
+            demand = self._demand_with(cells, name)
+            self.demand.upsert(cells, name, is_combined=True)
+            self.totals.upsert(by_dimension(cells, F.col("qty").alias("total_qty")), name)
+            selected = (
+                keep_top_names(demand, self.totals.read(), self.top_products, self.top_customers)
+                .groupBy(*KEYS, "product_rank", "customer_rank")
+                .agg(F.sum("qty").alias("total_qty"), F.count_if(F.col("qty") != 0).cast("int").alias("active_months"))
+                .withColumn("is_trainable", F.col("active_months") >= self.min_history)
+            )
+            self.selection.replace(selected, name)
+
+    def computes_once(self, name: str) -> bool:
+        return not self.demand.has(name)
 
     def read(self) -> DataFrame:
         return self.selection.read()
 
+    def _demand_with(self, cells: DataFrame, name: str) -> DataFrame:
+        """The demand once this batch is stored. Taken ahead of the upsert, it does not read the ``cells`` back."""
+        if not self.demand.exists():
+            return cells
+        stored = self.demand.read()
+        return stored if self.demand.has(name) else sum_by_month(stored.unionByName(cells))
+
     @staticmethod
     def _sum_totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("dimension", "name").agg(F.sum("total_qty").alias("total_qty"))

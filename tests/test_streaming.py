@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from demandloom.columns import KEYS
 from demandloom.operators.published import latest_run
 from demandloom.queries import updates
 from demandloom.queries.inputs import LINES
+from demandloom.sources.batch_tables import BatchTable
 from demandloom.sources.csv_folder import stream_folder
 from demandloom.sources.tables import read_table, stream_table
 from demandloom.streaming import (
@@ -27,6 +30,18 @@ from demandloom.streaming.job import STATE_STORE_DEFAULTS
 from tests import slow_csv
 from tests.support import arrow_table, assert_same_rows, frame, run_sql
 
+JAN, FEB = datetime(2025, 1, 15), datetime(2025, 2, 2)
+JAN_CLOSE = datetime(2025, 2, 6)
+
+# Deliveries made up for the tests: no usable line, odd lines, no line at all, late lines and returns, only copies.
+ODD_DELIVERIES = [
+    [(1, None, "x", JAN, JAN_CLOSE, 1.0), (2, "a", None, JAN, JAN_CLOSE, 1.0), (3, "a", "x", None, JAN_CLOSE, 1.0)],
+    [*[(4, "a", "x", JAN, JAN, 2.0)] * 2, (5, "", "x", JAN, JAN, None), (6, "b", "", FEB, FEB, float("nan"))],
+    [],
+    [(7, "a", "x", JAN, JAN_CLOSE, -2.0), (8, "a", "x", FEB, FEB, 0.5), (4, "a", "x", JAN, JAN, 2.0)],
+    [(7, "a", "x", JAN, JAN_CLOSE, -2.0)],
+]
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -65,6 +80,21 @@ def run_with_a_crash(odd, deliver):
     return run
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """What the last write to each table scans: the kind of every leaf of its plan, with that leaf's columns."""
+    scans, write = {}, BatchTable._write
+
+    def record(table, writes, rows, kind, name):
+        leaves = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves = map(leaves.apply, range(leaves.size()))
+        scans[Path(table.path).name] = [(leaf.nodeName(), list(leaf.schema().fieldNames())) for leaf in leaves]
+        return write(table, writes, rows, kind, name)
+
+    monkeypatch.setattr(BatchTable, "_write", record)
+    return scans
+
+
 def test_monthly_demand(spark, odd, output, run_with_a_crash):
     job = run_with_a_crash(lambda: MonthlyDemand(spark, output), "order_lines")
     assert_same_rows(job.read(), run_sql(updates.STREAM_MONTHLY_DEMAND_SQL, odd))
@@ -93,6 +123,40 @@ def test_a_return_takes_a_pair_out_of_the_selection(spark, output, deliver):
     assert_same_rows(job.catch_up(lines((3, "a", -6.0), (1, "a", 9.0))), [("b", "c", 1, 1, 5.0, 1, True)])
 
 
+def test_top_series_sums_a_batch_once_and_does_not_read_it_back(spark, small, output, scanned):
+    TopSeries(spark, output).catch_up(stream_table(spark, small, "order_lines"))
+    cached_sums = [("InMemoryRelation", [*KEYS, "month", "qty"])]
+    assert scanned == dict.fromkeys(["monthly_demand", "name_totals", "selection"], cached_sums)
+
+
+@pytest.mark.parametrize(("job", "sql"), [(TopSeries, updates.STREAM_TOP_SERIES_SQL)], ids=["top"])
+def test_the_result_is_right_after_every_odd_delivery(spark, tmp_path, output, deliver, job, sql):
+    so_far = []
+    for lines in ODD_DELIVERIES:
+        so_far += lines
+        pq.write_table(arrow_table("order_lines", so_far), tmp_path / "order_lines.parquet")
+        result = job(spark, output).catch_up(deliver("order_lines", arrow_table("order_lines", lines)))
+        assert_same_rows(result, run_sql(sql, str(tmp_path)))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        pytest.param(TopSeries, "totals", updates.STREAM_TOP_SERIES_SQL, id="totals"),
+        pytest.param(TopSeries, "selection", updates.STREAM_TOP_SERIES_SQL, id="selection"),
+    ],
+)
+def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, tmp_path, output, deliver, job, table, sql):
+    first, second = ODD_DELIVERIES[3], ODD_DELIVERIES[1]
+    doomed = job(spark, output)
+    getattr(doomed, table)._write = mock.Mock(side_effect=OSError("crash between tables"))
+    with pytest.raises(StreamingQueryException, match="crash between tables"):
+        doomed.catch_up(deliver("order_lines", arrow_table("order_lines", first)))
+    result = job(spark, output).catch_up(deliver("order_lines", arrow_table("order_lines", second)))
+    pq.write_table(arrow_table("order_lines", first + second), tmp_path / "order_lines.parquet")
+    assert_same_rows(result, run_sql(sql, str(tmp_path)))
+
+
 def test_forecast_consumption_keeps_its_first_plan(spark, odd, output, run_with_a_crash):
     run = latest_run(read_table(spark, odd, "forecast_archive"))
     plan = run.select(*KEYS, F.col("target_month").alias("month"), "forecast").distinct()
