@@ -101,6 +101,14 @@ def test_monthly_demand(spark, odd, output, run_with_a_crash):
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE_DEFAULTS)
 
 
+def test_monthly_demand_takes_a_batch_in_one_pass_without_a_cache(spark, small, output, scanned):
+    stream = MonthlyDemand(spark, output).start(stream_table(spark, small, "order_lines"), availableNow=True)
+    stream.awaitTermination()
+    assert [kind for kind, _ in scanned["monthly_demand"]] == ["LogicalRDD"]
+    assert stream.lastProgress.numInputRows == read_table(spark, small, "order_lines").count()
+    assert stream.lastProgress.stateOperators[0].numRowsUpdated == len(run_sql(f"WITH {LINES} FROM lines", small))
+
+
 def test_month_close(spark, odd, output, run_with_a_crash):
     job = run_with_a_crash(lambda: MonthClose(spark, output), "order_lines")
     assert_same_rows(job.read(), run_sql(updates.STREAM_MONTH_CLOSE_SQL, odd))
@@ -129,7 +137,13 @@ def test_top_series_sums_a_batch_once_and_does_not_read_it_back(spark, small, ou
     assert scanned == dict.fromkeys(["monthly_demand", "name_totals", "selection"], cached_sums)
 
 
-@pytest.mark.parametrize(("job", "sql"), [(TopSeries, updates.STREAM_TOP_SERIES_SQL)], ids=["top"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(MonthlyDemand, updates.STREAM_MONTHLY_DEMAND_SQL, id="monthly_demand"),
+        pytest.param(TopSeries, updates.STREAM_TOP_SERIES_SQL, id="top_series"),
+    ],
+)
 def test_the_result_is_right_after_every_odd_delivery(spark, tmp_path, output, deliver, job, sql):
     so_far = []
     for lines in ODD_DELIVERIES:
