Read the stored months once in stream_month_close

Symptom: stream_month_close scanned its stored months twice for every read, and merged pending upserts twice, just to learn the latest booking time.
Evidence: On 3,030,000 order lines it read 4,086,920 rows in 9 stages, the 528,160 stored months twice among them; another pass over each batch only counted its lines.
Fix: Use that pass to keep the latest booking time in a one-row table, last_booked; the log line of a new batch loses its row count. Where the table is missing or behind, as in an existing folder or after a stop, the months are scanned as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1057 -> 910 s, shuffle 2.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.14 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6225 -> 4906 s, shuffle 16.38 -> 11.13 GB, spill 1.95 -> 0.00 GB, read 28.12 -> 18.76 GB, longest task 149 -> 118 s, peak JVM execution memory of a task 495 -> 537 MB; with hot keys, at 1 GB of input CPU 970 -> 947 s, shuffle 2.41 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.02 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -54,6 +54,10 @@ class BatchTable:
         """The names of all complete writes, oldest first."""
         return list(dict.fromkeys(write.name for write in filter(self._is_complete, self._list())))
 
+    def last_name(self) -> str | None:
+        """The name of the newest complete write, if there is any."""
+        return next((write.name for write in filter(self._is_complete, reversed(self._list()))), None)
+
     def append(self, rows: DataFrame, name: str = "") -> None:
         """Add ``rows``, unless a batch of this ``name`` is there already."""
         self._schema = rows.schema

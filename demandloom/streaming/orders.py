@@ -59,7 +59,8 @@ class MonthClose(OrderStream):
     """Each customer's monthly volume booked before and after the month closed, and the ``late_lines``.
 
     A month closes at the start of day ``closing_day`` of the next. Lateness goes by booking time and
-    not by arrival, so the result does not depend on the order of the feed.
+    not by arrival, so the result does not depend on the order of the feed. The one row of ``last_booked``
+    tells which months have closed, without a second pass over them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, closing_day: int = 6) -> None:
@@ -67,21 +68,39 @@ class MonthClose(OrderStream):
         self.closing_day = closing_day
         self.months = KeyedTable(spark, f"{folder}/customer_months", [CUSTOMER, "month"], self._combine)
         self.late_lines = BatchTable(spark, f"{folder}/late_lines")
+        self.last_booked = KeyedTable(spark, f"{folder}/last_booked", [])
 
     def store(self, batch: DataFrame, name: str) -> None:
         is_late = F.col("booked_at") >= self._closing_time()
-        self.late_lines.append(batch.where(is_late), name)
         split = {
             "on_time_qty": F.when(is_late, 0.0).otherwise(F.col("qty")),
             "late_qty": F.when(is_late, F.col("qty")).otherwise(0.0),
             "late_lines": is_late.cast("int"),
         }
-        self.months.upsert(batch.withColumns(split), name)
+        with persisted(batch):
+            last_booked = self._last_booked_with(batch)
+            self.late_lines.append(batch.where(is_late), name)
+            self.months.upsert(batch.withColumns(split), name)
+            self.last_booked.replace(last_booked, name)
+
+    def computes_once(self, name: str) -> bool:
+        return not self.months.has(name)
 
     def read(self) -> DataFrame:
+        name = self.last_booked.last_name()
         months = self.months.read()
-        now = months.select(F.max("booked_at")).scalar()
-        return months.withColumn("is_closed", now >= self._closing_time()).drop("booked_at")
+        # Until a batch's last write is done, the months are ahead of ``last_booked``.
+        is_current = name == self.months.last_name()
+        now = self.last_booked.read_batch(name) if is_current else months.select(F.max("booked_at"))
+        return months.withColumn("is_closed", now.scalar() >= self._closing_time()).drop("booked_at")
+
+    def _last_booked_with(self, batch: DataFrame) -> DataFrame:
+        """The greatest ``booked_at`` of this batch and of all that is stored."""
+        stored = self.last_booked if self.last_booked.last_name() == self.months.last_name() else self.months
+        bookings = batch.select("booked_at")
+        if stored.exists():
+            bookings = bookings.union(stored.read().select("booked_at"))
+        return bookings.select(F.max("booked_at").alias("booked_at"))
 
     def _closing_time(self) -> Column:
         return F.date_add(F.last_day("month"), self.closing_day).cast("timestamp_ntz")

@@ -28,7 +28,7 @@ from demandloom.streaming import (
 )
 from demandloom.streaming.job import STATE_STORE_DEFAULTS
 from tests import slow_csv
-from tests.support import arrow_table, assert_same_rows, frame, run_sql
+from tests.support import arrow_table, assert_same_rows, executed_plan, frame, run_sql, session_settings
 
 JAN, FEB = datetime(2025, 1, 15), datetime(2025, 2, 2)
 JAN_CLOSE = datetime(2025, 2, 6)
@@ -116,6 +116,29 @@ def test_month_close(spark, odd, output, run_with_a_crash):
     assert_same_rows(job.late_lines.read().select("line_id"), run_sql(late, odd))
 
 
+def test_month_close_reads_its_months_once(spark, output, deliver):
+    job = MonthClose(spark, output)
+    one_unabridged_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "2000"}
+    for lines in (ODD_DELIVERIES[3], ODD_DELIVERIES[1]):
+        result = job.catch_up(deliver("order_lines", arrow_table("order_lines", lines)))
+        with session_settings(spark, one_unabridged_plan):
+            assert executed_plan(result).count("customer_months/000000001-snapshot") == 1
+        assert_same_rows(job.last_booked.read(), [(JAN_CLOSE,)])
+
+
+def test_month_close_does_not_rely_on_a_missing_or_stale_last_booking(spark, output, deliver):
+    def closed_after(line_id, booked_at, is_noted):
+        job = MonthClose(spark, output)
+        if not is_noted:
+            job.last_booked.replace = mock.Mock()
+        lines = arrow_table("order_lines", [(line_id, "a", "x", booked_at, booked_at, 1.0)])
+        return job.catch_up(deliver("order_lines", lines)).where("is_closed").count()
+
+    april = datetime(2025, 4, 1)
+    steps = [(1, JAN, False), (2, FEB, True), (3, april, False), (4, JAN, True)]
+    assert [closed_after(*step) for step in steps] == [0, 0, 2, 2]
+
+
 def test_top_series(spark, odd, output, run_with_a_crash):
     job = run_with_a_crash(lambda: TopSeries(spark, output), "order_lines")
     assert_same_rows(job.read(), run_sql(updates.STREAM_TOP_SERIES_SQL, odd))
@@ -141,6 +164,7 @@ def test_top_series_sums_a_batch_once_and_does_not_read_it_back(spark, small, ou
     ("job", "sql"),
     [
         pytest.param(MonthlyDemand, updates.STREAM_MONTHLY_DEMAND_SQL, id="monthly_demand"),
+        pytest.param(MonthClose, updates.STREAM_MONTH_CLOSE_SQL, id="month_close"),
         pytest.param(TopSeries, updates.STREAM_TOP_SERIES_SQL, id="top_series"),
     ],
 )
@@ -156,6 +180,8 @@ def test_the_result_is_right_after_every_odd_delivery(spark, tmp_path, output, d
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
+        pytest.param(MonthClose, "months", updates.STREAM_MONTH_CLOSE_SQL, id="months"),
+        pytest.param(MonthClose, "last_booked", updates.STREAM_MONTH_CLOSE_SQL, id="last_booked"),
         pytest.param(TopSeries, "totals", updates.STREAM_TOP_SERIES_SQL, id="totals"),
         pytest.param(TopSeries, "selection", updates.STREAM_TOP_SERIES_SQL, id="selection"),
     ],
