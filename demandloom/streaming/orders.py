Carry product names only for late lines in stream_month_close

Symptom: stream_month_close shuffled and cached the product name of every line, though only the late lines are stored with one.
Evidence: On 3,030,000 order lines, 29,220 of them late, the shuffle that finds copies wrote 190 of the query's 250 MB, and the cached batch took 183 MB.
Fix: Blank the product of on-time lines once unusable lines are gone and before that shuffle. Late lines keep all their columns.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1057 -> 910 s, shuffle 2.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.14 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6225 -> 4906 s, shuffle 16.38 -> 11.13 GB, spill 1.95 -> 0.00 GB, read 28.12 -> 18.76 GB, longest task 149 -> 118 s, peak JVM execution memory of a task 495 -> 537 MB; with hot keys, at 1 GB of input CPU 970 -> 947 s, shuffle 2.41 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.02 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.columns import CUSTOMER, KEYS
+from demandloom.columns import CUSTOMER, KEYS, PRODUCT
 from demandloom.functions.quantities import floor_at_zero
 from demandloom.operators.panel import CELL, sum_by_month
 from demandloom.operators.selection import by_dimension, keep_top_names
@@ -24,9 +24,13 @@ class OrderStream(StreamJob):
     """Passes on each usable line once. There is no watermark: no line is too late, and no copy either."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lines = usable_lines(feed)
+        lines = self.narrow(usable_lines(feed))
         return lines.mapInArrow(_drop_nearby_copies, lines.schema).dropDuplicates(["line_id"])
 
+    def narrow(self, lines: DataFrame) -> DataFrame:
+        """Shed what :meth:`store` does not use ahead of the shuffle. Spark plans the stream without seeing that."""
+        return lines
+
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream drops copies only after its shuffle, so a line that is resent in a loop would flood one task."""
@@ -70,8 +74,12 @@ class MonthClose(OrderStream):
         self.late_lines = BatchTable(spark, f"{folder}/late_lines")
         self.last_booked = KeyedTable(spark, f"{folder}/last_booked", [])
 
+    def narrow(self, lines: DataFrame) -> DataFrame:
+        """Only late lines are stored with their product."""
+        return lines.withColumn(PRODUCT, F.when(self._is_late(), F.col(PRODUCT)))
+
     def store(self, batch: DataFrame, name: str) -> None:
-        is_late = F.col("booked_at") >= self._closing_time()
+        is_late = self._is_late()
         split = {
             "on_time_qty": F.when(is_late, 0.0).otherwise(F.col("qty")),
             "late_qty": F.when(is_late, F.col("qty")).otherwise(0.0),
@@ -102,6 +110,9 @@ class MonthClose(OrderStream):
             bookings = bookings.union(stored.read().select("booked_at"))
         return bookings.select(F.max("booked_at").alias("booked_at"))
 
+    def _is_late(self) -> Column:
+        return F.col("booked_at") >= self._closing_time()
+
     def _closing_time(self) -> Column:
         return F.date_add(F.last_day("month"), self.closing_day).cast("timestamp_ntz")
 

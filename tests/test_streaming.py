@@ -126,6 +126,18 @@ def test_month_close_reads_its_months_once(spark, output, deliver):
         assert_same_rows(job.last_booked.read(), [(JAN_CLOSE,)])
 
 
+def test_month_close_carries_the_product_of_late_lines_only(spark, output, deliver):
+    late = [(2, "b", "x", JAN, JAN_CLOSE, None), (3, "", "x", JAN, JAN_CLOSE, 4.0)]
+    unnamed = [(4, None, "x", JAN, JAN, 8.0), (5, None, "x", JAN, JAN_CLOSE, 16.0)]
+    lines = [(1, "a", "x", JAN, FEB, 1.0), *late, *unnamed] * 2
+    job, month = MonthClose(spark, output), date(2025, 1, 1)
+    prepared = job.prepare(frame(spark, "order_lines", lines))
+    assert_same_rows(prepared.select("line_id", "product_name"), [(1, None), (2, "b"), (3, "")])
+    result = job.catch_up(deliver("order_lines", arrow_table("order_lines", lines)))
+    assert_same_rows(result, [("x", month, 1.0, 4.0, 2, True)])
+    assert_same_rows(job.late_lines.read(), [(2, "b", "x", month, 0.0, JAN_CLOSE), (3, "", "x", month, 4.0, JAN_CLOSE)])
+
+
 def test_month_close_does_not_rely_on_a_missing_or_stale_last_booking(spark, output, deliver):
     def closed_after(line_id, booked_at, is_noted):
         job = MonthClose(spark, output)
