Leave booking times out of stream_top_series

Symptom: stream_top_series read and shuffled the booking time of every line and never used it, as Spark prunes no columns between a stream and its batches.
Evidence: On 3,030,000 order lines, the shuffle that finds copies carried booked_at and wrote 190 of the query's 347 MB.
Fix: Drop the column ahead of that shuffle, which also takes it out of the scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1129 -> 974 s, shuffle 3.48 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.79 GB, longest task 50 -> 44 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7136 -> 6269 s, shuffle 19.51 -> 18.03 GB, spill 8.37 -> 7.11 GB, read 28.52 -> 12.63 GB, longest task 139 -> 141 s, peak JVM execution memory of a task 528 -> 738 MB; with hot keys, at 1 GB of input CPU 1156 -> 1051 s, shuffle 3.40 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.41 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -142,6 +142,9 @@ class TopSeries(OrderStream):
         self.totals = KeyedTable(spark, f"{folder}/name_totals", ["dimension", "name"], self._sum_totals)
         self.selection = KeyedTable(spark, f"{folder}/selection", KEYS)
 
+    def narrow(self, lines: DataFrame) -> DataFrame:
+        return lines.drop("booked_at")
+
     def store(self, batch: DataFrame, name: str) -> None:
         with persisted(sum_by_month(batch)) as (cells,):
             demand = self._demand_with(cells, name)

@@ -172,6 +172,11 @@ def test_top_series_sums_a_batch_once_and_does_not_read_it_back(spark, small, ou
     assert scanned == dict.fromkeys(["monthly_demand", "name_totals", "selection"], cached_sums)
 
 
+def test_top_series_neither_reads_nor_shuffles_booking_times(spark, small, output):
+    lines = TopSeries(spark, output).prepare(read_table(spark, small, "order_lines"))
+    assert "booked_at" not in executed_plan(lines)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
